@@ -1,0 +1,49 @@
+"""Naming expressions and writing Python values into them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Value = str | int | float | Decimal | date | None
+
+
+def named(**expressions: str) -> list[Column]:
+    """Turn ``name="SQL expression"`` pairs into columns for ``select`` or ``agg``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def literal(value: Value) -> str:
+    """The SQL literal for a value. A float stays a double; it is not read as a decimal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, float):
+        return f"{float(value)!r}D"
+    return str(value)
+
+
+def is_among(expression: str, values: Iterable[Value]) -> str:
+    """Like ``IN``, but ``None`` matches null and an empty list matches nothing."""
+    values = list(values)
+    listed = ", ".join(literal(value) for value in values if value is not None)
+    tests = [f"{expression} IN ({listed})"] if listed else []
+    if None in values:
+        tests.append(f"{expression} IS NULL")
+    return f"({' OR '.join(tests) or 'false'})"
+
+
+def flag(text: str) -> str:
+    """The meaning of a flag: true for 1 or true, false for 0 or false, in any case; else null."""
+    return (
+        rf"CASE WHEN {text} = '1' THEN true WHEN {text} = '0' THEN false"
+        rf" WHEN {text} RLIKE r'(?i)\Atrue\z' THEN true WHEN {text} RLIKE r'(?i)\Afalse\z' THEN false END"
+    )
