@@ -1,8 +1,9 @@
 """Weekly demand forecasts for every SKU.
 
 Most SKUs sell too rarely to carry a model of their own, so what is learnt is shared. The season is
-fitted per category. A SKU's level is measured over several spans with the season taken out, and one
-regression over all SKUs, on earlier forecast dates, decides how far to trust each span.
+fitted per category. A SKU's level is measured over several spans with the season taken out, and fades
+when the SKU has been silent for much longer than is usual for it. One regression over all SKUs, on
+forecast dates all through the last year, decides how far to trust each span.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from sparehouse.sources.scratch import checkpointed
 
 HISTORY_WEEKS = 104
 HORIZON_WEEKS = 8
-TRAINING_ORIGINS = 3
-LEVELS = {f"level_{span}": span for span in (4, 13, 26, 52)}
+TRAINING_ORIGINS = 6
+LEVELS = {f"level_{span}": span for span in (4, 13, 52)}
+
+# The odds that a SKU's latest order was its last ever, before any silence is observed.
+RETIREMENT_ODDS = 0.002
 
 
 @dataclass(frozen=True)
@@ -92,10 +96,13 @@ def _seasons(weekly: DataFrame) -> DataFrame:
 
 def _expected_levels(seasoned: DataFrame, origins: list[int]) -> DataFrame:
     """For each SKU, origin and ``week`` ahead of it: the ``units`` ordered and what each span would expect."""
+    # The chance that a SKU which sells in its usual share of weeks stays silent from its last order until now.
+    last_week = "get(known, size(known) - 1).week"
+    selling_share = f"size(known) / ({last_week} - get(known, 0).week + {HORIZON_WEEKS})"
+    by_chance = f"pow(1 - {selling_share}, origin - 1 - {last_week})"
     levels = {
-        name: f"""coalesce(aggregate(
-            filter(history, h -> h.week >= origin - {span} AND h.week < origin),
-            0D, (sum, h) -> sum + h.units / season[h.week]), 0) / {span}"""
+        name: f"""coalesce(by_chance / (by_chance + {literal(RETIREMENT_ODDS)}) / {span} * aggregate(
+            filter(known, h -> h.week >= origin - {span}), 0D, (sum, h) -> sum + h.units / season[h.week]), 0)"""
         for name, span in LEVELS.items()
     }
     ahead = f"""transform(sequence(origin, origin + {HORIZON_WEEKS - 1}), t -> struct(
@@ -103,6 +110,8 @@ def _expected_levels(seasoned: DataFrame, origins: list[int]) -> DataFrame:
     return (
         seasoned.select("*", *named(by_week="map_from_entries(history)"))
         .select("*", *named(origin=f"explode(array({', '.join(map(str, origins))}))"))
+        .select("*", *named(known="filter(history, h -> h.week < origin)"))
+        .select("*", *named(by_chance=by_chance))
         .select("sku_id", *named(**levels, ahead=ahead))
         .selectExpr("sku_id", *LEVELS, "inline_outer(ahead)")
         .select("sku_id", "week", "units", *named(**{name: f"{name} * index" for name in LEVELS}))

@@ -22,6 +22,7 @@ FILE_PREFIXES = {table: (table.name,) for table in WAREHOUSE_TABLES} | {RETURNS:
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
