@@ -66,7 +66,8 @@ def snapshot_audit(snapshots: DataFrame, skus: DataFrame, as_of: date, weeks: in
     on_calendar = f"{calendar.contains('week_ending')} AND datediff({literal(calendar.last)}, week_ending) % 7 = 0"
     per_sku = (
         snapshots.join(skus.select("sku_id", "unit_cost"), "sku_id")
-        .groupBy("sku_id", *named(week=f"if({on_calendar}, week_ending, NULL)"))
+        # Grouping by the bare id would rely on the join's partitions, and so forbid splitting a hot SKU in it.
+        .groupBy(*named(cell=f"struct(sku_id, if({on_calendar}, week_ending, NULL) AS week)"))
         .agg(
             *named(
                 copies="count(*)",
@@ -74,6 +75,7 @@ def snapshot_audit(snapshots: DataFrame, skus: DataFrame, as_of: date, weeks: in
                 bad_values="count_if(inventory_value <> units_on_hand * unit_cost)",
             )
         )
+        .select("cell.*", "*")
         .groupBy("sku_id")
         .agg(
             *named(

@@ -1,9 +1,9 @@
 """SKUs that are ordered together.
 
 Pairing every two SKUs of an order is quadratic in its size, and one stocking order can hold most of
-the catalogue. The counts here are exact all the same, without such orders being paired out:
+the catalogue. Only orders of a bounded size are paired outright. Bulk orders count all the same, and
+exactly:
 
-* A SKU on fewer than ``min_orders`` orders is in no frequent pair and is set aside first.
 * Two SKUs that share ``min_orders`` orders also share one that is among neither's ``min_orders - 1``
   largest (prefix filtering; Bayardo, Ma and Srikant, 2007). So each SKU is held back from its largest
   bulk orders, and these are only looked up for the pairs that other orders have produced.
@@ -12,85 +12,111 @@ the catalogue. The counts here are exact all the same, without such orders being
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from sparehouse.functions.expressions import named
 from sparehouse.operators.graph import connected_components
 from sparehouse.sources.scratch import checkpointed, staged
 
-# Sales have no order number. The lines of one order agree in these columns.
+# Sales have no order number. The lines of one order, a basket, agree in these columns.
 ORDER_COLUMNS = ("customer_id", "order_date", "state_code", "order_channel")
 
-# An order with more SKUs than this is a bulk order. The value affects speed only, never a result.
+# An order with more lines than this is a bulk order. The value affects speed only, never a result.
 BLOCK_SIZE = 64
 
 _PAIR = ["sku_a", "sku_b"]
 
 
-def order_items(sales: DataFrame) -> DataFrame:
-    """One row per dated order, ``basket``, and different ``sku_id`` on it."""
-    dated = sales.where("order_date IS NOT NULL").select(*ORDER_COLUMNS, "sku_id").distinct()
-    return dated.select(*named(basket=f"struct({', '.join(ORDER_COLUMNS)})"), "sku_id")
+@dataclass(frozen=True)
+class Baskets:
+    """All dated orders, in the form that suits their size.
+
+    ``ordinary`` has one row per order with its sorted ``skus``. ``bulk`` has one row per ``basket`` and
+    ``sku_id``, with the basket's ``size``; it is ``None`` if there are no bulk orders.
+    """
+
+    ordinary: DataFrame
+    bulk: DataFrame | None
+    block_size: int
+
+    @classmethod
+    def of(cls, sales: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
+        lines = sales.where("order_date IS NOT NULL").select(
+            *named(basket=f"struct({', '.join(ORDER_COLUMNS)})"), "sku_id"
+        )
+        large = staged(lines.groupBy("basket").count().where(f"count > {block_size}"))
+        bulk = None
+        if not large.isEmpty():
+            items = staged(lines.distinct().join(large, "basket").drop("count"))
+            sizes = staged(items.groupBy("basket").agg(*named(size="count(*)")))
+            bulk = staged(items.join(sizes, "basket"))
+            lines = staged(lines.join(large, "basket", "left_anti"))
+        return cls(checkpointed(_sku_lists(lines, "basket").drop("basket")), bulk, block_size)
 
+    def count(self) -> int:
+        return self.ordinary.count() + (0 if self.bulk is None else self.bulk.select("basket").distinct().count())
 
-def frequent_pairs(items: DataFrame, min_orders: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Every ``sku_a`` < ``sku_b`` with at least ``min_orders`` shared baskets, from checkpointed items.
+    def orders_per_sku(self) -> DataFrame:
+        items = self.ordinary.selectExpr("explode(skus) AS sku_id")
+        if self.bulk is not None:
+            items = items.union(self.bulk.select("sku_id"))
+        return items.groupBy("sku_id").agg(*named(orders="count(*)"))
 
-    ``pair_orders`` counts those baskets; ``orders_a`` and ``orders_b`` count each SKU's own.
+
+def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
+    """Every ``sku_a`` < ``sku_b`` with at least ``min_orders`` shared orders.
+
+    ``pair_orders`` counts those orders; ``orders_a`` and ``orders_b`` count each SKU's own.
     """
-    sku_orders = staged(items.groupBy("sku_id").agg(*named(orders="count(*)")).where(f"orders >= {min_orders}"))
-    items = items.join(sku_orders, "sku_id", "left_semi")
-    bulk = staged(items.groupBy("basket").agg(*named(size="count(*)")).where(f"size > {block_size}"))
-    if bulk.isEmpty():
-        pairs = _count_pairs(_pairs_within(_sku_lists(items, "basket")))
+    if baskets.bulk is None:
+        pairs = _count_pairs(_pairs_within(baskets.ordinary))
     else:
-        pairs = _count_with_bulk_orders(items, bulk, min_orders, block_size)
+        pairs = _count_with_bulk_orders(baskets, min_orders)
+    orders = checkpointed(baskets.orders_per_sku())
     return (
         pairs.where(f"pair_orders >= {min_orders}")
-        .join(sku_orders.toDF("sku_a", "orders_a"), "sku_a")
-        .join(sku_orders.toDF("sku_b", "orders_b"), "sku_b")
+        .join(orders.toDF("sku_a", "orders_a"), "sku_a")
+        .join(orders.toDF("sku_b", "orders_b"), "sku_b")
         .select(*_PAIR, "pair_orders", "orders_a", "orders_b")
     )
 
 
 def sku_pair_affinity(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of SKUs that share enough orders, with confidence both ways and lift, for kits and cross-selling."""
-    items = checkpointed(order_items(sales))
-    all_orders = items.select("basket").distinct().selectExpr("count(*)").scalar()
-    return (
-        frequent_pairs(items, min_orders)
-        .withColumn("all_orders", all_orders)
-        .select(
-            "*",
-            *named(
-                confidence_a_to_b="pair_orders / orders_a",
-                confidence_b_to_a="pair_orders / orders_b",
-                lift="double(pair_orders) * all_orders / (double(orders_a) * orders_b)",
-            ),
-        )
-        .drop("all_orders")
+    baskets = Baskets.of(sales)
+    return frequent_pairs(baskets, min_orders).select(
+        "*",
+        *named(
+            confidence_a_to_b="pair_orders / orders_a",
+            confidence_b_to_a="pair_orders / orders_b",
+            lift=f"double(pair_orders) * {baskets.count()} / (double(orders_a) * orders_b)",
+        ),
     )
 
 
 def sku_families(sales: DataFrame, skus: DataFrame, min_orders: int = 5, min_share_pct: int = 10) -> DataFrame:
     """Group SKUs that chains of frequent joint orders connect, to be stocked or dropped together.
 
-    Two SKUs are linked if their shared orders reach ``min_orders`` and also ``min_share_pct`` percent
-    of each one's own. A family is named after its smallest id; an unlinked SKU is a family of one.
+    Two known SKUs are linked if their shared orders reach ``min_orders`` and also ``min_share_pct``
+    percent of each one's own. A family is named after its smallest id; an unlinked SKU is a family of one.
     """
-    items = checkpointed(order_items(sales.join(skus, "sku_id", "left_semi")))
-    links = frequent_pairs(items, min_orders).where(
-        f"100 * pair_orders >= {min_share_pct} * greatest(orders_a, orders_b)"
+    links = (
+        frequent_pairs(Baskets.of(sales), min_orders)
+        .where(f"100 * pair_orders >= {min_share_pct} * greatest(orders_a, orders_b)")
+        .join(skus.selectExpr("sku_id AS sku_a"), "sku_a")
+        .join(skus.selectExpr("sku_id AS sku_b"), "sku_b")
     )
     members = checkpointed(connected_components(links.select(*_PAIR)).toDF("sku_id", "component"))
-    families = staged(members.groupBy("component").agg(*named(first="min(sku_id)", size="count(*)")))
+    families = checkpointed(members.groupBy("component").agg(*named(first="min(sku_id)", size="count(*)")))
     return skus.join(members.join(families, "component"), "sku_id", "left").select(
         "sku_id", *named(family_id="coalesce(first, sku_id)", family_size="coalesce(size, 1)")
     )
 
 
 def _sku_lists(items: DataFrame, *key: str) -> DataFrame:
-    return items.groupBy(*key).agg(*named(skus="sort_array(collect_list(sku_id))"))
+    return items.groupBy(*key).agg(*named(skus="sort_array(collect_set(sku_id))"))
 
 
 def _pairs_within(lists: DataFrame) -> DataFrame:
@@ -101,7 +127,10 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Pairs from two different blocks of one basket. Each block goes to the tasks of the blocks before it."""
-    travelling = blocks.where("block > 0").selectExpr("basket", "explode(sequence(0, block - 1)) AS block", "skus AS others")
+    travelling = blocks.where("block > 0").select(
+        "basket", *named(block="explode(sequence(0, block - 1))", others="skus")
+    )
+    # The optimizer does not know how much the copies weigh, so it must not broadcast them.
     return (
         travelling.join(blocks.hint("merge"), ["basket", "block"])
         .selectExpr("others", "explode(skus) AS one")
@@ -114,20 +143,19 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(*_PAIR).agg(*named(pair_orders="count(*)"))
 
 
-def _count_with_bulk_orders(items: DataFrame, bulk: DataFrame, min_orders: int, block_size: int) -> DataFrame:
+def _count_with_bulk_orders(baskets: Baskets, min_orders: int) -> DataFrame:
     """Exact counts for at least all the pairs that reach ``min_orders``."""
-    bulk_items = staged(items.join(bulk, "basket"))
+    bulk = baskets.bulk
     held_back = staged(
-        bulk_items.select("*", *named(place="row_number() OVER (PARTITION BY sku_id ORDER BY size DESC, basket)"))
+        bulk.select("*", *named(place="row_number() OVER (PARTITION BY sku_id ORDER BY size DESC, basket)"))
         .where(f"place < {min_orders}")
         .select("basket", "sku_id")
     )
-    remaining = bulk_items.join(held_back, ["basket", "sku_id"], "left_anti").select(
-        "basket", "sku_id", *named(block=f"pmod(xxhash64(sku_id), ceil(size / {block_size}))")
+    remaining = bulk.join(held_back, ["basket", "sku_id"], "left_anti").select(
+        "basket", "sku_id", *named(block=f"pmod(xxhash64(sku_id), ceil(size / {baskets.block_size}))")
     )
     blocks = checkpointed(_sku_lists(remaining, "basket", "block"))
-    ordinary = _sku_lists(items.join(bulk, "basket", "left_anti"), "basket")
-    counted = _count_pairs(_pairs_within(ordinary).union(_pairs_within(blocks)).union(_pairs_across(blocks)))
+    counted = _count_pairs(_pairs_within(baskets.ordinary).union(_pairs_within(blocks)).union(_pairs_across(blocks)))
 
     # A pair has not yet been counted in the baskets that either of its SKUs was held back from.
     held = staged(held_back.groupBy("sku_id").agg(*named(baskets="collect_list(basket)")))
@@ -140,8 +168,8 @@ def _count_with_bulk_orders(items: DataFrame, bulk: DataFrame, min_orders: int,
     )
     confirmed = (
         hopeful.select(*_PAIR, *named(basket="explode(unchecked)"))
-        .join(bulk_items.withColumnRenamed("sku_id", "sku_a"), ["basket", "sku_a"], "left_semi")
-        .join(bulk_items.withColumnRenamed("sku_id", "sku_b"), ["basket", "sku_b"], "left_semi")
+        .join(bulk.withColumnRenamed("sku_id", "sku_a"), ["basket", "sku_a"], "left_semi")
+        .join(bulk.withColumnRenamed("sku_id", "sku_b"), ["basket", "sku_b"], "left_semi")
         .select(*_PAIR, *named(pair_orders="1L"))
     )
     return hopeful.drop("unchecked").union(confirmed).groupBy(*_PAIR).agg(*named(pair_orders="sum(pair_orders)"))

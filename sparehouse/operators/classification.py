@@ -29,8 +29,10 @@ AbcCutoffs = tuple[Percent, Percent]
 # Running revenue shares at which classes A and B end.
 ABC_CUTOFFS: AbcCutoffs = (80, 95)
 
+ABC_ORDER = ("category", "rank_in_category")
 
-def abc_classification(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
+
+def abc_classes(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
     """Class every SKU as A, B or C by its running share of its own category's revenue.
 
     Unsold SKUs have revenue 0. The share includes the SKU itself, so a category's only SKU is C, as
@@ -41,24 +43,25 @@ def abc_classification(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs =
         .join(sales_by_sku(sales), "sku_id", "left")
         .select("sku_id", "category", *named(revenue=money_or_zero("revenue")))
     )
-    return (
-        rank_by_revenue(catalogue, "sku_id", ["category"])
-        .select(
-            "sku_id",
-            "category",
-            *named(
-                total_revenue="revenue",
-                rank_in_category="running_rank",
-                cumulative_pct_in_category=percent("running_revenue", "overall_revenue", 4),
-                abc_class=share_tier(cutoffs, "ABC"),
-            ),
-        )
-        .orderBy("category", "rank_in_category")
+    return rank_by_revenue(catalogue, "sku_id", ["category"]).select(
+        "sku_id",
+        "category",
+        *named(
+            total_revenue="revenue",
+            rank_in_category="running_rank",
+            cumulative_pct_in_category=percent("running_revenue", "overall_revenue", 4),
+            abc_class=share_tier(cutoffs, "ABC"),
+        ),
     )
 
 
+def abc_classification(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
+    """``abc_classes`` as a report, sorted by category and rank."""
+    return abc_classes(sales, skus, cutoffs).orderBy(*ABC_ORDER)
+
+
 def abc_distribution(abc: DataFrame) -> DataFrame:
-    """Each class's share of its category's SKUs and revenue, from the result of ``abc_classification``."""
+    """Each class's share of its category's SKUs and revenue, from the result of ``abc_classes``."""
     return (
         abc.groupBy("category", "abc_class")
         .agg(*named(sku_count="count(*)", class_revenue=money("sum(total_revenue)")))

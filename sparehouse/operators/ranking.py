@@ -20,6 +20,8 @@ from sparehouse.sources.scratch import checkpointed
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits, below the partition id.
 _ROW_BITS = 33
 
+_SLICE = ["_group", "_slice"]
+
 
 def running_totals(
     rows: DataFrame,
@@ -39,33 +41,45 @@ def running_totals(
         )
     )
     sums = {name: f"sum(coalesce({measure}, 0))" for name, measure in measures.items()}
+    in_slice = Window.partitionBy(*_SLICE).orderBy(*order_by)
+    frames = {
+        "running": in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "overall": in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    local = sliced.withColumns(
+        {f"{kind}_{name}": F.expr(total).over(frame) for name, total in sums.items() for kind, frame in frames.items()}
+    )
+    # Adaptive execution makes one slice of a small table, and then there is nothing to carry over.
+    if sliced.rdd.getNumPartitions() <= 1:
+        return local.drop(*_SLICE)
+
+    shifted = {}
+    for name in sums:
+        shifted[f"running_{name}"] = f"coalesce(_before_{name}, 0) + running_{name}"
+        shifted[f"overall_{name}"] = f"coalesce(_all_{name}, overall_{name})"
+    return local.join(F.broadcast(_carried_totals(sliced, sums)), _SLICE, "left").select(*rows.columns, *named(**shifted))
+
 
-    # Only the first and last group of a slice can reach into another one, so at most two rows per
-    # shuffle partition are broadcast, however many groups there are.
-    earlier = "(PARTITION BY _group ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = (
-        sliced.groupBy("_group", "_slice")
+def _carried_totals(sliced: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+    """For each slice of a group that has several: the sums of the slices before it, and of them all.
+
+    Only the first and the last group of a slice can reach into another one, so there are at most two
+    rows per shuffle partition, however many groups there are.
+    """
+    group = "PARTITION BY _group"
+    earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        sliced.groupBy(*_SLICE)
         .agg(*named(**sums))
         .select(
-            "_group",
-            "_slice",
-            *named(_slices="count(*) OVER (PARTITION BY _group)"),
-            *named(**{f"_before_{name}": f"sum({name}) OVER {earlier}" for name in sums}),
-            *named(**{f"_all_{name}": f"sum({name}) OVER (PARTITION BY _group)" for name in sums}),
+            *_SLICE,
+            *named(_slices=f"count(*) OVER ({group})"),
+            *named(**{f"_before_{name}": f"sum({name}) OVER ({earlier})" for name in sums}),
+            *named(**{f"_all_{name}": f"sum({name}) OVER ({group})" for name in sums}),
         )
         .where("_slices > 1")
     )
 
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order_by)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = []
-    for name, total in sums.items():
-        running = F.expr(f"coalesce(_before_{name}, 0)") + F.expr(total).over(so_far)
-        overall = F.coalesce(F.expr(f"_all_{name}"), F.expr(total).over(whole))
-        totals += [running.alias(f"running_{name}"), overall.alias(f"overall_{name}")]
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(*rows.columns, *totals)
-
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], column: str = "position") -> DataFrame:
     """Add each row's position in the given order, from 0 and without gaps. Rows are shuffled once."""

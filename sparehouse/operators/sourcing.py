@@ -22,12 +22,17 @@ def shortest_lead_times(offers: DataFrame) -> DataFrame:
 
 
 def best_offers(offers: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Each SKU's quickest known supplier, ties by id, and whether it is the ``sole_source``."""
+    """Each SKU's quickest known supplier, ties by id, with its terms and whether it is the ``sole_source``."""
     return (
         offers.where("lead_time_days >= 0")
-        .join(suppliers, "supplier_id", "left_semi")
+        .join(suppliers.select("supplier_id", "min_order_qty"), "supplier_id")
         .groupBy("sku_id")
-        .agg(*named(best="min(struct(lead_time_days, supplier_id))", sole_source="min(supplier_id) = max(supplier_id)"))
+        .agg(
+            *named(
+                best="min(struct(lead_time_days, supplier_id, min_order_qty))",
+                sole_source="min(supplier_id) = max(supplier_id)",
+            )
+        )
         .select("sku_id", "best.*", "sole_source")
     )
 
@@ -43,10 +48,9 @@ def purchase_proposal(snapshots: DataFrame, offers: DataFrame, suppliers: DataFr
         .select("*", *named(stock_position="bigint(units_on_hand) + coalesce(units_on_order, 0)"))
         .where("stock_position <= reorder_point")
     )
-    terms = best_offers(offers, suppliers).join(suppliers.select("supplier_id", "min_order_qty"), "supplier_id")
     return (
         due.join(skus.select("sku_id", "unit_cost"), "sku_id")
-        .join(terms, "sku_id", "left")
+        .join(best_offers(offers, suppliers), "sku_id", "left")
         .select("*", *named(order_qty="greatest(1, reorder_qty, min_order_qty)"))
         .select(
             "sku_id",

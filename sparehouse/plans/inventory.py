@@ -12,7 +12,6 @@ from sparehouse.operators.keys import assign_ids
 from sparehouse.schemas import SKUS, SNAPSHOTS
 from sparehouse.sources.csv_files import csv_export
 from sparehouse.sources.merge import fill_columns
-from sparehouse.sources.scratch import checkpointed
 from sparehouse.sources.warehouse import Warehouse
 
 
@@ -20,14 +19,14 @@ def abc_classification(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Every SKU's A, B or C class within its category, also stored as the table ``sku_tiering``."""
     data = Warehouse(spark, data_dir)
     tiering = Warehouse.for_output(spark, output_dir).stored("sku_tiering")
-    tiering.overwrite(classification.abc_classification(data.sales, data.skus))
-    return tiering.read().orderBy("category", "rank_in_category")
+    tiering.overwrite(classification.abc_classes(data.sales, data.skus))
+    return tiering.read().orderBy(*classification.ABC_ORDER)
 
 
 def abc_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ABC class's share of its category's SKUs and revenue."""
     data = Warehouse(spark, data_dir)
-    return classification.abc_distribution(classification.abc_classification(data.sales, data.skus))
+    return classification.abc_distribution(classification.abc_classes(data.sales, data.skus))
 
 
 def abc_migration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -51,7 +50,7 @@ def xyz_classification(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def abc_xyz_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Store both classes in the SKU master, and sum up the nine groups as stored."""
     data = Warehouse(spark, data_dir)
-    abc = classification.abc_classification(data.sales, data.skus)
+    abc = classification.abc_classes(data.sales, data.skus)
     xyz = classification.xyz_classification(data.sales, data.skus, as_of)
     master = Warehouse.for_output(spark, output_dir).stored(SKUS.name)
     stored = fill_columns(master, data.skus, abc.join(xyz, "sku_id").select("sku_id", "abc_class", "xyz_class"))

@@ -6,11 +6,10 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from sparehouse.operators.baskets import frequent_pairs
+from sparehouse.operators.baskets import Baskets, frequent_pairs
 from sparehouse.operators.customers import customer_duplicate_groups
 from sparehouse.operators.graph import connected_components
 from sparehouse.schemas import CUSTOMERS, SALES
-from sparehouse.sources.scratch import checkpointed
 from tests.support import as_text, frame
 
 
@@ -21,6 +20,10 @@ def components_of(spark, links):
     return sorted(map(sorted, members.values()))
 
 
+def one_order_each(lines):
+    return lines.selectExpr("*", "DATE '2026-01-05' AS order_date", "'TX' AS state_code", "'Web' AS order_channel")
+
+
 def test_long_chain_and_large_star_are_one_component_each(spark):
     chain, star = list(range(300)), list(range(1000, 3000))
     links = [*pairwise(chain), *((1000, leaf) for leaf in star), (5000, 5000)]
@@ -47,16 +50,17 @@ def test_pair_counts_are_exact_for_any_block_size(spark, min_orders, block_size)
     expected = sorted((a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count >= min_orders)
 
     rows = [(number, sku) for number, basket in enumerate(baskets) for sku in basket]
-    items = checkpointed(spark.createDataFrame(rows, "basket long, sku_id string"))
+    sales = one_order_each(spark.createDataFrame(rows + rows[::7], "customer_id long, sku_id string"))
     assert expected
-    assert sorted(map(tuple, frequent_pairs(items, min_orders, block_size).collect())) == expected
+    assert sorted(map(tuple, frequent_pairs(Baskets.of(sales, block_size), min_orders).collect())) == expected
 
 
 def test_orders_of_the_whole_catalogue_are_counted_without_pairing_them(spark):
     # Pairing these four orders would make twenty billion rows.
-    stocking = spark.range(400_000).selectExpr("id % 4 AS basket", "string(id DIV 4) AS sku_id")
+    stocking = spark.range(400_000).selectExpr("id % 4 AS customer_id", "string(id DIV 4) AS sku_id")
     ordinary = spark.sql("VALUES (9L, '17'), (9L, '23')")
-    assert as_text(frequent_pairs(checkpointed(stocking.union(ordinary)), min_orders=5)) == ["17 23 5 5 5"]
+    baskets = Baskets.of(one_order_each(stocking.union(ordinary)))
+    assert as_text(frequent_pairs(baskets, min_orders=5)) == ["17 23 5 5 5"]
 
 
 def test_spellings_chain_within_a_state(spark):
