@@ -9,12 +9,14 @@ from datetime import date
 
 from sparehouse.plans.catalog import JOBS
 from sparehouse.session import build_session
+from sparehouse.sources.scratch import staging_scope
 
 # How each optional parameter of a job is given on the command line.
 _JOB_OPTIONS = {
     "output_dir": {"required": True, "help": "folder for the tables that the job stores"},
     "as_of": {"type": date.fromisoformat, "help": "last day of the reporting period (default: %(default)s)"},
-    "release": {"help": "name of this run; what is already stored under it is skipped (default: %(default)s)"},
+    "release": {"help": "name of this run; what is stored under it is skipped (default: taken from the input)"},
+    "database": {"help": "also register the tables under this database of Spark's catalog"},
     "strict": {"action": "store_true", "help": "load nothing if any record is rejected"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only the months that start on these days"},
 }
@@ -26,7 +28,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print when not saving")
@@ -40,8 +43,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
-    result = JOBS[job](build_session(), **arguments)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    spark = build_session()
+    with staging_scope(spark):
+        result = JOBS[job](spark, **arguments)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)

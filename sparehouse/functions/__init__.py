@@ -1 +1 @@
-"""Builders of Spark SQL expressions. Operands and results are SQL text, so they nest freely."""
+"""Column expressions: exact money arithmetic, calendar periods and CSV fields. None runs Python per row."""

@@ -6,7 +6,8 @@ so it cannot tell which records are bad. These expressions follow the delivery f
 
 from __future__ import annotations
 
-from sparehouse.schemas import Field
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # A field has no double quote, or is enclosed in them with the inner ones doubled. The quantifiers are
 # possessive, so matching takes linear time and no stack, however long the field is.
@@ -24,30 +25,32 @@ _VALUE_PATTERNS = {
 }
 
 
-def split_fields(text: str) -> str:
+def split_fields(record: Column) -> Column:
     """A record's fields without their enclosing quotes; null if the quoting is broken."""
-    return (
-        f"""CASE WHEN NOT contains({text}, '"') THEN split({text}, ',', -1)"""
-        f" WHEN {text} RLIKE r'{_RECORD}' THEN regexp_extract_all({text} || ',', r'{_FIELD_TEXT}') END"
-    )
+    unquoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_TEXT))
+    return F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), unquoted)
 
 
-def field_text(raw: str) -> str:
+def field_text(raw: Column) -> Column:
     """The text of one element of ``split_fields``; null if it is empty. Nothing is trimmed."""
-    return f"""if({raw} = '', NULL, replace({raw}, '""', '"'))"""
+    return F.when(raw != "", F.replace(raw, F.lit('""'), F.lit('"')))
 
 
-def typed_value(text: str, sql_type: str) -> str:
+def typed_value(text: Column, sql_type: str) -> Column:
     """The text as a value of the type; null if it is not written as one or does not fit."""
     if sql_type == "string":
         return text
     pattern = _VALUE_PATTERNS[sql_type.partition("(")[0]]
-    return rf"if({text} RLIKE r'\A{pattern}\z', try_cast({text} AS {sql_type}), NULL)"
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(sql_type))
+
 
+def broken_field_rule(text: Column, value: Column, required: Column | bool, width: Column | int | None) -> Column:
+    """``not_null``, ``max_length`` or ``type``, for a field's text and typed value; null if it is in order.
 
-def field_rules(field: Field, text: str, value: str) -> dict[str, str]:
-    """Each rule that applies to a column, with the condition under which a field breaks it."""
-    rules = {"not_null": f"{text} IS NULL"} if field.required else {}
-    if field.type == "string":
-        return rules | {"max_length": f"length({text}) > {field.width}"}
-    return rules | {"type": f"{text} IS NOT NULL AND {value} IS NULL"}
+    No field can break two of these. ``width`` is null for a column that is not text.
+    """
+    return (
+        F.when(text.isNull(), F.when(F.lit(required), "not_null"))
+        .when(F.length(text) > width, "max_length")
+        .when(value.isNull(), "type")
+    )

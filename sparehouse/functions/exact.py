@@ -8,78 +8,103 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from sparehouse.functions.columns import ColumnOrName, as_column
+
 Percent = int | float | Decimal
 
+HUNDREDTH = Decimal("0.01")
+
+_QUOTIENT_SCALE = 6
+
+
+def as_decimal(number: Percent) -> Decimal:
+    """A setting as it was written. A float would turn the amounts that it multiplies into doubles."""
+    return Decimal(str(number))
 
-def money(amount: str) -> str:
+
+def money(amount: ColumnOrName) -> Column:
     """An amount in the type of all reported totals, rounded half away from zero to cents."""
-    return f"CAST({amount} AS decimal(22,2))"
+    return as_column(amount).cast("decimal(22,2)")
 
 
-def money_or_zero(amount: str) -> str:
+def money_or_zero(amount: ColumnOrName) -> Column:
     """Like ``money``, with 0 for a missing amount."""
-    return money(f"coalesce({amount}, 0)")
+    return money(F.zeroifnull(amount))
 
 
-def sum_cents(amount: str, where: str | None = None) -> str:
+def sum_cents(amount: ColumnOrName) -> Column:
     """Sum a two-place money column of a fact table; null if it has no values.
 
-    Adding whole cents keeps the aggregation buffer a plain long, which is about twice as fast as a
-    wide decimal. It holds 9e16 currency units per group, so sums of sums use plain ``sum``.
+    Adding whole cents keeps the aggregation buffer a plain long, which is faster than a wide decimal.
+    It holds 9e16 currency units per group, so sums of products use a plain ``sum``.
     """
-    only = f" FILTER (WHERE {where})" if where else ""
-    return money(f"sum(CAST({amount} * 100 AS bigint)){only} * 0.01")
+    return money(F.sum((as_column(amount) * 100).cast("bigint")) * HUNDREDTH)
 
 
-def ratio(numerator: str, denominator: str, scale: int, precision: int = 18) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int, precision: int = 18) -> Column:
     """The quotient rounded once, half away from zero; null for a null operand or a zero divisor.
 
-    The division is cut off one place beyond ``scale``. That digit alone decides the rounding.
+    The divisor is scaled so that the place at which Spark rounds is the last one that is wanted.
     """
-    shifted = f"(CAST({numerator} AS decimal(38,6)) * {10 ** (scale + 1)})"
-    divisor = f"CAST({denominator} AS decimal(38,6))"
-    digits = f"CAST(try_divide({shifted} - try_mod({shifted}, {divisor}), {divisor}) AS decimal(30,0))"
-    return f"try_cast({digits} * {Decimal(1).scaleb(-scale - 1):f} AS decimal({precision},{scale}))"
+    if not 0 <= scale <= _QUOTIENT_SCALE:
+        raise ValueError(f"A ratio has 0 to {_QUOTIENT_SCALE} decimal places, not {scale}.")
+    shift = 10 ** (_QUOTIENT_SCALE - scale)
+    quotient = F.try_divide(_wide(numerator), _wide(denominator) * shift)
+    return (quotient * shift).try_cast(f"decimal({precision},{scale})")
 
 
-def percent(part: str, whole: str, scale: int = 2, precision: int = 18) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName, scale: int = 2, precision: int = 18) -> Column:
     """``part`` as a percentage of ``whole``, rounded like ``ratio``."""
-    return ratio(f"CAST({part} AS decimal(38,6)) * 100", whole, scale, precision)
+    return ratio(_wide(part) * 100, whole, scale, precision)
+
 
+def compare_percent(part: ColumnOrName, whole: ColumnOrName, threshold: Percent) -> Column:
+    """Negative, zero or positive as the unrounded percentage is below, on or above the threshold.
 
-def compare_percent(part: str, whole: str, operator: str, threshold: Percent) -> str:
-    """Compare the unrounded percentage with a threshold; null where the percentage is null."""
-    excess = f"(CAST({part} AS decimal(30,2)) * 100 - CAST({whole} AS decimal(30,2)) * {threshold})"
-    return f"(CASE WHEN {whole} > 0 THEN {excess} WHEN {whole} < 0 THEN -{excess} END {operator} 0)"
+    It is null where the percentage is null.
+    """
+    part, whole = (as_column(amount).cast("decimal(30,2)") for amount in (part, whole))
+    excess = part * 100 - whole * as_decimal(threshold)
+    return F.when(whole > 0, excess).when(whole < 0, -excess)
 
 
-def ratio_sort_key(amount: str, count: str) -> str:
+def ratio_sort_key(amount: ColumnOrName, count: ColumnOrName) -> Column:
     """A key that sorts, and ties, exactly as money divided by a bigint does; null if that is null.
 
     It is the quotient by long division, to 39 places. Two different fractions with 64-bit
     denominators differ within these.
     """
-    remainder = f"CAST({amount} * 100 AS decimal(38,0))"
+    amount, count = as_column(amount), as_column(count)
+    dividend = (amount * 100).cast("decimal(38,0)")
     digits = []
     for _ in range(4):
-        digits.append(f"({remainder} - {remainder} % {count}) / {count}")
-        remainder = f"CAST({remainder} % {count} * {10**13} AS decimal(38,0))"
-    return f"CASE WHEN {amount} IS NOT NULL AND {count} <> 0 THEN array({', '.join(digits)}) END"
+        remainder = dividend % count
+        digits.append((dividend - remainder) / count)
+        dividend = (remainder * 10**13).cast("decimal(38,0)")
+    return F.when(amount.isNotNull() & (count != 0), F.array(*digits))
 
 
-def square(whole_number: str) -> str:
+def square(whole_number: ColumnOrName) -> Column:
     """The square of an integer, in a type where it cannot overflow."""
-    return f"(CAST({whole_number} AS decimal(19,0)) * CAST({whole_number} AS decimal(19,0)))"
+    widened = as_column(whole_number).cast("decimal(19,0)")
+    return widened * widened
 
 
-def spread(total: str, total_of_squares: str, n: int) -> str:
+def spread(total: ColumnOrName, total_of_squares: ColumnOrName, n: int) -> Column:
     """``n * (n - 1)`` times the sample variance of ``n`` integers, as an exact integer.
 
     Zeros add nothing to either total, so periods without demand need no rows.
     """
-    return f"({n} * {total_of_squares} - {square(total)})"
+    return n * as_column(total_of_squares) - square(total)
 
 
-def sample_stddev(total: str, total_of_squares: str, n: int) -> str:
+def sample_stddev(total: ColumnOrName, total_of_squares: ColumnOrName, n: int) -> Column:
     """The sample standard deviation of ``n`` integers from their sum and their sum of squares."""
-    return f"sqrt(CAST({spread(total, total_of_squares, n)} AS double) / {n * (n - 1)})"
+    return F.sqrt(spread(total, total_of_squares, n).cast("double") / (n * (n - 1)))
+
+
+def _wide(amount: ColumnOrName) -> Column:
+    return as_column(amount).cast(f"decimal(38,{_QUOTIENT_SCALE})")

@@ -6,9 +6,15 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from sparehouse.functions.expressions import is_among, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_MICROS_PER_DAY = 86_400_000_000
+from sparehouse.functions.columns import ColumnOrName, as_column
+
+# A date, or a date as yyyy-MM-dd, which can also name years that Python's dates cannot. None is no date.
+Day = date | str | None
+
+_SECONDS_PER_DAY = 86_400
 _SATURDAY = 5
 
 
@@ -35,13 +41,17 @@ class Period:
         """The period of the same length that ends the day before this one starts."""
         return Period(self.first - timedelta(days=self.days), self.first - timedelta(days=1))
 
-    def contains(self, day: str) -> str:
+    def contains(self, day: ColumnOrName) -> Column:
         """A test on the bare column, so that it is pushed down to the scan."""
-        return f"({day} >= {literal(self.first)} AND {day} <= {literal(self.last)})"
+        return as_column(day).between(self.first, self.last)
 
-    def index(self, day: str, step_days: int = 7) -> str:
+    def index(self, day: ColumnOrName, step_days: int = 7) -> Column:
         """The number, from 0, of the step that a day of this period falls in."""
-        return f"CAST(datediff({day}, {literal(self.first)}) DIV {step_days} AS int)"
+        return F.floor(F.datediff(day, F.lit(self.first)) / step_days).cast("int")
+
+    def week_ending(self, week: ColumnOrName) -> Column:
+        """The last day of the week with that ``index``."""
+        return F.date_add(F.lit(self.first), 7 * as_column(week) + 6)
 
 
 def last_saturday(day: date) -> date:
@@ -49,29 +59,28 @@ def last_saturday(day: date) -> date:
     return day - timedelta(days=(day.weekday() - _SATURDAY) % 7)
 
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of a date's month."""
-    return f"trunc({day}, 'month')"
+    return F.trunc(day, "month")
 
 
-def in_months(day: str, months: Collection[date | str | None]) -> str:
+def in_months(day: ColumnOrName, months: Collection[Day]) -> Column:
     """Whether a date lies in one of the months, given by their first days; ``None`` matches a null date.
 
     The test is preceded by a range on the bare column, which lets the scan skip files.
     """
-    test = is_among(month_start(day), months)
-    if None in months:
-        return test
-    days = f"CAST(array({', '.join(map(literal, months))}) AS array<date>)"
-    return f"({day} >= array_min({days}) AND {day} <= last_day(array_max({days})) AND {test})"
+    day = as_column(day)
+    starts = F.lit([str(month) for month in months if month is not None]).cast("array<date>")
+    in_span = day.between(F.array_min(starts), F.last_day(F.array_max(starts)))
+    listed = in_span & F.array_contains(starts, month_start(day))
+    return listed | day.isNull() if None in months else listed
 
 
-def months_apart(later: str, earlier: str) -> str:
+def months_apart(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Calendar months from one date's month to another's."""
-    return f"((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
-def utc_day(timestamp: str) -> str:
+def utc_day(timestamp: ColumnOrName) -> Column:
     """The UTC day of an instant, whatever the session's time zone."""
-    micros = f"unix_micros({timestamp})"
-    return f"date_from_unix_date(({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY})"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

@@ -12,16 +12,21 @@ best point in closed form.
 from __future__ import annotations
 
 from datetime import date
+from math import pi
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sparehouse.defaults import CARRYING_PCT, FILL_TARGET_PCT
+from sparehouse.functions.columns import only_if, positive
 from sparehouse.functions.exact import Percent, sample_stddev
-from sparehouse.functions.expressions import literal, named
 from sparehouse.functions.periods import Period
 from sparehouse.operators.demand import demand_moments, weekly_orders
 from sparehouse.sources.scratch import checkpointed
 
+# Weeks of demand that a SKU without a standing reorder quantity is bought in.
+COVER_WEEKS = 4
+
 # The logarithm of the price is sought in this range, on a grid that each pass over the SKUs refines.
 _LOG_PRICES = (-40.0, 60.0)
 _GRID = 64
@@ -33,39 +38,35 @@ def stocking_terms(
 ) -> DataFrame:
     """What the allocation needs to know of every SKU, from 52 weeks of orders and its standing policy.
 
-    A missing lead time or cost is taken to be the average one, and the row is marked ``estimated``. A
-    missing reorder quantity is four weeks of demand.
+    ``lead_demand`` and ``lead_scale`` are the mean and logistic scale of demand while an order is on its
+    way. A missing lead time or cost is taken to be the average one, and the row is marked ``estimated``.
     """
     year = Period.weeks_until(as_of)
-    usual_lead = lead_times.selectExpr("int(coalesce(ceil(avg(lead_time_days)), 0))").scalar()
-    usual_cost = skus.where("unit_cost > 0").selectExpr("double(coalesce(avg(unit_cost), 1))").scalar()
-    terms = (
+    cost = positive("unit_cost").cast("double")
+    usual_cost = skus.agg(F.coalesce(F.avg(positive("unit_cost")), F.lit(1))).scalar()
+    usual_lead = lead_times.agg(F.zeroifnull(F.ceil(F.avg("lead_time_days"))).cast("int")).scalar()
+    weekly_mean, weekly_stddev = F.col("units") / year.weeks, sample_stddev("units", "squares", year.weeks)
+    # Stock is looked at weekly, so on average it has been under its point for half a week when it is reordered.
+    exposed_weeks = F.col("lead_time_days") / 7 + 0.5
+    usual_quantity = F.greatest(F.ceil(COVER_WEEKS * weekly_mean), F.lit(1))
+    return (
         demand_moments(weekly_orders(sales, year), skus)
         .join(lead_times, "sku_id", "left")
         .join(standing, "sku_id", "left")
-        .withColumns({"usual_lead": usual_lead, "usual_cost": usual_cost})
+        .withColumn("estimated", F.isnull("lead_time_days") | cost.isNull())
+        .withColumn("lead_time_days", F.coalesce("lead_time_days", usual_lead))
         .select(
             "sku_id",
-            *named(
-                annual_units="units",
-                weekly_stddev=sample_stddev("units", "squares", year.weeks),
-                lead_time_days="coalesce(lead_time_days, usual_lead)",
-                unit_cost="if(unit_cost > 0, double(unit_cost), usual_cost)",
-                estimated="lead_time_days IS NULL OR (unit_cost > 0) IS NOT TRUE",
-                reorder_qty="if(reorder_qty > 0, reorder_qty, greatest(ceil(units / 13), 1))",
-                standing_point="reorder_point",
-            ),
+            F.col("units").alias("annual_units"),
+            "lead_time_days",
+            F.coalesce(cost, usual_cost).alias("unit_cost"),
+            "estimated",
+            F.coalesce(positive("reorder_qty"), usual_quantity).alias("reorder_qty"),
+            F.col("reorder_point").alias("standing_point"),
+            (weekly_mean * exposed_weeks).alias("lead_demand"),
+            (weekly_stddev * F.sqrt(3 * exposed_weeks) / pi).alias("lead_scale"),
         )
     )
-    # Stock is looked at weekly, so on average it has been under its point for half a week when it is reordered.
-    exposed_weeks = "(lead_time_days / 7 + 0.5D)"
-    return terms.select(
-        "*",
-        *named(
-            lead_demand=f"annual_units / {year.weeks} * {exposed_weeks}",
-            lead_scale=f"weekly_stddev * sqrt(3 * {exposed_weeks}) / pi()",
-        ),
-    )
 
 
 def service_level_allocation(
@@ -79,53 +80,61 @@ def service_level_allocation(
     if not 0 < target_pct < 100:
         raise ValueError("The fill target must lie between 0 and 100 percent, both excluded.")
     terms = checkpointed(terms)
-    log_price = _lowest_sufficient_price(terms, target_pct)
+    log_price = _lowest_sufficient_price(terms, float(target_pct) / 100)
 
-    def carrying_cost(point: str) -> str:
-        average_stock = f"(reorder_qty / 2 + {point} - lead_demand + {_lost_per_cycle(point)})"
-        return f"{average_stock} * unit_cost * {carrying_pct} / 100"
+    def carrying_cost(point: Column) -> Column:
+        average_stock = F.col("reorder_qty") / 2 + point - F.col("lead_demand") + _lost_per_cycle(point)
+        return average_stock * F.col("unit_cost") * (float(carrying_pct) / 100)
 
-    return terms.select("*", *named(reorder_point=_best_point(literal(log_price)))).select(
+    chosen, standing = F.col("reorder_point"), F.col("standing_point")
+    return terms.withColumn("reorder_point", _best_point(F.lit(log_price))).select(
         "sku_id",
         "annual_units",
         "lead_time_days",
         "reorder_qty",
-        "reorder_point",
-        *named(expected_fill_rate=_fill_rate("reorder_point"), carrying_cost=carrying_cost("reorder_point")),
-        "standing_point",
-        *named(standing_fill_rate=_fill_rate("standing_point"), standing_carrying_cost=carrying_cost("standing_point")),
+        chosen,
+        _fill_rate(chosen).alias("expected_fill_rate"),
+        carrying_cost(chosen).alias("carrying_cost"),
+        standing,
+        _fill_rate(standing).alias("standing_fill_rate"),
+        carrying_cost(standing).alias("standing_carrying_cost"),
         "estimated",
     )
 
 
-def _best_point(log_price: str) -> str:
+def _best_point(log_price: Column) -> Column:
     """The point at which one more unit in stock costs the given price per lost unit that it saves."""
-    log_odds = f"({log_price} + ln(annual_units / (unit_cost * reorder_qty)))"
-    point = f"if(lead_scale > 0, rint(lead_demand + lead_scale * {log_odds}), ceil(lead_demand))"
-    return f"greatest(bigint({point}), 0)"
+    mean, scale = F.col("lead_demand"), F.col("lead_scale")
+    log_odds = log_price + F.ln(F.col("annual_units") / (F.col("unit_cost") * F.col("reorder_qty")))
+    point = F.when(scale > 0, F.rint(mean + scale * log_odds)).otherwise(F.ceil(mean))
+    return F.greatest(point.cast("bigint"), F.lit(0))
 
 
-def _lost_per_cycle(point: str) -> str:
-    gap = f"(lead_demand - {point})"
-    return f"(({gap} + abs({gap})) / 2 + if(lead_scale > 0, lead_scale * log1p(exp(-abs({gap}) / lead_scale)), 0))"
+def _lost_per_cycle(point: Column) -> Column:
+    """The expected demand beyond the reorder point, in a form whose exponential cannot overflow."""
+    gap, scale = F.col("lead_demand") - point, positive("lead_scale")
+    return (gap + F.abs(gap)) / 2 + F.zeroifnull(scale * F.log1p(F.exp(-F.abs(gap) / scale)))
 
 
-def _fill_rate(point: str) -> str:
-    return f"if(annual_units > 0 AND {point} IS NOT NULL, greatest(1 - {_lost_per_cycle(point)} / reorder_qty, 0), NULL)"
+def _fill_rate(point: Column) -> Column:
+    filled = F.greatest(1 - _lost_per_cycle(point) / F.col("reorder_qty"), F.lit(0.0))
+    return only_if((F.col("annual_units") > 0) & point.isNotNull(), filled)
 
 
-def _lowest_sufficient_price(terms: DataFrame, target_pct: Percent) -> float:
+def _lowest_sufficient_price(terms: DataFrame, target: float) -> float:
+    """The logarithm of the lowest price at which the overall fill rate reaches the target."""
+    trials = terms.where("annual_units > 0").withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(_GRID))))
+    overall_fill = F.sum(F.col("annual_units") * _fill_rate(F.col("point"))) / F.sum("annual_units")
     low, high = _LOG_PRICES
     for _ in range(_PASSES):
         step = (high - low) / _GRID
         (first_sufficient,) = (
-            terms.where("annual_units > 0")
-            .select("*", *named(trial=f"explode(sequence(1, {_GRID}))"))
-            .select("*", *named(point=_best_point(f"{literal(low)} + trial * {literal(step)}")))
+            trials.withColumn("point", _best_point(low + F.col("trial") * step))
             .groupBy("trial")
-            .agg(*named(fill_pct=f"100 * sum(annual_units * {_fill_rate('point')}) / sum(annual_units)"))
-            .selectExpr(f"coalesce(min(trial) FILTER (WHERE fill_pct >= {target_pct}), {_GRID})")
+            .agg((overall_fill >= target).alias("suffices"))
+            .agg(F.min(only_if(F.col("suffices"), "trial")))
             .first()
         )
-        low, high = low + (first_sufficient - 1) * step, low + first_sufficient * step
+        high = low + (first_sufficient or _GRID) * step
+        low = high - step
     return high

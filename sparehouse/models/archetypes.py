@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import first_match
 from sparehouse.functions.exact import ratio, spread, square
-from sparehouse.functions.expressions import literal, named
 from sparehouse.functions.periods import Period
 from sparehouse.operators.demand import demand_moments, demand_series
 from sparehouse.operators.ranking import running_totals
@@ -28,36 +30,45 @@ def demand_archetypes(sales: DataFrame, skus: DataFrame, as_of: date, min_lines:
     minimise the squared distances of ln(1 + dispersion) to their ``centre``. On a line that comes down
     to two cuts, so all pairs of cuts between bins are tried and no local optimum can be returned.
     """
-    moments = demand_moments(demand_series(sales, "1", Period.weeks_until(as_of, WEEKS)), skus)
-    excess_variance = f"{WEEKS} * ({spread('units', 'squares', WEEKS)} - {WEEKS - 1} * units)"
-    dispersion = ratio(excess_variance, f"{WEEKS - 1} * {square('units')}", 6)
+    lines = F.col("units")
+    excess_variance = WEEKS * (spread(lines, "squares", WEEKS) - (WEEKS - 1) * lines)
+    dispersion = F.greatest(ratio(excess_variance, (WEEKS - 1) * square(lines), scale=6), F.lit(0))
     measured = checkpointed(
-        moments.where(f"units >= {min_lines}").select(
-            "sku_id", *named(mean_lines=f"units / {WEEKS}", dispersion=f"double(greatest({dispersion}, 0))")
-        )
+        demand_moments(demand_series(sales, F.lit(1), Period.weeks_until(as_of, WEEKS)), skus)
+        .where(lines >= min_lines)
+        .select("sku_id", (lines / WEEKS).alias("mean_lines"), dispersion.cast("double").alias("dispersion"))
     )
-    branches = (
-        f"WHEN dispersion <= {literal(limit)} THEN struct('{letter}' AS archetype, {literal(centre)} AS centre)"
-        for letter, (limit, centre) in zip("XYZ", _clusters(measured), strict=False)
+    limits, centres = _clusters(measured)
+    within = [F.col("dispersion") <= limit for limit in limits]
+    return measured.withColumns(
+        {
+            "archetype": first_match(zip(within, "XYZ", strict=False)).cast("string"),
+            "centre": first_match(zip(within, centres, strict=True)).cast("double"),
+        }
     )
-    return measured.select("*", *named(cluster=f"CASE {' '.join(branches)} END")).select(*measured.columns, "cluster.*")
 
 
-def _clusters(measured: DataFrame) -> list[tuple[float, float]]:
-    """The largest dispersion and the centre of each cluster, in rising order."""
-    values = measured.groupBy("dispersion").count()
+def _clusters(measured: DataFrame) -> tuple[list[float], list[float]]:
+    """The largest dispersion and the centre of each cluster, in rising order. Only the bins are collected."""
+    value = F.log1p("dispersion")
+    by_rank, by_value = F.col("running_rank") / F.col("overall_rank"), value / 4
     bins = sorted(
-        running_totals(values, ["dispersion"], {"rank": "1"})
-        .groupBy(*named(by_rank=f"running_rank * {BINS} DIV overall_rank", by_value=f"floor(log1p(dispersion) * {BINS} / 4)"))
-        .agg(*named(largest="max(dispersion)", skus="sum(count)", total="sum(count * log1p(dispersion))"))
+        running_totals(measured.groupBy("dispersion").count(), ["dispersion"], {"rank": F.lit(1)})
+        .groupBy(F.floor(BINS * by_rank), F.floor(BINS * by_value))
+        .agg(
+            F.max("dispersion").alias("largest"),
+            F.sum("count").alias("skus"),
+            F.sum(F.col("count") * value).alias("total"),
+        )
         .select("largest", "skus", "total")
         .collect()
     )
     if not bins:
-        return [(0.0, 0.0)]
+        return [], []
     largest, skus, totals = np.array(bins, dtype=float).T
-    edges = [0, *_best_cuts(skus, totals), len(bins)]
-    return [(largest[end - 1], totals[start:end].sum() / skus[start:end].sum()) for start, end in pairwise(edges)]
+    starts = [0, *_best_cuts(skus, totals)]
+    centres = np.add.reduceat(totals, starts) / np.add.reduceat(skus, starts)
+    return np.maximum.reduceat(largest, starts).tolist(), centres.tolist()
 
 
 def _best_cuts(counts: np.ndarray, totals: np.ndarray) -> list[int]:

@@ -10,11 +10,12 @@ from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import is_among, literal, named
+from sparehouse.functions.columns import only_if
 from sparehouse.models.linear import LinearModel, fit_logistic
 
-HORIZON = timedelta(weeks=26)
+QUARTER, HORIZON, YEAR = (timedelta(weeks=weeks) for weeks in (13, 26, 52))
 
 FEATURES = {
     "silence": "ln(1 + recency_days)",
@@ -30,7 +31,7 @@ FEATURES = {
 
 def training_dates(cutoff: date) -> list[date]:
     """Three dates, a quarter apart, whose outcomes are complete on ``cutoff``."""
-    return [cutoff - HORIZON - timedelta(weeks=13 * quarter) for quarter in range(3)]
+    return [cutoff - HORIZON - quarters * QUARTER for quarters in range(3)]
 
 
 def customer_states(sales: DataFrame, customers: DataFrame, dates: Iterable[date]) -> DataFrame:
@@ -38,36 +39,37 @@ def customer_states(sales: DataFrame, customers: DataFrame, dates: Iterable[date
 
     The features use orders up to that date only. ``churned`` looks at the half year after it.
     """
+    age = F.datediff("as_of", "order_date")
     return (
         sales.where("order_date IS NOT NULL")
         .select("customer_id", "order_date")
         .distinct()
-        .select("*", *named(as_of=f"explode(array({', '.join(map(literal, sorted(set(dates))))}))"))
-        .select("*", *named(age="datediff(as_of, order_date)"))
+        # A customer now has at most one row a day. Gathering these first keeps their copies out of the shuffle.
+        .repartition("customer_id")
+        .withColumn("as_of", F.explode(F.lit(sorted(set(dates)))))
         .groupBy("customer_id", "as_of")
         .agg(
-            *named(
-                recency_days="min(age) FILTER (WHERE age >= 0)",
-                tenure_days="max(age)",
-                order_days="count_if(age >= 0)",
-                days_in_quarter="count_if(age >= 0 AND age < 91)",
-                days_in_year="count_if(age >= 0 AND age < 364)",
-                churned=f"count_if(age < 0 AND age >= -{HORIZON.days}) = 0",
-            )
+            F.min(only_if(age >= 0, age)).alias("recency_days"),
+            F.max(age).alias("tenure_days"),
+            F.count_if(age >= 0).alias("order_days"),
+            F.count_if(age.between(0, QUARTER.days - 1)).alias("days_in_quarter"),
+            F.count_if(age.between(0, YEAR.days - 1)).alias("days_in_year"),
+            (F.count_if(age.between(-HORIZON.days, -1)) == 0).alias("churned"),
         )
         .where("days_in_year > 0")
         .join(customers.select("customer_id"), "customer_id")
-        .select("customer_id", "as_of", "recency_days", "churned", *named(**FEATURES))
+        .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
+        .select("customer_id", "as_of", "recency_days", "churned", *FEATURES)
     )
 
 
 def fit_churn(states: DataFrame, cutoff: date) -> LinearModel:
     """Fit on the states of ``training_dates(cutoff)``, which no later order can change."""
-    return fit_logistic(states.where(is_among("as_of", training_dates(cutoff))), list(FEATURES), "churned")
+    return fit_logistic(states.where(F.col("as_of").isin(training_dates(cutoff))), list(FEATURES), "churned")
 
 
 def score_churn(states: DataFrame, model: LinearModel, as_of: date) -> DataFrame:
     """``churn_probability`` of the customers active on one date, beside their recency and outcome."""
-    return states.where(f"as_of = {literal(as_of)}").select(
-        "customer_id", "recency_days", "churned", *named(churn_probability=model.probability())
+    return states.where(F.col("as_of") == as_of).select(
+        "customer_id", "recency_days", "churned", model.probability().alias("churn_probability")
     )

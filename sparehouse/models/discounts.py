@@ -2,62 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-from sparehouse.functions.expressions import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparehouse.functions.columns import only_if, sums
 
 # No slope can be steeper than this with 32-bit quantities and discounts of four places, and this many
 # halvings narrow that range to the precision of a double.
-_MAX_SLOPE = "1e6"
+_MAX_SLOPE = 1e6
 _HALVINGS = 80
 
 
-def _heaviest(slope: str) -> str:
-    """The discount with the largest fitted quantity. Measuring from it keeps every exponent at or below 0."""
-    return f"if({slope} > 0, highest, lowest)"
-
-
-def _tilted_sum(slope: str, value: str) -> str:
-    weight = f"cell.lines * exp({slope} * (cell.discount - {_heaviest(slope)}))"
-    return f"aggregate(cells, 0D, (sum, cell) -> sum + {weight} * {value})"
-
-
 def discount_response(sales: DataFrame, skus: DataFrame, min_lines: int = 30) -> DataFrame:
     """Per category, a Poisson regression of ordered units on the discount, with a log link.
 
     ``base_units`` is the expected quantity without discount and ``lift_per_10_points`` the factor for
     ten more points. Both are null with too few lines or a single discount value.
 
-    The likelihood depends only on the lines and units per discount value, whose number the column's
-    type bounds. At its maximum, fitted and observed units have the same mean discount. The fitted
+    At the maximum of the likelihood, fitted and observed units have the same mean discount. The fitted
     mean rises with the slope, so bisection finds it, for all categories at once.
     """
-    cells = (
+
+    def halve(guess: Column, step: Column) -> Column:
+        too_steep = _fitted_total(guess, lambda discount: discount - F.col("mean_discount"))
+        return guess - F.signum(too_steep) * _MAX_SLOPE / F.pow(2, step)
+
+    bisection = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(0.0), halve)
+    can_fit = (F.col("lines") >= min_lines) & (F.col("lowest") < F.col("highest"))
+    slope = F.col("slope")
+    peak_units = F.col("units") / _fitted_total(slope, lambda _: F.lit(1))
+    return (
+        _discount_profiles(sales, skus)
+        .withColumn("slope", only_if(can_fit, bisection))
+        .select(
+            "category",
+            "lines",
+            (peak_units * F.exp(-slope * _peak_discount(slope))).alias("base_units"),
+            F.exp(10 * slope).alias("lift_per_10_points"),
+        )
+    )
+
+
+def _discount_profiles(sales: DataFrame, skus: DataFrame) -> DataFrame:
+    """One row per category with all that the likelihood depends on.
+
+    ``cells`` counts the lines per discount value. The column's type bounds how many values there can be.
+    """
+    discount = F.col("discount_pct").cast("double")
+    return (
         sales.where("units_ordered >= 1 AND discount_pct >= 0 AND discount_pct <= 100")
         .groupBy("sku_id", "discount_pct")
-        .agg(*named(lines="count(*)", units="sum(units_ordered)"))
+        .agg(F.count("*").alias("lines"), F.sum("units_ordered").alias("units"))
         .join(skus.select("sku_id", "category"), "sku_id")
         .groupBy("category", "discount_pct")
-        .agg(*named(lines="sum(lines)", units="sum(units)"))
-    )
-    categories = cells.groupBy("category").agg(
-        *named(
-            lines="sum(lines)",
-            units="sum(units)",
-            mean_discount="double(sum(units * discount_pct)) / sum(units)",
-            lowest="double(min(discount_pct))",
-            highest="double(max(discount_pct))",
-            cells="sort_array(collect_list(struct(double(discount_pct) AS discount, lines)))",
+        .agg(*sums("lines", "units"))
+        .groupBy("category")
+        .agg(
+            *sums("lines", "units"),
+            (F.sum(F.col("units") * F.col("discount_pct")).cast("double") / F.sum("units")).alias("mean_discount"),
+            F.min(discount).alias("lowest"),
+            F.max(discount).alias("highest"),
+            F.sort_array(F.collect_list(F.struct(discount.alias("discount"), "lines"))).alias("cells"),
         )
     )
-    too_steep = _tilted_sum("guess", "(cell.discount - mean_discount)")
-    slope = f"aggregate(sequence(1, {_HALVINGS}), 0D, (guess, i) -> guess - sign({too_steep}) * {_MAX_SLOPE} / pow(2, i))"
-    fits = f"lines >= {min_lines} AND lowest < highest"
-    return categories.select("*", *named(slope=f"if({fits}, {slope}, NULL)")).select(
-        "category",
-        "lines",
-        *named(
-            base_units=f"units * exp(-slope * {_heaviest('slope')}) / {_tilted_sum('slope', '1')}",
-            lift_per_10_points="exp(10 * slope)",
-        ),
-    )
+
+
+def _peak_discount(slope: Column) -> Column:
+    """The discount with the largest fitted quantity. Measuring from it keeps every exponent at or below 0."""
+    return F.when(slope > 0, F.col("highest")).otherwise(F.col("lowest"))
+
+
+def _fitted_total(slope: Column, value: Callable[[Column], Column]) -> Column:
+    """The sum over a category's lines of a value of the discount, weighted by fitted units over the peak's."""
+
+    def add(total: Column, cell: Column) -> Column:
+        return total + cell.lines * F.exp(slope * (cell.discount - _peak_discount(slope))) * value(cell.discount)
+
+    return F.aggregate("cells", F.lit(0.0), add)

@@ -11,15 +11,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import literal, named
+from sparehouse.functions.columns import only_if, positive
 from sparehouse.functions.periods import Period
 from sparehouse.models.linear import LinearModel, fit_blend
 from sparehouse.models.seasonality import fit_curves, yearly_wave
 from sparehouse.operators.demand import weekly_orders
+from sparehouse.operators.rows import join_with_nulls
 from sparehouse.operators.totals import sales_by_sku
-from sparehouse.sources.scratch import checkpointed
+from sparehouse.sources.scratch import checkpointed, staged
 
 HISTORY_WEEKS = 104
 HORIZON_WEEKS = 8
@@ -29,6 +31,9 @@ LEVELS = {f"level_{span}": span for span in (4, 13, 52)}
 # The odds that a SKU's latest order was its last ever, before any silence is observed.
 RETIREMENT_ODDS = 0.002
 
+# Above about this many units a week, demand varies in proportion to its level, not to the root of it.
+BESTSELLER_UNITS = 100
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -41,78 +46,90 @@ class Forecast:
 
 def forecast_demand(sales: DataFrame, skus: DataFrame, origin: date) -> Forecast:
     """Forecast every SKU's ordered units in the eight weeks after ``origin``, from orders up to it."""
-    weekly = weekly_orders(sales, Period.weeks_until(origin, HISTORY_WEEKS))
-    histories = checkpointed(
-        skus.select("sku_id", "category").join(
-            weekly.groupBy("sku_id").agg(*named(history="sort_array(collect_list(struct(week, units)))")),
+    history = Period.weeks_until(origin, HISTORY_WEEKS)
+    catalogue = skus.select("sku_id", "category")
+    weekly = checkpointed(weekly_orders(sales, history).repartition("sku_id").join(catalogue, "sku_id"))
+    seasons = staged(_seasons(weekly))
+    levels = checkpointed(_levels(join_with_nulls(weekly, seasons, ["category"])))
+    blend = _fit_level_blend(levels.where(F.col("origin") < HISTORY_WEEKS))
+    rows = (
+        join_with_nulls(catalogue, seasons, ["category"], "left")
+        .join(levels.where(F.col("origin") == HISTORY_WEEKS), "sku_id", "left")
+        .withColumn("week", F.explode(F.sequence(F.lit(HISTORY_WEEKS), F.lit(HISTORY_WEEKS + HORIZON_WEEKS - 1))))
+        .select(
             "sku_id",
-            "left",
+            history.week_ending("week").alias("week_ending"),
+            F.zeroifnull(positive(blend.prediction() * _season_index())).alias("forecast_units"),
         )
     )
-    seasons = checkpointed(_seasons(histories.selectExpr("category", "inline(history)")))
-    seasoned = histories.join(seasons, histories.category.eqNullSafe(seasons.season_of), "left")
-
-    earlier = [HISTORY_WEEKS - HORIZON_WEEKS * step for step in range(1, TRAINING_ORIGINS + 1)]
-    examples = _expected_levels(seasoned, earlier).where("level_52 > 0")
-    # A count's variance grows with its mean; the weight keeps bestsellers from deciding alone.
-    blend = fit_blend(examples, list(LEVELS), "units", weight="1 / (1 + level_52)")
-    blend = blend or LinearModel(0.0, {"level_52": 1.0})
-
-    rows = _expected_levels(seasoned, [HISTORY_WEEKS]).select(
-        "sku_id",
-        *named(
-            week_ending=f"date_add({literal(origin)}, 7 * (week - {HISTORY_WEEKS} + 1))",
-            forecast_units=f"greatest({blend.prediction()}, 0D)",
-        ),
-    )
-    return Forecast(rows, blend, seasons.withColumnRenamed("season_of", "category"))
+    return Forecast(rows, blend, seasons)
 
 
 def beside_actuals(forecast: DataFrame, sales: DataFrame, origin: date) -> DataFrame:
     """Add what was ordered in each week, and the weekly mean of the year up to ``origin`` as a baseline."""
+    year = Period.weeks_until(origin)
     ahead = Period.weeks_until(origin + timedelta(weeks=HORIZON_WEEKS), HORIZON_WEEKS)
-    actual = weekly_orders(sales, ahead).select("*", *named(week_ending=f"date_add({literal(origin)}, 7 * week + 7)"))
-    last_year = sales_by_sku(sales.where(f"units_ordered > 0 AND {Period.weeks_until(origin).contains('order_date')}"))
+    actual = weekly_orders(sales, ahead).withColumn("week_ending", ahead.week_ending("week"))
+    last_year = sales_by_sku(sales.where("units_ordered > 0").where(year.contains("order_date")))
     return (
         forecast.join(last_year, "sku_id", "left")
         .join(actual, ["sku_id", "week_ending"], "left")
         .select(
             "sku_id",
             "week_ending",
-            *named(actual_units="coalesce(units, 0)", baseline_units="coalesce(units_ordered, 0) / 52"),
+            F.zeroifnull("units").alias("actual_units"),
+            (F.zeroifnull("units_ordered") / year.weeks).alias("baseline_units"),
             "forecast_units",
         )
     )
 
 
 def _seasons(weekly: DataFrame) -> DataFrame:
-    """For each category, the ``season``: every past and coming week's demand relative to the average."""
-    average = f"(intercept + trend * {HISTORY_WEEKS - 1} / 2)"
-    index = f"least(greatest(1 + {yearly_wave('t')} / {average}, 0.25D), 4D)"
-    return fit_curves(weekly, HISTORY_WEEKS).select(
-        *named(season_of="category", season=f"transform(sequence(0, {HISTORY_WEEKS + HORIZON_WEEKS}), t -> {index})")
-    )
+    """Each category's yearly wave, as a fraction of its average week."""
+    average = F.col("intercept") + F.col("trend") * ((HISTORY_WEEKS - 1) / 2)
+    wave = ((F.col(name) / average).alias(name) for name in ("sin_coef", "cos_coef"))
+    return fit_curves(weekly, HISTORY_WEEKS).select("category", *wave)
+
+
+def _season_index() -> Column:
+    """A week's demand relative to the average. Limits keep a wave fitted to a few orders from running wild."""
+    return F.least(F.greatest(1 + yearly_wave(F.col("week")), F.lit(0.25)), F.lit(4.0))
 
 
-def _expected_levels(seasoned: DataFrame, origins: list[int]) -> DataFrame:
-    """For each SKU, origin and ``week`` ahead of it: the ``units`` ordered and what each span would expect."""
+def _levels(weekly: DataFrame) -> DataFrame:
+    """For each SKU and ``origin`` week that it had sold by: the ``LEVELS`` before it and the ``outcome`` from it on."""
+    origins = [HISTORY_WEEKS - HORIZON_WEEKS * step for step in range(TRAINING_ORIGINS + 1)]
+    age = F.col("origin") - F.col("week")
+
+    def weekly_mean(youngest: int, oldest: int) -> Column:
+        return F.zeroifnull(F.sum(only_if(age.between(youngest, oldest), "units"))) / (oldest - youngest + 1)
+
     # The chance that a SKU which sells in its usual share of weeks stays silent from its last order until now.
-    last_week = "get(known, size(known) - 1).week"
-    selling_share = f"size(known) / ({last_week} - get(known, 0).week + {HORIZON_WEEKS})"
-    by_chance = f"pow(1 - {selling_share}, origin - 1 - {last_week})"
-    levels = {
-        name: f"""coalesce(by_chance / (by_chance + {literal(RETIREMENT_ODDS)}) / {span} * aggregate(
-            filter(known, h -> h.week >= origin - {span}), 0D, (sum, h) -> sum + h.units / season[h.week]), 0)"""
-        for name, span in LEVELS.items()
-    }
-    ahead = f"""transform(sequence(origin, origin + {HORIZON_WEEKS - 1}), t -> struct(
-        t AS week, coalesce(by_week[t], 0) AS units, coalesce(season[t], 1) AS index))"""
+    selling_share = F.col("selling_weeks") / (F.col("first_age") - F.col("last_age") + HORIZON_WEEKS)
+    by_chance = F.pow(1 - selling_share, F.col("last_age") - 1)
+    still_sold = by_chance / (by_chance + RETIREMENT_ODDS)
     return (
-        seasoned.select("*", *named(by_week="map_from_entries(history)"))
-        .select("*", *named(origin=f"explode(array({', '.join(map(str, origins))}))"))
-        .select("*", *named(known="filter(history, h -> h.week < origin)"))
-        .select("*", *named(by_chance=by_chance))
-        .select("sku_id", *named(**levels, ahead=ahead))
-        .selectExpr("sku_id", *LEVELS, "inline_outer(ahead)")
-        .select("sku_id", "week", "units", *named(**{name: f"{name} * index" for name in LEVELS}))
+        weekly.withColumn("units", F.col("units") / _season_index())
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .groupBy("sku_id", "origin")
+        .agg(
+            *(weekly_mean(1, span).alias(name) for name, span in LEVELS.items()),
+            weekly_mean(1 - HORIZON_WEEKS, 0).alias("outcome"),
+            F.count(positive(age)).alias("selling_weeks"),
+            F.max(positive(age)).alias("first_age"),
+            F.min(positive(age)).alias("last_age"),
+        )
+        .where("selling_weeks > 0")
+        .select("sku_id", "origin", "outcome", *((still_sold * F.col(name)).alias(name) for name in LEVELS))
     )
+
+
+def _fit_level_blend(past: DataFrame) -> LinearModel:
+    """Weights for the levels; with too little history, the yearly level alone.
+
+    Examples count in inverse proportion to their variance, so that bestsellers do not decide alone.
+    """
+    level = F.col("level_52")
+    variance = 1 + level + level * level / BESTSELLER_UNITS
+    blend = fit_blend(past.where(level > 0), list(LEVELS), "outcome", weight=1 / variance)
+    return blend or LinearModel(0.0, {"level_52": 1.0})

@@ -1,4 +1,4 @@
-"""Linear models that Spark ML fits, a stored table keeps, and a plain SQL expression scores."""
+"""Linear models that Spark ML fits, a stored table keeps, and a plain column expression scores."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from math import log
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import literal, named
 from sparehouse.operators.rows import constant_rows
 from sparehouse.sources.scratch import checkpointed
 from sparehouse.sources.stored import StoredTable
@@ -28,18 +28,17 @@ class LinearModel:
     intercept: float
     weights: dict[str, float] = field(default_factory=dict)
 
-    def prediction(self) -> str:
-        """The weighted sum, as SQL over the feature columns."""
-        terms = (f"{literal(weight)} * {feature}" for feature, weight in self.weights.items())
-        return f"({' + '.join([literal(self.intercept), *terms])})"
+    def prediction(self) -> Column:
+        """The weighted sum of the feature columns."""
+        return sum((weight * F.col(feature) for feature, weight in self.weights.items()), start=F.lit(self.intercept))
 
-    def probability(self) -> str:
+    def probability(self) -> Column:
         """The weighted sum read as log odds."""
-        return f"(1 / (1 + exp(-{self.prediction()})))"
+        return 1 / (1 + F.exp(-self.prediction()))
 
     def save(self, table: StoredTable) -> None:
         terms = {_INTERCEPT: self.intercept, **self.weights}
-        table.overwrite(constant_rows(table.spark, ["term", "weight"], terms.items()))
+        table.overwrite(constant_rows(table.spark, ["term", "weight"], terms.items()).coalesce(1))
 
     @classmethod
     def load(cls, table: StoredTable) -> LinearModel:
@@ -49,14 +48,14 @@ class LinearModel:
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:
     """Logistic regression of a boolean column. With too few of either outcome it is just their share."""
-    examples = _examples(rows, features, outcome, "1")
-    count, positive = examples.selectExpr("count(*)", "count_if(label > 0)").first()
+    examples = _examples(rows, features, outcome, F.lit(1.0))
+    count, positive = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if min(positive, count - positive) < MIN_EXAMPLES:
         return LinearModel(log((positive + 1) / (count - positive + 1)))
     return _fit(examples, features, family="binomial", regParam=4 / count)
 
 
-def fit_blend(rows: DataFrame, features: Sequence[str], target: str, weight: str) -> LinearModel | None:
+def fit_blend(rows: DataFrame, features: Sequence[str], target: str, weight: Column) -> LinearModel | None:
     """Weighted least squares without an intercept; ``None`` with too few positive targets."""
     examples = _examples(rows, features, target, weight)
     if examples.where("label > 0").count() < MIN_EXAMPLES:
@@ -64,8 +63,8 @@ def fit_blend(rows: DataFrame, features: Sequence[str], target: str, weight: str
     return _fit(examples, features, family="gaussian", fitIntercept=False)
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str) -> DataFrame:
-    return checkpointed(rows.select(*features, *named(label=f"double({label})", weight=f"double({weight})")))
+def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: Column) -> DataFrame:
+    return checkpointed(rows.select(*features, F.col(label).cast("double").alias("label"), weight.alias("weight")))
 
 
 def _fit(examples: DataFrame, features: Sequence[str], **settings: object) -> LinearModel:

@@ -7,101 +7,126 @@ of the last weeks before the cutoff are not learnt from, since their returns are
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import literal, named
+from sparehouse.functions.columns import only_if
 from sparehouse.functions.periods import Period
 from sparehouse.models.linear import LinearModel, fit_logistic
+from sparehouse.operators.returns import mark_returned
+from sparehouse.operators.rows import join_with_nulls
 from sparehouse.session import side_by_side
 from sparehouse.sources.scratch import checkpointed, staged
 from sparehouse.sources.warehouse import Warehouse
 
 SETTLING_TIME = timedelta(days=45)
+LEARNING_WEEKS = 26
 
 # A rate counts as if it came with this many returns at the overall rate, which steadies small samples.
 PRIOR_RETURNS = 4
 
-_LOOKUP_FEATURES = ["sku_risk", "category_risk", "fitment", "customer_risk", "customer_type_risk", "channel_risk"]
-_LOOKUPS = ("sku_id", "customer_id", "channel")
+# The number of vehicle models that a SKU of unknown fitment is taken to fit.
+USUAL_FITMENT = 50
+
+# The columns of a sales line by which features are looked up, and those features.
+LOOKUP_FEATURES = {
+    "sku_id": ["sku_id_risk", "category_risk", "fitment"],
+    "customer_id": ["customer_id_risk", "customer_type_risk"],
+    "order_channel": ["order_channel_risk"],
+}
+FEATURES = [*(feature for features in LOOKUP_FEATURES.values() for feature in features), "discount"]
 
 
 @dataclass(frozen=True)
 class ReturnRiskModel:
-    """The weights, and for each of ``sku_id``, ``customer_id`` and ``channel`` a table of features."""
+    """The weights, and a table of features for each column of ``LOOKUP_FEATURES``."""
 
     weights: LinearModel
-    lookups: dict[str, DataFrame]
+    lookups: Mapping[str, DataFrame]
 
     def score(self, lines: DataFrame) -> DataFrame:
         """Add ``return_probability`` to sales lines. An unseen SKU, customer or channel counts as average."""
-        return _with_features(lines, self.lookups).select(
-            *lines.columns, *named(return_probability=self.weights.probability())
-        )
+        probability = self.weights.probability().alias("return_probability")
+        return _with_features(lines, self.lookups).select(*lines.columns, probability)
 
     def save(self, folder: Warehouse) -> None:
-        side_by_side(folder.spark, lambda key: folder.stored(key).overwrite(self.lookups[key]), _LOOKUPS)
+        side_by_side(folder.spark, lambda key: folder.stored(key).overwrite(self.lookups[key]), self.lookups)
         self.weights.save(folder.stored("weights"))
 
     @classmethod
     def load(cls, folder: Warehouse) -> ReturnRiskModel:
-        return cls(LinearModel.load(folder.stored("weights")), {key: folder.stored(key).read() for key in _LOOKUPS})
+        lookups = {key: folder.stored(key).read() for key in LOOKUP_FEATURES}
+        return cls(LinearModel.load(folder.stored("weights")), lookups)
 
 
 def shipped_lines(sales: DataFrame, returns: DataFrame) -> DataFrame:
     """The lines that shipped, with ``returned`` true where one of ``returns`` names them."""
-    sent_back = returns.selectExpr("transaction_id", "true AS returned").distinct()
-    return sales.where("units_shipped > 0").join(sent_back, "transaction_id", "left").fillna({"returned": False})
+    return mark_returned(sales.where("units_shipped > 0"), returns)
 
 
 def fit_return_risk(
     sales: DataFrame, returns: DataFrame, skus: DataFrame, customers: DataFrame, cutoff: date
 ) -> ReturnRiskModel:
     """Learn from the lines ordered, and the returns dated, up to ``cutoff``."""
-    newer = Period.weeks_until(cutoff - SETTLING_TIME, 26)
-    lines = shipped_lines(
-        sales.where(f"order_date <= {literal(newer.last)}"), returns.where(f"return_date <= {literal(cutoff)}")
-    )
-    counts = checkpointed(
-        lines.selectExpr("returned", f"order_date < {literal(newer.first)} AS older", "sku_id", "customer_id", "order_channel")
-        .unpivot(["returned", "older"], ["sku_id", "customer_id", "order_channel"], "kind", "value")
-        # Channels are so large that a line's own outcome cannot sway their rate.
-        .where("older OR kind = 'order_channel'")
-        .groupBy("kind", "value")
-        .agg(*named(lines="count(*)", returns="count_if(returned)"))
+    newer = Period.weeks_until(cutoff - SETTLING_TIME, LEARNING_WEEKS)
+    lines = shipped_lines(sales.where(F.col("order_date") <= newer.last), returns.where(F.col("return_date") <= cutoff))
+    rates = _PastRates.of(lines, before=newer.first)
+    fitment = F.ln(F.col("fitment_breadth") / USUAL_FITMENT)
+    builders = {
+        "sku_id": lambda: rates.with_group_risk(skus, "sku_id", "category").withColumn("fitment", fitment),
+        "customer_id": lambda: rates.with_group_risk(customers, "customer_id", "customer_type"),
+        "order_channel": lambda: rates.risks("order_channel"),
+    }
+    lookups = side_by_side(
+        sales.sparkSession, lambda key: staged(builders[key]().select(key, *LOOKUP_FEATURES[key])), builders
     )
-    channels = counts.where("kind = 'order_channel'")
-    overall = channels.selectExpr("coalesce(sum(returns) / sum(lines), 0D)").first()[0]
+    examples = _with_features(lines.where(newer.contains("order_date")), lookups)
+    return ReturnRiskModel(fit_logistic(examples, FEATURES, "returned"), lookups)
 
-    def risk(returns: str = "returns", lines: str = "lines") -> str:
-        return f"ln(({returns} + {PRIOR_RETURNS}) / ({lines} * {literal(overall)} + {PRIOR_RETURNS}))"
 
-    def own_and_group_risk(master: DataFrame, key: str, group: str) -> DataFrame:
-        own = counts.where(f"kind = '{key}'").withColumnRenamed("value", key)
-        members = master.join(own, key, "left").select("*", *named(peers=f"struct({group})"))
-        groups = members.groupBy("peers").agg(*named(group_risk=risk("sum(returns)", "sum(lines)")))
-        return members.join(checkpointed(groups), "peers").select("*", *named(own_risk=risk()))
+@dataclass(frozen=True)
+class _PastRates:
+    """``lines`` and ``returns`` per ``value`` of each ``key`` column, and the overall return rate."""
 
-    builders = {
-        "sku_id": lambda: own_and_group_risk(skus, "sku_id", "category").select(
-            "sku_id", *named(sku_risk="own_risk", category_risk="group_risk", fitment="ln(fitment_breadth / 50)")
-        ),
-        "customer_id": lambda: own_and_group_risk(customers, "customer_id", "customer_type").select(
-            "customer_id", *named(customer_risk="own_risk", customer_type_risk="group_risk")
-        ),
-        "channel": lambda: channels.select(*named(channel="struct(value AS name)", channel_risk=risk())),
-    }
-    tables = side_by_side(sales.sparkSession, lambda build: staged(build()), builders.values())
-    lookups = dict(zip(builders, tables, strict=True))
-    examples = _with_features(lines.where(newer.contains("order_date")), lookups)
-    return ReturnRiskModel(fit_logistic(examples, [*_LOOKUP_FEATURES, "discount"], "returned"), lookups)
+    counts: DataFrame
+    overall: float
+
+    @classmethod
+    def of(cls, lines: DataFrame, before: date) -> _PastRates:
+        is_channel = F.col("key") == "order_channel"
+        counts = checkpointed(
+            lines.unpivot(["returned", "order_date"], list(LOOKUP_FEATURES), "key", "value")
+            # Channels are so large that a line's own outcome cannot sway their rate.
+            .where((F.col("order_date") < before) | is_channel)
+            .groupBy("key", "value")
+            .agg(F.count("*").alias("lines"), F.count_if("returned").alias("returns"))
+        )
+        (overall,) = counts.where(is_channel).agg(F.sum("returns") / F.sum("lines")).first()
+        return cls(counts, overall or 0.0)
+
+    def risks(self, key: str) -> DataFrame:
+        """Each value of a key column with its counts and ``<key>_risk``."""
+        counted = self.counts.where(F.col("key") == key).withColumnRenamed("value", key)
+        return counted.withColumn(f"{key}_risk", self._log_risk(F.col("returns"), F.col("lines")))
+
+    def with_group_risk(self, master: DataFrame, key: str, group: str) -> DataFrame:
+        """A master table with each row's own risk and ``<group>_risk``, that of all rows of its group."""
+        members = master.join(self.risks(key), key, "left")
+        groups = members.groupBy(group).agg(self._log_risk(F.sum("returns"), F.sum("lines")).alias(f"{group}_risk"))
+        return join_with_nulls(members, checkpointed(groups), [group])
+
+    def _log_risk(self, returns: Column, lines: Column) -> Column:
+        """The logarithm of actual over expected returns, so 0 is average."""
+        return F.ln((returns + PRIOR_RETURNS) / (lines * self.overall + PRIOR_RETURNS))
 
 
-def _with_features(lines: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
-    discount = "if(discount_pct >= 0 AND discount_pct <= 100, double(discount_pct) / 10, 0)"
-    lines = lines.select("*", *named(channel="struct(order_channel AS name)", discount=discount))
+def _with_features(lines: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
+    discount = F.col("discount_pct").cast("double")
+    lines = lines.withColumn("discount", only_if(discount.between(0, 100), discount / 10))
     for key, features in lookups.items():
-        lines = lines.join(features, key, "left")
-    return lines.fillna(0.0, _LOOKUP_FEATURES)
+        lines = join_with_nulls(lines, features, [key], "left")
+    return lines.fillna(0.0, FEATURES)

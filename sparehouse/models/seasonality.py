@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from datetime import date
+from math import pi
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import literal, named
+from sparehouse.functions.columns import sums
 from sparehouse.functions.periods import Period
-from sparehouse.operators.demand import weekly_orders
+from sparehouse.operators.demand import every_week, units_by_week, weekly_orders
 
 COEFFICIENTS = ("intercept", "trend", "sin_coef", "cos_coef")
 
+_RADIANS_PER_WEEK = 2 * pi / 52
+
 # Smaller results are floating-point noise and are reported as zero.
-_NOISE = "1e-9"
+_NOISE = 1e-9
 
 
-def yearly_wave(week: str) -> str:
-    """The fitted wave's height in a week, as SQL over ``sin_coef`` and ``cos_coef``."""
-    angle = f"2 * pi() * ({week}) / 52"
-    return f"(sin_coef * sin({angle}) + cos_coef * cos({angle}))"
+def yearly_wave(week: Column) -> Column:
+    """The height in a week of the wave that the columns ``sin_coef`` and ``cos_coef`` describe."""
+    angle = _RADIANS_PER_WEEK * week
+    return F.col("sin_coef") * F.sin(angle) + F.col("cos_coef") * F.cos(angle)
 
 
 def fit_curves(weekly: DataFrame, weeks: int) -> DataFrame:
@@ -29,30 +33,29 @@ def fit_curves(weekly: DataFrame, weeks: int) -> DataFrame:
     Weeks count from 0, and missing ones are zero. All categories share one design matrix, so its
     pseudo-inverse is a constant and every coefficient is a weighted sum of the category's weeks.
     """
-    week = np.arange(weeks)
-    angle = 2 * np.pi * week / 52
-    solver = np.linalg.pinv(np.column_stack([np.ones(weeks), week, np.sin(angle), np.cos(angle)]))
-
-    def total(values: str) -> str:
-        return f"aggregate({values}, 0D, (sum, x) -> sum + x)"
+    steps = np.arange(weeks)
+    angles = _RADIANS_PER_WEEK * steps
+    solver = np.linalg.pinv(np.column_stack([np.ones(weeks), steps, np.sin(angles), np.cos(angles)]))
 
     # Fitting the deviations from the mean keeps a high level from drowning a small wave in rounding.
+    week, units, mean = F.col("week"), F.col("units"), F.col("mean")
     fitted = {
-        name: total(f"zip_with(series, array({', '.join(map(literal, row))}), (y, weight) -> (y - mean) * weight)")
-        for name, row in zip(COEFFICIENTS, solver.tolist(), strict=True)
+        name: F.sum((units - mean) * F.lit(weights)[week]).over(Window.partitionBy("category"))
+        for name, weights in zip(COEFFICIENTS, solver, strict=True)
     }
-    fitted["intercept"] += " + mean"
-    residuals = f"transform(series, (y, t) -> pow(y - intercept - trend * t - {yearly_wave('t')}, 2))"
-    results = (*COEFFICIENTS, "amplitude", "rmse")
+    fitted["intercept"] += mean
+    residual = units - F.col("intercept") - F.col("trend") * week - yearly_wave(week)
     return (
         weekly.groupBy("category", "week")
-        .agg(*named(units="sum(units)"))
+        .agg(*sums("units"))
         .groupBy("category")
-        .agg(*named(mean=f"sum(units) / {weeks}", by_week="map_from_entries(collect_list(struct(week, units)))"))
-        .select("*", *named(series=f"transform(sequence(0, {weeks - 1}), t -> coalesce(by_week[t], 0))"))
-        .select("*", *named(**fitted))
-        .select("*", *named(amplitude="hypot(sin_coef, cos_coef)", rmse=f"sqrt({total(residuals)} / {weeks})"))
-        .select("category", *named(**{name: f"if(abs({name}) <= {_NOISE}, 0D, {name})" for name in results}))
+        .agg((F.sum(units) / weeks).alias("mean"), units_by_week().alias("by_week"))
+        .select("category", mean, F.posexplode(every_week(F.col("by_week"), weeks)).alias("week", "units"))
+        .withColumns(fitted)
+        .groupBy("category", *COEFFICIENTS)
+        .agg(F.sqrt(F.avg(residual * residual)).alias("rmse"))
+        .withColumn("amplitude", F.hypot("sin_coef", "cos_coef"))
+        .select("category", *map(_without_noise, (*COEFFICIENTS, "amplitude", "rmse")))
     )
 
 
@@ -60,3 +63,7 @@ def seasonal_curve_fit(sales: DataFrame, skus: DataFrame, as_of: date, weeks: in
     """The trend and yearly wave of weekly ordered units, for each category that has any."""
     weekly = weekly_orders(sales, Period.weeks_until(as_of, weeks))
     return fit_curves(weekly.join(skus.select("sku_id", "category"), "sku_id"), weeks)
+
+
+def _without_noise(name: str) -> Column:
+    return F.when(F.abs(name) > _NOISE, F.col(name)).otherwise(0.0).alias(name)

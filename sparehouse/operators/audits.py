@@ -1,22 +1,26 @@
-"""Business rules that the reports take for granted, and the rows that break them."""
+"""Business rules that the reports take for granted, and the rows that break them.
+
+A rule is a SQL condition that is true of a faulty row, so a comparison with a null breaks none.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import flag, literal, named
+from sparehouse.functions.columns import flag, only_if, sums
 from sparehouse.functions.periods import Period, last_saturday
-from sparehouse.operators.ranking import running_totals
+from sparehouse.operators.ranking import running_sum
 from sparehouse.operators.returns import RETURN_WINDOW_DAYS
 from sparehouse.operators.rows import broken_rules
-from sparehouse.sources.scratch import staged
 
 SALES_LINE_RULES = {
-    "missing_value": "order_date IS NULL OR units_ordered IS NULL OR units_shipped IS NULL"
-    " OR unit_price IS NULL OR revenue IS NULL",
+    "missing_value": (
+        "order_date IS NULL OR units_ordered IS NULL OR units_shipped IS NULL OR unit_price IS NULL OR revenue IS NULL"
+    ),
     "revenue_mismatch": "revenue <> units_shipped * unit_price",
     "over_shipped": "units_shipped > units_ordered",
     "bad_quantity": "units_ordered < 1 OR units_shipped < 0",
@@ -31,16 +35,13 @@ RETURN_RULES = {
     "before_shipping": "return_date < ship_date",
     f"after_{RETURN_WINDOW_DAYS}_days": f"datediff(return_date, ship_date) > {RETURN_WINDOW_DAYS}",
     "value_mismatch": "return_value <> units_returned * unit_price",
-    "over_returned": "running_units > units_shipped",
+    "over_returned": "running_units_returned > units_shipped",
 }
 
-# Dated lines that agree in all of these are one line keyed more than once.
-TWIN_COLUMNS = ("customer_id", "sku_id", "order_date", "state_code", "order_channel", "units_ordered", "unit_price")
-
 
-def sales_line_audit(sales: DataFrame) -> DataFrame:
+def sales_line_audit(sales: DataFrame, rules: Mapping[str, str] = SALES_LINE_RULES) -> DataFrame:
     """One row per sales line and billing or shipping rule that it breaks."""
-    return broken_rules(sales, SALES_LINE_RULES).select("transaction_id", "rule", "revenue")
+    return broken_rules(sales, rules).select("transaction_id", "rule", "revenue")
 
 
 def returns_reconciliation(returns: DataFrame, sales: DataFrame) -> DataFrame:
@@ -49,11 +50,12 @@ def returns_reconciliation(returns: DataFrame, sales: DataFrame) -> DataFrame:
     A sale's returns are added up in date order, so only those that take the total beyond the shipped
     units are ``over_returned``.
     """
-    accumulated = running_totals(
+    in_booking_order = [F.asc_nulls_last("return_date"), "return_id"]
+    accumulated = running_sum(
         returns.drop("return_reason", "restockable", "handling_cost"),
-        order_by=[F.asc_nulls_last("return_date"), "return_id"],
-        measures={"units": "units_returned"},
-        group_by=["transaction_id"],
+        in_booking_order,
+        "units_returned",
+        group_sizes=returns.groupBy("transaction_id").count(),
     )
     sold = sales.withColumnsRenamed({"sku_id": "sold_sku", "customer_id": "sold_to"})
     matched = accumulated.join(sold, "transaction_id", "left")
@@ -63,53 +65,25 @@ def returns_reconciliation(returns: DataFrame, sales: DataFrame) -> DataFrame:
 def snapshot_audit(snapshots: DataFrame, skus: DataFrame, as_of: date, weeks: int = 52) -> DataFrame:
     """For each SKU: the weeks missing or repeated in its stock record, and rows that contradict themselves."""
     calendar = Period.weeks_until(last_saturday(as_of), weeks)
-    on_calendar = f"{calendar.contains('week_ending')} AND datediff({literal(calendar.last)}, week_ending) % 7 = 0"
+    units, week = F.col("units_on_hand"), F.col("cell.week")
+    on_calendar = calendar.contains("week_ending") & (F.datediff(F.lit(calendar.last), "week_ending") % 7 == 0)
+    # Grouping by the bare id would rely on the join's partitions, and so forbid splitting a hot SKU in it.
+    cell = F.struct("sku_id", only_if(on_calendar, "week_ending").alias("week"))
     per_sku = (
         snapshots.join(skus.select("sku_id", "unit_cost"), "sku_id")
-        # Grouping by the bare id would rely on the join's partitions, and so forbid splitting a hot SKU in it.
-        .groupBy(*named(cell=f"struct(sku_id, if({on_calendar}, week_ending, NULL) AS week)"))
+        .groupBy(cell.alias("cell"))
         .agg(
-            *named(
-                copies="count(*)",
-                bad_flags=f"count_if({flag('stockout_flag')} <> (units_on_hand = 0))",
-                bad_values="count_if(inventory_value <> units_on_hand * unit_cost)",
-            )
+            F.count("*").alias("copies"),
+            F.count_if(flag("stockout_flag") != (units == 0)).alias("flag_conflicts"),
+            F.count_if(F.col("inventory_value") != units * F.col("unit_cost")).alias("value_conflicts"),
         )
-        .select("cell.*", "*")
-        .groupBy("sku_id")
+        .groupBy("cell.sku_id")
         .agg(
-            *named(
-                snapshots="sum(copies)",
-                missing_weeks=f"{weeks} - count(week)",
-                repeated_weeks="count_if(week IS NOT NULL AND copies > 1)",
-                off_calendar="sum(copies) FILTER (WHERE week IS NULL)",
-                flag_conflicts="sum(bad_flags)",
-                value_conflicts="sum(bad_values)",
-            )
+            F.sum("copies").alias("snapshots"),
+            (weeks - F.count(week)).alias("missing_weeks"),
+            F.count(only_if(F.col("copies") > 1, week)).alias("repeated_weeks"),
+            F.sum(only_if(week.isNull(), "copies")).alias("off_calendar"),
+            *sums("flag_conflicts", "value_conflicts"),
         )
     )
     return skus.select("sku_id").join(per_sku, "sku_id", "left").fillna({"missing_weeks": weeks}).fillna(0)
-
-
-def duplicate_order_lines(sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Lines that repeat one with a smaller id, and whether each was returned as a duplicate order.
-
-    Most lines have no twin. Counting 64-bit fingerprints rules them out cheaply; the few that remain
-    are grouped by their real values, so a chance collision cannot make twins.
-    """
-    columns = ", ".join(TWIN_COLUMNS)
-    lines = sales.where("order_date IS NOT NULL").select(
-        "transaction_id", "revenue", *named(content=f"struct({columns})", fingerprint=f"xxhash64({columns})")
-    )
-    repeated = staged(lines.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    suspects = staged(lines.join(repeated, "fingerprint", "left_semi").drop("fingerprint"))
-    groups = suspects.groupBy("content").agg(*named(original_id="min(transaction_id)", group_size="count(*)"))
-    sent_back = returns.where("return_reason = 'Duplicate Order'").selectExpr("transaction_id", "true AS sent_back")
-    return (
-        suspects.join(staged(groups), "content")
-        .where("transaction_id <> original_id")
-        .join(sent_back.distinct(), "transaction_id", "left")
-        .selectExpr(
-            "transaction_id", "original_id", "group_size", "revenue", "sent_back IS NOT NULL AS returned_as_duplicate"
-        )
-    )

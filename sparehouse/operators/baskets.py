@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import named
+from sparehouse.functions.columns import sums
 from sparehouse.operators.graph import connected_components
 from sparehouse.sources.scratch import checkpointed, staged
 
@@ -43,26 +44,26 @@ class Baskets:
 
     @classmethod
     def of(cls, sales: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
-        lines = sales.where("order_date IS NOT NULL").select(
-            *named(basket=f"struct({', '.join(ORDER_COLUMNS)})"), "sku_id"
-        )
-        large = staged(lines.groupBy("basket").count().where(f"count > {block_size}"))
+        # Sizes are counted by fingerprint, which is cheap. A collision only sends a small order the bulk way.
+        lines = sales.where("order_date IS NOT NULL").withColumn("fingerprint", F.xxhash64(*ORDER_COLUMNS))
+        large = staged(lines.groupBy("fingerprint").count().where(F.col("count") > block_size))
         bulk = None
         if not large.isEmpty():
-            items = staged(lines.distinct().join(large, "basket").drop("count"))
-            sizes = staged(items.groupBy("basket").agg(*named(size="count(*)")))
+            bulk_lines = lines.join(large, "fingerprint", "left_semi")
+            items = staged(bulk_lines.select(F.struct(*ORDER_COLUMNS).alias("basket"), "sku_id").distinct())
+            sizes = staged(items.groupBy("basket").agg(F.count("*").alias("size")))
             bulk = staged(items.join(sizes, "basket"))
-            lines = staged(lines.join(large, "basket", "left_anti"))
-        return cls(checkpointed(_sku_lists(lines, "basket").drop("basket")), bulk, block_size)
+            lines = lines.join(large, "fingerprint", "left_anti")
+        return cls(checkpointed(_sku_lists(lines, *ORDER_COLUMNS).select("skus")), bulk, block_size)
 
     def count(self) -> int:
         return self.ordinary.count() + (0 if self.bulk is None else self.bulk.select("basket").distinct().count())
 
     def orders_per_sku(self) -> DataFrame:
-        items = self.ordinary.selectExpr("explode(skus) AS sku_id")
+        items = self.ordinary.select(F.explode("skus").alias("sku_id"))
         if self.bulk is not None:
             items = items.union(self.bulk.select("sku_id"))
-        return items.groupBy("sku_id").agg(*named(orders="count(*)"))
+        return items.groupBy("sku_id").agg(F.count("*").alias("orders"))
 
 
 def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
@@ -76,7 +77,7 @@ def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
         pairs = _count_with_bulk_orders(baskets, min_orders)
     orders = checkpointed(baskets.orders_per_sku())
     return (
-        pairs.where(f"pair_orders >= {min_orders}")
+        pairs.where(F.col("pair_orders") >= min_orders)
         .join(orders.toDF("sku_a", "orders_a"), "sku_a")
         .join(orders.toDF("sku_b", "orders_b"), "sku_b")
         .select(*_PAIR, "pair_orders", "orders_a", "orders_b")
@@ -86,13 +87,13 @@ def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
 def sku_pair_affinity(sales: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of SKUs that share enough orders, with confidence both ways and lift, for kits and cross-selling."""
     baskets = Baskets.of(sales)
-    return frequent_pairs(baskets, min_orders).select(
-        "*",
-        *named(
-            confidence_a_to_b="pair_orders / orders_a",
-            confidence_b_to_a="pair_orders / orders_b",
-            lift=f"double(pair_orders) * {baskets.count()} / (double(orders_a) * orders_b)",
-        ),
+    both, with_a, with_b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
+    return frequent_pairs(baskets, min_orders).withColumns(
+        {
+            "confidence_a_to_b": both / with_a,
+            "confidence_b_to_a": both / with_b,
+            "lift": both * baskets.count() / (with_a * with_b),
+        }
     )
 
 
@@ -102,74 +103,75 @@ def sku_families(sales: DataFrame, skus: DataFrame, min_orders: int = 5, min_sha
     Two known SKUs are linked if their shared orders reach ``min_orders`` and also ``min_share_pct``
     percent of each one's own. A family is named after its smallest id; an unlinked SKU is a family of one.
     """
+    known = skus.select("sku_id")
     links = (
         frequent_pairs(Baskets.of(sales), min_orders)
-        .where(f"100 * pair_orders >= {min_share_pct} * greatest(orders_a, orders_b)")
-        .join(skus.selectExpr("sku_id AS sku_a"), "sku_a")
-        .join(skus.selectExpr("sku_id AS sku_b"), "sku_b")
+        .where(100 * F.col("pair_orders") >= min_share_pct * F.greatest("orders_a", "orders_b"))
+        .join(known.toDF("sku_a"), "sku_a")
+        .join(known.toDF("sku_b"), "sku_b")
     )
     members = checkpointed(connected_components(links.select(*_PAIR)).toDF("sku_id", "component"))
-    families = checkpointed(members.groupBy("component").agg(*named(first="min(sku_id)", size="count(*)")))
-    return skus.join(members.join(families, "component"), "sku_id", "left").select(
-        "sku_id", *named(family_id="coalesce(first, sku_id)", family_size="coalesce(size, 1)")
+    families = members.groupBy("component").agg(F.min("sku_id").alias("family_id"), F.count("*").alias("family_size"))
+    return known.join(members.join(checkpointed(families), "component"), "sku_id", "left").select(
+        "sku_id",
+        F.coalesce("family_id", "sku_id").alias("family_id"),
+        F.coalesce("family_size", F.lit(1)).alias("family_size"),
     )
 
 
 def _sku_lists(items: DataFrame, *key: str) -> DataFrame:
-    return items.groupBy(*key).agg(*named(skus="sort_array(collect_set(sku_id))"))
+    return items.groupBy(*key).agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
 
 
 def _pairs_within(lists: DataFrame) -> DataFrame:
-    return lists.selectExpr("skus", "posexplode(skus) AS (position, sku_a)").selectExpr(
-        "sku_a", "explode(slice(skus, position + 2, size(skus))) AS sku_b"
-    )
+    later = F.slice("skus", F.col("position") + 2, F.size("skus"))
+    firsts = lists.select("skus", F.posexplode("skus").alias("position", "sku_a"))
+    return firsts.select("sku_a", F.explode(later).alias("sku_b"))
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Pairs from two different blocks of one basket. Each block goes to the tasks of the blocks before it."""
-    travelling = blocks.where("block > 0").select(
-        "basket", *named(block="explode(sequence(0, block - 1))", others="skus")
-    )
+    earlier_block = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
+    travelling = blocks.where("block > 0").select("basket", earlier_block.alias("block"), F.col("skus").alias("others"))
     # The optimizer does not know how much the copies weigh, so it must not broadcast them.
     return (
         travelling.join(blocks.hint("merge"), ["basket", "block"])
-        .selectExpr("others", "explode(skus) AS one")
-        .selectExpr("one", "explode(others) AS other")
-        .selectExpr("least(one, other) AS sku_a", "greatest(one, other) AS sku_b")
+        .select("others", F.explode("skus").alias("one"))
+        .select("one", F.explode("others").alias("other"))
+        .select(F.least("one", "other").alias("sku_a"), F.greatest("one", "other").alias("sku_b"))
     )
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(*named(pair_orders="count(*)"))
+    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_orders"))
 
 
 def _count_with_bulk_orders(baskets: Baskets, min_orders: int) -> DataFrame:
     """Exact counts for at least all the pairs that reach ``min_orders``."""
     bulk = baskets.bulk
+    largest_first = Window.partitionBy("sku_id").orderBy(F.desc("size"), "basket")
     held_back = staged(
-        bulk.select("*", *named(place="row_number() OVER (PARTITION BY sku_id ORDER BY size DESC, basket)"))
-        .where(f"place < {min_orders}")
+        bulk.withColumn("place", F.row_number().over(largest_first))
+        .where(F.col("place") < min_orders)
         .select("basket", "sku_id")
     )
-    remaining = bulk.join(held_back, ["basket", "sku_id"], "left_anti").select(
-        "basket", "sku_id", *named(block=f"pmod(xxhash64(sku_id), ceil(size / {baskets.block_size}))")
-    )
+    block = F.pmod(F.xxhash64("sku_id"), F.ceil(F.col("size") / baskets.block_size))
+    remaining = bulk.join(held_back, ["basket", "sku_id"], "left_anti").withColumn("block", block)
     blocks = checkpointed(_sku_lists(remaining, "basket", "block"))
     counted = _count_pairs(_pairs_within(baskets.ordinary).union(_pairs_within(blocks)).union(_pairs_across(blocks)))
 
     # A pair has not yet been counted in the baskets that either of its SKUs was held back from.
-    held = staged(held_back.groupBy("sku_id").agg(*named(baskets="collect_list(basket)")))
-    unchecked = "if(held_a IS NULL OR held_b IS NULL, array(), array_union(held_a, held_b))"
+    held = staged(held_back.groupBy("sku_id").agg(F.collect_list("basket").alias("baskets")))
     hopeful = checkpointed(
         counted.join(held.toDF("sku_a", "held_a"), "sku_a", "left")
         .join(held.toDF("sku_b", "held_b"), "sku_b", "left")
-        .select(*_PAIR, "pair_orders", *named(unchecked=unchecked))
-        .where(f"pair_orders + size(unchecked) >= {min_orders}")
+        .select(*_PAIR, "pair_orders", F.coalesce(F.array_union("held_a", "held_b"), F.array()).alias("unchecked"))
+        .where(F.col("pair_orders") + F.size("unchecked") >= min_orders)
     )
     confirmed = (
-        hopeful.select(*_PAIR, *named(basket="explode(unchecked)"))
+        hopeful.select(*_PAIR, F.explode("unchecked").alias("basket"))
         .join(bulk.withColumnRenamed("sku_id", "sku_a"), ["basket", "sku_a"], "left_semi")
         .join(bulk.withColumnRenamed("sku_id", "sku_b"), ["basket", "sku_b"], "left_semi")
-        .select(*_PAIR, *named(pair_orders="1L"))
+        .select(*_PAIR, F.lit(1).alias("pair_orders"))
     )
-    return hopeful.drop("unchecked").union(confirmed).groupBy(*_PAIR).agg(*named(pair_orders="sum(pair_orders)"))
+    return hopeful.drop("unchecked").union(confirmed).groupBy(*_PAIR).agg(*sums("pair_orders"))

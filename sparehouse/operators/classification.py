@@ -1,14 +1,17 @@
-"""Classes and tiers that tell planners which SKUs deserve attention."""
+"""Classes that tell planners which SKUs deserve attention: ABC by revenue and XYZ by steadiness."""
 
 from __future__ import annotations
 
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import first_match, only_if, positive
 from sparehouse.functions.exact import (
     Percent,
+    as_decimal,
     money,
     money_or_zero,
     percent,
@@ -17,7 +20,6 @@ from sparehouse.functions.exact import (
     square,
     sum_cents,
 )
-from sparehouse.functions.expressions import named
 from sparehouse.functions.periods import Period
 from sparehouse.operators.concentration import rank_by_revenue, share_tier
 from sparehouse.operators.demand import demand_moments, demand_series
@@ -31,6 +33,9 @@ ABC_CUTOFFS: AbcCutoffs = (80, 95)
 
 ABC_ORDER = ("category", "rank_in_category")
 
+# Variability is measured over periods of this many days; weekly figures make nearly every SKU erratic.
+XYZ_PERIOD_DAYS = 28
+
 
 def abc_classes(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
     """Class every SKU as A, B or C by its running share of its own category's revenue.
@@ -38,20 +43,16 @@ def abc_classes(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUT
     Unsold SKUs have revenue 0. The share includes the SKU itself, so a category's only SKU is C, as
     is every SKU of a category without revenue.
     """
-    catalogue = (
-        skus.select("sku_id", "category")
-        .join(sales_by_sku(sales), "sku_id", "left")
-        .select("sku_id", "category", *named(revenue=money_or_zero("revenue")))
+    catalogue = skus.join(sales_by_sku(sales), "sku_id", "left").select(
+        "sku_id", "category", money_or_zero("revenue").alias("revenue")
     )
     return rank_by_revenue(catalogue, "sku_id", ["category"]).select(
         "sku_id",
         "category",
-        *named(
-            total_revenue="revenue",
-            rank_in_category="running_rank",
-            cumulative_pct_in_category=percent("running_revenue", "overall_revenue", 4),
-            abc_class=share_tier(cutoffs, "ABC"),
-        ),
+        F.col("revenue").alias("total_revenue"),
+        F.col("running_rank").alias("rank_in_category"),
+        percent("running_revenue", "overall_revenue", scale=4).alias("cumulative_pct_in_category"),
+        share_tier(cutoffs, "ABC").alias("abc_class"),
     )
 
 
@@ -62,23 +63,17 @@ def abc_classification(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs =
 
 def abc_distribution(abc: DataFrame) -> DataFrame:
     """Each class's share of its category's SKUs and revenue, from the result of ``abc_classes``."""
+    in_category = Window.partitionBy("category")
     return (
         abc.groupBy("category", "abc_class")
-        .agg(*named(sku_count="count(*)", class_revenue=money("sum(total_revenue)")))
-        .select(
-            "*",
-            *named(
-                all_skus="sum(sku_count) OVER (PARTITION BY category)",
-                all_revenue="sum(class_revenue) OVER (PARTITION BY category)",
-            ),
-        )
+        .agg(F.count("*").alias("sku_count"), money(F.sum("total_revenue")).alias("class_revenue"))
         .select(
             "category",
             "abc_class",
             "sku_count",
-            *named(pct_of_skus=percent("sku_count", "all_skus")),
+            percent("sku_count", F.sum("sku_count").over(in_category)).alias("pct_of_skus"),
             "class_revenue",
-            *named(pct_of_category_revenue=percent("class_revenue", "all_revenue")),
+            percent("class_revenue", F.sum("class_revenue").over(in_category)).alias("pct_of_category_revenue"),
         )
         .orderBy("category", "abc_class")
     )
@@ -87,38 +82,32 @@ def abc_distribution(abc: DataFrame) -> DataFrame:
 def abc_migration(sales: DataFrame, skus: DataFrame, as_of: date, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
     """Count, per category, the SKUs that moved from each ABC class to each between two 52-week years."""
     current = Period.weeks_until(as_of)
-    prior = current.previous()
+    years = {"prior": current.previous(), "current": current}
     sold = (
-        sales.where(Period(prior.first, current.last).contains("order_date"))
+        sales.where(Period(years["prior"].first, as_of).contains("order_date"))
         .groupBy("sku_id")
-        .agg(
-            *named(
-                prior=sum_cents("revenue", where=prior.contains("order_date")),
-                current=sum_cents("revenue", where=current.contains("order_date")),
-            )
-        )
+        .agg(*(sum_cents(only_if(days.contains("order_date"), "revenue")).alias(year) for year, days in years.items()))
     )
     # Both years are ranked in one pass, as separate groups.
     sku_years = (
         skus.join(sold, "sku_id", "left")
-        .select("sku_id", "category", *named(prior=money_or_zero("prior"), current=money_or_zero("current")))
-        .unpivot(["sku_id", "category"], ["prior", "current"], "year", "revenue")
-    )
-    classed = rank_by_revenue(sku_years, "sku_id", ["year", "category"]).select(
-        "*", *named(abc_class=share_tier(cutoffs, "ABC"))
+        .unpivot(["sku_id", "category"], list(years), "year", "revenue")
+        .withColumn("revenue", money_or_zero("revenue"))
     )
+    classed = rank_by_revenue(sku_years, "sku_id", ["year", "category"]).withColumn("class", share_tier(cutoffs, "ABC"))
+
+    def in_year(year: str, column: str) -> Column:
+        return F.max(only_if(F.col("year") == year, column)).alias(f"{year}_{column}")
+
     return (
         classed.groupBy("sku_id", "category")
+        .agg(*(in_year(year, column) for year, column in product(years, ("class", "revenue"))))
+        .groupBy("category", "prior_class", "current_class")
         .agg(
-            *named(
-                prior_class="max(abc_class) FILTER (WHERE year = 'prior')",
-                current_class="max(abc_class) FILTER (WHERE year = 'current')",
-                prior="max(revenue) FILTER (WHERE year = 'prior')",
-                current="max(revenue) FILTER (WHERE year = 'current')",
-            )
+            F.count("*").alias("sku_count"),
+            money(F.sum("prior_revenue")).alias("prior_revenue"),
+            money(F.sum("current_revenue")).alias("current_revenue"),
         )
-        .groupBy("category", "prior_class", "current_class")
-        .agg(*named(sku_count="count(*)", prior_revenue=money("sum(prior)"), current_revenue=money("sum(current)")))
     )
 
 
@@ -130,34 +119,32 @@ def xyz_classification(
     ``cutoffs`` are the largest coefficients of variation for X and Y. They are compared in squared,
     exact form, so a SKU right on a cutoff gets the steadier class. Without positive demand it is Z.
     """
-    periods = 13
-    moments = demand_moments(demand_series(sales, "units_ordered", Period.weeks_until(as_of), step_days=28), skus)
-    scaled_variance = f"{periods} * {spread('units', 'squares', periods)}"
-    stable, variable = (
-        f"units > 0 AND {scaled_variance} <= {periods - 1} * {cutoff} * {cutoff} * {square('units')}"
-        for cutoff in cutoffs
-    )
-    mean, stddev = f"(units / {periods})", sample_stddev("units", "squares", periods)
-    return moments.select(
+    year = Period.weeks_until(as_of)
+    periods = year.days // XYZ_PERIOD_DAYS
+    mean, stddev = F.col("units") / periods, sample_stddev("units", "squares", periods)
+
+    def cv_at_most(cutoff: float) -> Column:
+        limit = square("units") * ((periods - 1) * as_decimal(cutoff) ** 2)
+        return (F.col("units") > 0) & (periods * spread("units", "squares", periods) <= limit)
+
+    return demand_moments(demand_series(sales, "units_ordered", year, XYZ_PERIOD_DAYS), skus).select(
         "sku_id",
-        *named(
-            mean_demand=mean,
-            stddev_demand=stddev,
-            cv=f"if(units > 0, {stddev} / {mean}, NULL)",
-            xyz_class=f"CASE WHEN {stable} THEN 'X' WHEN {variable} THEN 'Y' ELSE 'Z' END",
-        ),
+        mean.alias("mean_demand"),
+        stddev.alias("stddev_demand"),
+        (stddev / positive(mean)).alias("cv"),
+        first_match(zip(map(cv_at_most, cutoffs), "XY", strict=True), otherwise="Z").alias("xyz_class"),
     )
 
 
 def abc_xyz_matrix(classed: DataFrame) -> DataFrame:
     """SKUs and revenue in all nine cells, from rows with ``abc_class``, ``xyz_class`` and ``revenue``."""
     cell = ["abc_class", "xyz_class"]
-    filled = classed.groupBy(*cell).agg(*named(skus="count(*)", revenue="sum(revenue)"))
+    all_cells = Window.partitionBy()
+    filled = classed.groupBy(*cell).agg(F.count("*").alias("sku_count"), F.sum("revenue").alias("revenue"))
     return (
         constant_rows(classed.sparkSession, cell, product("ABC", "XYZ"))
         .join(filled, cell, "left")
-        .select(*cell, *named(sku_count="coalesce(skus, 0)", revenue=money_or_zero("revenue")))
-        .select("*", *named(all_revenue="sum(revenue) OVER ()"))
-        .select(*cell, "sku_count", "revenue", *named(pct_of_revenue=percent("revenue", "all_revenue")))
+        .withColumns({"sku_count": F.zeroifnull("sku_count"), "revenue": money_or_zero("revenue")})
+        .withColumn("pct_of_revenue", percent("revenue", F.sum("revenue").over(all_cells)))
         .orderBy(*cell)
     )

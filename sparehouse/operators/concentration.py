@@ -4,51 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.functions.exact import Percent, compare_percent, money, percent
-from sparehouse.functions.expressions import literal, named
+from sparehouse.functions.columns import first_match
+from sparehouse.functions.exact import Percent, as_decimal, compare_percent, money, percent
 from sparehouse.operators.ranking import running_totals
-from sparehouse.operators.totals import sales_by_customer, sales_by_sku
+from sparehouse.operators.totals import revenue_by, sales_by_sku
 
 
 def rank_by_revenue(totals: DataFrame, key: str, group_by: Sequence[str] = ()) -> DataFrame:
     """Add ``running_rank``, ``running_revenue`` and ``overall_revenue``, largest first and ties by key."""
     order = [F.desc_nulls_last("revenue"), key]
-    return running_totals(totals, order, {"rank": "1", "revenue": "revenue"}, group_by)
+    return running_totals(totals, order, {"rank": F.lit(1), "revenue": "revenue"}, group_by)
 
 
-def share_tier(cutoffs: Sequence[Percent], labels: Sequence[str]) -> str:
+def share_tier(cutoffs: Sequence[Percent], labels: Sequence[str]) -> Column:
     """The label of the first cutoff that a ranked row's running share does not exceed, else the last.
 
     The share includes the row itself, so the row that crosses a cutoff falls in the tier after it.
     """
-    *tiers, rest = labels
-    branches = (
-        f"WHEN {compare_percent('running_revenue', 'overall_revenue', '<=', cutoff)} THEN {literal(label)}"
-        for cutoff, label in zip(cutoffs, tiers, strict=True)
-    )
-    return f"CASE {' '.join(branches)} ELSE {literal(rest)} END"
+    if list(cutoffs) != sorted(cutoffs):
+        raise ValueError(f"Cutoffs must be in rising order, not {cutoffs}.")
+    within = (compare_percent("running_revenue", "overall_revenue", cutoff) <= 0 for cutoff in cutoffs)
+    return first_match(zip(within, labels[:-1], strict=True), otherwise=labels[-1])
 
 
 def sku_pareto(sales: DataFrame, skus: DataFrame, cutoff: Percent = 80) -> DataFrame:
     """Rank the sold SKUs by revenue and mark those that make up the first ``cutoff`` percent."""
-    sold = sales_by_sku(sales).select("sku_id", "revenue", "units_shipped")
-    segments = (f"A - Vital few (top {cutoff}%)", f"B - Trivial many (bottom {100 - cutoff}%)")
+    sold = sales_by_sku(sales).join(skus, "sku_id").select("sku_id", "category", "revenue", "units_shipped")
+    segments = (f"A - Vital few (top {cutoff}%)", f"B - Trivial many (bottom {100 - as_decimal(cutoff)}%)")
     return (
-        rank_by_revenue(sold.join(skus.select("sku_id", "category"), "sku_id"), "sku_id")
+        rank_by_revenue(sold, "sku_id")
         .select(
-            *named(revenue_rank="running_rank"),
+            F.col("running_rank").alias("revenue_rank"),
             "sku_id",
             "category",
-            *named(
-                total_units="units_shipped",
-                total_revenue="revenue",
-                pct_of_total=percent("revenue", "overall_revenue", 4),
-                cumulative_pct=percent("running_revenue", "overall_revenue"),
-                pareto_segment=share_tier([cutoff], segments),
-            ),
+            F.col("units_shipped").alias("total_units"),
+            F.col("revenue").alias("total_revenue"),
+            percent("revenue", "overall_revenue", scale=4).alias("pct_of_total"),
+            percent("running_revenue", "overall_revenue").alias("cumulative_pct"),
+            share_tier([cutoff], segments).alias("pareto_segment"),
         )
         .orderBy("revenue_rank")
     )
@@ -64,17 +60,15 @@ def customer_concentration(
     described = customers.select("customer_id", "customer_name", "customer_type", "region")
     tiers = (f"Tier 1 - Key accounts (first {cutoffs[0]}% of revenue)", "Tier 2 - Mid accounts", "Tier 3 - Long tail")
     return (
-        rank_by_revenue(sales_by_customer(sales).join(described, "customer_id"), "customer_id")
+        rank_by_revenue(revenue_by(sales, "customer_id").join(described, "customer_id"), "customer_id")
         .select(
-            *named(revenue_rank="running_rank"),
+            F.col("running_rank").alias("revenue_rank"),
             *described.columns,
-            *named(
-                order_count="lines",
-                total_revenue="revenue",
-                pct_of_total=percent("revenue", "overall_revenue", 4),
-                cumulative_pct=percent("running_revenue", "overall_revenue", 4),
-                concentration_tier=share_tier(cutoffs, tiers),
-            ),
+            F.col("lines").alias("order_count"),
+            F.col("revenue").alias("total_revenue"),
+            percent("revenue", "overall_revenue", scale=4).alias("pct_of_total"),
+            percent("running_revenue", "overall_revenue", scale=4).alias("cumulative_pct"),
+            share_tier(cutoffs, tiers).alias("concentration_tier"),
         )
         .orderBy("revenue_rank")
     )
@@ -82,17 +76,15 @@ def customer_concentration(
 
 def top_customer_share(sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """One row with the revenue of the ``n`` largest accounts and their share of all accounts' revenue."""
-    accounts = sales_by_customer(sales).join(customers, "customer_id", "left_semi")
+    accounts = revenue_by(sales, "customer_id").join(customers, "customer_id", "left_semi")
     largest = accounts.orderBy(F.desc_nulls_last("revenue"), "customer_id").limit(n)
     return (
-        largest.selectExpr("revenue AS top")
+        largest.select(F.col("revenue").alias("top_revenue"))
         .unionByName(accounts.select("revenue"), allowMissingColumns=True)
         .agg(
-            *named(
-                top_n=f"int({n})",
-                top_revenue=money("sum(top)"),
-                total_revenue=money("sum(revenue)"),
-                cumulative_pct=percent("sum(top)", "sum(revenue)", 4),
-            )
+            F.lit(n).alias("top_n"),
+            money(F.sum("top_revenue")).alias("top_revenue"),
+            money(F.sum("revenue")).alias("total_revenue"),
         )
+        .withColumn("cumulative_pct", percent("top_revenue", "total_revenue", scale=4))
     )

@@ -1,17 +1,18 @@
-"""Customer segments, cohorts, credit exposure and duplicate accounts."""
+"""Customer segments, cohorts and credit exposure."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import first_match, only_if, positive
 from sparehouse.functions.exact import money, money_or_zero, percent, sum_cents
-from sparehouse.functions.expressions import literal, named
 from sparehouse.functions.periods import month_start, months_apart
-from sparehouse.operators.graph import connected_components
-from sparehouse.operators.ranking import count_below, running_totals
-from sparehouse.operators.totals import sales_by_customer
+from sparehouse.operators.ranking import count_below, running_sum
+from sparehouse.operators.totals import revenue_by
 from sparehouse.sources.scratch import checkpointed, staged
 
 
@@ -22,65 +23,68 @@ def rfm_segments(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFra
     worse, so equal customers share one. The segment is the three digits, such as ``541``.
     """
     buyers = (
-        sales.where(f"order_date <= {literal(as_of)}")
-        .groupBy("customer_id", "order_date")
-        .agg(*named(revenue=sum_cents("revenue")))
+        revenue_by(sales.where(F.col("order_date") <= as_of), "customer_id", "order_date")
         .groupBy("customer_id")
-        .agg(*named(recency_days=f"datediff({literal(as_of)}, max(order_date))", days="count(*)", spent="sum(revenue)"))
+        .agg(F.max("order_date").alias("last_order"), F.count("*").alias("days"), F.sum("revenue").alias("spent"))
     )
     measured = checkpointed(
         customers.join(buyers, "customer_id", "left").select(
-            "customer_id", "recency_days", *named(frequency="coalesce(days, 0)", monetary=money_or_zero("spent"))
+            "customer_id",
+            F.datediff(F.lit(as_of), "last_order").alias("recency_days"),
+            F.zeroifnull("days").alias("frequency"),
+            money_or_zero("spent").alias("monetary"),
         )
     )
+    has_bought = F.col("frequency") > 0
+    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    scores = _quintile_scores(measured.where(has_bought), merits)
+    scored = measured.withColumns({name: only_if(has_bought, score) for name, score in scores.items()})
+    return scored.withColumn("rfm_segment", F.concat(*(F.col(name).cast("string") for name in scores)))
 
-    # The ranking boils down to the lowest value that earns each score: at most fifteen numbers.
-    merit = {"r_score": money("-recency_days"), "f_score": money("frequency"), "m_score": "monetary"}
-    merits = measured.where("frequency > 0").select(*named(**merit)).unpivot([], list(merit), "measure", "value")
+
+def _quintile_scores(rows: DataFrame, merits: Mapping[str, Column]) -> dict[str, Column]:
+    """For each merit, higher being better: the expression that gives one of ``rows`` its score.
+
+    The ranking boils down to the lowest value that earns each score. Only these five numbers per merit
+    are collected, which spares joining ranks back to the many rows that tie.
+    """
+    values = rows.unpivot([], [merit.alias(name) for name, merit in merits.items()], "merit", "value")
     floors = (
-        count_below(merits, "value", ["measure"])
-        .groupBy("measure", *named(score="int(1 + 5 * below DIV population)"))
-        .agg(*named(value="min(value)"))
-        .selectExpr("collect_list(struct(measure, score, value))")
+        count_below(values, "value", ["merit"])
+        .groupBy("merit", (1 + F.floor(5 * F.col("below") / F.col("population"))).alias("score"))
+        .agg(F.min("value").alias("value"))
+        .collect()
     )
-    scores = {
-        name: f"if(frequency > 0, array_max(filter(floors, f -> f.measure = '{name}' AND f.value <= {value}).score), NULL)"
-        for name, value in merit.items()
+    floors.sort(key=lambda floor: -floor.score)
+    return {
+        name: first_match((merit >= floor.value, floor.score) for floor in floors if floor.merit == name).cast("int")
+        for name, merit in merits.items()
     }
-    return (
-        measured.withColumn("floors", floors.scalar())
-        .select(*measured.columns, *named(**scores))
-        .select("*", *named(rfm_segment="string(r_score * 100 + f_score * 10 + m_score)"))
-    )
 
 
 def customer_cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """For each month's first-time buyers: how many order, and for how much, in that and every later month."""
     activity = checkpointed(
-        sales.where("order_date IS NOT NULL")
-        .groupBy("customer_id", *named(month=month_start("order_date")))
-        .agg(*named(revenue=sum_cents("revenue")))
-        .select("*", *named(cohort_month="min(month) OVER (PARTITION BY customer_id)"))
+        revenue_by(sales.where("order_date IS NOT NULL"), "customer_id", month_start("order_date").alias("month"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .join(customers.select("customer_id"), "customer_id")
-        .groupBy("cohort_month", "month")
-        .agg(*named(active="count(*)", revenue="sum(revenue)"))
+        .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_since"))
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
     )
+    last_month = activity.agg(F.max(F.add_months("cohort_month", "months_since"))).scalar()
     calendar = (
-        activity.where("month = cohort_month")
-        .withColumn("last_month", activity.selectExpr("max(month)").scalar())
+        activity.where("months_since = 0")
+        .withColumn("age", months_apart(last_month, "cohort_month"))
         .select(
             "cohort_month",
-            *named(
-                months_since=f"explode(sequence(0, {months_apart('last_month', 'cohort_month')}))",
-                cohort_size="active",
-            ),
+            F.explode(F.sequence(F.lit(0), "age")).alias("months_since"),
+            F.col("active_customers").alias("cohort_size"),
         )
     )
     return (
-        calendar.select("*", *named(month="add_months(cohort_month, months_since)"))
-        .join(activity, ["cohort_month", "month"], "left")
-        .select(*calendar.columns, *named(active_customers="coalesce(active, 0)", revenue=money_or_zero("revenue")))
-        .select("*", *named(retention_pct=percent("active_customers", "cohort_size")))
+        calendar.join(activity, ["cohort_month", "months_since"], "left")
+        .withColumns({"active_customers": F.zeroifnull("active_customers"), "revenue": money_or_zero("revenue")})
+        .withColumn("retention_pct", percent("active_customers", "cohort_size"))
     )
 
 
@@ -92,60 +96,24 @@ def credit_limit_breaches(sales: DataFrame, customers: DataFrame, window_days: i
     """
     day = ["customer_id", "order_date"]
     dated = sales.where("order_date IS NOT NULL").select("transaction_id", *day, "revenue")
-    window = f"(PARTITION BY customer_id ORDER BY unix_date(order_date) RANGE {window_days - 1} PRECEDING)"
+    recent = Window.partitionBy("customer_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - window_days, 0)
     days_at_risk = staged(
         dated.groupBy(*day)
-        .agg(*named(net=money_or_zero(sum_cents("revenue")), charges=sum_cents("greatest(revenue, 0)")))
+        .agg(
+            F.count("*").alias("count"),
+            money_or_zero(sum_cents("revenue")).alias("net"),
+            money_or_zero(sum_cents(positive("revenue"))).alias("charges"),
+        )
         .join(customers.select("customer_id", "credit_limit"), "customer_id")
-        .select("*", *named(opening=money(f"sum(net) OVER {window} - net")))
+        .withColumn("opening", money(F.sum("net").over(recent) - F.col("net")))
         .where("opening + charges > credit_limit")
-        .select(*day, "opening", "credit_limit")
+        .drop("net", "charges")
     )
+    lines = dated.join(days_at_risk.drop("count"), day)
+    exposure = money(F.col("opening") + F.col("running_revenue"))
     return (
-        running_totals(checkpointed(dated.join(days_at_risk, day)), ["transaction_id"], {"revenue": "revenue"}, day)
-        .select("transaction_id", *day, *named(exposure=money("opening + running_revenue")), "credit_limit")
+        running_sum(lines, ["transaction_id"], "revenue", group_sizes=days_at_risk.select(*day, "count"))
+        .select("transaction_id", *day, exposure.alias("exposure"), "credit_limit")
         .where("exposure > credit_limit")
-        .select("*", *named(excess=money("exposure - credit_limit")))
-    )
-
-
-def customer_duplicate_groups(customers: DataFrame, sales: DataFrame, min_length: int = 8) -> DataFrame:
-    """Group the accounts of one state whose names are connected by chains of single typing errors.
-
-    Names are compared by their ASCII letters and digits, in lower case. Those shorter than
-    ``min_length`` are too easily alike by chance and stay alone. A group is named after its smallest id.
-    """
-    keyed = customers.select("*", *named(name="lower(regexp_replace(customer_name, '[^A-Za-z0-9]+', ''))"))
-    comparable = f"primary_state IS NOT NULL AND length(name) >= {min_length}"
-    # Accounts with one spelling are one node of the graph, however many they are.
-    spelled = keyed.where(comparable).select("customer_id", *named(node="struct(primary_state, name)"))
-    labels = connected_components(_one_edit_links(spelled.select("node").distinct()))
-    firms = spelled.join(staged(labels), "node", "left").select("customer_id", *named(firm="coalesce(component, node)"))
-
-    accounts = checkpointed(
-        customers.join(firms, "customer_id", "left")
-        .join(sales_by_customer(sales), "customer_id", "left")
-        .select("customer_id", "revenue", *named(firm="struct(firm, if(firm IS NULL, customer_id, NULL) AS alone)"))
-    )
-    groups = accounts.groupBy("firm").agg(
-        *named(group_id="min(customer_id)", group_size="count(*)", group_revenue=money_or_zero("sum(revenue)"))
-    )
-    return accounts.join(staged(groups), "firm").drop("firm", "revenue")
-
-
-def _one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Enough links to connect all spellings that are one edit apart, without comparing any two.
-
-    Each name is filed under itself and under every text that deleting one character leaves. Names that
-    lose the same position differ by a substitution; a name that is filed whole is an insertion away
-    from all the others. Each such set is linked to one of its members. Spellings are distinct, so the
-    36 possible characters per position bound how many share a text.
-    """
-    shortened = "if(cut = 0, node.name, concat(left(node.name, cut - 1), substring(node.name, cut + 1)))"
-    same_text = "PARTITION BY state, text"
-    hub = f"coalesce(max(if(cut = 0, node, NULL)) OVER ({same_text}), min(node) OVER ({same_text}, cut))"
-    return (
-        spellings.select("node", *named(cut="explode(sequence(0, length(node.name)))"))
-        .select("*", *named(state="node.primary_state", text=shortened))
-        .select("node", *named(hub=hub))
+        .withColumn("excess", money(F.col("exposure") - F.col("credit_limit")))
     )

@@ -7,11 +7,13 @@ After that reduction the calendar bounds what any one SKU brings into a window o
 from __future__ import annotations
 
 from datetime import date, timedelta
+from math import pi
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import ColumnOrName, positive
 from sparehouse.functions.exact import sample_stddev, spread, square
-from sparehouse.functions.expressions import literal, named
 from sparehouse.functions.periods import Period, last_saturday
 from sparehouse.operators.totals import sales_by_sku
 
@@ -19,12 +21,12 @@ from sparehouse.operators.totals import sales_by_sku
 SEASONAL_WAVES = ((0.18, 10), (0.10, 36))
 
 
-def demand_series(sales: DataFrame, measure: str, period: Period, step_days: int = 7) -> DataFrame:
+def demand_series(sales: DataFrame, measure: ColumnOrName, period: Period, step_days: int = 7) -> DataFrame:
     """``units``, the sum of a measure, per ``sku_id`` and ``step`` of the period, counted from 0."""
     return (
-        sales.where(f"{period.contains('order_date')} AND {measure} IS NOT NULL")
-        .groupBy("sku_id", *named(step=period.index("order_date", step_days)))
-        .agg(*named(units=f"sum({measure})"))
+        sales.where(period.contains("order_date") & F.isnotnull(measure))
+        .groupBy("sku_id", period.index("order_date", step_days).alias("step"))
+        .agg(F.sum(measure).alias("units"))
     )
 
 
@@ -35,10 +37,20 @@ def weekly_orders(sales: DataFrame, period: Period) -> DataFrame:
 
 def demand_moments(series: DataFrame, skus: DataFrame) -> DataFrame:
     """Every row of ``skus`` with the sum, ``units``, and the sum of ``squares`` of its series."""
-    moments = series.groupBy("sku_id").agg(*named(units="sum(units)", squares=f"sum({square('units')})"))
+    moments = series.groupBy("sku_id").agg(F.sum("units").alias("units"), F.sum(square("units")).alias("squares"))
     return skus.join(moments, "sku_id", "left").fillna(0, ["units", "squares"])
 
 
+def units_by_week() -> Column:
+    """An aggregate of one weekly series: the map from each ``week`` to its ``units``."""
+    return F.map_from_entries(F.collect_list(F.struct("week", "units")))
+
+
+def every_week(by_week: Column, weeks: int) -> Column:
+    """A result of ``units_by_week``, which may be null, as an array with a zero for each missing week."""
+    return F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda week: F.zeroifnull(by_week[week]))
+
+
 def trailing_demand(
     sales: DataFrame, skus: DataFrame, as_of: date, weeks: int = 52, fallback: float = 0.05
 ) -> DataFrame:
@@ -50,26 +62,30 @@ def trailing_demand(
     window = Period(as_of - timedelta(weeks=weeks), as_of)
     return skus.join(sales_by_sku(sales.where(window.contains("order_date"))), "sku_id", "left").select(
         "sku_id",
-        *named(
-            units_shipped="coalesce(units_shipped, 0)",
-            avg_daily_demand=f"if(units_shipped > 0, units_shipped / {7 * weeks}, {literal(fallback)})",
-        ),
+        F.zeroifnull("units_shipped").alias("units_shipped"),
+        F.coalesce(positive("units_shipped") / (7 * weeks), F.lit(fallback)).alias("avg_daily_demand"),
     )
 
 
+def seasonal_index(iso_week: Column) -> Column:
+    """A week's demand relative to the yearly average, by the standard curve, to six places."""
+    waves = (amplitude * F.sin(2 * pi * (iso_week - start) / 52) for amplitude, start in SEASONAL_WAVES)
+    return F.round(sum(waves, start=F.lit(1.0)), 6)
+
+
 def sku_week_calendar(skus: DataFrame, end: date, weeks: int = 52) -> DataFrame:
-    """Every SKU with each of the last Saturdays up to ``end``, its ISO week and its seasonal index."""
-    waves = " + ".join(
-        f"{literal(amplitude)} * sin(2 * pi() * (iso_week - {start}) / 52)" for amplitude, start in SEASONAL_WAVES
-    )
+    """Every SKU with each of the last Saturdays up to ``end``, its ISO week and its seasonal index.
+
+    The weeks are worked out once, as one array that each SKU's row is expanded by.
+    """
+    saturday = Period.weeks_until(last_saturday(end), weeks).week_ending(F.col("id").cast("int"))
     calendar = (
         skus.sparkSession.range(weeks, numPartitions=1)
-        .select(*named(week_ending=f"date_sub({literal(last_saturday(end))}, int(7 * id))"))
-        .select("*", *named(iso_week="weekofyear(week_ending)"))
-        .select("*", *named(seasonal_index=f"round(1 + {waves}, 6)"))
-        .selectExpr("sort_array(collect_list(struct(*)))")
+        .select(saturday.alias("week_ending"), F.weekofyear(saturday).alias("iso_week"))
+        .withColumn("seasonal_index", seasonal_index(F.col("iso_week")))
+        .agg(F.sort_array(F.collect_list(F.struct("*"))))
     )
-    return skus.select("sku_id", calendar.scalar().alias("weeks")).selectExpr("sku_id", "inline(weeks)")
+    return skus.withColumn("weeks", calendar.scalar()).select("sku_id", F.inline("weeks"))
 
 
 def demand_spikes(
@@ -83,33 +99,28 @@ def demand_spikes(
 ) -> DataFrame:
     """Weeks whose orders exceed the mean of the weeks just before by more than so many deviations.
 
-    The test is made on squared integers, so a week exactly on the limit is never a spike.
+    The test is made on squared integers, so a week exactly on the limit is never a spike. Exact
+    squares are slow, so they are taken only for the weeks that have enough units.
     """
-    before = f"(PARTITION BY sku_id ORDER BY week RANGE BETWEEN {baseline_weeks} PRECEDING AND 1 PRECEDING)"
     period = Period.weeks_until(as_of, weeks)
-    jump = f"({baseline_weeks} * units - total)"
-    noise = f"{deviations**2 * baseline_weeks} * {spread('total', 'squares', baseline_weeks)}"
+    weeks_before = Window.partitionBy("sku_id").orderBy("week").rangeBetween(-baseline_weeks, -1)
+    total = F.aggregate("baseline", F.lit(0).cast("bigint"), lambda so_far, units: so_far + units)
+    squares = F.aggregate("baseline", square(F.lit(0)), lambda so_far, units: so_far + square(units))
+    jump = baseline_weeks * F.col("units") - F.col("total")
+    noise = deviations**2 * baseline_weeks * spread("total", "squares", baseline_weeks)
     return (
         weekly_orders(sales, period)
         .join(skus, "sku_id", "left_semi")
-        .select("*", *named(baseline=f"collect_list(units) OVER {before}"))
-        .where(f"week >= {baseline_weeks} AND units >= {min_units}")
-        .select(
-            "*",
-            *named(
-                total="aggregate(baseline, 0L, (sum, x) -> sum + x)",
-                squares=f"aggregate(baseline, CAST(0 AS decimal(38,0)), (sum, x) -> sum + {square('x')})",
-            ),
-        )
-        .where(f"{jump} > 0 AND {baseline_weeks - 1} * {square(jump)} > {noise}")
+        .withColumn("baseline", F.collect_list("units").over(weeks_before))
+        .where((F.col("week") >= baseline_weeks) & (F.col("units") >= min_units))
+        .withColumns({"total": total, "squares": squares})
+        .where((jump > 0) & ((baseline_weeks - 1) * square(jump) > noise))
         .select(
             "sku_id",
-            *named(week_ending=f"date_add({literal(period.first)}, 7 * week + 6)"),
+            period.week_ending("week").alias("week_ending"),
             "units",
-            *named(
-                baseline_mean=f"total / {baseline_weeks}",
-                baseline_stddev=sample_stddev("total", "squares", baseline_weeks),
-            ),
+            (F.col("total") / baseline_weeks).alias("baseline_mean"),
+            sample_stddev("total", "squares", baseline_weeks).alias("baseline_stddev"),
         )
     )
 
@@ -121,27 +132,31 @@ def intermittent_demand_rate(
 
     Unlike a moving average, the estimate does not sag in the empty weeks of a slow mover.
     """
-    old, new = literal(1 - smoothing), literal(smoothing)
-    smoothed = f"""
-        aggregate(
-            slice(demands, 2, {weeks}),
-            named_struct('size', double(demands[0].units), 'gap', demands[0].week + 1D, 'week', demands[0].week),
-            (state, demand) -> named_struct(
-                'size', {old} * state.size + {new} * demand.units,
-                'gap', {old} * state.gap + {new} * (demand.week - state.week),
-                'week', demand.week))"""
+
+    def estimate(size: Column, gap: Column, week: Column) -> Column:
+        return F.struct(size.cast("double").alias("size"), gap.cast("double").alias("gap"), week.alias("week"))
+
+    def smooth(last: Column, demand: Column) -> Column:
+        size = (1 - smoothing) * last.size + smoothing * demand.units
+        gap = (1 - smoothing) * last.gap + smoothing * (demand.week - last.week)
+        return estimate(size, gap, demand.week)
+
+    first, later = F.col("demands")[0], F.slice("demands", 2, weeks)
     estimates = (
         weekly_orders(sales, Period.weeks_until(as_of, weeks))
         .groupBy("sku_id")
-        .agg(*named(demands="sort_array(collect_list(struct(week, units)))"))
-        .select("sku_id", *named(demand_weeks="size(demands)", state=smoothed))
+        .agg(F.sort_array(F.collect_list(F.struct("week", "units"))).alias("demands"))
+        .select(
+            "sku_id",
+            F.size("demands").alias("demand_weeks"),
+            F.aggregate(later, estimate(first.units, first.week + 1, first.week), smooth).alias("final"),
+        )
     )
+    final = F.col("final")
     return skus.join(estimates, "sku_id", "left").select(
         "sku_id",
-        *named(
-            demand_weeks="coalesce(demand_weeks, 0)",
-            smoothed_size="state.size",
-            smoothed_interval="state.gap",
-            weekly_rate="coalesce(state.size / state.gap, 0)",
-        ),
+        F.zeroifnull("demand_weeks").alias("demand_weeks"),
+        final.size.alias("smoothed_size"),
+        final.gap.alias("smoothed_interval"),
+        F.zeroifnull(final.size / final.gap).alias("weekly_rate"),
     )

@@ -7,21 +7,23 @@ line's latest event, by time and then by id, counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import first_match, is_true, only_if, sums
 from sparehouse.functions.exact import money_or_zero
-from sparehouse.functions.expressions import named
 from sparehouse.functions.periods import month_start, utc_day
-from sparehouse.operators.pricing import DISCOUNTED_PRICE, price_order_lines
+from sparehouse.operators.pricing import discounted_price, price_order_lines
 from sparehouse.operators.rows import latest
 from sparehouse.schemas import SALES
 
 EVENT_ORDER = ("event_time", "event_id")
+CANCEL = "cancel"
 
 
 def check_events(events: DataFrame) -> DataFrame:
     """Add ``reason``: null for a usable event, otherwise the first key that its line lacks."""
-    missing = " ".join(f"WHEN {key.column} IS NULL THEN '{key.column}: not_null'" for key in SALES.foreign_keys)
-    return events.select("*", *named(reason=f"CASE WHEN event_type = 'cancel' THEN NULL {missing} END"))
+    missing = first_match((F.isnull(key.column), f"{key.column}: not_null") for key in SALES.foreign_keys)
+    return events.withColumn("reason", only_if(F.col("event_type") != CANCEL, missing))
 
 
 def deciding_events(events: DataFrame) -> DataFrame:
@@ -30,9 +32,16 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return latest(usable, ["transaction_id"], EVENT_ORDER)
 
 
+def price_events(events: DataFrame, skus: DataFrame) -> DataFrame:
+    """The price and revenue of each event that is not a cancellation. A redelivered one counts once."""
+    lines = events.where(F.col("event_type") != CANCEL)
+    once = lines.select("event_id", "transaction_id", "sku_id", "units_shipped", "discount_pct").distinct()
+    return price_order_lines(once, skus)
+
+
 def apply_events(sales: DataFrame, decided: DataFrame, skus: DataFrame) -> DataFrame:
     """The sales lines after the deciding events have removed, replaced or added theirs."""
-    priced = price_order_lines(decided.where("event_type <> 'cancel'"), skus)
+    priced = price_order_lines(decided.where(F.col("event_type") != CANCEL), skus)
     return sales.join(decided, "transaction_id", "left_anti").unionByName(priced.select(*SALES.columns))
 
 
@@ -42,38 +51,39 @@ def open_ledger(sales: DataFrame) -> DataFrame:
     A ledger row knows the event that last set it and whether the line was there ``originally``. A
     cancelled line stays behind as a marker, so that an older event which arrives later cannot revive it.
     """
-    return sales.select(
-        "*",
-        *named(
-            outcome="'kept'",
-            originally="true",
-            event_time="CAST(NULL AS timestamp)",
-            event_id="CAST(NULL AS bigint)",
-            order_month=month_start("order_date"),
-        ),
+    return sales.withColumns(
+        {
+            "outcome": F.lit("kept"),
+            "originally": F.lit(True),
+            "event_time": F.lit(None).cast("timestamp"),
+            "event_id": F.lit(None).cast("bigint"),
+            "order_month": month_start("order_date"),
+        }
     )
 
 
 def ledger_changes(ledger: DataFrame, decided: DataFrame, skus: DataFrame) -> DataFrame:
     """New ledger rows for the deciding events that are later than what the ledger has seen.
 
-    An amount that does not fit the sales table's column becomes null.
+    ``replaces`` describes the row that each one takes the place of, if any. An amount that does not fit
+    the sales table's column becomes null.
     """
+    replaces = F.col("replaces")
     seen = ledger.join(decided, "transaction_id", "left_semi").select(
-        "transaction_id", "originally", *named(seen_time="event_time", seen_id="event_id")
-    )
-    newer = decided.join(seen, "transaction_id", "left").where(
-        "seen_id IS NULL OR event_time > seen_time OR event_time = seen_time AND event_id > seen_id"
+        "transaction_id", F.struct(F.struct(*EVENT_ORDER).alias("event"), "originally", "order_month").alias("replaces")
     )
-    price = "try_cast(unit_price AS decimal(10,2))"
+    # Within a struct, null sorts first, so every event is later than that of a line which no event has set.
+    newer = decided.join(seen, "transaction_id", "left").where(~is_true(F.struct(*EVENT_ORDER) <= replaces.event))
+    price = F.col("unit_price").try_cast(SALES.type_of("unit_price"))
+    outcome = F.when(F.col("event_type") == CANCEL, "cancelled").when(replaces.originally, "updated")
     derived = {
         "unit_price": price,
-        "revenue": f"try_cast(units_shipped * {price} AS decimal(12,2))",
-        "outcome": "CASE WHEN event_type = 'cancel' THEN 'cancelled' WHEN originally THEN 'updated' ELSE 'inserted' END",
-        "originally": "originally IS TRUE",
+        "revenue": (F.col("units_shipped") * price).try_cast(SALES.type_of("revenue")),
+        "outcome": outcome.otherwise("inserted"),
+        "originally": is_true(replaces.originally),
         "order_month": month_start("order_date"),
     }
-    return price_order_lines(newer, skus).select(*named(**{name: derived.get(name, name) for name in ledger.columns}))
+    return price_order_lines(newer, skus).withColumns(derived).select(*ledger.columns, replaces)
 
 
 def live_lines(ledger: DataFrame) -> DataFrame:
@@ -84,42 +94,40 @@ def live_lines(ledger: DataFrame) -> DataFrame:
 def order_book(events: DataFrame) -> DataFrame:
     """The current state of each order line, from a batch or a stream of events without redeliveries."""
     line = ("order_date", "sku_id", "customer_id", "units_ordered", "units_shipped")
+    last = F.col("last")
     return (
         events.groupBy("transaction_id")
         .agg(
-            *named(
-                last=f"max(struct({', '.join([*EVENT_ORDER, 'event_type', *line])}))",
-                first_event_time="min(event_time)",
-                events="count(*)",
-            )
+            F.max(F.struct(*EVENT_ORDER, "event_type", *line)).alias("last"),
+            F.min("event_time").alias("first_event_time"),
+            F.count("*").alias("events"),
         )
-        .selectExpr(
+        .select(
             "transaction_id",
-            "last.event_id AS last_event_id",
-            "last.event_time AS last_event_time",
+            last.event_id.alias("last_event_id"),
+            last.event_time.alias("last_event_time"),
             "first_event_time",
             "events",
-            "last.event_type = 'cancel' AS cancelled",
-            *(f"last.{column} AS {column}" for column in line),
+            (last.event_type == CANCEL).alias("cancelled"),
+            *(last[column].alias(column) for column in line),
         )
     )
 
 
 def daily_bookings(adds: DataFrame, skus: DataFrame) -> DataFrame:
     """New order lines per UTC day and category, valued on their ordered units at the discounted price."""
+    price = discounted_price()
+    priced_lines = F.zeroifnull(only_if(price.isNotNull(), "lines_with_units"))
     return (
-        adds.groupBy("sku_id", "discount_pct", *named(booking_date=utc_day("event_time")))
-        .agg(*named(events="count(*)", with_units="count(units_ordered)", units="sum(units_ordered)"))
+        adds.groupBy("sku_id", "discount_pct", utc_day("event_time").alias("booking_date"))
+        .agg(F.count("*").alias("lines"), F.count("units_ordered").alias("lines_with_units"), *sums("units_ordered"))
         .join(skus.select("sku_id", "category", "list_price"), "sku_id", "left")
-        .select("*", *named(price=DISCOUNTED_PRICE))
         .groupBy("booking_date", "category")
         .agg(
-            *named(
-                lines="sum(events)",
-                units_ordered="coalesce(sum(units), 0)",
-                booked_revenue=money_or_zero("sum(units * price)"),
-                unpriced_lines="sum(events - if(price IS NULL, 0, with_units))",
-            )
+            F.sum("lines").alias("lines"),
+            F.zeroifnull(F.sum("units_ordered")).alias("units_ordered"),
+            money_or_zero(F.sum(F.col("units_ordered") * price)).alias("booked_revenue"),
+            F.sum(F.col("lines") - priced_lines).alias("unpriced_lines"),
         )
     )
 
@@ -129,15 +137,15 @@ def sliding_units(adds: DataFrame, skus: DataFrame, window_days: int = 7) -> Dat
 
     Daily totals are copied into their windows, rather than the events themselves.
     """
-    sums = named(units_ordered="sum(units_ordered)", units_shipped="sum(units_shipped)")
+    units = sums("units_ordered", "units_shipped")
     return (
         adds.where("units_ordered > 0 AND units_shipped IS NOT NULL")
-        .groupBy("sku_id", *named(day=utc_day("event_time")))
-        .agg(*sums)
+        .groupBy("sku_id", utc_day("event_time").alias("day"))
+        .agg(*units)
         .join(skus.select("sku_id", "category"), "sku_id")
         .groupBy("category", "day")
-        .agg(*sums)
-        .select("*", *named(age=f"explode(sequence(0, {window_days - 1}))"))
-        .groupBy("category", *named(window_start="date_sub(day, age)"))
-        .agg(*sums)
+        .agg(*units)
+        .withColumn("age", F.explode(F.lit(list(range(window_days)))))
+        .groupBy("category", F.date_sub("day", "age").alias("window_start"))
+        .agg(*units)
     )

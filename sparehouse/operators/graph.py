@@ -5,8 +5,8 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import named
 from sparehouse.sources.scratch import staged
 
 
@@ -35,19 +35,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({seed}, {end}) AS priority, {end} AS node)" for end in "ab")
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("node")) for end in "ab")
     return (
-        edges.select(*named(node="explode(array(a, b))", preferred=f"least({a}, {b})"))
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("preferred"))
         .groupBy("node")
-        .agg(*named(component="min(preferred).node"))
+        .agg(F.min("preferred").node.alias("component"))
     )
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their labels, where they have one."""
-    columns = (f"coalesce(label, {name}) AS {name}" if name == column else name for name in rows.columns)
-    return rows.join(labels.toDF(column, "label"), column, "left").selectExpr(*columns)
+    labelled = rows.join(labels.toDF(column, "label"), column, "left")
+    return labelled.withColumn(column, F.coalesce("label", column)).select(*rows.columns)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import literal, named
+from sparehouse.functions.columns import ColumnOrName
+from sparehouse.functions.exact import as_decimal
 from sparehouse.operators.ranking import number_rows
 from sparehouse.sources.scratch import checkpointed
 
@@ -15,15 +17,12 @@ _DIGESTS = 16**32
 
 
 def assign_ids(
-    rows: DataFrame, order_by: Sequence[Column | str], prefix: str, width: int, start: int = 0, column: str = "new_id"
+    rows: DataFrame, order_by: Sequence[ColumnOrName], prefix: str, width: int, start: int = 0, column: str = "new_id"
 ) -> DataFrame:
     """Add consecutive keys such as ``TXN00000042`` in the given order. A long number is never cut."""
-    key = f"concat({literal(prefix)}, lpad(_number, greatest({width}, length(_number)), '0'))"
-    return (
-        number_rows(rows, order_by, "_position")
-        .select("*", *named(_number=f"string(_position + {start})"))
-        .select(*rows.columns, *named(**{column: key}))
-    )
+    number = (F.col(column) + start).cast("string")
+    padded = F.lpad(number, F.greatest(F.length(number), F.lit(width)), "0")
+    return number_rows(rows, order_by, column).withColumn(column, F.concat(F.lit(prefix), padded))
 
 
 def sample_shipped_lines(sales: DataFrame, rate: float = 0.05, seed: int = 42) -> DataFrame:
@@ -33,18 +32,21 @@ def sample_shipped_lines(sales: DataFrame, rate: float = 0.05, seed: int = 42) -
     bound on them is known beforehand and only the lines under it are sorted. If these turn out too
     few, the bound is raised.
     """
-    wanted, eligible = sales.selectExpr(f"bigint(count(*) * {rate}BD)", "count_if(units_shipped > 0)").first()
-    shipped = sales.where("units_shipped > 0")
+    if not 0 <= rate <= 1:
+        raise ValueError(f"The sampling rate is a fraction from 0 to 1, not {rate}.")
+    has_shipped = F.col("units_shipped") > 0
+    lines, eligible = sales.agg(F.count("*"), F.count_if(has_shipped)).first()
+    wanted = int(lines * as_decimal(rate))
     if wanted >= eligible:
-        return shipped
+        return sales.where(has_shipped)
 
-    drawn = shipped.select("*", *named(_digest=f"md5(concat({literal(f'{seed}:')}, transaction_id))"))
+    drawn = sales.where(has_shipped).withColumn("_digest", F.md5(F.concat(F.lit(f"{seed}:"), "transaction_id")))
     share = (wanted + 4 * sqrt(wanted)) / eligible
     while True:
         bound = min(int(share * _DIGESTS), _DIGESTS - 1)
-        candidates = checkpointed(drawn.where(f"_digest <= '{bound:032x}'"))
+        candidates = checkpointed(drawn.where(F.col("_digest") <= f"{bound:032x}"))
         if share >= 1 or candidates.count() >= wanted:
             break
         share *= 2
     ranked = number_rows(candidates, ["_digest", "transaction_id"], "_position")
-    return ranked.where(f"_position < {wanted}").select(*sales.columns)
+    return ranked.where(F.col("_position") < wanted).select(*sales.columns)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import flag, literal, named
+from sparehouse.functions.columns import flag, only_if
 from sparehouse.schemas import SKUS
 
 # What a product file supplies. The master's other columns belong to the analyses that fill them.
@@ -24,24 +25,36 @@ SKU_ATTRIBUTES = (
 TRACKED_CUSTOMER_COLUMNS = ("primary_state", "region", "account_manager", "credit_terms", "credit_limit")
 
 
+def sku_attributes() -> list[Column]:
+    """The columns of ``SKU_ATTRIBUTES``, with the flag as what it means rather than how it is spelt."""
+    return [flag(name).alias(name) if name in SKUS.flags else F.col(name) for name in SKU_ATTRIBUTES]
+
+
 def upsert_skus(master: DataFrame, delivered: DataFrame) -> DataFrame:
     """The SKU master after one delivered row per SKU is applied, with each SKU's ``outcome``.
 
     That is ``inserted``, ``updated``, ``unchanged``, or ``absent`` from the file; nothing is deleted.
     A flag that is only spelt differently is no change.
     """
-    meaning = ", ".join(f"{flag(name)} AS {name}" if name == "is_private_label" else name for name in SKU_ATTRIBUTES)
-    old, new = (rows.select("*", *named(meaning=f"struct({meaning})")) for rows in (master, delivered))
-    outcome = """
-        CASE WHEN old.meaning IS NULL THEN 'inserted' WHEN new.meaning IS NULL THEN 'absent'
-             WHEN old.meaning = new.meaning THEN 'unchanged' ELSE 'updated' END"""
-    columns = {name: f"old.{name}" for name in SKUS.columns[1:]}
-    columns |= {name: f"if(outcome IN ('inserted', 'updated'), new.{name}, old.{name})" for name in SKU_ATTRIBUTES}
+    old, new = (rows.withColumn("meaning", F.struct(*sku_attributes())) for rows in (master, delivered))
+    outcome = (
+        F.when(F.isnull("old.meaning"), "inserted")
+        .when(F.isnull("new.meaning"), "absent")
+        .when(F.equal_null("old.meaning", "new.meaning"), "unchanged")
+        .otherwise("updated")
+    )
+
+    def merged(name: str) -> Column:
+        stored = F.col(f"old.{name}")
+        if name not in SKU_ATTRIBUTES:
+            return stored
+        return F.when(F.col("outcome").isin("inserted", "updated"), F.col(f"new.{name}")).otherwise(stored).alias(name)
+
     return (
         old.alias("old")
         .join(new.alias("new"), "sku_id", "full")
-        .select("*", *named(outcome=outcome))
-        .select("sku_id", *named(**columns), "outcome")
+        .withColumn("outcome", outcome)
+        .select("sku_id", *map(merged, SKUS.columns[1:]), "outcome")
     )
 
 
@@ -49,9 +62,11 @@ def open_customer_history(customers: DataFrame) -> DataFrame:
     """A history in which every account has one open version that has always held."""
     return customers.select(
         "customer_id",
-        *named(version="1"),
+        F.lit(1).alias("version"),
         *TRACKED_CUSTOMER_COLUMNS,
-        *named(valid_from="CAST(NULL AS date)", valid_to="CAST(NULL AS date)", is_current="true"),
+        F.lit(None).cast("date").alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+        F.lit(True).alias("is_current"),
     )
 
 
@@ -61,18 +76,21 @@ def extend_customer_history(history: DataFrame, delivered: DataFrame, effective:
     Where a tracked column differs, the current version ends on ``effective``, exclusive, and the next
     one starts. A new account starts at version 1, and one that was not delivered stays open.
     """
-    terms = f"struct({', '.join(TRACKED_CUSTOMER_COLUMNS)})"
-    current = history.where("is_current").select("customer_id", "version", "valid_from", *named(old=terms))
-    day = literal(effective)
-    versions = f"""inline(array(
-        struct(version, old AS terms, valid_from, if(changed, {day}, NULL) AS valid_to),
-        struct(coalesce(version, 0) + 1 AS version, if(changed, new, NULL) AS terms, {day} AS valid_from,
-               CAST(NULL AS date) AS valid_to)))"""
+    terms = F.struct(*TRACKED_CUSTOMER_COLUMNS)
+    changed = F.isnotnull("new_terms") & ~F.equal_null("new_terms", "terms")
+    present = F.struct("version", "terms", "valid_from", F.when(changed, effective).alias("valid_to"))
+    following = F.struct(
+        (F.zeroifnull("version") + 1).alias("version"),
+        only_if(changed, "new_terms").alias("terms"),
+        F.lit(effective).alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+    )
     return (
-        current.join(delivered.select("customer_id", *named(new=terms)), "customer_id", "full")
-        .select("*", *named(changed="new IS NOT NULL AND new IS DISTINCT FROM old"))
-        .selectExpr("customer_id", versions)
+        history.where("is_current")
+        .select("customer_id", "version", "valid_from", terms.alias("terms"))
+        .join(delivered.select("customer_id", terms.alias("new_terms")), "customer_id", "full")
+        .select("customer_id", F.inline(F.array(present, following)))
         .where("terms IS NOT NULL")
-        .selectExpr("customer_id", "version", "terms.*", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+        .select("customer_id", "version", "terms.*", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"))
         .unionByName(history.where("NOT is_current"))
     )

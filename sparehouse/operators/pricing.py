@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.exact import money, ratio
-from sparehouse.functions.expressions import named
+from sparehouse.functions.columns import positive
+from sparehouse.functions.exact import HUNDREDTH, money, ratio
 
-# The price after discount, rounded to cents before it is multiplied by any quantity.
-DISCOUNTED_PRICE = "CAST(list_price * (100 - discount_pct) * 0.01 AS decimal(12,2))"
+
+def discounted_price() -> Column:
+    """``list_price`` less ``discount_pct``, rounded to cents before it is multiplied by any quantity."""
+    return (F.col("list_price") * (100 - F.col("discount_pct")) * HUNDREDTH).cast("decimal(12,2)")
 
 
 def price_order_lines(lines: DataFrame, skus: DataFrame) -> DataFrame:
-    """Add ``unit_price`` and ``revenue`` on shipped units. A line that cannot be priced gets nulls."""
+    """Set ``unit_price``, and ``revenue`` on the shipped units. A line that cannot be priced gets nulls."""
     return (
         lines.join(skus.select("sku_id", "list_price"), "sku_id", "left")
-        .select(*lines.columns, *named(unit_price=DISCOUNTED_PRICE))
-        .select("*", *named(revenue=money("units_shipped * unit_price")))
+        .select(*lines.columns, "list_price")
+        .withColumn("unit_price", discounted_price())
+        .withColumn("revenue", money(F.col("units_shipped") * F.col("unit_price")))
+        .drop("list_price")
     )
 
 
 def list_price_from_margin(skus: DataFrame) -> DataFrame:
     """The list price that earns each SKU's target margin. No price earns a margin of 100% or more."""
-    cost_share = "if(gross_margin_pct < 100, 100 - gross_margin_pct, NULL)"
+    target_price = ratio(F.col("unit_cost") * 100, positive(100 - F.col("gross_margin_pct")), scale=2)
     return skus.select(
-        "sku_id", *named(list_price=ratio("unit_cost * 100", cost_share, 2), current_list_price="list_price")
-    ).select("*", *named(price_change="CAST(list_price - current_list_price AS decimal(18,2))"))
+        "sku_id",
+        target_price.alias("list_price"),
+        F.col("list_price").alias("current_list_price"),
+        (target_price - F.col("list_price")).cast("decimal(18,2)").alias("price_change"),
+    )

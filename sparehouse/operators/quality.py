@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.functions.csv_fields import field_rules, field_text, typed_value
-from sparehouse.functions.expressions import literal, named
+from sparehouse.functions.columns import first_match, only_if
+from sparehouse.functions.csv_fields import broken_field_rule, field_text, typed_value
 from sparehouse.operators.records import MALFORMED, split_records
 from sparehouse.operators.rows import constant_rows, union_all
-from sparehouse.schemas import WAREHOUSE_TABLES, ForeignKey, Table
+from sparehouse.schemas import WAREHOUSE_TABLES, Table
+
+Tables = Mapping[Table, DataFrame]
 
 # The size of a usual load, shown beside the counted rows for a person to judge.
 NOMINAL_ROWS = {
@@ -25,27 +27,34 @@ NOMINAL_ROWS = {
 }
 
 
-def row_count_audit(tables: Mapping[Table, DataFrame], expected: Mapping[str, int] = NOMINAL_ROWS) -> DataFrame:
+def row_count_audit(tables: Tables, expected: Mapping[str, int] = NOMINAL_ROWS) -> DataFrame:
     """Each table's ``rows_loaded`` beside the ``expected`` number, without a verdict."""
     return union_all(
-        rows.selectExpr(
-            f"'{table.name}' AS table_name",
-            "count(*) AS rows_loaded",
-            f"bigint({literal(expected.get(table.name))}) AS expected",
+        rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("rows_loaded"),
+            F.lit(expected.get(table.name)).cast("bigint").alias("expected"),
         )
         for table, rows in tables.items()
     )
 
 
+def control_total(column: str) -> Column:
+    """The aggregate ``control_total``: a column's sum, by which a copy can be compared with its source."""
+    return F.zeroifnull(F.sum(column)).cast("decimal(28,2)").alias("control_total")
+
+
 def delivered_keys(lines: DataFrame) -> DataFrame:
     """``table_name`` and ``key`` of every delivered record that is not malformed."""
-    return split_records(lines).where("fields IS NOT NULL").select("table_name", *named(key=field_text("fields[0]")))
+    key = field_text(F.col("fields")[0])
+    return split_records(lines).where("fields IS NOT NULL").select("table_name", key.alias("key"))
 
 
-def stored_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def stored_keys(tables: Tables) -> DataFrame:
     """``table_name`` and ``key`` of every row of typed tables."""
     return union_all(
-        rows.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS key") for table, rows in tables.items()
+        rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key"))
+        for table, rows in tables.items()
     )
 
 
@@ -54,17 +63,17 @@ def primary_key_check(keys: DataFrame) -> DataFrame:
 
     ``duplicate_keys`` counts the keys that repeat, and ``surplus_rows`` their rows beyond the first.
     """
+    copies = F.col("count")
+    repeats = F.isnotnull("key") & (copies > 1)
     counted = (
         keys.groupBy("table_name", "key")
-        .agg(*named(copies="count(*)"))
+        .count()
         .groupBy("table_name")
         .agg(
-            *named(
-                n_rows="sum(copies)",
-                null_keys="sum(copies) FILTER (WHERE key IS NULL)",
-                duplicate_keys="count_if(key IS NOT NULL AND copies > 1)",
-                surplus_rows="sum(copies - 1) FILTER (WHERE key IS NOT NULL)",
-            )
+            F.sum(copies).alias("n_rows"),
+            F.sum(only_if(F.isnull("key"), copies)).alias("null_keys"),
+            F.count_if(repeats).alias("duplicate_keys"),
+            F.sum(only_if(repeats, copies - 1)).alias("surplus_rows"),
         )
     )
     names = constant_rows(keys.sparkSession, ["table_name"], ([table.name] for table in WAREHOUSE_TABLES))
@@ -78,83 +87,96 @@ def column_contract_check(lines: DataFrame) -> DataFrame:
     The fields of all seven tables are checked in one pass, against a lookup of the declared columns.
     """
     spark = lines.sparkSession
-    rule_key = ["table_name", "column_name", "rule"]
     columns = [(table, position, field) for table in WAREHOUSE_TABLES for position, field in enumerate(table.fields)]
     declared = constant_rows(
         spark,
         ["table_name", "position", "column_name", "type", "width", "required"],
-        ((table.name, position, f.name, f.type, f.width, f.required) for table, position, f in columns),
+        ((table.name, at, field.name, field.type, field.width, field.required) for table, at, field in columns),
     )
+    rule_key = ["table_name", "column_name", "rule"]
     rules = [(table.name, "*", MALFORMED) for table in WAREHOUSE_TABLES]
-    rules += [(table.name, f.name, rule) for table, _, f in columns for rule in field_rules(f, "text", "value")]
+    rules += [(table.name, field.name, rule) for table, _, field in columns for rule in field.rules]
 
+    text = F.col("text")
     types = sorted({field.type for _, _, field in columns})
-    mistyped = " ".join(f"WHEN '{name}' THEN {typed_value('text', name)} IS NULL" for name in types)
-    broken_rule = f"""
-        CASE WHEN position IS NULL THEN '{MALFORMED}'
-             WHEN text IS NULL THEN if(required, 'not_null', NULL)
-             WHEN length(text) > width THEN 'max_length'
-             WHEN CASE type {mistyped} END THEN 'type' END"""
+    typed = first_match(((F.col("type") == name) & typed_value(text, name).isNotNull(), text) for name in types)
+    field_rule = broken_field_rule(text, typed, F.col("required"), F.col("width"))
     found = (
         split_records(lines)
-        .selectExpr("table_name", "posexplode_outer(fields) AS (position, raw)")
+        .select("table_name", F.posexplode_outer("fields").alias("position", "raw"))
         .join(F.broadcast(declared), ["table_name", "position"], "left")
-        .select("*", *named(text=field_text("raw")))
-        .select("table_name", *named(column_name="coalesce(column_name, '*')", rule=broken_rule))
+        .withColumn("text", field_text(F.col("raw")))
+        .withColumn("rule", F.when(F.isnull("position"), MALFORMED).otherwise(field_rule))
         .where("rule IS NOT NULL")
+        .fillna({"column_name": "*"})
         .groupBy(*rule_key)
-        .agg(*named(violations="count(*)"))
+        .agg(F.count("*").alias("violations"))
     )
     return constant_rows(spark, rule_key, rules).join(found, rule_key, "left").fillna(0)
 
 
-def orphan_rows(child: DataFrame, parent: DataFrame, key: ForeignKey) -> DataFrame:
-    """The rows of ``child`` whose value for the foreign key is set and matches no row of ``parent``."""
-    return child.where(f"{key.column} IS NOT NULL").join(parent, key.column, "left_anti").select(*child.columns)
-
+def missing_parents(tables: Tables) -> DataFrame:
+    """One row per ``constraint_name`` and ``missing_key``, a value without a parent, with its ``orphan_rows``.
 
-def foreign_key_orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per foreign key and orphan: the orphan's own ``row_key`` and the ``missing_key`` it names."""
+    Children are counted per value first, so only their different values meet the parent table.
+    """
     return union_all(
-        orphan_rows(rows, tables[key.parent], key).select(
-            *named(constraint_name=literal(key.name), row_key=table.key, missing_key=key.column)
-        )
+        rows.where(F.isnotnull(key.column))
+        .groupBy(key.column)
+        .agg(F.count("*").alias("orphan_rows"))
+        .join(tables[key.parent], key.column, "left_anti")
+        .select(F.lit(key.name).alias("constraint_name"), F.col(key.column).alias("missing_key"), "orphan_rows")
         for table, rows in tables.items()
         for key in table.foreign_keys
     )
 
 
-def foreign_key_check(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each foreign key: the child's rows, its orphans, and the different values that have no parent.
+def foreign_key_check(tables: Tables, missing: DataFrame) -> DataFrame:
+    """For each foreign key: the child's rows, its orphans and their different values, from ``missing_parents``."""
+    children = union_all(
+        rows.agg(F.count("*").alias("child_rows")).select(
+            F.explode(F.lit([key.name for key in table.foreign_keys])).alias("constraint_name"), "child_rows"
+        )
+        for table, rows in tables.items()
+        if table.foreign_keys
+    )
+    orphans = missing.groupBy("constraint_name").agg(
+        F.sum("orphan_rows").alias("orphan_rows"), F.count("*").alias("orphan_keys")
+    )
+    return children.join(orphans, "constraint_name", "left").fillna(0)
+
+
+def foreign_key_orphans(tables: Tables, missing: DataFrame) -> DataFrame:
+    """One row per foreign key and orphan: the orphan's own ``row_key`` and the ``missing_key`` it names.
 
-    Children are counted per value before the join. ``orphan_rows`` lists the rows behind a count.
+    ``missing`` is the result of ``missing_parents``. If it is staged, Spark sees that it is usually small
+    and finds the orphans without shuffling the children.
     """
-
-    def check(child: DataFrame, key: ForeignKey) -> DataFrame:
-        orphaned = f"found IS NULL AND {key.column} IS NOT NULL"
-        return (
-            child.groupBy(key.column)
-            .agg(*named(uses="count(*)"))
-            .join(tables[key.parent].selectExpr(key.column, "true AS found"), key.column, "left")
-            .agg(
-                *named(
-                    constraint_name=literal(key.name),
-                    child_rows="coalesce(sum(uses), 0)",
-                    orphan_rows=f"coalesce(sum(uses) FILTER (WHERE {orphaned}), 0)",
-                    orphan_keys=f"count_if({orphaned})",
-                )
-            )
+    links = union_all(
+        rows.unpivot(
+            F.col(table.key).alias("row_key"),
+            [F.col(key.column).alias(key.name) for key in table.foreign_keys],
+            "constraint_name",
+            "missing_key",
         )
-
-    return union_all(check(rows, key) for table, rows in tables.items() for key in table.foreign_keys)
+        for table, rows in tables.items()
+        if table.foreign_keys
+    )
+    orphans = links.join(missing, ["constraint_name", "missing_key"], "left_semi")
+    return orphans.select("constraint_name", "row_key", "missing_key")
 
 
 def text_profile(fields: DataFrame) -> DataFrame:
     """For each text column: its ``position``, the ``row_count``, its ``empty_fields`` and ``total_chars``."""
-    measures = (
-        f"""named_struct(
-            'column_name', {literal(name)}, 'position', {position}, 'row_count', count(*),
-            'empty_fields', count(*) - count_if(`{name}` <> ''), 'total_chars', coalesce(sum(length(`{name}`)), 0))"""
+    rows = F.count("*")
+    profiles = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(position).alias("position"),
+            rows.alias("row_count"),
+            (rows - F.count_if(fields[name] != "")).alias("empty_fields"),
+            F.zeroifnull(F.sum(F.length(fields[name]))).alias("total_chars"),
+        )
         for position, name in enumerate(fields.columns, start=1)
     )
-    return fields.selectExpr(f"array({', '.join(measures)}) AS profile").selectExpr("inline(profile)")
+    return fields.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))

@@ -9,89 +9,121 @@ later step, and every retry of one, sees the same cut.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import named
+from sparehouse.functions.columns import ColumnOrName
 from sparehouse.sources.scratch import checkpointed
 
+# A group is hot if it has more than MIN_HOT_ROWS rows and also more than one in MAX_HOT_GROUPS of all
+# rows, which bounds how many groups can be. The values affect speed only, never a result.
+MIN_HOT_ROWS = 10_000
+MAX_HOT_GROUPS = 100_000
+
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits, below the partition id.
 _ROW_BITS = 33
 
 _SLICE = ["_group", "_slice"]
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def running_totals(
     rows: DataFrame,
-    order_by: Sequence[Column | str],
-    measures: Mapping[str, str],
+    order_by: Sequence[ColumnOrName],
+    measures: Mapping[str, ColumnOrName],
     group_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``running_<name>`` and ``overall_<name>`` for each measure, within each group.
 
-    The running total includes the row itself, and a null counts as 0. The measure ``"1"`` gives the
+    The running total includes the row itself, and a null counts as 0. The measure ``lit(1)`` gives the
     row's rank and the size of its group. ``order_by`` must tell all rows of a group apart, which is
     also what lets a long run of equal values be split.
     """
-    sliced = checkpointed(
-        rows.repartitionByRange(*group_by, *order_by).select(
-            "*", *named(_group=f"struct({', '.join(group_by) or '0'})", _slice="spark_partition_id()")
-        )
-    )
-    sums = {name: f"sum(coalesce({measure}, 0))" for name, measure in measures.items()}
+    group = F.struct(*group_by) if group_by else F.lit(0)
+    ranged = rows.repartitionByRange(*group_by, *order_by)
+    sliced = checkpointed(ranged.withColumns({"_group": group, "_slice": F.spark_partition_id()}))
+
+    totals = {name: F.sum(F.zeroifnull(measure)) for name, measure in measures.items()}
     in_slice = Window.partitionBy(*_SLICE).orderBy(*order_by)
-    frames = {
-        "running": in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "overall": in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    local = sliced.withColumns(
-        {f"{kind}_{name}": F.expr(total).over(frame) for name, total in sums.items() for kind, frame in frames.items()}
-    )
-    # Adaptive execution makes one slice of a small table, and then there is nothing to carry over.
-    if sliced.rdd.getNumPartitions() <= 1:
-        return local.drop(*_SLICE)
+    local = {}
+    for name, total in totals.items():
+        local[f"running_{name}"] = total.over(in_slice.rowsBetween(*_SO_FAR))
+        local[f"overall_{name}"] = total.over(in_slice.rowsBetween(*_ALL))
+
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        # Adaptive execution found the rows small enough for one slice. Saying so spares further shuffles.
+        return sliced.coalesce(1).withColumns(local).drop(*_SLICE)
 
     shifted = {}
-    for name in sums:
-        shifted[f"running_{name}"] = f"coalesce(_before_{name}, 0) + running_{name}"
-        shifted[f"overall_{name}"] = f"coalesce(_all_{name}, overall_{name})"
-    return local.join(F.broadcast(_carried_totals(sliced, sums)), _SLICE, "left").select(*rows.columns, *named(**shifted))
+    for name in totals:
+        shifted[f"running_{name}"] = F.zeroifnull(f"_before_{name}") + F.col(f"running_{name}")
+        shifted[f"overall_{name}"] = F.coalesce(f"_all_{name}", f"overall_{name}")
+    return (
+        sliced.repartitionById(slices, "_slice")
+        .withColumns(local)
+        .join(F.broadcast(_carried_totals(sliced, totals)), _SLICE, "left")
+        .withColumns(shifted)
+        .select(*rows.columns, *shifted)
+    )
 
 
-def _carried_totals(sliced: DataFrame, sums: Mapping[str, str]) -> DataFrame:
+def _carried_totals(sliced: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     """For each slice of a group that has several: the sums of the slices before it, and of them all.
 
     Only the first and the last group of a slice can reach into another one, so there are at most two
-    rows per shuffle partition, however many groups there are.
+    rows per slice, however many groups there are.
     """
-    group = "PARTITION BY _group"
-    earlier = f"{group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_group = Window.partitionBy("_group").orderBy("_slice")
+    earlier, whole = in_group.rowsBetween(Window.unboundedPreceding, -1), in_group.rowsBetween(*_ALL)
     return (
         sliced.groupBy(*_SLICE)
-        .agg(*named(**sums))
+        .agg(*(total.alias(name) for name, total in totals.items()))
         .select(
             *_SLICE,
-            *named(_slices=f"count(*) OVER ({group})"),
-            *named(**{f"_before_{name}": f"sum({name}) OVER ({earlier})" for name in sums}),
-            *named(**{f"_all_{name}": f"sum({name}) OVER ({group})" for name in sums}),
+            F.count("*").over(whole).alias("_slices"),
+            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in totals),
+            *(F.sum(name).over(whole).alias(f"_all_{name}") for name in totals),
         )
         .where("_slices > 1")
     )
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], column: str = "position") -> DataFrame:
+def running_sum(rows: DataFrame, order_by: Sequence[ColumnOrName], value: str, group_sizes: DataFrame) -> DataFrame:
+    """Add ``running_<value>`` within very many groups, of which nearly all are small.
+
+    ``group_sizes`` has the grouping columns, which are never null, and each group's ``count`` of rows.
+    Ordinary groups take a plain window. Only hot ones are split off for ``running_totals``.
+    """
+    group_by = [name for name in group_sizes.columns if name != "count"]
+    so_far = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(*_SO_FAR)
+    total = {f"running_{value}": F.sum(F.zeroifnull(value)).over(so_far)}
+
+    all_rows = group_sizes.agg(F.sum("count")).scalar()
+    is_hot = (F.col("count") > MIN_HOT_ROWS) & (F.col("count") * MAX_HOT_GROUPS > all_rows)
+    hot = checkpointed(group_sizes.where(is_hot).select(*group_by))
+    if hot.isEmpty():
+        return rows.withColumns(total)
+
+    ordinary = rows.join(F.broadcast(hot), group_by, "left_anti").withColumns(total)
+    crowded = running_totals(rows.join(F.broadcast(hot), group_by, "left_semi"), order_by, {value: value}, group_by)
+    return ordinary.select(*rows.columns, *total).union(crowded.select(*rows.columns, *total))
+
+
+def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], column: str = "position") -> DataFrame:
     """Add each row's position in the given order, from 0 and without gaps. Rows are shuffled once."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     sliced = checkpointed(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    slice_id = f"int(shiftright(_row, {_ROW_BITS}))"
+    slice_id = F.shiftright("_row", _ROW_BITS).cast("int")
+    row_in_slice = F.col("_row").bitwiseAND(2**_ROW_BITS - 1)
 
-    # One count per shuffle partition is collected.
-    sizes = dict(sliced.groupBy(F.expr(slice_id)).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
-    start = f"array({', '.join(f'{offset}L' for offset in starts)})[{slice_id}]"
-    return sliced.select(*rows.columns, *named(**{column: f"{start} + (_row & {2**_ROW_BITS - 1})"}))
+    # One count per slice is collected.
+    sizes = dict(sliced.groupBy(slice_id).count().collect())
+    starts = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))], dtype=np.int64)
+    return sliced.withColumn(column, F.lit(starts)[slice_id] + row_in_slice).drop("_row")
 
 
 def count_below(rows: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
@@ -99,7 +131,10 @@ def count_below(rows: DataFrame, value: str, group_by: Sequence[str]) -> DataFra
 
     ``population`` is the number of rows in the group. Null is the smallest value.
     """
-    tied = rows.groupBy(*group_by, value).agg(*named(tied="count(*)"))
+    tied = rows.groupBy(*group_by, value).agg(F.count("*").alias("tied"))
     return running_totals(tied, [value], {"tied": "tied"}, group_by).select(
-        *group_by, value, *named(below="running_tied - tied", population="overall_tied")
+        *group_by,
+        value,
+        (F.col("running_tied") - F.col("tied")).alias("below"),
+        F.col("overall_tied").alias("population"),
     )

@@ -8,52 +8,54 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.csv_fields import field_rules, field_text, split_fields, typed_value
-from sparehouse.functions.expressions import is_among, named
+from sparehouse.functions.columns import first_match, only_if
+from sparehouse.functions.csv_fields import broken_field_rule, field_text, split_fields, typed_value
+from sparehouse.operators.rows import union_all
 from sparehouse.schemas import CSV_LINES, WAREHOUSE_TABLES, Table
 
 MALFORMED = "malformed"
 REPEATED = "repeated key"
 ORPHANED = "orphaned"
 
-_WITHOUT_FINAL_RETURN = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
-
 
 def split_records(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """The records of these tables, without headers and blank lines, each with its array of ``fields``.
 
     ``fields`` is null for a malformed record: one with broken quoting or the wrong number of fields.
     """
-    expected = " ".join(f"WHEN '{table.name}' THEN {len(table.fields)}" for table in tables)
+    name, text = F.col("table_name"), F.col("line_text")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    expected = first_match((name == table.name, len(table.fields)) for table in tables)
     return (
-        lines.where(is_among("table_name", (table.name for table in tables)))
-        .where(r"line_no > 1 AND line_text NOT IN ('', '\r')")
-        .select("*", *named(record=_WITHOUT_FINAL_RETURN))
+        lines.where(name.isin([table.name for table in tables]) & (F.col("line_no") > 1) & ~text.isin("", "\r"))
         # A generator's output is never inlined into later filters, so each line is split only once.
-        .select(*lines.columns, *named(fields=f"explode(array({split_fields('record')}))"))
-        .select(*lines.columns, *named(fields=f"if(size(fields) = CASE table_name {expected} END, fields, NULL)"))
+        .withColumn("fields", F.explode(F.array(split_fields(record))))
+        .withColumn("fields", only_if(F.size("fields") == expected, "fields"))
     )
 
 
 def parse_records(lines: DataFrame, table: Table) -> DataFrame:
     """One table's records with the line's columns, the table's typed columns and a ``reason``.
 
-    ``reason`` is null for a valid record. Otherwise it names the first fault, as in
-    ``order_date: type``. Keys are not compared here.
+    ``reason`` is null for a valid record. Otherwise it names the first fault, as in ``order_date: type``,
+    and only then is ``line_text`` kept. Keys are not compared here; see ``key_faults``.
     """
-    values, faults = {}, [f"WHEN fields IS NULL THEN '{MALFORMED}'"]
+    fields = F.col("fields")
+    texts, values, faults = {}, {}, [F.when(fields.isNull(), MALFORMED)]
     for position, field in enumerate(table.fields):
-        text = f"_text_{position}"
+        text = F.col(f"_text_{position}")
+        texts[f"_text_{position}"] = field_text(fields[position])
         values[field.name] = typed_value(text, field.type)
-        for rule, broken in field_rules(field, text, field.name).items():
-            faults.append(f"WHEN {broken} THEN '{field.name}: {rule}'")
-    texts = {f"_text_{position}": field_text(f"fields[{position}]") for position in range(len(table.fields))}
+        rule = broken_field_rule(text, F.col(field.name), field.required, field.width)
+        faults.append(F.concat(F.lit(f"{field.name}: "), rule))
     return (
         split_records(lines, [table])
-        .select("*", *named(**texts))
-        .select("*", *named(**values))
-        .select(*lines.columns, *table.columns, *named(reason=f"CASE {' '.join(faults)} END"))
+        .withColumns(texts)
+        .withColumns(values)
+        .select(*lines.columns, *table.columns, F.coalesce(*faults).alias("reason"))
+        .withColumn("line_text", only_if(F.isnotnull("reason"), "line_text"))
     )
 
 
@@ -67,17 +69,17 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").select(*CSV_LINES.columns, "reason")
 
 
-def enforce_keys(records: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Give a ``reason`` to valid records that repeat an earlier one's key or lack a parent row.
+def key_faults(valid: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """``record_id`` and ``reason`` of the records that repeat an earlier one's key or else lack a parent row.
 
-    The first record of each key is found by aggregation and joined back by ``record_id``, so any
-    number of copies of one key stay spread out.
+    Each check shuffles only the id and one key of a record. The first record of each key is found by
+    aggregation and matched back by ``record_id``, so any number of copies of one key stay spread out.
     """
-    firsts = accepted(records, table).groupBy(table.key).agg(*named(record_id="min(record_id)"))
-    checked = records.join(firsts.selectExpr("record_id", "true AS is_first"), "record_id", "left")
-    faults = ["WHEN reason IS NOT NULL THEN reason", f"WHEN is_first IS NULL THEN '{REPEATED}'"]
+    firsts = valid.groupBy(table.key).agg(F.min("record_id").alias("record_id"))
+    failures = {REPEATED: valid.join(firsts, "record_id", "left_anti")}
     for key in table.foreign_keys:
-        checked = checked.join(parents[key.parent].selectExpr(key.column, f"true AS {key.name}"), key.column, "left")
-        faults.append(f"WHEN {key.name} IS NULL THEN '{ORPHANED}: {key.name}'")
-    kept = [column for column in records.columns if column != "reason"]
-    return checked.select(*kept, *named(reason=f"CASE {' '.join(faults)} END"))
+        failures[f"{ORPHANED}: {key.name}"] = valid.join(parents[key.parent], key.column, "left_anti")
+    failed = union_all(
+        rows.select("record_id", F.lit(number).alias("check")) for number, rows in enumerate(failures.values())
+    )
+    return failed.groupBy("record_id").agg(F.lit(list(failures))[F.min("check")].alias("reason"))

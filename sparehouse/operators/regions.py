@@ -1,4 +1,7 @@
-"""Sales regions, and revenue measured against the size of each market."""
+"""Sales regions, and revenue measured against the size of each market.
+
+States do not grow with the business, so once sales are summed per state a window may span them all.
+"""
 
 from __future__ import annotations
 
@@ -6,57 +9,60 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparehouse.functions.exact import money, money_or_zero, percent, ratio, ratio_sort_key, sum_cents
-from sparehouse.functions.expressions import is_among, literal, named
+from sparehouse.functions.columns import first_match, only_if, positive, sums
+from sparehouse.functions.exact import money, money_or_zero, percent, ratio, ratio_sort_key
 from sparehouse.functions.periods import Period
+from sparehouse.operators.totals import revenue_by
 
 RegionStates = Mapping[str, Sequence[str]]
 
 # The six sales regions and the postal codes of their states.
 REGION_STATES: RegionStates = {
-    "Midwest": "IA IL IN MI MN MO OH WI".split(),
-    "Northeast": "CT MA ME NH NJ NY PA RI VT".split(),
-    "Plains": "KS ND NE OK SD".split(),
-    "Southeast": "AL DC DE FL GA KY MD MS NC SC TN VA WV".split(),
-    "Southwest": "AZ CO NM NV TX UT".split(),
-    "West": "AK AR CA HI ID LA MT OR WA WY".split(),
+    "Midwest": ("IA", "IL", "IN", "MI", "MN", "MO", "OH", "WI"),
+    "Northeast": ("CT", "MA", "ME", "NH", "NJ", "NY", "PA", "RI", "VT"),
+    "Plains": ("KS", "ND", "NE", "OK", "SD"),
+    "Southeast": ("AL", "DC", "DE", "FL", "GA", "KY", "MD", "MS", "NC", "SC", "TN", "VA", "WV"),
+    "Southwest": ("AZ", "CO", "NM", "NV", "TX", "UT"),
+    "West": ("AK", "AR", "CA", "HI", "ID", "LA", "MT", "OR", "WA", "WY"),
 }
 
 
-def _region_of(state: str, mapping: RegionStates, otherwise: str = "NULL") -> str:
+def region_of(state: Column, mapping: RegionStates = REGION_STATES) -> Column:
+    """The region that lists a state, or null if none does."""
     listings = Counter(code for states in mapping.values() for code in set(states))
     if ambiguous := sorted(code for code, count in listings.items() if count > 1):
         raise ValueError(f"States listed in more than one region: {ambiguous}")
-    branches = (f"WHEN {is_among(state, states)} THEN {literal(region)}" for region, states in mapping.items())
-    return f"CASE {' '.join(branches)} ELSE {otherwise} END"
+    return first_match((state.isin(*states), region) for region, states in mapping.items())
 
 
 def assign_region(customers: DataFrame, mapping: RegionStates = REGION_STATES) -> DataFrame:
     """Each customer with the region that lists their primary state, or null if none does."""
-    return customers.select("customer_id", "primary_state", *named(region=_region_of("primary_state", mapping)))
+    return customers.select("customer_id", "primary_state", region_of(F.col("primary_state"), mapping).alias("region"))
 
 
 def remap_region(locations: DataFrame, mapping: RegionStates = REGION_STATES) -> DataFrame:
     """The location table with each listed state put in its region. Unlisted states stay as they are."""
-    return locations.withColumn("region", *named(region=_region_of("state_code", mapping, otherwise="region")))
+    return locations.withColumn("region", F.coalesce(region_of(F.col("state_code"), mapping), "region"))
 
 
 def region_state_counts(locations: DataFrame) -> DataFrame:
     """The number of states in each region."""
-    return locations.groupBy("region").agg(*named(states="count(*)")).orderBy("region")
+    return locations.groupBy("region").agg(F.count("*").alias("states")).orderBy("region")
 
 
 def region_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each state's region in two versions of the location table, and the size of its new region."""
     return (
-        after.join(before.selectExpr("state_code", "region AS old_region"), "state_code", "left")
+        after.join(before.select("state_code", F.col("region").alias("old_region")), "state_code", "left")
         .select(
             "state_code",
             "old_region",
             "region",
-            *named(changed="old_region IS DISTINCT FROM region", states="count(*) OVER (PARTITION BY region)"),
+            (~F.equal_null("old_region", "region")).alias("changed"),
+            F.count("*").over(Window.partitionBy("region")).alias("states"),
         )
         .orderBy("region", "state_code")
     )
@@ -64,55 +70,38 @@ def region_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def region_consistency_check(customers: DataFrame, locations: DataFrame) -> DataFrame:
     """Customers whose region is not that of their state. Null differs from any text, but not from null."""
+    states = locations.select(F.col("state_code").alias("primary_state"), F.col("region").alias("location_region"))
     return (
-        customers.join(locations.selectExpr("state_code AS primary_state", "region AS location_region"), "primary_state", "left")
-        .where("region IS DISTINCT FROM location_region")
-        .selectExpr("customer_id", "primary_state", "region AS customer_region", "location_region")
+        customers.join(states, "primary_state", "left")
+        .where(~F.equal_null("region", "location_region"))
+        .select("customer_id", "primary_state", F.col("region").alias("customer_region"), "location_region")
     )
 
 
-def _states_with_sales(sales: DataFrame, locations: DataFrame) -> DataFrame:
-    """One row per state. States do not grow with the business, so a window may span them all."""
-    delivered = sales.groupBy("state_code").agg(*named(lines="count(*)", revenue=sum_cents("revenue")))
-    return locations.join(delivered, "state_code", "left")
-
-
 def regional_penetration(sales: DataFrame, locations: DataFrame) -> DataFrame:
     """Rank the regions with sales by revenue per registered vehicle; the last ones are under-served.
 
     A region's market includes its states without sales. Equal ratios share a rank.
     """
-    regions = (
-        _states_with_sales(sales, locations.where("region IS NOT NULL"))
+    revenue, vehicles = F.col("actual_revenue"), F.col("registered_vehicles")
+    strongest_first = Window.orderBy(ratio_sort_key(revenue, vehicles).desc_nulls_last())
+    return (
+        locations.where("region IS NOT NULL")
+        .join(revenue_by(sales, "state_code"), "state_code", "left")
         .groupBy("region")
-        .agg(
-            *named(
-                lines="sum(lines)",
-                actual_revenue=money("sum(revenue)"),
-                registered_vehicles="sum(registered_vehicles)",
-                population="sum(population)",
-            )
-        )
+        .agg(money(F.sum("revenue")).alias("actual_revenue"), *sums("lines", "registered_vehicles", "population"))
         .where("lines > 0")
         .select(
-            "*",
-            *named(
-                all_revenue="sum(actual_revenue) OVER ()",
-                per_vehicle=ratio_sort_key("actual_revenue", "registered_vehicles"),
-            ),
+            "region",
+            revenue,
+            vehicles,
+            "population",
+            percent(revenue, F.sum(revenue).over(Window.partitionBy()), scale=4).alias("pct_of_total_revenue"),
+            ratio(revenue * 1000, vehicles, scale=2).alias("revenue_per_1k_vehicles"),
+            F.rank().over(strongest_first).alias("penetration_rank"),
         )
+        .orderBy("penetration_rank", "region")
     )
-    return regions.select(
-        "region",
-        "actual_revenue",
-        "registered_vehicles",
-        "population",
-        *named(
-            pct_of_total_revenue=percent("actual_revenue", "all_revenue", 4),
-            revenue_per_1k_vehicles=ratio("actual_revenue * 1000", "registered_vehicles", 2),
-            penetration_rank="rank() OVER (ORDER BY per_vehicle DESC NULLS LAST)",
-        ),
-    ).orderBy("penetration_rank", "region")
 
 
 def state_penetration_index(sales: DataFrame, locations: DataFrame, as_of: date) -> DataFrame:
@@ -120,28 +109,18 @@ def state_penetration_index(sales: DataFrame, locations: DataFrame, as_of: date)
 
     100 means a fair share. States without vehicles have no expectation and do not shape the others'.
     """
-    states = (
-        _states_with_sales(sales.where(Period.weeks_until(as_of).contains("order_date")), locations)
-        .select(
-            "state_code",
-            *named(
-                actual_revenue_ly=money_or_zero("revenue"),
-                vehicles="if(registered_vehicles > 0, CAST(registered_vehicles AS decimal(19,0)), NULL)",
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                all_revenue="sum(if(vehicles IS NULL, 0, actual_revenue_ly)) OVER ()",
-                all_vehicles="sum(vehicles) OVER ()",
-            ),
-        )
+    delivered = revenue_by(sales.where(Period.weeks_until(as_of).contains("order_date")), "state_code")
+    states = locations.join(delivered, "state_code", "left").select(
+        "state_code",
+        money_or_zero("revenue").alias("actual_revenue_ly"),
+        positive("registered_vehicles").cast("decimal(19,0)").alias("vehicles"),
     )
+    revenue, vehicles = F.col("actual_revenue_ly"), F.col("vehicles")
+    all_revenue = F.sum(only_if(vehicles.isNotNull(), revenue)).over(Window.partitionBy())
+    all_vehicles = F.sum(vehicles).over(Window.partitionBy())
     return states.select(
         "state_code",
-        "actual_revenue_ly",
-        *named(
-            expected_revenue=ratio("all_revenue * vehicles", "all_vehicles", 2, 22),
-            penetration_pct=percent("actual_revenue_ly * all_vehicles", "all_revenue * vehicles", 4),
-        ),
+        revenue,
+        ratio(all_revenue * vehicles, all_vehicles, scale=2, precision=22).alias("expected_revenue"),
+        percent(revenue * all_vehicles, all_revenue * vehicles, scale=4).alias("penetration_pct"),
     )

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sparehouse.defaults import ASSUMED_DEMAND_CV, FILL_TARGET_PCT, SERVICE_Z
-from sparehouse.functions.exact import Percent, money, sample_stddev
-from sparehouse.functions.expressions import literal, named
+from sparehouse.functions.columns import is_true
+from sparehouse.functions.exact import Percent, as_decimal, money, sample_stddev
 from sparehouse.functions.periods import Period
-from sparehouse.operators.demand import demand_moments, demand_series, weekly_orders
+from sparehouse.operators.demand import demand_moments, demand_series, every_week, units_by_week, weekly_orders
 from sparehouse.operators.rows import latest
 from sparehouse.operators.stock import latest_snapshot
 
@@ -28,21 +30,20 @@ def reorder_policy(
     times its demand; it is null without a lead time. The quantity covers ``cover_days``. Both are
     computed in doubles, and ``ceil`` exposes the last bit, so the order of operations matters.
     """
-    safety_stock = f"{literal(z)} * (avg_daily_demand * {literal(cv)}) * sqrt(lead_time_days)"
+    daily, lead_days = F.col("avg_daily_demand"), F.col("lead_time_days")
+    safety_stock = z * (daily * cv) * F.sqrt(lead_days)
     return demand.join(lead_times, "sku_id", "left").select(
         "sku_id",
-        "avg_daily_demand",
-        "lead_time_days",
-        *named(
-            reorder_point=f"ceil(avg_daily_demand * lead_time_days + {safety_stock})",
-            reorder_qty=f"greatest(ceil(avg_daily_demand * {cover_days}), 1)",
-        ),
+        daily,
+        lead_days,
+        F.ceil(daily * lead_days + safety_stock).alias("reorder_point"),
+        F.greatest(F.ceil(daily * cover_days), F.lit(1)).alias("reorder_qty"),
     )
 
 
 def standing_policy(snapshots: DataFrame) -> DataFrame:
     """The ``reorder_point`` and ``reorder_qty`` that planners last recorded for each SKU."""
-    return latest_snapshot(snapshots, ("reorder_point", "reorder_qty")).drop("week_ending")
+    return latest_snapshot(snapshots, ["reorder_point", "reorder_qty"]).drop("week_ending")
 
 
 def final_counts(counts: DataFrame) -> DataFrame:
@@ -57,34 +58,30 @@ def inventory_position(on_hand: DataFrame, policy: DataFrame, skus: DataFrame) -
     ``policy`` has one row per SKU with ``avg_daily_demand``, ``reorder_point`` and ``reorder_qty``.
     Each week stands alone; orders of earlier weeks are not carried forward.
     """
+    units = F.col("units_on_hand")
+    tenths_of_days = F.floor(units / F.col("avg_daily_demand") * 10 + 0.5)
     terms = skus.select("sku_id", "unit_cost").join(policy, "sku_id", "left")
     return on_hand.join(terms, "sku_id").select(
         "sku_id",
         "week_ending",
-        "units_on_hand",
-        *named(units_on_order="if(units_on_hand <= reorder_point, reorder_qty, 0)"),
+        units,
+        F.when(units <= F.col("reorder_point"), F.col("reorder_qty")).otherwise(0).alias("units_on_order"),
         "reorder_point",
         "reorder_qty",
-        *named(
-            days_on_hand="CAST(floor(units_on_hand / avg_daily_demand * 10 + 0.5D) * 0.1 AS decimal(18,1))",
-            inventory_value=money("units_on_hand * unit_cost"),
-            stockout_flag="units_on_hand = 0",
-        ),
+        (tenths_of_days * Decimal("0.1")).cast("decimal(18,1)").alias("days_on_hand"),
+        money(units * F.col("unit_cost")).alias("inventory_value"),
+        (units == 0).alias("stockout_flag"),
     )
 
 
 def reorder_alerts(on_hand: DataFrame, reorder_points: DataFrame) -> DataFrame:
     """The weeks in which a SKU's stock is at or below its reorder point and was not at the count before."""
+    units, point = F.col("units_on_hand"), F.col("reorder_point")
+    by_week = Window.partitionBy("sku_id").orderBy("week_ending")
     return (
-        on_hand.join(reorder_points.select("sku_id", "reorder_point"), "sku_id")
-        .select(
-            "sku_id",
-            "week_ending",
-            "units_on_hand",
-            "reorder_point",
-            *named(previous_units="lag(units_on_hand) OVER (PARTITION BY sku_id ORDER BY week_ending)"),
-        )
-        .where("units_on_hand <= reorder_point AND (previous_units <= reorder_point) IS NOT TRUE")
+        on_hand.join(reorder_points.select("sku_id", point), "sku_id")
+        .select("sku_id", "week_ending", units, point, F.lag(units).over(by_week).alias("previous_units"))
+        .where((units <= point) & ~is_true(F.col("previous_units") <= point))
     )
 
 
@@ -99,42 +96,17 @@ def measured_safety_stock(
     """Safety stock from each sourced SKU's measured daily deviation, beside that from the assumed one."""
     year = Period.weeks_until(as_of)
     daily = demand_series(sales.where("units_shipped > 0"), "units_shipped", year, step_days=1)
-    return (
-        demand_moments(daily, lead_times.join(skus, "sku_id", "left_semi"))
-        .select(
-            "sku_id",
-            "lead_time_days",
-            *named(mean_daily=f"units / {year.days}", stddev_daily=sample_stddev("units", "squares", year.days)),
-        )
-        .select(
-            "*",
-            *named(
-                measured_safety_stock=f"{literal(z)} * stddev_daily * sqrt(lead_time_days)",
-                assumed_safety_stock=f"{literal(z)} * {literal(cv)} * mean_daily * sqrt(lead_time_days)",
-            ),
-        )
+    mean, stddev = F.col("units") / year.days, sample_stddev("units", "squares", year.days)
+    return demand_moments(daily, lead_times.join(skus, "sku_id", "left_semi")).select(
+        "sku_id",
+        "lead_time_days",
+        mean.alias("mean_daily"),
+        stddev.alias("stddev_daily"),
+        (z * stddev * F.sqrt("lead_time_days")).alias("measured_safety_stock"),
+        (z * cv * mean * F.sqrt("lead_time_days")).alias("assumed_safety_stock"),
     )
 
 
-# One week of a reorder policy. ``due`` holds the open purchases by the week they arrive, this week's
-# first, and ``position`` is the stock plus all of them.
-_FILLED = "least(state.stock + state.due[0], demand)"
-_SHORT_OF_POINT = f"(reorder_point - state.position + {_FILLED})"
-_PURCHASE = f"if({_SHORT_OF_POINT} >= 0, ({_SHORT_OF_POINT} DIV reorder_qty + 1) * reorder_qty, 0)"
-_REPLAY = f"""
-    aggregate(
-        demands,
-        named_struct(
-            'stock', opening_stock, 'position', opening_stock, 'due', array_repeat(0L, lead_weeks),
-            'filled', 0L, 'purchases', 0),
-        (state, demand) -> named_struct(
-            'stock', state.stock + state.due[0] - {_FILLED},
-            'position', state.position - {_FILLED} + {_PURCHASE},
-            'due', concat(slice(state.due, 2, lead_weeks), array({_PURCHASE})),
-            'filled', state.filled + {_FILLED},
-            'purchases', state.purchases + int({_SHORT_OF_POINT} >= 0)))"""
-
-
 def reorder_policy_backtest(
     sales: DataFrame, policy: DataFrame, as_of: date, weeks: int = 52, target: Percent = FILL_TARGET_PCT
 ) -> DataFrame:
@@ -147,28 +119,52 @@ def reorder_policy_backtest(
     ordered = (
         weekly_orders(sales, Period.weeks_until(as_of, weeks))
         .groupBy("sku_id")
-        .agg(*named(units="sum(units)", by_week="map_from_entries(collect_list(struct(week, units)))"))
+        .agg(F.sum("units").alias("units"), units_by_week().alias("by_week"))
     )
+    # Any purchase that takes the whole test period or longer never arrives within it.
+    lead_weeks = F.least(F.greatest(F.ceil(F.col("lead_time_days") / 7), F.lit(1)), F.lit(weeks)).cast("int")
+    full, nothing = F.col("reorder_point").cast("bigint") + F.col("reorder_qty"), F.lit(0).cast("bigint")
+    opening = _shelf(full, full, F.array_repeat(nothing, lead_weeks), nothing, F.lit(0))
+    demanded, closing = F.zeroifnull("units"), F.col("closing")
     return (
         policy.join(ordered, "sku_id", "left")
-        .select(
-            "*",
-            *named(
-                demands=f"transform(sequence(0, {weeks - 1}), week -> coalesce(by_week[week], 0))",
-                opening_stock="bigint(reorder_point) + reorder_qty",
-                # Any purchase that takes the whole test period or longer never arrives within it.
-                lead_weeks=f"int(least(greatest(ceil(lead_time_days / 7), 1), {weeks}))",
-            ),
-        )
-        .select("sku_id", *named(units_demanded="coalesce(units, 0)", outcome=_REPLAY))
+        .withColumn("closing", F.aggregate(every_week(F.col("by_week"), weeks), opening, _shelf_a_week_later))
         .select(
             "sku_id",
-            "units_demanded",
-            *named(
-                units_filled="outcome.filled",
-                purchases="outcome.purchases",
-                ending_stock="outcome.stock",
-                meets_target=f"100 * outcome.filled >= {target} * units_demanded",
-            ),
+            demanded.alias("units_demanded"),
+            closing.filled.alias("units_filled"),
+            closing.purchases.alias("purchases"),
+            closing.stock.alias("ending_stock"),
+            (100 * closing.filled >= demanded * as_decimal(target)).alias("meets_target"),
         )
     )
+
+
+def _shelf(stock: Column, position: Column, due: Column, filled: Column, purchases: Column) -> Column:
+    """A SKU's state between two weeks of a backtest.
+
+    ``due`` holds the open purchases by the week they arrive, the next first, and ``position`` is the stock
+    plus all of them. ``filled`` and ``purchases`` are totals so far.
+    """
+    return F.struct(
+        stock.alias("stock"),
+        position.alias("position"),
+        due.alias("due"),
+        filled.alias("filled"),
+        purchases.alias("purchases"),
+    )
+
+
+def _shelf_a_week_later(shelf: Column, demand: Column) -> Column:
+    quantity = F.col("reorder_qty")
+    available = shelf.stock + shelf.due[0]
+    filled = F.least(available, demand)
+    under_point = F.col("reorder_point") - (shelf.position - filled)
+    purchase = F.when(under_point >= 0, under_point - under_point % quantity + quantity).otherwise(0)
+    return _shelf(
+        stock=available - filled,
+        position=shelf.position - filled + purchase,
+        due=F.concat(F.slice(shelf.due, 2, F.size(shelf.due)), F.array(purchase)),
+        filled=shelf.filled + filled,
+        purchases=shelf.purchases + (under_point >= 0).cast("int"),
+    )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import is_true, only_if
 from sparehouse.functions.exact import money, money_or_zero, percent, sum_cents
-from sparehouse.functions.expressions import is_among, named
 from sparehouse.operators.totals import category_rollup, returns_by, sales_by_sku
 
 # Reasons for which goods go straight back on the shelf, and those for which they must pass inspection.
@@ -23,33 +23,34 @@ def value_returns(requests: DataFrame, sales: DataFrame) -> DataFrame:
     At least one unit and at most the shipped units are taken back, at the price of the sale. A
     resubmitted request counts once.
     """
-    shipped = sales.where("units_shipped > 0").select(
-        "transaction_id", "sku_id", "customer_id", "ship_date", "units_shipped", "unit_price"
-    )
-    capped = "if(requested_units IS NULL, NULL, greatest(1, least(units_shipped, requested_units)))"
-    inspected = f"{is_among('return_reason', INSPECTED_REASONS)} AND passed_inspection"
+    reason = F.col("return_reason")
+    restockable = reason.isin(*RESTOCKED_REASONS) | (reason.isin(*INSPECTED_REASONS) & F.col("passed_inspection"))
+    units = only_if(F.isnotnull("requested_units"), F.greatest(F.lit(1), F.least("units_shipped", "requested_units")))
     return (
         requests.drop("remark")
         .distinct()
-        .join(shipped, "transaction_id")
-        .select("*", *named(return_date="date_add(ship_date, lag_days)", units_returned=capped))
+        .join(sales.where("units_shipped > 0"), "transaction_id")
         .select(
             "return_id",
             "transaction_id",
             "sku_id",
             "customer_id",
-            "return_date",
-            "units_returned",
-            "return_reason",
-            *named(
-                return_value=money("units_returned * unit_price"),
-                restockable=f"({is_among('return_reason', RESTOCKED_REASONS)} OR {inspected}) IS TRUE",
-                handling_cost=money("units_returned * unit_handling_cost"),
-            ),
+            F.date_add("ship_date", "lag_days").alias("return_date"),
+            units.alias("units_returned"),
+            reason,
+            money(units * F.col("unit_price")).alias("return_value"),
+            is_true(restockable).alias("restockable"),
+            money(units * F.col("unit_handling_cost")).alias("handling_cost"),
         )
     )
 
 
+def mark_returned(lines: DataFrame, returns: DataFrame, column: str = "returned") -> DataFrame:
+    """Add a column that tells whether any of ``returns`` names the sales line."""
+    sent_back = returns.select("transaction_id").distinct().withColumn(column, F.lit(True))
+    return lines.join(sent_back, "transaction_id", "left").withColumn(column, is_true(column))
+
+
 def timely_returns(returns: DataFrame, sales: DataFrame, window_days: int = RETURN_WINDOW_DAYS) -> DataFrame:
     """The returns that came back within the return window of a shipped line, with that line's details."""
     return (
@@ -61,10 +62,10 @@ def timely_returns(returns: DataFrame, sales: DataFrame, window_days: int = RETU
             "sku_id",
             "customer_id",
             "order_channel",
-            *named(days_to_return="datediff(return_date, ship_date)"),
+            F.datediff("return_date", "ship_date").alias("days_to_return"),
             "return_value",
         )
-        .where(f"days_to_return BETWEEN 0 AND {window_days}")
+        .where(F.col("days_to_return").between(0, window_days))
     )
 
 
@@ -73,39 +74,41 @@ def return_rate_by_category(sales: DataFrame, returns: DataFrame, skus: DataFram
 
     A return counts for its own SKU, whichever sale it names.
     """
-    per_sku = skus.join(sales_by_sku(sales), "sku_id", "left").join(returns_by(returns, "sku_id"), "sku_id", "left")
     totals = category_rollup(
-        per_sku,
-        revenue=money_or_zero("sum(revenue)"),
-        return_value=money_or_zero("sum(return_value)"),
-        units_sold="coalesce(sum(units_shipped), 0)",
-        units_returned="coalesce(sum(units_returned), 0)",
-        total_handling_cost=money_or_zero("sum(handling_cost)"),
+        skus.join(sales_by_sku(sales), "sku_id", "left").join(returns_by(returns, "sku_id"), "sku_id", "left"),
+        money_or_zero(F.sum("revenue")).alias("revenue"),
+        money_or_zero(F.sum("return_value")).alias("return_value"),
+        F.zeroifnull(F.sum("units_shipped")).alias("units_sold"),
+        F.zeroifnull(F.sum("units_returned")).alias("units_returned"),
+        money_or_zero(F.sum("handling_cost")).alias("total_handling_cost"),
     )
     return totals.select(
         "category",
         "is_total",
         "revenue",
         "return_value",
-        *named(return_rate_value_pct=percent("return_value", "revenue")),
+        percent("return_value", "revenue").alias("return_rate_value_pct"),
         "units_sold",
         "units_returned",
-        *named(return_rate_unit_pct=percent("units_returned", "units_sold")),
+        percent("units_returned", "units_sold").alias("return_rate_unit_pct"),
         "total_handling_cost",
     ).orderBy("is_total", F.desc_nulls_last("return_rate_value_pct"), "category")
 
 
 def return_reasons(returns: DataFrame) -> DataFrame:
-    """Lines, units, value and handling cost per return reason, largest value first."""
+    """Lines, units, value and handling cost per return reason, largest value first.
+
+    Reasons are free text and may be very many, so their total is a subquery and not a window.
+    """
+    all_value = returns.agg(sum_cents("return_value")).scalar()
     return (
         returns_by(returns, "return_reason")
-        .withColumn("all_value", returns.selectExpr(sum_cents("return_value")).scalar())
         .select(
             "return_reason",
             "return_lines",
             "units_returned",
             "return_value",
-            *named(pct_of_return_value=percent("return_value", "all_value")),
+            percent("return_value", all_value).alias("pct_of_return_value"),
             "handling_cost",
         )
         .orderBy(F.desc_nulls_last("return_value"), "return_reason")

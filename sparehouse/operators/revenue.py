@@ -1,27 +1,25 @@
-"""Revenue and margin over time and across categories."""
+"""Revenue by month and category."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparehouse.defaults import CARRYING_PCT
-from sparehouse.functions.exact import Percent, money, money_or_zero, percent, ratio, sum_cents
-from sparehouse.functions.expressions import named
+from sparehouse.functions.columns import only_if, positive
+from sparehouse.functions.exact import money, money_or_zero, percent, ratio, sum_cents
 from sparehouse.functions.periods import Period, month_start, months_apart
-from sparehouse.operators.totals import returns_by, sales_by_sku, stock_by_sku
+from sparehouse.operators.totals import returns_by, revenue_by
 
 
 def monthly_revenue(sales: DataFrame, skus: DataFrame) -> DataFrame:
     """``lines`` and ``revenue`` per order month and category, from dated lines of known SKUs."""
     return (
-        sales.where("order_date IS NOT NULL")
-        .groupBy("sku_id", *named(month_start=month_start("order_date")))
-        .agg(*named(lines="count(*)", revenue=sum_cents("revenue")))
+        _sku_months(sales)
         .join(skus.select("sku_id", "category"), "sku_id")
         .groupBy("month_start", "category")
-        .agg(*named(lines="sum(lines)", revenue=money_or_zero("sum(revenue)")))
+        .agg(F.sum("lines").alias("lines"), money_or_zero(F.sum("revenue")).alias("revenue"))
     )
 
 
@@ -30,8 +28,11 @@ def open_restatement(monthly: DataFrame) -> DataFrame:
     return monthly.select(
         "month_start",
         "category",
-        *named(lines_before="lines", lines_after="lines"),
-        *named(revenue_before="revenue", revenue_after="revenue", revenue_change=money("0")),
+        F.col("lines").alias("lines_before"),
+        F.col("lines").alias("lines_after"),
+        F.col("revenue").alias("revenue_before"),
+        F.col("revenue").alias("revenue_after"),
+        money(F.lit(0)).alias("revenue_change"),
     )
 
 
@@ -42,14 +43,12 @@ def restate(summary: DataFrame, monthly: DataFrame) -> DataFrame:
         .unionByName(monthly, allowMissingColumns=True)
         .groupBy("month_start", "category")
         .agg(
-            *named(
-                lines_before="coalesce(sum(lines_before), 0)",
-                lines_after="coalesce(sum(lines), 0)",
-                revenue_before=money_or_zero("sum(revenue_before)"),
-                revenue_after=money_or_zero("sum(revenue)"),
-            )
+            F.zeroifnull(F.sum("lines_before")).alias("lines_before"),
+            F.zeroifnull(F.sum("lines")).alias("lines_after"),
+            money_or_zero(F.sum("revenue_before")).alias("revenue_before"),
+            money_or_zero(F.sum("revenue")).alias("revenue_after"),
         )
-        .select("*", *named(revenue_change=money("revenue_after - revenue_before")))
+        .withColumn("revenue_change", money(F.col("revenue_after") - F.col("revenue_before")))
     )
 
 
@@ -59,46 +58,47 @@ def revenue_trend_yoy(sales: DataFrame, skus: DataFrame) -> DataFrame:
     The calendar runs from the first to the last order month without gaps, so twelve rows back is
     always twelve months back. The percentage needs a positive base.
     """
-    span = sales.selectExpr(f"struct({month_start('min(order_date)')} AS first, max(order_date) AS last)")
+    by_month = Window.partitionBy("category").orderBy("month_start")
     calendar = (
         skus.where("category IS NOT NULL")
         .select("category")
         .distinct()
-        .withColumn("span", span.scalar())
-        .select("*", *named(step=f"explode(sequence(0, {months_apart('span.last', 'span.first')}))"))
-        .select("category", *named(month_start="add_months(span.first, step)"))
+        .withColumn("months", _order_months(sales).scalar())
+        .select("category", F.explode("months").alias("month_start"))
     )
     return (
         calendar.join(monthly_revenue(sales, skus), ["category", "month_start"], "left")
         .select(
             "category",
             "month_start",
-            *named(sales_year="year(month_start)", sales_month="month(month_start)", revenue=money_or_zero("revenue")),
+            F.year("month_start").alias("sales_year"),
+            F.month("month_start").alias("sales_month"),
+            money_or_zero("revenue").alias("revenue"),
         )
-        .select("*", *named(revenue_prior_year="lag(revenue, 12) OVER (PARTITION BY category ORDER BY month_start)"))
-        .select("*", *named(yoy_change=money("revenue - revenue_prior_year")))
-        .select("*", *named(yoy_pct=percent("yoy_change", "if(revenue_prior_year > 0, revenue_prior_year, NULL)")))
+        .withColumn("revenue_prior_year", F.lag("revenue", 12).over(by_month))
+        .withColumn("yoy_change", money(F.col("revenue") - F.col("revenue_prior_year")))
+        .withColumn("yoy_pct", percent("yoy_change", positive("revenue_prior_year")))
         .orderBy("category", "month_start")
     )
 
 
 def net_revenue_monthly(sales: DataFrame, returns: DataFrame, skus: DataFrame) -> DataFrame:
     """Monthly revenue per category less the returns booked in that month, with a year-to-date total."""
-    sold = (
-        sales.where("order_date IS NOT NULL")
-        .groupBy("sku_id", *named(month_start=month_start("order_date")))
-        .agg(*named(gross_revenue=sum_cents("revenue")))
-    )
-    dated_returns = returns.where("return_date IS NOT NULL").select("*", *named(month_start=month_start("return_date")))
-    amounts = ("gross_revenue", "return_value", "handling_cost")
-    year_so_far = "(PARTITION BY category, year(month_start) ORDER BY month_start)"
+    dated = returns.where("return_date IS NOT NULL")
+    returned = returns_by(dated, "sku_id", month_start("return_date").alias("month_start"))
+    year_so_far = Window.partitionBy("category", F.year("month_start")).orderBy("month_start")
     return (
-        sold.unionByName(returns_by(dated_returns, "sku_id", "month_start"), allowMissingColumns=True)
+        _sku_months(sales)
+        .unionByName(returned, allowMissingColumns=True)
         .join(skus.select("sku_id", "category"), "sku_id")
         .groupBy("category", "month_start")
-        .agg(*named(**{amount: money_or_zero(f"sum({amount})") for amount in amounts}))
-        .select("*", *named(net_revenue=money("gross_revenue - return_value")))
-        .select("*", *named(net_revenue_ytd=money(f"sum(net_revenue) OVER {year_so_far}")))
+        .agg(
+            money_or_zero(F.sum("revenue")).alias("gross_revenue"),
+            money_or_zero(F.sum("return_value")).alias("return_value"),
+            money_or_zero(F.sum("handling_cost")).alias("handling_cost"),
+        )
+        .withColumn("net_revenue", money(F.col("gross_revenue") - F.col("return_value")))
+        .withColumn("net_revenue_ytd", money(F.sum("net_revenue").over(year_so_far)))
     )
 
 
@@ -109,140 +109,41 @@ def price_volume_bridge(sales: DataFrame, skus: DataFrame, as_of: date) -> DataF
     and a price effect, which is the rest. Others are new or lost. The effects add up to the cent.
     """
     current = Period.weeks_until(as_of)
-    prior = current.previous()
-    in_prior, in_current = prior.contains("order_date"), current.contains("order_date")
+    is_current = current.contains("order_date")
     per_sku = (
-        sales.where(Period(prior.first, current.last).contains("order_date"))
+        sales.where(Period(current.previous().first, as_of).contains("order_date"))
         .where("units_shipped > 0 AND revenue IS NOT NULL")
         .groupBy("sku_id")
         .agg(
-            *named(
-                old_revenue=sum_cents("revenue", where=in_prior),
-                new_revenue=sum_cents("revenue", where=in_current),
-                old_units=f"sum(units_shipped) FILTER (WHERE {in_prior})",
-                new_units=f"sum(units_shipped) FILTER (WHERE {in_current})",
-            )
+            sum_cents(only_if(~is_current, "revenue")).alias("old_revenue"),
+            sum_cents(only_if(is_current, "revenue")).alias("new_revenue"),
+            F.sum(only_if(~is_current, "units_shipped")).alias("old_units"),
+            F.sum(only_if(is_current, "units_shipped")).alias("new_units"),
         )
-        .select("*", *named(volume=ratio("(new_units - old_units) * old_revenue", "old_units", 2, 22)))
     )
+    old, new = F.col("old_revenue"), F.col("new_revenue")
+    volume = ratio((F.col("new_units") - F.col("old_units")) * old, "old_units", scale=2, precision=22)
     effects = {
-        "prior_revenue": "old_revenue",
-        "volume_effect": "volume",
-        "price_effect": "new_revenue - old_revenue - volume",
-        "new_sku_effect": "if(old_units IS NULL, new_revenue, NULL)",
-        "lost_sku_effect": "if(new_units IS NULL, -old_revenue, NULL)",
-        "current_revenue": "new_revenue",
+        "prior_revenue": old,
+        "volume_effect": volume,
+        "price_effect": new - old - volume,
+        "new_sku_effect": only_if(old.isNull(), new),
+        "lost_sku_effect": only_if(new.isNull(), -old),
+        "current_revenue": new,
     }
     return (
         per_sku.join(skus.select("sku_id", "category"), "sku_id")
         .groupBy("category")
-        .agg(*named(**{name: money_or_zero(f"sum({amount})") for name, amount in effects.items()}))
+        .agg(*(money_or_zero(F.sum(amount)).alias(name) for name, amount in effects.items()))
     )
 
 
-def margin_discount_cube(sales: DataFrame, skus: DataFrame, customers: DataFrame) -> DataFrame:
-    """Margin and unit-weighted discount by category, customer type and channel, with all subtotals.
-
-    ``level`` adds 4, 2 and 1 for these three where they are summed over, which tells a subtotal
-    from a real null. Subtotals are built from the finest cells, so lines are not copied eight times.
-    """
-    dimensions = ("category", "customer_type", "order_channel")
-    cells = (
-        sales.where("revenue IS NOT NULL AND units_shipped > 0")
-        .join(skus.where("unit_cost IS NOT NULL").select("sku_id", "category", "unit_cost"), "sku_id")
-        .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
-        .groupBy(*dimensions)
-        .agg(
-            *named(
-                lines="count(*)",
-                revenue=sum_cents("revenue"),
-                cogs="sum(units_shipped * unit_cost)",
-                units="sum(units_shipped)",
-                discount="sum(units_shipped * coalesce(discount_pct, 0))",
-            )
-        )
-    )
-    totals = {measure: f"sum({measure})" for measure in ("lines", "revenue", "cogs", "units", "discount")}
-    return (
-        cells.cube(*dimensions)
-        .agg(*named(level="int(grouping_id())", **totals))
-        .select(
-            "level",
-            *dimensions,
-            "lines",
-            *named(
-                revenue=money("revenue"),
-                gross_margin=money("revenue - cogs"),
-                margin_pct=percent("revenue - cogs", "revenue", precision=22),
-                avg_discount_pct=ratio("discount", "units", 2),
-            ),
-        )
-    )
-
+def _sku_months(sales: DataFrame) -> DataFrame:
+    return revenue_by(sales.where("order_date IS NOT NULL"), "sku_id", month_start("order_date").alias("month_start"))
 
-def sku_net_contribution(
-    sales: DataFrame,
-    returns: DataFrame,
-    snapshots: DataFrame,
-    skus: DataFrame,
-    as_of: date,
-    carrying_pct: Percent = CARRYING_PCT,
-) -> DataFrame:
-    """What each SKU earned in 52 weeks after cost of goods, returns and the cost of holding its stock.
 
-    ``gmroi`` is the gross margin earned per unit of money held in stock.
-    """
-    year = Period.weeks_until(as_of)
-    amounts = (
-        skus.select("sku_id", "unit_cost")
-        .join(sales_by_sku(sales.where(year.contains("order_date"))), "sku_id", "left")
-        .join(returns_by(returns.where(year.contains("return_date")), "sku_id"), "sku_id", "left")
-        .join(stock_by_sku(snapshots.where(year.contains("week_ending"))), "sku_id", "left")
-        .select(
-            "sku_id",
-            *named(
-                revenue=money_or_zero("revenue"),
-                cogs=money("coalesce(units_shipped, 0) * unit_cost"),
-                return_cost=money("coalesce(return_value, 0) + coalesce(handling_cost, 0)"),
-                carrying_cost=money_or_zero(ratio(f"value_sum * {carrying_pct}", "value_count * 100", 2, 22)),
-            ),
-            "value_sum",
-            "value_count",
-        )
-    )
-    return amounts.select(
-        "*",
-        *named(
-            net_contribution=money("revenue - cogs - return_cost - carrying_cost"),
-            gmroi=ratio("(revenue - cogs) * value_count", "if(value_sum > 0, value_sum, NULL)", 4, 22),
-        ),
-    ).drop("value_sum", "value_count")
-
-
-def sales_mart(
-    sales: DataFrame, returns: DataFrame, skus: DataFrame, customers: DataFrame, locations: DataFrame
-) -> DataFrame:
-    """Every sales line, exactly once, with its product, customer, region, cost and summed returns."""
-    return (
-        sales.join(skus.select("sku_id", "category", "unit_cost"), "sku_id", "left")
-        .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
-        .join(returns_by(returns, "transaction_id"), "transaction_id", "left")
-        .join(locations.select("state_code", "region"), "state_code", "left")
-        .select(
-            "transaction_id",
-            *named(order_month=month_start("order_date")),
-            "sku_id",
-            "category",
-            "customer_id",
-            "customer_type",
-            "region",
-            "revenue",
-            *named(
-                cogs=money("units_shipped * unit_cost"),
-                return_lines="coalesce(return_lines, 0)",
-                units_returned="coalesce(units_returned, 0)",
-                return_value=money_or_zero("return_value"),
-                net_revenue=money("revenue - coalesce(return_value, 0)"),
-            ),
-        )
-    )
+def _order_months(sales: DataFrame) -> DataFrame:
+    """One row with the array of all month starts from the first order to the last. It reads one column."""
+    steps = F.sequence(F.lit(0), months_apart("last", "first"))
+    span = sales.agg(month_start(F.min("order_date")).alias("first"), F.max("order_date").alias("last"))
+    return span.select(F.transform(steps, lambda step: F.add_months("first", step)))

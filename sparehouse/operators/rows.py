@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-
-from sparehouse.functions.expressions import Value, literal, named
+from pyspark.sql import functions as F
 
 
 def latest(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -17,7 +18,7 @@ def latest(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> Data
     shuffle.
     """
     rest = [column for column in rows.columns if column not in (*key, *order_by)]
-    last = rows.groupBy(*key).agg(*named(last=f"max(struct({', '.join([*order_by, *rest])}))"))
+    last = rows.groupBy(*key).agg(F.max(F.struct(*order_by, *rest)).alias("last"))
     return last.select(*key, "last.*").select(*rows.columns)
 
 
@@ -26,17 +27,20 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Value]]) -> DataFrame:
-    """A lookup table that is part of the plan. Its size is fixed by the code, so it may be broadcast."""
-    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"VALUES {values} AS constants({', '.join(columns)})")
+def join_with_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join for keys such as the category, where null is a value that matches itself."""
+    aside = {name: f"_right_{name}" for name in key}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in aside.items()]
+    return left.join(right.withColumnsRenamed(aside), same, how).drop(*aside.values())
+
+
+def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A small lookup table. Passing it as Arrow makes it part of the plan, so no task needs Python."""
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows]))
 
 
 def broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """One copy of a row for each condition that is true of it, with the condition's name as ``rule``."""
-    names = ", ".join(f"if({condition}, {literal(name)}, NULL)" for name, condition in rules.items())
-    return (
-        rows.where(" OR ".join(f"({condition})" for condition in rules.values()))
-        .select("*", *named(rule=f"explode(array({names}))"))
-        .where("rule IS NOT NULL")
-    )
+    """One copy of a row for each SQL condition that is true of it, with the condition's name as ``rule``."""
+    conditions = {name: F.expr(condition) for name, condition in rules.items()}
+    names = F.array(*(F.when(condition, name) for name, condition in conditions.items()))
+    return rows.where(reduce(or_, conditions.values())).withColumn("rule", F.explode(names)).dropna(subset=["rule"])

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import first_match, only_if, positive
 from sparehouse.functions.exact import money_or_zero
-from sparehouse.functions.expressions import literal, named
 from sparehouse.functions.periods import Period
 from sparehouse.operators.ranking import count_below
+from sparehouse.operators.rows import join_with_nulls
 from sparehouse.operators.totals import sales_by_sku, stock_by_sku
 from sparehouse.sources.scratch import checkpointed
 
@@ -21,9 +23,6 @@ SCORE_WEIGHTS = {"revenue": 50, "unit_turns": 30, "fill_rate": 20}
 TIER_FLOORS = {"Grow": 80, "Maintain": 40, "Review": 10}
 LOWEST_TIER = "Exit"
 
-# The share of its peers that a value beats, from 0 to 1. A value without peers is in the middle.
-_PERCENTILE = "if(population > 1, below / (population - 1), 0.5D)"
-
 
 def sku_composite_tier(
     sales: DataFrame,
@@ -39,62 +38,56 @@ def sku_composite_tier(
     lowest, equal measures earn equal points, and equal scores share a tier.
     """
     measured = checkpointed(_measures(sales, skus, snapshots, as_of))
-    scored = checkpointed(_with_score(measured, weights))
-    branches = (f"WHEN composite_score >= {tier} THEN {literal(tier)}" for tier in TIER_FLOORS)
-    return scored.join(checkpointed(_lowest_score_per_tier(scored)), "peers").select(
-        "sku_id",
-        "peers.category",
-        "revenue",
-        "fill_rate",
-        "unit_turns",
-        "composite_score",
-        *named(tier_recommendation=f"CASE {' '.join(branches)} ELSE {literal(LOWEST_TIER)} END"),
+    scored = checkpointed(measured.join(_scores(measured, weights), "sku_id"))
+    reached = ((F.col("composite_score") >= F.col(tier), tier) for tier in TIER_FLOORS)
+    return join_with_nulls(scored, checkpointed(_lowest_score_per_tier(scored)), ["category"]).select(
+        *scored.columns, first_match(reached, otherwise=LOWEST_TIER).alias("tier_recommendation")
     )
 
 
 def _measures(sales: DataFrame, skus: DataFrame, snapshots: DataFrame, as_of: date) -> DataFrame:
-    sold = sales_by_sku(sales.where(Period.weeks_until(as_of).contains("order_date")))
+    shipped = F.zeroifnull("units_shipped").cast("double")
     return (
-        skus.join(sold, "sku_id", "left")
+        skus.join(sales_by_sku(sales.where(Period.weeks_until(as_of).contains("order_date"))), "sku_id", "left")
         .join(stock_by_sku(snapshots), "sku_id", "left")
         .select(
             "sku_id",
-            *named(
-                # Inside a struct, the null category joins like any other.
-                peers="struct(category)",
-                revenue=money_or_zero("revenue"),
-                fill_rate="if(units_ordered > 0, coalesce(units_shipped, 0) / units_ordered, NULL)",
-                unit_turns="if(units_sum > 0, coalesce(units_shipped, 0) * double(units_count) / units_sum, NULL)",
-            ),
+            "category",
+            money_or_zero("revenue").alias("revenue"),
+            (shipped / positive("units_ordered")).alias("fill_rate"),
+            (shipped * F.col("units_count") / positive("units_sum")).alias("unit_turns"),
         )
     )
 
 
-def _with_score(measured: DataFrame, weights: Mapping[str, int]) -> DataFrame:
-    """Add ``composite_score``.
+def _scores(measured: DataFrame, weights: Mapping[str, int]) -> DataFrame:
+    """Each SKU's ``composite_score``.
 
     Many SKUs share a value, such as no revenue or a perfect fill rate. Each distinct value is ranked
-    once, and Spark can split the join that hands the points back.
+    once, and Spark can split the join that hands the percentiles back.
     """
-    readings = ", ".join(
-        f"named_struct('measure', '{measure}', 'reading', named_struct('value', double({measure})))"
-        for measure in weights
-    )
-    long = measured.selectExpr("sku_id", "peers", f"inline(array({readings}))")
-    standing = checkpointed(count_below(long, "reading", ["peers", "measure"]))
-    points = (f"{weight} * max({_PERCENTILE}) FILTER (WHERE measure = '{name}')" for name, weight in weights.items())
-    scores = (
-        long.join(standing, ["peers", "measure", "reading"])
+    readings = measured.unpivot(["sku_id", "category"], list(weights), "measure", "value")
+    standing = checkpointed(_percentiles(readings, "value", ["category", "measure"]))
+    points = (weight * F.max(only_if(F.col("measure") == name, "percentile")) for name, weight in weights.items())
+    return (
+        join_with_nulls(readings, standing, ["category", "measure", "value"])
         .groupBy("sku_id")
-        .agg(*named(composite_score=" + ".join(points)))
+        .agg(sum(points).alias("composite_score"))
     )
-    return measured.join(scores, "sku_id")
 
 
 def _lowest_score_per_tier(scored: DataFrame) -> DataFrame:
-    standing = count_below(scored.select("peers", "composite_score").distinct(), "composite_score", ["peers"])
-    floors = {
-        tier: f"min(composite_score) FILTER (WHERE 100 * {_PERCENTILE} >= {floor})"
-        for tier, floor in TIER_FLOORS.items()
-    }
-    return standing.groupBy("peers").agg(*named(**floors))
+    """One row per category, with a column named after each tier of ``TIER_FLOORS``."""
+    standing = _percentiles(scored.select("category", "composite_score").distinct(), "composite_score", ["category"])
+    return standing.groupBy("category").agg(
+        *(
+            F.min(only_if(100 * F.col("percentile") >= floor, "composite_score")).alias(tier)
+            for tier, floor in TIER_FLOORS.items()
+        )
+    )
+
+
+def _percentiles(rows: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:
+    """The share of its peers, from 0 to 1, that each distinct value beats. Without peers it is a half."""
+    beaten = F.col("below") / positive(F.col("population") - 1)
+    return count_below(rows, value, group_by).select(*group_by, value, F.ifnull(beaten, F.lit(0.5)).alias("percentile"))

@@ -2,49 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from sparehouse.defaults import FILL_TARGET_PCT
+from sparehouse.functions.columns import only_if, positive, sums
 from sparehouse.functions.exact import Percent, compare_percent, money_or_zero, percent
-from sparehouse.functions.expressions import named
 from sparehouse.functions.periods import month_start
 from sparehouse.operators.stock import stock_readings
 from sparehouse.operators.totals import category_rollup, sales_by_sku
 
 
-def fill_rate_columns(guardrail: Percent = FILL_TARGET_PCT) -> list[Column]:
-    """``fill_rate_pct`` and ``guardrail_status`` from summed ``units_shipped`` and ``units_ordered``.
+def with_fill_rate(totals: DataFrame, guardrail: Percent = FILL_TARGET_PCT) -> DataFrame:
+    """Add ``fill_rate_pct`` and ``guardrail_status`` to summed ``units_shipped`` and ``units_ordered``.
 
     The status follows the unrounded rate, so 97.00 can be below 97. An unknown rate raises no alarm.
     """
-    below = compare_percent("units_shipped", "units_ordered", "<", guardrail)
-    return named(
-        fill_rate_pct=percent("units_shipped", "units_ordered"),
-        guardrail_status=f"if({below}, 'BELOW {guardrail}% guardrail', 'OK')",
+    below = compare_percent("units_shipped", "units_ordered", guardrail) < 0
+    return totals.withColumns(
+        {
+            "fill_rate_pct": percent("units_shipped", "units_ordered"),
+            "guardrail_status": F.when(below, f"BELOW {guardrail}% guardrail").otherwise("OK"),
+        }
     )
 
 
 def fill_rate_by_sku(sales: DataFrame, skus: DataFrame, guardrail: Percent = FILL_TARGET_PCT) -> DataFrame:
     """Units shipped over units ordered for each sold SKU, worst first."""
-    return (
-        sales_by_sku(sales)
-        .join(skus, "sku_id")
-        .select("sku_id", "category", "units_ordered", "units_shipped", *fill_rate_columns(guardrail))
-        .orderBy("fill_rate_pct", "sku_id")
-    )
+    sold = sales_by_sku(sales).join(skus, "sku_id").select("sku_id", "category", "units_ordered", "units_shipped")
+    return with_fill_rate(sold, guardrail).orderBy("fill_rate_pct", "sku_id")
 
 
 def fill_rate_by_category(sales: DataFrame, skus: DataFrame, guardrail: Percent = FILL_TARGET_PCT) -> DataFrame:
     """The fill rate of each sold category, worst first, followed by the overall rate."""
-    return (
-        category_rollup(
-            sales_by_sku(sales).join(skus, "sku_id"),
-            units_ordered="sum(units_ordered)",
-            units_shipped="sum(units_shipped)",
-        )
-        .select("*", *fill_rate_columns(guardrail))
-        .orderBy("is_total", "fill_rate_pct", "category")
-    )
+    totals = category_rollup(sales_by_sku(sales).join(skus, "sku_id"), *sums("units_ordered", "units_shipped"))
+    return with_fill_rate(totals, guardrail).orderBy("is_total", "fill_rate_pct", "category")
 
 
 def ship_lag_service(sales: DataFrame, on_time_days: int = 3) -> DataFrame:
@@ -54,38 +46,31 @@ def ship_lag_service(sales: DataFrame, on_time_days: int = 3) -> DataFrame:
     a group's lines is ever built.
     """
     group = ("month_start", "order_channel")
-    in_group = f"PARTITION BY {', '.join(group)}"
+    lag = F.col("lag")
+    has_shipped = F.expr("units_shipped > 0 AND ship_date >= order_date")
     per_lag = (
         sales.where("order_date IS NOT NULL AND units_ordered > 0")
-        .groupBy(
-            "order_channel",
-            *named(
-                month_start=month_start("order_date"),
-                lag="if(units_shipped > 0 AND ship_date >= order_date, datediff(ship_date, order_date), NULL)",
-            ),
-        )
-        .agg(*named(ordered="count(*)", complete="count_if(units_shipped >= units_ordered)"))
-        .select("*", *named(shipped="if(lag IS NULL, 0, ordered)"))
-        .select(
-            "*",
-            *named(
-                shipped_by_now=f"sum(shipped) OVER ({in_group} ORDER BY lag)",
-                all_shipped=f"sum(shipped) OVER ({in_group})",
-            ),
-        )
+        .withColumn("month_start", month_start("order_date"))
+        .groupBy(*group, only_if(has_shipped, F.datediff("ship_date", "order_date")).alias("lag"))
+        .agg(F.count("*").alias("lines"), F.count_if(F.expr("units_shipped >= units_ordered")).alias("complete"))
+        .withColumn("shipped", F.zeroifnull(only_if(lag.isNotNull(), "lines")))
+        .withColumn("shipped_by_now", F.sum("shipped").over(Window.partitionBy(*group).orderBy(lag)))
+        .withColumn("all_shipped", F.sum("shipped").over(Window.partitionBy(*group)))
     )
+
+    def lag_percentile(pct: int) -> Column:
+        return F.min(only_if(100 * F.col("shipped_by_now") >= pct * F.col("all_shipped"), lag))
+
     return (
         per_lag.groupBy(*group)
         .agg(
-            *named(
-                lines="sum(ordered)",
-                shipped_lines="sum(shipped)",
-                median_lag_days="min(lag) FILTER (WHERE 100 * shipped_by_now >= 50 * all_shipped)",
-                p95_lag_days="min(lag) FILTER (WHERE 100 * shipped_by_now >= 95 * all_shipped)",
-                otif_lines=f"sum(if(lag <= {on_time_days}, complete, 0))",
-            )
+            F.sum("lines").alias("lines"),
+            F.sum("shipped").alias("shipped_lines"),
+            lag_percentile(50).alias("median_lag_days"),
+            lag_percentile(95).alias("p95_lag_days"),
+            F.zeroifnull(F.sum(only_if(lag <= on_time_days, "complete"))).alias("otif_lines"),
         )
-        .select("*", *named(otif_pct=percent("otif_lines", "lines")))
+        .withColumn("otif_pct", percent("otif_lines", "lines"))
     )
 
 
@@ -97,32 +82,44 @@ def short_shipments_by_stock(
     This as-of join is a merge: orders and readings, each reduced to one row per SKU and day, share
     one timeline per SKU, along which the last reading is carried forward.
     """
-    measures = {
-        "lines": "count(*)",
-        "short_lines": "count_if(shortfall > 0)",
-        "units_ordered": "sum(units_ordered)",
-        "units_short": "sum(shortfall)",
-        "lost_revenue": "sum(shortfall * unit_price) FILTER (WHERE shortfall > 0)",
-    }
-    orders = (
-        sales.where("order_date IS NOT NULL AND units_ordered > 0 AND units_shipped >= 0")
-        .select("*", *named(day="order_date", shortfall="greatest(units_ordered - units_shipped, 0)"))
-        .groupBy("sku_id", "day")
-        .agg(*named(**measures))
-    )
-    state = "CASE WHEN units_on_hand <= 0 THEN 'out' WHEN units_on_hand <= reorder_point THEN 'low' ELSE 'ok' END"
+    units = F.col("units_on_hand")
+    state = F.when(units <= 0, "out").when(units <= F.col("reorder_point"), "low").otherwise("ok")
     readings = stock_readings(snapshots, "reorder_point").select(
-        "sku_id", *named(day="week_ending", reading=f"struct(week_ending, {state} AS state)")
+        "sku_id", F.col("week_ending").alias("day"), F.struct("week_ending", state.alias("state")).alias("reading")
     )
     # A day's orders sort before its reading, which therefore applies from the next day on.
-    timeline = "(PARTITION BY sku_id ORDER BY day, reading IS NOT NULL ROWS UNBOUNDED PRECEDING)"
-    is_fresh = f"datediff(day, last_reading.week_ending) <= {max_age_days}"
-    totals = {name: f"sum({name})" for name in measures} | {"lost_revenue": money_or_zero("sum(lost_revenue)")}
+    timeline = Window.partitionBy("sku_id").orderBy("day", F.isnotnull("reading"))
+    last_reading = F.last("reading", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    is_fresh = F.datediff("day", "last_reading.week_ending") <= max_age_days
     return (
-        orders.unionByName(readings, allowMissingColumns=True)
-        .select("*", *named(last_reading=f"last(reading, true) OVER {timeline}"))
+        _daily_shortfalls(sales, after=snapshots.agg(F.min("week_ending")).scalar())
+        .unionByName(readings, allowMissingColumns=True)
+        .withColumn("last_reading", last_reading)
         .where("reading IS NULL")
         .join(skus.select("sku_id", "category"), "sku_id")
-        .groupBy("category", *named(stock_state=f"if({is_fresh}, last_reading.state, 'unknown')"))
-        .agg(*named(**totals))
+        .groupBy("category", F.when(is_fresh, F.col("last_reading.state")).otherwise("unknown").alias("stock_state"))
+        .agg(*sums("lines", "short_lines", "units_ordered", "units_short", "lost_revenue"))
+        .withColumn("lost_revenue", money_or_zero("lost_revenue"))
+    )
+
+
+def _daily_shortfalls(sales: DataFrame, after: Column) -> DataFrame:
+    """Lines and shortfalls per SKU and ``day``.
+
+    Sales usually reach years further back than the stock record. The days up to ``after``, its start,
+    can match no reading, so they are summed into one row per SKU, whose day is null.
+    """
+    shortfall = F.col("shortfall")
+    return (
+        sales.where("order_date IS NOT NULL AND units_ordered > 0 AND units_shipped >= 0")
+        .withColumn("day", only_if(F.col("order_date") > after, "order_date"))
+        .withColumn("shortfall", positive(F.col("units_ordered") - F.col("units_shipped")))
+        .groupBy("sku_id", "day")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count(shortfall).alias("short_lines"),
+            F.sum("units_ordered").alias("units_ordered"),
+            F.sum(F.zeroifnull(shortfall)).alias("units_short"),
+            F.sum(shortfall * F.col("unit_price")).alias("lost_revenue"),
+        )
     )

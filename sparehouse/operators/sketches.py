@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from sparehouse.functions.exact import money
-from sparehouse.functions.expressions import named
+from sparehouse.functions.columns import only_if, sums
+from sparehouse.functions.exact import Percent, compare_percent, money
 from sparehouse.functions.periods import month_start
 from sparehouse.operators.classification import ABC_CUTOFFS, AbcCutoffs
 from sparehouse.operators.totals import sales_by_sku
 
+# The groupings of a cube by category and month, in the order of Spark's ``grouping_id``.
+_BUYER_LEVELS = ["category_month", "category", "month", "overall"]
+
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 
 def approx_distinct_buyers(sales: DataFrame, skus: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Different buying customers per category and month, with totals over either and both.
@@ -17,14 +23,19 @@ def approx_distinct_buyers(sales: DataFrame, skus: DataFrame, precision_bits: in
     One HyperLogLog sketch is built per category and month, and the totals are unions of these. The
     relative standard error is about 1.04 / sqrt(2 ** ``precision_bits``), or 1.1% by default.
     """
-    level = "array('category_month', 'category', 'month', 'overall')[int(grouping_id())]"
+    # The sketch would ignore an id that is empty text, but not that id's hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), precision_bits)
     return (
         sales.where("order_date IS NOT NULL AND units_shipped > 0")
         .join(skus.select("sku_id", "category"), "sku_id")
-        .groupBy("category", *named(month_start=month_start("order_date")))
-        .agg(*named(lines="count(*)", sketch=f"hll_sketch_agg(xxhash64(customer_id), {precision_bits})"))
+        .groupBy("category", month_start("order_date").alias("month_start"))
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
         .cube("category", "month_start")
-        .agg(*named(level=level, lines="sum(lines)", buyers="hll_sketch_estimate(hll_union_agg(sketch))"))
+        .agg(
+            F.lit(_BUYER_LEVELS)[F.grouping_id().cast("int")].alias("level"),
+            F.sum("lines").alias("lines"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
+        )
         .select("level", "category", "month_start", "lines", "buyers")
     )
 
@@ -34,12 +45,12 @@ def approx_line_value_quantiles(sales: DataFrame, skus: DataFrame, accuracy: int
 
     Each is a revenue that occurs, whose rank is off by at most one ``accuracy``-th of the group.
     """
+    quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), accuracy)
     return (
         sales.where("revenue IS NOT NULL")
         .join(skus.select("sku_id", "category"), "sku_id")
         .groupBy("category", "order_channel")
-        .agg(*named(lines="count(*)", q=f"percentile_approx(revenue, array(0.5, 0.9, 0.99), {accuracy})"))
-        .selectExpr("category", "order_channel", "lines", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .agg(F.count("*").alias("lines"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
     )
 
 
@@ -48,33 +59,35 @@ def approx_abc_cutoffs(
 ) -> DataFrame:
     """The SKU revenues at which each category's running share crosses the A and B cutoffs.
 
-    No category is sorted as a whole. It is dealt into shards, and each shard is reduced to ``bands``
-    bands of equal revenue, represented by their largest SKU. The other SKUs of a band hold less than
-    one band's revenue, which bounds the error of the merged share: half a percent by default.
+    No category is sorted as a whole. It is dealt into one shard per core, and each shard is reduced to
+    ``bands`` bands of equal revenue, represented by their largest SKU. The other SKUs of a band hold
+    less than one band's revenue, which bounds the error of the merged share: half a percent by default.
     """
-    shards = sales.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    in_shard = "PARTITION BY category, shard"
-    share = f"double(sum(revenue) OVER ({in_shard} ORDER BY revenue DESC, sku_id)) / sum(revenue) OVER ({in_shard})"
-    summary = (
+    shards = sales.sparkSession.sparkContext.defaultParallelism
+    revenue = F.sum("revenue")
+    in_shard, in_category = Window.partitionBy("category", "shard"), Window.partitionBy("category")
+    reached_in_shard = revenue.over(in_shard.orderBy(F.desc("revenue"), "sku_id")).cast("double")
+
+    def crossing(cutoff: Percent) -> Column:
+        return F.max(only_if(compare_percent("reached", "total", cutoff) >= 0, "largest"))
+
+    return (
         sales_by_sku(sales)
         .where("revenue > 0")
-        .join(skus, "sku_id")
-        .select("sku_id", "category", "revenue", *named(shard=f"pmod(xxhash64(sku_id), {shards})"))
-        .select("*", *named(band=f"ceil({bands} * {share})"))
+        .join(skus.select("sku_id", "category"), "sku_id")
+        .withColumn("shard", F.pmod(F.xxhash64("sku_id"), shards))
+        .withColumn("band", F.ceil(bands * reached_in_shard / revenue.over(in_shard)))
         .groupBy("category", "shard", "band")
-        .agg(*named(skus="count(*)", weight="sum(revenue)", largest="max(revenue)"))
-    )
-    a_cutoff, b_cutoff = (f"max(largest) FILTER (WHERE 100 * reached >= {cutoff} * total)" for cutoff in cutoffs)
-    return (
-        summary.select(
-            "*",
-            *named(
-                reached="sum(weight) OVER (PARTITION BY category ORDER BY largest DESC)",
-                total="sum(weight) OVER (PARTITION BY category)",
-            ),
-        )
+        .agg(F.count("*").alias("skus"), revenue.alias("revenue"), F.max("revenue").alias("largest"))
+        .withColumn("reached", revenue.over(in_category.orderBy(F.desc("largest"))))
+        .withColumn("total", revenue.over(in_category))
         .groupBy("category")
-        .agg(*named(skus="sum(skus)", category_revenue=money("sum(weight)"), a_cutoff=a_cutoff, b_cutoff=b_cutoff))
+        .agg(
+            *sums("skus"),
+            money(revenue).alias("category_revenue"),
+            crossing(cutoffs[0]).alias("a_cutoff"),
+            crossing(cutoffs[1]).alias("b_cutoff"),
+        )
     )
 
 
@@ -84,10 +97,17 @@ def approx_heavy_hitters(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     A frequent-items sketch with ten times ``one_in`` counters never undercounts, so no such id is
     missed, and it overcounts by less than half the threshold.
     """
-    sketch = "approx_top_k({}, " + f"{2 * one_in}, {10 * one_in})"
+
+    def most_frequent(column: str) -> Column:
+        return F.call_function("approx_top_k", F.col(column), F.lit(2 * one_in), F.lit(10 * one_in))
+
     return (
-        sales.agg(*named(total_lines="count(*)", sku=sketch.format("sku_id"), customer=sketch.format("customer_id")))
+        sales.agg(
+            F.count("*").alias("total_lines"),
+            most_frequent("sku_id").alias("sku"),
+            most_frequent("customer_id").alias("customer"),
+        )
         .unpivot("total_lines", ["sku", "customer"], "dimension", "top")
-        .selectExpr("dimension", "inline(top) AS (id, estimated_lines)", "total_lines")
-        .where(f"estimated_lines * {one_in} >= total_lines")
+        .select("dimension", F.inline("top").alias("id", "estimated_lines"), "total_lines")
+        .where(F.col("estimated_lines") * one_in >= F.col("total_lines"))
     )

@@ -5,20 +5,21 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparehouse.functions.exact import money, money_or_zero
-from sparehouse.functions.expressions import named
+from sparehouse.functions.columns import only_if
+from sparehouse.functions.exact import HUNDREDTH, money, money_or_zero
 from sparehouse.functions.periods import Period
 from sparehouse.operators.stock import latest_snapshot
 from sparehouse.operators.totals import sales_by_sku
 
-# The duty in percent, where the text is a plain number such as 7, 12.5 or 12.5%; otherwise null.
-_TARIFF_PCT = r"try_cast(regexp_extract(tariff_exposure, r'\A([0-9]{1,3}(?:\.[0-9]{1,4})?)%?\z') AS decimal(7,4))"
+# A duty that can be calculated with: a plain percentage such as 7, 12.5 or 12.5%.
+_TARIFF_PATTERN = r"\A([0-9]{1,3}(?:\.[0-9]{1,4})?)%?\z"
 
 
 def shortest_lead_times(offers: DataFrame) -> DataFrame:
     """Each offered SKU's shortest ``lead_time_days`` that is not negative, whoever the supplier."""
-    return offers.where("lead_time_days >= 0").groupBy("sku_id").agg(*named(lead_time_days="min(lead_time_days)"))
+    return offers.where("lead_time_days >= 0").groupBy("sku_id").agg(F.min("lead_time_days").alias("lead_time_days"))
 
 
 def best_offers(offers: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -28,10 +29,8 @@ def best_offers(offers: DataFrame, suppliers: DataFrame) -> DataFrame:
         .join(suppliers.select("supplier_id", "min_order_qty"), "supplier_id")
         .groupBy("sku_id")
         .agg(
-            *named(
-                best="min(struct(lead_time_days, supplier_id, min_order_qty))",
-                sole_source="min(supplier_id) = max(supplier_id)",
-            )
+            F.min(F.struct("lead_time_days", "supplier_id", "min_order_qty")).alias("best"),
+            (F.min("supplier_id") == F.max("supplier_id")).alias("sole_source"),
         )
         .select("sku_id", "best.*", "sole_source")
     )
@@ -43,22 +42,21 @@ def purchase_proposal(snapshots: DataFrame, offers: DataFrame, suppliers: DataFr
     It goes to the quickest supplier and respects their minimum quantity. A SKU that nobody offers is
     still listed, without a supplier, because someone has to find one.
     """
-    due = (
-        latest_snapshot(snapshots, ("units_on_hand", "reorder_point", "reorder_qty"), ("units_on_order",))
-        .select("*", *named(stock_position="bigint(units_on_hand) + coalesce(units_on_order, 0)"))
-        .where("stock_position <= reorder_point")
-    )
+    quantity = F.greatest(F.lit(1), "reorder_qty", "min_order_qty")
     return (
-        due.join(skus.select("sku_id", "unit_cost"), "sku_id")
+        latest_snapshot(snapshots, ["units_on_hand", "reorder_point", "reorder_qty"], optional=["units_on_order"])
+        .withColumn("stock_position", F.col("units_on_hand").cast("bigint") + F.zeroifnull("units_on_order"))
+        .where("stock_position <= reorder_point")
+        .join(skus.select("sku_id", "unit_cost"), "sku_id")
         .join(best_offers(offers, suppliers), "sku_id", "left")
-        .select("*", *named(order_qty="greatest(1, reorder_qty, min_order_qty)"))
         .select(
             "sku_id",
             "stock_position",
             "supplier_id",
             "lead_time_days",
-            "order_qty",
-            *named(order_value=money("order_qty * unit_cost"), expected_date="date_add(week_ending, lead_time_days)"),
+            quantity.alias("order_qty"),
+            money(quantity * F.col("unit_cost")).alias("order_value"),
+            F.date_add("week_ending", "lead_time_days").alias("expected_date"),
         )
     )
 
@@ -66,25 +64,27 @@ def purchase_proposal(snapshots: DataFrame, offers: DataFrame, suppliers: DataFr
 def supplier_exposure(
     suppliers: DataFrame, offers: DataFrame, skus: DataFrame, sales: DataFrame, as_of: date
 ) -> DataFrame:
-    """The revenue, cost and duty of 52 weeks that rest on each supplier as its SKUs' quickest source."""
+    """The revenue, cost and duty of 52 weeks that rest on each supplier as its SKUs' quickest source.
+
+    The duty is null where the supplier's ``tariff_exposure`` is not a plain percentage.
+    """
     supplied = (
         best_offers(offers, suppliers)
         .join(skus.select("sku_id", "unit_cost"), "sku_id")
         .join(sales_by_sku(sales.where(Period.weeks_until(as_of).contains("order_date"))), "sku_id", "left")
         .groupBy("supplier_id")
         .agg(
-            *named(
-                skus="count(*)",
-                revenue="sum(revenue)",
-                sole_source_revenue="sum(revenue) FILTER (WHERE sole_source)",
-                cogs="sum(units_shipped * unit_cost)",
-            )
+            F.count("*").alias("skus"),
+            F.sum("revenue").alias("revenue"),
+            F.sum(only_if(F.col("sole_source"), "revenue")).alias("sole_source_revenue"),
+            F.sum(F.col("units_shipped") * F.col("unit_cost")).alias("cogs"),
         )
     )
-    amounts = {amount: money_or_zero(amount) for amount in ("revenue", "sole_source_revenue", "cogs")}
-    return (
-        suppliers.join(supplied, "supplier_id", "left")
-        .select("supplier_id", "country_of_origin", *named(skus="coalesce(skus, 0)", **amounts, duty=_TARIFF_PCT))
-        .select("*", *named(tariff_cost=money("cogs * duty * 0.01")))
-        .drop("duty")
+    tariff_pct = F.regexp_extract("tariff_exposure", _TARIFF_PATTERN, 1).try_cast("decimal(7,4)")
+    return suppliers.join(supplied, "supplier_id", "left").select(
+        "supplier_id",
+        "country_of_origin",
+        F.zeroifnull("skus").alias("skus"),
+        *(money_or_zero(amount).alias(amount) for amount in ("revenue", "sole_source_revenue", "cogs")),
+        money(money_or_zero("cogs") * tariff_pct * HUNDREDTH).alias("tariff_cost"),
     )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.defaults import CARRYING_PCT
-from sparehouse.functions.exact import Percent, money, percent, ratio
-from sparehouse.functions.expressions import flag, literal, named
+from sparehouse.functions.columns import flag, is_true, only_if
+from sparehouse.functions.exact import HUNDREDTH, Percent, as_decimal, money, percent, ratio
 from sparehouse.functions.periods import Period
 from sparehouse.operators.rows import latest
 from sparehouse.operators.totals import sales_by_sku, stock_by_sku
@@ -22,10 +23,10 @@ def stock_readings(snapshots: DataFrame, *extra: str) -> DataFrame:
     return latest(columns, ["sku_id", "week_ending"], ["snapshot_id"]).drop("snapshot_id")
 
 
-def latest_snapshot(snapshots: DataFrame, required: tuple[str, ...], optional: tuple[str, ...] = ()) -> DataFrame:
+def latest_snapshot(snapshots: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
     """Some columns of each SKU's latest dated snapshot among those that have all the required ones."""
     columns = snapshots.select("sku_id", "week_ending", "snapshot_id", *required, *optional)
-    usable = columns.where(" AND ".join(f"{column} IS NOT NULL" for column in ("week_ending", *required)))
+    usable = columns.dropna(subset=["week_ending", *required])
     return latest(usable, ["sku_id"], ["week_ending", "snapshot_id"]).drop("snapshot_id")
 
 
@@ -35,38 +36,32 @@ def inventory_turns(sales: DataFrame, skus: DataFrame, snapshots: DataFrame) ->
     Cost of goods is scaled to a year from the span of all order dates. The days on hand that follow
     from it stand beside the average that the snapshots report, as a cross-check.
     """
-    span_days = sales.selectExpr("datediff(max(order_date), min(order_date)) + 1").scalar()
-    averages = (
+    span_days = sales.agg(F.datediff(F.max("order_date"), F.min("order_date")) + 1).scalar()
+    total_cogs = F.zeroifnull(F.col("units_shipped") * F.col("unit_cost"))
+    cogs, value = F.col("annual_cogs"), F.col("avg_inventory_value")
+    return (
         skus.join(sales_by_sku(sales), "sku_id", "left")
         .join(stock_by_sku(snapshots), "sku_id", "left")
-        .withColumn("span_days", span_days)
+        .withColumn("annual_cogs", ratio(total_cogs * 365, span_days, scale=2, precision=22))
+        .withColumn("avg_inventory_value", ratio("value_sum", "value_count", scale=6, precision=22))
         .select(
-            "*",
-            *named(
-                annual_cogs=ratio("coalesce(units_shipped * unit_cost, 0) * 365", "span_days", 2, 22),
-                avg_inventory_value=ratio("value_sum", "value_count", 6, 22),
-            ),
+            "sku_id",
+            "category",
+            cogs,
+            value,
+            ratio(cogs, value, scale=2, precision=22).alias("inventory_turns"),
+            ratio(365 * value, cogs, scale=1, precision=22).alias("days_on_hand_calc"),
+            ratio("days_sum", "days_count", scale=1).alias("days_on_hand_reported"),
         )
+        .orderBy(F.desc_nulls_last("inventory_turns"), "sku_id")
     )
-    return averages.select(
-        "sku_id",
-        "category",
-        "annual_cogs",
-        "avg_inventory_value",
-        *named(
-            inventory_turns=ratio("annual_cogs", "avg_inventory_value", 2, 22),
-            days_on_hand_calc=ratio("365 * avg_inventory_value", "annual_cogs", 1, 22),
-            days_on_hand_reported=ratio("days_sum", "days_count", 1),
-        ),
-    ).orderBy(F.desc_nulls_last("inventory_turns"), "sku_id")
 
 
 def stockout_frequency(snapshots: DataFrame, skus: DataFrame, sales: DataFrame) -> DataFrame:
     """How often each stocked SKU was flagged out of stock, of the readable flags, beside its fill rate."""
-    flagged = (
-        snapshots.select("sku_id", *named(out=flag("stockout_flag")))
-        .groupBy("sku_id")
-        .agg(*named(snapshots="count(*)", stockouts="count_if(out)", unknown_flags="count_if(out IS NULL)"))
+    out = flag("stockout_flag")
+    flagged = snapshots.groupBy("sku_id").agg(
+        F.count("*").alias("snapshots"), F.count_if(out).alias("stockouts"), F.count(out).alias("known_flags")
     )
     return (
         skus.join(flagged, "sku_id")
@@ -76,11 +71,9 @@ def stockout_frequency(snapshots: DataFrame, skus: DataFrame, sales: DataFrame)
             "category",
             "snapshots",
             "stockouts",
-            "unknown_flags",
-            *named(
-                stockout_pct=percent("stockouts", "snapshots - unknown_flags"),
-                fill_rate_pct=percent("units_shipped", "units_ordered"),
-            ),
+            (F.col("snapshots") - F.col("known_flags")).alias("unknown_flags"),
+            percent("stockouts", "known_flags").alias("stockout_pct"),
+            percent("units_shipped", "units_ordered").alias("fill_rate_pct"),
         )
     )
 
@@ -88,33 +81,24 @@ def stockout_frequency(snapshots: DataFrame, skus: DataFrame, sales: DataFrame)
 def stockout_episodes(snapshots: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Unbroken runs of readings with nothing on hand, and the date on which stock was next seen.
 
-    A missing week ends a run. Each SKU's readings are walked from the newest back, so that one sort
-    both numbers the runs and carries the recovery date to them.
+    A missing week ends a run. Each SKU's readings, at most one a day, are walked from the newest back,
+    so that one sort both numbers the runs and carries the recovery date to them.
     """
-    backwards = "PARTITION BY sku_id ORDER BY week_ending DESC"
-    goes_on = (
-        f"lag(units_on_hand) OVER ({backwards}) = 0"
-        f" AND datediff(lag(week_ending) OVER ({backwards}), week_ending) <= {max_gap_days}"
-    )
+    week, units = F.col("week_ending"), F.col("units_on_hand")
+    backwards = Window.partitionBy("sku_id").orderBy(week.desc())
+    next_week, next_units = F.lag(week).over(backwards), F.lag(units).over(backwards)
+    goes_on = (next_units == 0) & (F.datediff(next_week, week) <= max_gap_days)
     return (
         stock_readings(snapshots)
-        .select(
-            "*",
-            *named(
-                goes_on=f"({goes_on})",
-                next_stocked=f"min(if(units_on_hand > 0, week_ending, NULL)) OVER ({backwards})",
-            ),
-        )
-        .where("units_on_hand = 0")
-        .select("*", *named(episode=f"count_if(goes_on IS NOT TRUE) OVER ({backwards})"))
+        .withColumns({"is_last": ~is_true(goes_on), "next_stocked": F.min(only_if(units > 0, week)).over(backwards)})
+        .where(units == 0)
+        .withColumn("episode", F.count_if("is_last").over(backwards))
         .groupBy("sku_id", "episode")
         .agg(
-            *named(
-                first_week="min(week_ending)",
-                last_week="max(week_ending)",
-                weeks="count(*)",
-                recovered_week="min(next_stocked)",
-            )
+            F.min(week).alias("first_week"),
+            F.max(week).alias("last_week"),
+            F.count("*").alias("weeks"),
+            F.min("next_stocked").alias("recovered_week"),
         )
         .drop("episode")
     )
@@ -129,38 +113,30 @@ def excess_dead_stock(
     carrying_pct: Percent = CARRYING_PCT,
 ) -> DataFrame:
     """SKUs whose stock has stopped selling, or exceeds a year's sales, with its yearly carrying cost."""
-    stock = latest_snapshot(snapshots.where(f"week_ending <= {literal(as_of)}"), ("units_on_hand",))
+    stock = latest_snapshot(snapshots.where(F.col("week_ending") <= as_of), ["units_on_hand"])
+    in_last_year = Period.weeks_until(as_of).contains("order_date")
     sold = (
-        sales.where(f"units_shipped > 0 AND order_date <= {literal(as_of)}")
+        sales.where((F.col("units_shipped") > 0) & (F.col("order_date") <= as_of))
         .groupBy("sku_id")
         .agg(
-            *named(
-                last_sale_date="max(order_date)",
-                annual_units=f"sum(units_shipped) FILTER (WHERE {Period.weeks_until(as_of).contains('order_date')})",
-            )
+            F.max("order_date").alias("last_sale_date"),
+            F.sum(only_if(in_last_year, "units_shipped")).alias("annual_units"),
         )
     )
     still_sells = Period.weeks_until(as_of, dead_after_weeks).contains("last_sale_date")
     return (
         skus.join(stock, "sku_id")
         .join(sold, "sku_id", "left")
-        .fillna(0, ["annual_units"])
-        .select(
-            "*",
-            *named(
-                status=f"if({still_sells}, 'excess', 'dead')",
-                excess_units=f"units_on_hand - if({still_sells}, annual_units, 0)",
-            ),
-        )
+        .withColumn("excess_units", F.col("units_on_hand") - F.zeroifnull(only_if(still_sells, "annual_units")))
         .where("excess_units > 0")
         .select(
             "sku_id",
-            "status",
+            F.when(still_sells, "excess").otherwise("dead").alias("status"),
             "units_on_hand",
             "last_sale_date",
-            "annual_units",
+            F.zeroifnull("annual_units").alias("annual_units"),
             "excess_units",
-            *named(excess_value=money("excess_units * unit_cost")),
+            money(F.col("excess_units") * F.col("unit_cost")).alias("excess_value"),
         )
-        .select("*", *named(carrying_cost=money(f"excess_value * {carrying_pct} * 0.01")))
+        .withColumn("carrying_cost", money(F.col("excess_value") * (as_decimal(carrying_pct) * HUNDREDTH)))
     )

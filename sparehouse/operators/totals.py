@@ -7,55 +7,50 @@ one key cannot multiply each other. Spark drops the measures that a report does
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sparehouse.defaults import OVERALL_LABEL
+from sparehouse.functions.columns import sums
 from sparehouse.functions.exact import sum_cents
-from sparehouse.functions.expressions import literal, named
 
 
 def sales_by_sku(sales: DataFrame) -> DataFrame:
     """``revenue``, ``units_ordered`` and ``units_shipped`` of each SKU that has a line."""
-    return sales.groupBy("sku_id").agg(
-        *named(revenue=sum_cents("revenue"), units_ordered="sum(units_ordered)", units_shipped="sum(units_shipped)")
-    )
+    return sales.groupBy("sku_id").agg(sum_cents("revenue").alias("revenue"), *sums("units_ordered", "units_shipped"))
 
 
-def sales_by_customer(sales: DataFrame) -> DataFrame:
-    """``lines`` and ``revenue`` of each customer that has a line."""
-    return sales.groupBy("customer_id").agg(*named(lines="count(*)", revenue=sum_cents("revenue")))
+def revenue_by(sales: DataFrame, *key: Column | str) -> DataFrame:
+    """``lines`` and ``revenue`` per key."""
+    return sales.groupBy(*key).agg(F.count("*").alias("lines"), sum_cents("revenue").alias("revenue"))
 
 
-def returns_by(returns: DataFrame, *key: str) -> DataFrame:
+def returns_by(returns: DataFrame, *key: Column | str) -> DataFrame:
     """``return_lines``, ``units_returned``, ``return_value`` and ``handling_cost`` per key."""
     return returns.groupBy(*key).agg(
-        *named(
-            return_lines="count(*)",
-            units_returned="sum(units_returned)",
-            return_value=sum_cents("return_value"),
-            handling_cost=sum_cents("handling_cost"),
-        )
+        F.count("*").alias("return_lines"),
+        F.sum("units_returned").alias("units_returned"),
+        sum_cents("return_value").alias("return_value"),
+        sum_cents("handling_cost").alias("handling_cost"),
     )
 
 
 def stock_by_sku(snapshots: DataFrame) -> DataFrame:
     """Sums and counts of each SKU's recorded stock, from which exact averages follow."""
     return snapshots.groupBy("sku_id").agg(
-        *named(
-            value_sum=sum_cents("inventory_value"),
-            value_count="count(inventory_value)",
-            days_sum=sum_cents("days_on_hand"),
-            days_count="count(days_on_hand)",
-            units_sum="sum(units_on_hand)",
-            units_count="count(units_on_hand)",
-        )
+        sum_cents("inventory_value").alias("value_sum"),
+        F.count("inventory_value").alias("value_count"),
+        sum_cents("days_on_hand").alias("days_sum"),
+        F.count("days_on_hand").alias("days_count"),
+        F.sum("units_on_hand").alias("units_sum"),
+        F.count("units_on_hand").alias("units_count"),
     )
 
 
-def category_rollup(per_sku: DataFrame, **aggregates: str) -> DataFrame:
+def category_rollup(per_sku: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregates per ``category`` and overall. ``is_total`` tells the overall row from a null category."""
     return (
         per_sku.rollup("category")
-        .agg(*named(is_total="grouping(category) = 1", **aggregates))
-        .select(*named(category=f"if(is_total, {literal(OVERALL_LABEL)}, category)"), "is_total", *aggregates)
+        .agg((F.grouping("category") == 1).alias("is_total"), *aggregates)
+        .withColumn("category", F.when(F.col("is_total"), OVERALL_LABEL).otherwise(F.col("category")))
     )

@@ -1,4 +1,4 @@
-"""Jobs that check a delivery or a warehouse and change nothing."""
+"""Jobs that check a delivery or a warehouse and change neither."""
 
 from __future__ import annotations
 
@@ -7,12 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
-from sparehouse.operators import audits, quality, regions
-from sparehouse.schemas import SUPPLIERS, WAREHOUSE_TABLES
+from sparehouse.operators import audits, duplicates, quality, regions
+from sparehouse.schemas import LINKED_TABLES
+from sparehouse.sources.scratch import staged
 from sparehouse.sources.warehouse import Warehouse
 
-_LINKED_TABLES = [table for table in WAREHOUSE_TABLES if table is not SUPPLIERS]
-
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows in each warehouse table beside the nominal number."""
@@ -34,14 +33,19 @@ def column_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_contract_check(Warehouse(spark, data_dir).csv_lines)
 
 
-def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of orphans under each of the seven foreign keys; ``foreign_key_orphans`` lists them."""
-    return quality.foreign_key_check(Warehouse(spark, data_dir).read_all(_LINKED_TABLES))
+def foreign_key_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The number of orphans under each of the seven foreign keys, which are stored as ``foreign_key_orphans``."""
+    tables = Warehouse(spark, data_dir).read_all(LINKED_TABLES)
+    missing = staged(quality.missing_parents(tables))
+    orphans = Warehouse.for_output(spark, output_dir).stored("foreign_key_orphans")
+    orphans.overwrite(quality.foreign_key_orphans(tables, missing))
+    return quality.foreign_key_check(tables, missing)
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that breaks a foreign key, with the value that has no parent."""
-    return quality.foreign_key_orphans(Warehouse(spark, data_dir).read_all(_LINKED_TABLES))
+    tables = Warehouse(spark, data_dir).read_all(LINKED_TABLES)
+    return quality.foreign_key_orphans(tables, staged(quality.missing_parents(tables)))
 
 
 def region_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +79,4 @@ def snapshot_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
 def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines keyed more than once, and whether each came back for that reason."""
     data = Warehouse(spark, data_dir)
-    return audits.duplicate_order_lines(data.sales, data.returns)
+    return duplicates.duplicate_order_lines(data.sales, data.returns)

@@ -7,7 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
-from sparehouse.operators import baskets, concentration, customers, keys, pricing, regions, returns, revenue, sketches
+from sparehouse.operators import (
+    baskets,
+    concentration,
+    customers,
+    duplicates,
+    feeds,
+    keys,
+    margins,
+    pricing,
+    regions,
+    returns,
+    revenue,
+    sketches,
+)
 from sparehouse.schemas import CUSTOMERS, LOCATIONS
 from sparehouse.sources.merge import fill_columns
 from sparehouse.sources.scratch import checkpointed
@@ -35,13 +48,13 @@ def price_volume_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 def margin_discount_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin and discount depth by category, customer type and channel, with all subtotals."""
     data = Warehouse(spark, data_dir)
-    return revenue.margin_discount_cube(data.sales, data.skus, data.customers)
+    return margins.margin_discount_cube(data.sales, data.skus, data.customers)
 
 
 def sku_net_contribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """What each SKU earned in the last year after goods, returns and carrying cost."""
     data = Warehouse(spark, data_dir)
-    return revenue.sku_net_contribution(data.sales, data.returns, data.snapshots, data.skus, as_of)
+    return margins.sku_net_contribution(data.sales, data.returns, data.snapshots, data.skus, as_of)
 
 
 def sku_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +120,7 @@ def credit_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that are one firm under different spellings, with the firm's revenue."""
     data = Warehouse(spark, data_dir)
-    return customers.customer_duplicate_groups(data.customers, data.sales)
+    return duplicates.customer_duplicate_groups(data.customers, data.sales)
 
 
 def sku_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,10 +137,7 @@ def sku_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounted price and the revenue of every order event that is not a cancellation."""
     data = Warehouse(spark, data_dir)
-    lines = data.order_events.where("event_type <> 'cancel'").select(
-        "event_id", "transaction_id", "sku_id", "units_shipped", "discount_pct"
-    )
-    return pricing.price_order_lines(lines.distinct(), data.skus)
+    return feeds.price_events(data.order_events, data.skus)
 
 
 def list_price_from_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparehouse.defaults import AS_OF
 from sparehouse.operators import classification, demand, replenishment, scoring, service, sketches, sourcing, stock
@@ -54,7 +55,8 @@ def abc_xyz_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     xyz = classification.xyz_classification(data.sales, data.skus, as_of)
     master = Warehouse.for_output(spark, output_dir).stored(SKUS.name)
     stored = fill_columns(master, data.skus, abc.join(xyz, "sku_id").select("sku_id", "abc_class", "xyz_class"))
-    return classification.abc_xyz_matrix(stored.join(abc.selectExpr("sku_id", "total_revenue AS revenue"), "sku_id"))
+    revenue = abc.select("sku_id", F.col("total_revenue").alias("revenue"))
+    return classification.abc_xyz_matrix(stored.join(revenue, "sku_id"))
 
 
 def sku_composite_tier(
@@ -63,7 +65,8 @@ def sku_composite_tier(
     """Every SKU's score and recommendation, also stored in the SKU master."""
     data = Warehouse(spark, data_dir)
     tiers = scoring.sku_composite_tier(data.sales, data.skus, data.snapshots, as_of)
-    values = tiers.selectExpr("sku_id", "CAST(composite_score AS decimal(10,4))", "tier_recommendation")
+    score = F.col("composite_score").cast(SKUS.type_of("composite_score"))
+    values = tiers.select("sku_id", score, "tier_recommendation")
     fill_columns(Warehouse.for_output(spark, output_dir).stored(SKUS.name), data.skus, values)
     return tiers
 

@@ -1,17 +1,16 @@
-"""Jobs that move whole tables: from CSV into a database, between databases, and out to CSV.
+"""Jobs that move whole tables: from CSV into a warehouse, between warehouses, and out to CSV.
 
-A database is a folder of stored tables. It comes into being with the first write.
+The warehouse that a job writes is a folder of stored tables, which comes into being with the first
+write. With ``database``, its tables are also registered under that name in Spark's catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import literal, named
 from sparehouse.operators import keys, quality
-from sparehouse.operators.records import ORPHANED, REPEATED, accepted, enforce_keys, parse_records, rejected
+from sparehouse.operators.records import ORPHANED, REPEATED, accepted, key_faults, parse_records, rejected
 from sparehouse.operators.regions import remap_region
 from sparehouse.operators.rows import union_all
 from sparehouse.schemas import LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES, Table
@@ -37,7 +36,7 @@ class DeliveryRejected(Exception):
     """A strict refresh found bad records and left the tables as they were."""
 
 
-def full_refresh(lines: DataFrame, database: Warehouse, strict: bool = False) -> DataFrame:
+def full_refresh(lines: DataFrame, target: Warehouse, strict: bool = False, database: str | None = None) -> DataFrame:
     """Replace the seven tables by a delivery's good records, and count what became of all records.
 
     Invalid records, later records with a key already seen, and records without a loaded parent go to
@@ -47,79 +46,78 @@ def full_refresh(lines: DataFrame, database: Warehouse, strict: bool = False) ->
     All seven tables are checked and written before the first is switched to its new rows, parents
     first. A stop leaves every table whole, and running again completes the set.
     """
-    records = _screen(lines)
-    quarantine = database.stored("quarantine")
-    quarantine.overwrite(union_all(map(rejected, records.values())))
+    good, bad = _screen(lines)
+    quarantine = target.stored("quarantine")
+    quarantine.overwrite(bad)
     if strict and (count := quarantine.read().count()):
         raise DeliveryRejected(f"{count} records were rejected; see {quarantine.path}")
 
-    tables = {table: accepted(rows, table).drop("record_id") for table, rows in records.items()}
-    tables[LOCATIONS] = remap_region(tables[LOCATIONS])
-    versions = side_by_side(database.spark, lambda table: database.stored(table.name).stage(tables[table]), tables)
-    for table, version in zip(tables, versions, strict=True):
-        database.stored(table.name).commit(version)
-    return _load_audit(database, quarantine.read())
-
+    good[LOCATIONS] = remap_region(good[LOCATIONS])
+    written = side_by_side(target.spark, lambda table: target.stored(table.name).stage(good[table]), WAREHOUSE_TABLES)
+    for table, version in written.items():
+        target.stored(table.name).commit(version)
+    if database:
+        target.register(database)
+    return _load_audit(target, quarantine.read())
 
-def _screen(lines: DataFrame) -> dict[Table, DataFrame]:
-    """Every table's records with their final ``reason``. Children are checked against accepted parents."""
-    screened: dict[Table, DataFrame] = {}
-    spark = lines.sparkSession
-    parsed = side_by_side(spark, lambda table: staged(parse_records(lines, table)), WAREHOUSE_TABLES)
-    typed = dict(zip(WAREHOUSE_TABLES, parsed, strict=True))
 
-    def check_keys(table: Table) -> DataFrame:
-        parents = {key.parent: accepted(screened[key.parent], key.parent) for key in table.foreign_keys}
-        return staged(enforce_keys(typed[table], table, parents))
+def _screen(lines: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """The rows to load into each table, and all other records with the reason why they are not.
 
+    Records are parsed once. The key checks pass on only the ids of those that fail, and children are
+    checked against the parents that passed.
+    """
+    spark = lines.sparkSession
+    records = side_by_side(spark, lambda table: staged(parse_records(lines, table)), WAREHOUSE_TABLES)
+    valid = {table: accepted(rows, table) for table, rows in records.items()}
+    good, faults = {}, {}
     for tier in LOAD_TIERS:
-        screened.update(zip(tier, side_by_side(spark, check_keys, tier), strict=True))
-    return screened
+        faults |= side_by_side(spark, lambda table: staged(key_faults(valid[table], table, good)), tier)
+        good |= {table: valid[table].join(faults[table], "record_id", "left_anti").drop("record_id") for table in tier}
+    return good, union_all([*map(rejected, records.values()), lines.join(union_all(faults.values()), "record_id")])
 
 
-def _load_audit(database: Warehouse, quarantined: DataFrame) -> DataFrame:
+def _load_audit(target: Warehouse, quarantined: DataFrame) -> DataFrame:
+    repeated, orphaned = F.col("reason") == REPEATED, F.col("reason").startswith(ORPHANED)
     rejections = quarantined.groupBy("table_name").agg(
-        *named(
-            rejected="count(*)",
-            rows_repeated=f"count_if(reason = '{REPEATED}')",
-            rows_orphaned=f"count_if(startswith(reason, '{ORPHANED}'))",
-        )
+        F.count_if(~repeated & ~orphaned).alias("rows_invalid"),
+        F.count_if(repeated).alias("rows_repeated"),
+        F.count_if(orphaned).alias("rows_orphaned"),
     )
+    outcomes = [F.col(name) for name in ("rows_invalid", "rows_repeated", "rows_orphaned", "rows_loaded")]
     return (
-        quality.row_count_audit(database.read_all())
+        quality.row_count_audit(target.read_all())
         .join(rejections, "table_name", "left")
         .fillna(0)
-        .select(
-            "table_name",
-            *named(records_read="rejected + rows_loaded", rows_invalid="rejected - rows_repeated - rows_orphaned"),
-            "rows_repeated",
-            "rows_orphaned",
-            "rows_loaded",
-            "expected",
-        )
+        .select("table_name", sum(outcomes).alias("records_read"), *outcomes, "expected")
     )
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, database: str | None = None
 ) -> DataFrame:
     """Rebuild the warehouse in ``output_dir`` from the delivered lines, and audit the counts."""
-    return full_refresh(Warehouse(spark, data_dir).csv_lines, Warehouse.for_output(spark, output_dir), strict)
+    return full_refresh(Warehouse(spark, data_dir).csv_lines, Warehouse.for_output(spark, output_dir), strict, database)
 
 
 def csv_folder_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, database: str | None = None
 ) -> DataFrame:
     """Rebuild the warehouse in ``output_dir`` from a folder of CSV files named after the tables."""
     lines = csv_files.read_lines(spark, csv_files.find_delivery(spark, data_dir))
-    return full_refresh(lines, Warehouse.for_output(spark, output_dir), strict)
+    return full_refresh(lines, Warehouse.for_output(spark, output_dir), strict, database)
 
 
 def csv_load_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivered sales records that are valid, typed; the others go to ``sales_history_quarantine``."""
-    records = staged(parse_records(Warehouse(spark, data_dir).csv_lines, SALES))
-    Warehouse.for_output(spark, output_dir).stored(f"{SALES.name}_quarantine").overwrite(rejected(records))
-    return accepted(records, SALES)
+    return load_valid(Warehouse(spark, data_dir).csv_lines, SALES, Warehouse.for_output(spark, output_dir))
+
+
+def load_valid(lines: DataFrame, table: Table, output: Warehouse) -> DataFrame:
+    """Any table's valid delivered records, typed. The others replace the table ``NAME_quarantine``."""
+    records = staged(parse_records(lines, table))
+    output.stored(f"{table.name}_quarantine").overwrite(rejected(records))
+    return accepted(records, table)
 
 
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,49 +125,56 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
     data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
 
     def export(table: Table) -> DataFrame:
-        flags = [field.name for field in table.fields if field.is_flag]
-        files = csv_files.csv_export(data.read(table), f"{output.path}/{table.name}_csv", flags)
-        return quality.text_profile(files.read()).select(*named(table_name=literal(table.name)), "*")
+        files = csv_files.csv_export(data.read(table), f"{output.path}/{table.name}_csv", table.flags)
+        return quality.text_profile(files.read()).select(F.lit(table.name).alias("table_name"), "*")
 
-    return union_all(side_by_side(spark, export, (table for table in WAREHOUSE_TABLES if table is not LOCATIONS)))
+    profiles = side_by_side(spark, export, (table for table in WAREHOUSE_TABLES if table is not LOCATIONS))
+    return union_all(profiles.values())
 
 
-def publish(tables: Mapping[Table, DataFrame], database: Warehouse, release: str = "initial") -> None:
-    """Copy the seven tables into a database, parents first, skipping those that have this release.
+def publish(tables: quality.Tables, target: Warehouse, release: str) -> None:
+    """Copy the seven tables into a warehouse, parents first, skipping those that have this release.
 
     Each table's commit notes the release and the attempt that wrote it. That note is the record of
     progress, so it cannot disagree with the data, and a stopped write is never visible.
     """
-    attempts = Folder(database.spark, f"{database.path}/_attempts/{release}")
+    attempts = Folder(target.spark, f"{target.path}/_attempts/{release}")
     attempt = len(attempts.names()) + 1
     attempts.create_text(f"{attempt:06d}", "")
 
     def copy(table: Table) -> None:
-        target = database.stored(table.name)
-        if target.note().get("release") != release:
-            target.overwrite(tables[table].select(*table.columns), release=release, attempt=attempt)
+        published = target.stored(table.name)
+        if published.note().get("release") != release:
+            published.overwrite(tables[table].select(*table.columns), release=release, attempt=attempt)
 
     for tier in LOAD_TIERS:
-        side_by_side(database.spark, copy, tier)
+        side_by_side(target.spark, copy, tier)
 
 
 def warehouse_publish(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "initial"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release: str | None = None,
+    database: str | None = None,
 ) -> DataFrame:
-    """Publish the warehouse to ``output_dir``, or finish a stopped attempt, and audit the published copy."""
-    database = Warehouse.for_output(spark, output_dir)
-    publish(Warehouse(spark, data_dir).read_all(), database, release)
+    """Publish the warehouse to ``output_dir``, or finish a stopped attempt, and audit the published copy.
+
+    Without a name for the ``release``, any change to the source tables starts a new one.
+    """
+    data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    publish(data.read_all(), target, release or data.fingerprint())
+    if database:
+        target.register(database)
     return union_all(
         rows.agg(
-            *named(
-                table_name=literal(table.name),
-                attempt=literal(database.stored(table.name).note()["attempt"]),
-                row_count="count(*)",
-                distinct_keys=f"count(DISTINCT {table.key})",
-                control_total=f"CAST(coalesce(sum({CONTROL_COLUMNS[table.name]}), 0) AS decimal(28,2))",
-            )
+            F.lit(table.name).alias("table_name"),
+            F.lit(target.stored(table.name).note()["attempt"]).alias("attempt"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.key).alias("distinct_keys"),
+            quality.control_total(CONTROL_COLUMNS[table.name]),
         )
-        for table, rows in database.read_all().items()
+        for table, rows in target.read_all().items()
     )
 
 

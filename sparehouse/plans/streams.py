@@ -24,6 +24,13 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None
     return ingest.result()
 
 
+def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the sales CSV files that arrive in a folder, and sum up what was stored from each."""
+    ingest = SalesIngest(Warehouse.for_output(spark, output_dir))
+    ingest.start_on_files(f"{data_dir}/{SALES.name}*").awaitTermination()
+    return ingest.result()
+
+
 def stream_order_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current state of every order line in the feed."""
     book = OrderBook(Warehouse.for_output(spark, output_dir))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import literal, named
 from sparehouse.operators import classification, concentration, regions, returns, revenue, service, stock
+from sparehouse.operators.quality import control_total
 from sparehouse.operators.rows import union_all
 from sparehouse.operators.totals import sales_by_sku
+from sparehouse.schemas import LINKED_TABLES
 from sparehouse.session import side_by_side
 from sparehouse.sources.scratch import staged
 from sparehouse.sources.warehouse import Warehouse
@@ -31,17 +33,19 @@ CONTROL_COLUMNS = {
 
 
 def report_suite_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str = "initial"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release: str | None = None
 ) -> DataFrame:
     """Store each of the eleven reports under its name, then a ``manifest`` of their counts and totals.
 
     A report that is already stored with this ``release`` is skipped, so a stopped run resumes where it
-    was. Pass a new release, such as the date, to produce them all again in the same folder.
+    was. Without a name for the release, any change to the warehouse starts a new one, so the reports of
+    one manifest always describe the same data.
     """
-    output = Warehouse.for_output(spark, output_dir)
+    data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    release = release or data.fingerprint(LINKED_TABLES)
     pending = [name for name in CONTROL_COLUMNS if output.stored(name).note().get("release") != release]
     if pending:
-        reports = _reports(Warehouse(spark, data_dir), output)
+        reports = _reports(data, output)
 
         def store(name: str) -> None:
             output.stored(name).overwrite(reports[name](), release=release)
@@ -52,7 +56,7 @@ def report_suite_run(
             store("abc_distribution")
 
     manifest = output.stored("manifest")
-    manifest.overwrite(union_all(_control_row(output, name) for name in CONTROL_COLUMNS), release=release)
+    manifest.overwrite(union_all(_control_row(output, name) for name in CONTROL_COLUMNS).coalesce(1), release=release)
     return manifest.read()
 
 
@@ -76,5 +80,7 @@ def _reports(data: Warehouse, output: Warehouse) -> dict[str, Callable[[], DataF
 
 
 def _control_row(output: Warehouse, report: str) -> DataFrame:
-    total = f"CAST(coalesce(sum({CONTROL_COLUMNS[report]}), 0) AS decimal(28,2))"
-    return output.stored(report).read().agg(*named(report=literal(report), row_count="count(*)", control_total=total))
+    rows = output.stored(report).read()
+    return rows.agg(
+        F.lit(report).alias("report"), F.count("*").alias("row_count"), control_total(CONTROL_COLUMNS[report])
+    )

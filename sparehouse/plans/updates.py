@@ -11,13 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
-from sparehouse.functions.expressions import flag, named
 from sparehouse.functions.periods import in_months, month_start
-from sparehouse.operators import feeds, masters, regions, revenue
-from sparehouse.operators.records import accepted, parse_records, rejected
+from sparehouse.operators import feeds, margins, masters, regions, revenue
 from sparehouse.operators.rows import latest
+from sparehouse.plans.loading import load_valid
 from sparehouse.schemas import CUSTOMERS, LOCATIONS, SKUS, Table
-from sparehouse.sources.merge import append_new, partition_values, replace_rows
+from sparehouse.sources.merge import append_new, distinct_days, replace_rows
 from sparehouse.sources.scratch import checkpointed, staged
 from sparehouse.sources.warehouse import Warehouse
 
@@ -43,7 +42,8 @@ def merge_order_events(events: DataFrame, sales: DataFrame, skus: DataFrame, out
     append_new(output.stored("order_feed_quarantine"), unusable, ["event_id"])
 
     changes = staged(feeds.ledger_changes(ledger.read(), staged(feeds.deciding_events(events)), skus))
-    replace_rows(ledger, changes.select("transaction_id"), changes)
+    outdated = changes.where("replaces IS NOT NULL").select("replaces.order_month")
+    replace_rows(ledger, changes.select("transaction_id"), changes.drop("replaces"), outdated)
     return feeds.live_lines(ledger.read())
 
 
@@ -60,14 +60,15 @@ def monthly_revenue_restatement(spark: SparkSession, data_dir: str, output_dir:
     the sales and the whole feed, not from the stored figures, so a second run changes nothing.
     """
     data = Warehouse(spark, data_dir)
-    sales, skus = data.sales, data.skus
+    sales, skus, events = data.sales, data.skus, data.order_events
     summary = Warehouse.for_output(spark, output_dir).stored("monthly_revenue", partition_by="month_start")
     if not summary.exists():
         summary.overwrite(revenue.open_restatement(revenue.monthly_revenue(sales, skus)))
 
-    decided = staged(feeds.deciding_events(data.order_events))
-    dates = sales.join(decided, "transaction_id", "left_semi").select("order_date").union(decided.select("order_date"))
-    if months := partition_values(dates.dropna().select(*named(month=month_start("order_date"))), "month"):
+    # Superseded events count too, since an earlier run may have booked the line in their month.
+    decided = staged(feeds.deciding_events(events))
+    dates = sales.join(decided, "transaction_id", "left_semi").select("order_date").union(events.select("order_date"))
+    if months := distinct_days(dates.dropna(), month_start("order_date")):
         after = feeds.apply_events(sales, decided, skus).where(in_months("order_date", months))
         restated = revenue.restate(summary.read_partitions(months), revenue.monthly_revenue(after, skus))
         summary.replace_partitions(restated, months)
@@ -81,10 +82,12 @@ def sales_mart_build(
 
     With ``months``, given by their first days, only those are rebuilt; ``None`` stands for undated lines.
     """
+    if any(month and month.day != 1 for month in months):
+        raise ValueError(f"Months are given by their first days, not as {[str(month) for month in months]}.")
     data = Warehouse(spark, data_dir)
     mart = Warehouse.for_output(spark, output_dir).stored("sales_mart", partition_by="order_month")
     sales = data.sales.where(in_months("order_date", months)) if months else data.sales
-    rows = revenue.sales_mart(sales, data.returns, data.skus, data.customers, data.locations)
+    rows = margins.sales_mart(sales, data.returns, data.skus, data.customers, data.locations)
     if months:
         mart.replace_partitions(rows, months)
     else:
@@ -96,11 +99,10 @@ def sku_master_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """Merge the delivered product file into the stored SKU master, and list each SKU's outcome."""
     data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     master = output.stored(SKUS.name)
-    merged = checkpointed(masters.upsert_skus(master.read_or(data.skus), _last_delivered(data.csv_lines, SKUS, output)))
+    merged = checkpointed(masters.upsert_skus(master.read_or(data.skus), _last_delivered(data, SKUS, output)))
     if not master.exists() or not merged.where("outcome IN ('inserted', 'updated')").isEmpty():
         master.overwrite(merged.drop("outcome"))
-    attributes = {name: name for name in masters.SKU_ATTRIBUTES} | {"is_private_label": flag("is_private_label")}
-    return merged.select("sku_id", *named(**attributes), "outcome")
+    return merged.select("sku_id", *masters.sku_attributes(), "outcome")
 
 
 def customer_master_history(
@@ -110,13 +112,11 @@ def customer_master_history(
     data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     history = output.stored("customer_history")
     before = history.read_or(masters.open_customer_history(data.customers))
-    delivered = _last_delivered(data.csv_lines, CUSTOMERS, output)
+    delivered = _last_delivered(data, CUSTOMERS, output)
     history.overwrite(masters.extend_customer_history(before, delivered, as_of + timedelta(days=1)))
     return history.read()
 
 
-def _last_delivered(lines: DataFrame, table: Table, output: Warehouse) -> DataFrame:
+def _last_delivered(data: Warehouse, table: Table, output: Warehouse) -> DataFrame:
     """The last valid record of each key. The delivery's invalid records go to ``NAME_quarantine``."""
-    records = staged(parse_records(lines, table))
-    output.stored(f"{table.name}_quarantine").overwrite(rejected(records))
-    return latest(accepted(records, table), [table.key], ["record_id"])
+    return latest(load_valid(data.csv_lines, table, output), [table.key], ["record_id"])

@@ -19,6 +19,12 @@ class Field:
     required: bool = False
     is_flag: bool = False
 
+    @property
+    def rules(self) -> list[str]:
+        """The rules that a delivered value of this column can break."""
+        value_rule = "max_length" if self.type == "string" else "type"
+        return ["not_null", value_rule] if self.required else [value_rule]
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -48,10 +54,17 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def flags(self) -> list[str]:
+        return [field.name for field in self.fields if field.is_flag]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def type_of(self, column: str) -> str:
+        return self.fields[self.columns.index(column)].type
+
 
 def _text(name: str, width: int) -> Field:
     return Field(name, "string", width)
@@ -195,6 +208,9 @@ SNAPSHOTS = Table(
 LOAD_TIERS = ((LOCATIONS, SUPPLIERS, CUSTOMERS, SKUS), (SALES,), (RETURNS, SNAPSHOTS))
 WAREHOUSE_TABLES = tuple(table for tier in LOAD_TIERS for table in tier)
 
+# The tables that foreign keys connect and the standard reports read.
+LINKED_TABLES = tuple(table for table in WAREHOUSE_TABLES if table is not SUPPLIERS)
+
 CSV_LINES = Table(
     "csv_drop",
     (

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from sparehouse.functions.expressions import flag, named
+from sparehouse.functions.columns import flag
 from sparehouse.operators.ranking import running_totals
 from sparehouse.operators.records import parse_records
 from sparehouse.operators.rows import union_all
@@ -29,6 +30,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A file whose fields may hold line breaks can only be read by one task, so exported files are kept short.
+_RECORDS_PER_FILE = 2_000_000
+
 
 def find_delivery(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
     """The paths in ``folder`` that belong to each table, such as ``sales_history_0003.csv``."""
@@ -48,32 +52,31 @@ def read_lines(spark: SparkSession, paths: Mapping[Table, str | list[str]]) -> D
     A large file is read in blocks by many tasks. Each numbers its own lines, and the line counts of
     the blocks turn those numbers into positions in the file, without sorting any line.
     """
-    block = ["table_name", "file_name", "block_start"]
     lines = staged(
         union_all(
-            spark.read.text(path, lineSep="\n").selectExpr(
-                f"'{table.name}' AS table_name",
-                "_metadata.file_path AS file_name",
-                "_metadata.file_block_start AS block_start",
-                "monotonically_increasing_id() AS number",
-                "value AS line_text",
+            spark.read.text(path, lineSep="\n").select(
+                F.lit(table.name).alias("table_name"),
+                F.col("_metadata.file_path").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("block_start"),
+                F.monotonically_increasing_id().alias("number"),
+                F.col("value").alias("line_text"),
             )
             for table, path in paths.items()
         )
     )
-    blocks = lines.groupBy(*block).agg(*named(size="count(*)", last="max(number)"))
+    block = ["table_name", "file_name", "block_start"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("number").alias("last"))
+    file_so_far = F.sum("size").over(Window.partitionBy("table_name", "file_name").orderBy("block_start"))
     offsets = running_totals(blocks, block, {"size": "size"}).select(
         *block,
-        *named(
-            to_record_id="running_size - last",
-            to_line_no="sum(size) OVER (PARTITION BY table_name, file_name ORDER BY block_start) - last",
-        ),
+        (F.col("running_size") - F.col("last")).alias("to_record_id"),
+        (file_so_far - F.col("last")).alias("to_line_no"),
     )
-    return lines.join(staged(offsets), block).selectExpr(
-        "number + to_record_id AS record_id",
+    return lines.join(staged(offsets), block).select(
+        (F.col("number") + F.col("to_record_id")).alias("record_id"),
         "table_name",
         "file_name",
-        "int(number + to_line_no) AS line_no",
+        (F.col("number") + F.col("to_line_no")).cast("int").alias("line_no"),
         "line_text",
     )
 
@@ -86,29 +89,27 @@ def csv_load(spark: SparkSession, path: str | list[str], table: Table) -> DataFr
 class CsvExport(StoredTable):
     """A stored table of UTF-8 CSV files, each with a header. A new export replaces the last in one step."""
 
-    def folder(self) -> str:
-        """Where the files of the current export are."""
-        return f"{self.path}/{self.current().folders[0]}"
-
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.csv(path, **_DIALECT)
+        rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path, **_DIALECT)
 
     def _load(self, paths: list[str], schema: str) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.csv(paths, multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
 
 
-def csv_export(rows: DataFrame, path: str, flags: Iterable[str] = ()) -> CsvExport:
+def csv_export(rows: DataFrame, path: str, flags: Collection[str] = ()) -> CsvExport:
     """Export rows as CSV. Booleans and the text columns named in ``flags`` are written as 1 or 0.
 
-    Dates are written as yyyy-MM-dd and decimals with their full scale. Reading the export gives every
-    field back as the text that is in the file.
+    Dates are written as yyyy-MM-dd and decimals with their full scale. The export's ``folder()`` holds
+    the files, and its ``read()`` gives every field back as the text that is in them.
     """
-    flags = set(flags)
-    fields = {}
-    for name, sql_type in rows.dtypes:
-        value = flag(name) if name in flags else f"`{name}`"
-        fields[name] = f"string(int({value}))" if name in flags or sql_type == "boolean" else f"string({value})"
+
+    def as_field(name: str, sql_type: str) -> Column:
+        value = flag(rows[name]) if name in flags else rows[name]
+        if name in flags or sql_type == "boolean":
+            value = value.cast("int")
+        return value.cast("string").alias(name)
+
     export = CsvExport(rows.sparkSession, path)
-    export.overwrite(rows.select(*named(**fields)))
+    export.overwrite(rows.select(*(as_field(name, sql_type) for name, sql_type in rows.dtypes)))
     return export

@@ -11,22 +11,26 @@ class Folder:
     """A folder on shared storage, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._path)
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._hadoop_path(self._path, name))
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones."""
-        if not self.exists():
+        if not self._fs.exists(self._path):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def stamp(self) -> tuple[int, int, int]:
+        """The bytes and files under the path, and its time of change. Writing to it changes at least one."""
+        contents = self._fs.getContentSummary(self._path)
+        return contents.getLength(), contents.getFileCount(), self._fs.getFileStatus(self._path).getModificationTime()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self._path, name))
         try:
@@ -43,7 +47,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 

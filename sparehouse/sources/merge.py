@@ -5,26 +5,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import ColumnOrName, as_column
 from sparehouse.sources.stored import StoredTable
 
 
-def replace_rows(table: StoredTable, keys: DataFrame, rows: DataFrame, **note: object) -> None:
-    """Delete the stored rows that match a row of ``keys``, and insert ``rows``.
+def replace_rows(table: StoredTable, keys: DataFrame, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+    """Delete the rows of a partitioned table that match a row of ``keys``, and insert ``rows``.
 
-    Only partitions that lose or gain a row are rewritten; finding them reads just the key columns.
-    Both arguments are evaluated twice, so pass checkpointed or staged DataFrames.
+    Only partitions that lose or gain a row are rewritten. Finding those that lose one reads the key
+    columns of the whole table, unless the caller names them in the partition column of ``outdated``.
+    ``keys`` and ``rows`` are evaluated twice, so pass checkpointed or staged DataFrames.
     """
     if not table.exists():
-        table.overwrite(rows, **note)
+        table.overwrite(rows)
         return
-    stored = table.read()
+    if outdated is None:
+        outdated = table.read().join(keys, keys.columns, "left_semi")
     column = table.partition_by
-    losing = stored.join(keys, keys.columns, "left_semi").select(column)
-    touched = partition_values(losing.union(rows.select(column)), column)
-    if touched:
+    if touched := distinct_days(outdated.select(column).union(rows.select(column)), column):
         kept = table.read_partitions(touched).join(keys, keys.columns, "left_anti")
-        table.replace_partitions(rows.unionByName(kept).select(*stored.columns), touched, **note)
+        table.replace_partitions(rows.unionByName(kept), touched)
 
 
 def append_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
@@ -42,10 +44,11 @@ def fill_columns(table: StoredTable, initial: DataFrame, values: DataFrame) -> D
     """
     master = table.read_or(initial)
     key, *filled = values.columns
-    table.overwrite(master.drop(*filled).join(values, key, "left").select(*master.columns))
+    table.overwrite(master.drop(*filled).join(values, key, "left").select(*master.columns), **table.note())
     return table.read()
 
 
-def partition_values(rows: DataFrame, column: str) -> list[str | None]:
-    """The different values of a date column, as text. The calendar bounds their number."""
-    return [row[0] for row in rows.select(column).distinct().selectExpr(f"string({column})").collect()]
+def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[str | None]:
+    """Collect the different values of a date column, as text. The calendar bounds their number."""
+    days = rows.select(as_column(day).alias("day")).distinct()
+    return [text for (text,) in days.select(F.col("day").cast("string")).collect()]

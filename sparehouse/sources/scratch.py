@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparehouse.sources.files import TemporaryFolder
+
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -28,18 +35,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now, so that later steps share one evaluation of it."""
+    """Compute ``df`` now, so that later steps share one evaluation of it, in the same partitions."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def staged(df: DataFrame, parent: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet, under ``parent`` or the shared folder, and read it back.
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder, and read it back.
 
     Unlike a checkpoint, the copy can be read by column and tells the optimizer its true size. That
-    makes it the better choice for wide rows and for one side of a join.
+    makes it the better choice for wide rows and for one side of a join: Spark broadcasts it if it is
+    small, and otherwise can split hot keys, which it cannot do in a join straight onto an aggregate.
     """
     spark = df.sparkSession
-    path = f"{parent or shared_folder(spark)}/staged-{uuid4().hex}"
+    path = f"{_staging_folder.get() or shared_folder(spark)}/staged-{uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder for all that is ``staged`` inside the block. It is removed when the block ends.
+
+    Results that were built inside must be saved or shown by then. Stored tables are not affected.
+    """
+    with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        outer = _staging_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _staging_folder.reset(outer)

@@ -1,8 +1,8 @@
 """Result tables that are replaced in one step.
 
 Overwriting a Parquet folder in place deletes the old rows before the new ones exist, so a stopped
-job loses data and a table cannot be the input of its own update. Here every write goes to a new
-folder, and a small numbered file then names the folders that make up the table::
+job loses data and a table cannot be the input of its own update. Here Spark writes to a new folder
+each time, and a small numbered file then names the folders that make up the table::
 
     sales_mart/write=3f2a.../order_month=2026-05-01/part-....parquet
     sales_mart/_versions/0000000002.json
@@ -14,14 +14,14 @@ writer at a time. Nothing is deleted here; ``unused_folders`` lists what a reten
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from bisect import bisect_left
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparehouse.functions.expressions import is_among
+from sparehouse.functions.periods import Day
 from sparehouse.sources.files import Folder
 
 # Spark's name for the partition of rows whose partition column is null.
@@ -47,27 +47,32 @@ class StoredTable:
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.has(_version_file(1))
 
     def current(self) -> Version:
-        names = self._versions.names()
-        if not names:
+        if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return Version(**json.loads(self._versions.read_text(names[-1])))
+        return Version(**json.loads(self._versions.read_text(_version_file(self._next_number() - 1))))
 
     def note(self) -> dict[str, object]:
         """What the last write noted about itself; empty if there was none."""
         return self.current().note if self.exists() else {}
 
+    def folder(self) -> str:
+        """Where the current files are, for other tools. The table must have been written whole, unpartitioned."""
+        folders = self.current().folders
+        if len(folders) != 1 or "/" in folders[0]:
+            raise ValueError(f"The table at {self.path} does not lie in one folder")
+        return f"{self.path}/{folders[0]}"
+
     def read(self) -> DataFrame:
         """The current rows, unaffected by later writes. Filters on the partition column skip folders."""
-        version = self.current()
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in version.column_types.items())
-        rows = self._load([f"{self.path}/{folder}" for folder in version.folders], f"{schema}, write string")
-        return rows.select(*version.column_types)
+        return self._read(self.current())
 
-    def read_partitions(self, values: Iterable[date | str | None]) -> DataFrame:
-        return self.read().where(is_among(self.partition_by, values))
+    def read_partitions(self, values: Collection[Day]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        version, wanted = self.current(), self._partition_names(values)
+        return self._read(replace(version, folders=[folder for folder in version.folders if folder.endswith(wanted)]))
 
     def read_or(self, initial: DataFrame) -> DataFrame:
         """The current rows, or ``initial`` before the first write."""
@@ -77,13 +82,11 @@ class StoredTable:
         """Write rows that no reader sees until the result is passed to ``commit``."""
         write = f"write={uuid4().hex}"
         self._save(rows, f"{self.path}/{write}")
-        return Version(dict(rows.dtypes), self._data_folders(write) if self.partition_by else [write])
+        return Version(dict(rows.dtypes), self._partition_folders(write) if self.partition_by else [write])
 
     def commit(self, version: Version, **note: object) -> None:
         """Make ``version`` the current one."""
-        names = self._versions.names()
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 1
-        self._versions.create_text(f"{number:010d}.json", json.dumps(asdict(replace(version, note=note))))
+        self._versions.create_text(_version_file(self._next_number()), json.dumps(asdict(replace(version, note=note))))
 
     def overwrite(self, rows: DataFrame, **note: object) -> None:
         self.commit(self.stage(rows), **note)
@@ -91,25 +94,49 @@ class StoredTable:
     def append(self, rows: DataFrame, **note: object) -> None:
         self.replace_partitions(rows, [], **note)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[date | str | None], **note: object) -> None:
+    def replace_partitions(self, rows: DataFrame, values: Collection[Day], **note: object) -> None:
         """Drop the partitions with these values and add ``rows``. Other files are not touched."""
-        dropped = tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in values)
-        before = self.current().folders if self.exists() else []
-        added = self.stage(rows)
-        kept = [folder for folder in before if not folder.endswith(dropped)]
-        self.commit(replace(added, folders=kept + added.folders), **note)
+        before = self.current() if self.exists() else Version(dict(rows.dtypes), [])
+        if before.column_types != dict(rows.dtypes):
+            raise ValueError(f"{self.path} has the columns {before.column_types}, not {dict(rows.dtypes)}")
+        dropped = self._partition_names(values)
+        kept = [folder for folder in before.folders if not folder.endswith(dropped)]
+        self.commit(replace(before, folders=kept + self.stage(rows).folders), **note)
+
+    def compact(self) -> None:
+        """Rewrite a table that has grown by many small appends. Its rows and its note stay as they are."""
+        self.overwrite(self.read(), **self.note())
 
     def unused_folders(self) -> list[str]:
         """Folders left by superseded or stopped writes. Ask only while nothing is writing."""
         used = set(self.current().folders)
         writes = Folder(self.spark, self.path).names()
-        present = (folder for write in writes for folder in self._data_folders(write) or [write])
+        present = (folder for write in writes for folder in self._partition_folders(write) or [write])
         return [f"{self.path}/{folder}" for folder in present if folder not in used]
 
-    def _data_folders(self, write: str) -> list[str]:
+    def _next_number(self) -> int:
+        """Versions count from 1 without gaps, so a few probes find the end of even a stream's many."""
+
+        def is_free(number: int) -> bool:
+            return not self._versions.has(_version_file(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free)
+
+    def _partition_names(self, values: Collection[Day]) -> tuple[str, ...]:
+        return tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in values)
+
+    def _partition_folders(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self.path}/{write}").names()
         return [f"{write}/{name}" for name in names if "=" in name]
 
+    def _read(self, version: Version) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in version.column_types.items())
+        rows = self._load([f"{self.path}/{folder}" for folder in version.folders], f"{schema}, write string")
+        return rows.select(*version.column_types)
+
     def _save(self, rows: DataFrame, path: str) -> None:
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
@@ -118,3 +145,7 @@ class StoredTable:
 
     def _load(self, paths: list[str], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse import schemas
 from sparehouse.schemas import Table
+from sparehouse.sources.files import Folder
 from sparehouse.sources.scratch import new_folder
 from sparehouse.sources.stored import StoredTable
 
@@ -51,12 +53,38 @@ class Warehouse:
         stored = self.stored(table.name)
         if stored.exists():
             return stored.read().select(*table.columns)
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(self._plain(table))
 
     def read_all(self, tables: Iterable[Table] = schemas.WAREHOUSE_TABLES) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
 
+    def fingerprint(self, tables: Iterable[Table] = schemas.WAREHOUSE_TABLES) -> str:
+        """A short text that changes whenever one of the tables is written to. No rows are read for it."""
+
+        def state(table: Table) -> object:
+            stored = self.stored(table.name)
+            return stored.current().folders if stored.exists() else Folder(self.spark, self._plain(table)).stamp()
+
+        return sha256(repr([state(table) for table in tables]).encode()).hexdigest()[:16]
+
     def create_views(self) -> None:
         """Make the seven tables, as they are now, available to ``spark.sql`` under their names."""
         for table, rows in self.read_all().items():
             rows.createOrReplaceTempView(table.name)
+
+    def register(self, database: str) -> None:
+        """Point seven views in a database of Spark's catalog, created if missing, at the current stored tables.
+
+        Each view changes over in one step, so others can query the database while a load is running.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+        for table in schemas.WAREHOUSE_TABLES:
+            view, files = f"{_quoted(database)}.{table.name}", _quoted(self.stored(table.name).folder())
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+
+    def _plain(self, table: Table) -> str:
+        return f"{self.path}/{table.name}.parquet"
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

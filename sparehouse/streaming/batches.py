@@ -9,15 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sparehouse.schemas import Table
-from sparehouse.sources.files import TemporaryFolder
-from sparehouse.sources.scratch import shared_folder, staged
+from sparehouse.sources.scratch import staging_scope
 from sparehouse.sources.stored import StoredTable
 
+# A backlog is worked off in batches of about this much input.
+MAX_BATCH_BYTES = 64 << 30
+
 # State that never expires has to live on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +28,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_state_settings_lock = Lock()
 
 
 @dataclass(frozen=True)
@@ -33,11 +37,6 @@ class Batch:
 
     number: int
     rows: DataFrame
-    folder: str
-
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Keep an intermediate result until the batch ends."""
-        return staged(df, self.folder)
 
     def is_new_to(self, table: StoredTable) -> bool:
         """False if this is a replay and the table already has the batch."""
@@ -48,11 +47,17 @@ class Batch:
             table.append(rows, batch=self.number)
 
 
-def file_stream(spark: SparkSession, table: Table, path: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files that appear under a folder or pattern. A backlog is worked off in bounded batches."""
+def file_stream(spark: SparkSession, table: Table, path: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet files that appear under a folder or pattern."""
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
+def arriving_paths(spark: SparkSession, pattern: str, max_files: int = 1000) -> DataFrame:
+    """The ``path`` of each file that appears under a folder or pattern, at most ``max_files`` in a batch."""
+    files = spark.readStream.format("binaryFile").schema("path string").option("maxFilesPerTrigger", max_files)
+    return files.load(pattern)
+
+
 def first_deliveries(events: DataFrame, max_delay: str | None = None) -> DataFrame:
     """A stream of order events without redeliveries.
 
@@ -67,36 +72,39 @@ def first_deliveries(events: DataFrame, max_delay: str | None = None) -> DataFra
 def start_batches(
     stream: DataFrame,
     apply: Callable[[Batch], None],
-    checkpoint: str,
+    table: StoredTable,
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch: every ``interval``, or else until the present files are done.
 
+    The stream's progress is kept in the folder of ``table``, the result that it maintains.
+
     Each batch is written out first. Stateful operators then run only once, and the joins in ``apply``
     are ordinary batch queries, in which Spark can split a hot key; inside a stream it cannot.
     """
     spark = stream.sparkSession
 
     def run(rows: DataFrame, number: int) -> None:
-        with TemporaryFolder(spark, shared_folder(spark)) as folder:
+        with staging_scope(spark) as folder:
             rows.write.parquet(f"{folder}/rows")
-            apply(Batch(number, spark.read.schema(rows.schema).parquet(f"{folder}/rows"), folder))
+            apply(Batch(number, spark.read.schema(rows.schema).parquet(f"{folder}/rows")))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)
     with _state_settings(spark):
-        return writer.start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=f"{table.path}/_stream")
 
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the settings that the session leaves open, just long enough for a new query to copy them."""
-    added = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+    with _state_settings_lock:
+        added = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in added:
-            spark.conf.unset(key)
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in added:
+                spark.conf.unset(key)

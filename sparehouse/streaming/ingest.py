@@ -1,32 +1,40 @@
-"""Loading CSV lines as they arrive."""
+"""Loading sales CSV files, or their lines, as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparehouse.functions.exact import money_or_zero, sum_cents
-from sparehouse.functions.expressions import named
 from sparehouse.operators.records import parse_records, rejected
 from sparehouse.schemas import SALES
+from sparehouse.session import side_by_side
+from sparehouse.sources.csv_files import csv_load
 from sparehouse.sources.warehouse import Warehouse
-from sparehouse.streaming.batches import Batch, start_batches
+from sparehouse.streaming.batches import Batch, arriving_paths, start_batches
 
 
 class SalesIngest:
     """Appends each valid sales record to a typed table and every other one to a quarantine, exactly once."""
 
     def __init__(self, output: Warehouse) -> None:
+        self.spark = output.spark
         self.sales = output.stored("ingested_sales")
         self.quarantine = output.stored("ingested_sales_quarantine")
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(parse_records(lines, SALES), self.apply, f"{self.sales.path}/_stream", interval)
+        """Ingest a stream with the columns of ``schemas.CSV_LINES``."""
+        return start_batches(parse_records(lines, SALES), self._store, self.sales, interval)
 
-    def apply(self, batch: Batch) -> None:
-        valid = batch.rows.where("reason IS NULL").select("file_name", "line_no", *SALES.columns)
-        batch.append_once(self.sales, valid)
-        batch.append_once(self.quarantine, rejected(batch.rows))
+    def start_on_files(self, pattern: str, interval: str | None = None) -> StreamingQuery:
+        """Ingest the CSV files that appear under a folder or pattern. A file must appear whole."""
+
+        def load(batch: Batch) -> None:
+            paths = [path for (path,) in batch.rows.collect()]
+            self._store(Batch(batch.number, csv_load(self.spark, paths, SALES)))
+
+        return start_batches(arriving_paths(self.spark, pattern), load, self.sales, interval)
 
     def result(self) -> DataFrame:
         """What has been stored from each file: rows loaded and rejected, their revenue and their dates."""
@@ -35,12 +43,17 @@ class SalesIngest:
             .unionByName(self.quarantine.read(), allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
-                *named(
-                    rows_loaded="count_if(reason IS NULL)",
-                    rows_rejected="count(reason)",
-                    revenue=money_or_zero(sum_cents("revenue")),
-                    first_order_date="min(order_date)",
-                    last_order_date="max(order_date)",
-                )
+                F.count_if(F.isnull("reason")).alias("rows_loaded"),
+                F.count("reason").alias("rows_rejected"),
+                money_or_zero(sum_cents("revenue")).alias("revenue"),
+                F.min("order_date").alias("first_order_date"),
+                F.max("order_date").alias("last_order_date"),
             )
         )
+
+    def _store(self, batch: Batch) -> None:
+        records = {
+            self.sales: batch.rows.where("reason IS NULL").select("file_name", "line_no", *SALES.columns),
+            self.quarantine: rejected(batch.rows),
+        }
+        side_by_side(self.spark, lambda table: batch.append_once(table, records[table]), records)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparehouse.defaults import FILL_TARGET_PCT
 from sparehouse.functions.exact import Percent
-from sparehouse.functions.expressions import named
 from sparehouse.functions.periods import utc_day
 from sparehouse.operators.feeds import daily_bookings, order_book, sliding_units
-from sparehouse.operators.service import fill_rate_columns
+from sparehouse.operators.service import with_fill_rate
 from sparehouse.sources.merge import replace_rows
 from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
@@ -23,7 +24,7 @@ class OrderBook:
     """Keeps one stored row with the current state of each order line.
 
     Rows are filed under the week of their first event. Events mostly concern recent lines, so a batch
-    rewrites only a few weeks.
+    reads and rewrites only a few weeks.
     """
 
     def __init__(self, output: Warehouse) -> None:
@@ -31,63 +32,69 @@ class OrderBook:
 
     def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
         book = order_book(first_deliveries(events.drop("remark", "received_at"), max_delay))
-        filed = book.select("*", *named(opened_week=f"trunc({utc_day('first_event_time')}, 'week')"))
-        return start_batches(filed, self.apply, f"{self.table.path}/_stream", interval, output_mode="update")
-
-    def apply(self, batch: Batch) -> None:
-        replace_rows(self.table, batch.rows.select("transaction_id"), batch.rows)
+        filed = book.withColumn("opened_week", F.trunc(utc_day("first_event_time"), "week"))
+        return start_batches(filed, self._upsert, self.table, interval, output_mode="update")
 
     def result(self) -> DataFrame:
         return self.table.read().drop("opened_week")
 
+    def _upsert(self, batch: Batch) -> None:
+        keys = batch.rows.select("transaction_id")
+        # A late event can only move a line to an earlier week, so no stored row is before its new one.
+        earliest_week = batch.rows.agg(F.min("opened_week")).scalar()
+        recent = self.table.read_or(batch.rows.limit(0)).where(F.col("opened_week") >= earliest_week)
+        replace_rows(self.table, keys, batch.rows, outdated=recent.join(keys, "transaction_id", "left_semi"))
 
-class DailyBookings:
-    """Keeps the lines, units and revenue booked per UTC day and category. Later changes do not alter them."""
 
-    def __init__(self, output: Warehouse, skus: DataFrame) -> None:
-        self.table = output.stored("daily_bookings")
-        self.skus = skus
+class _NewLineSummary(ABC):
+    """Keeps a stored summary of the events that add a line. Later changes and cancellations do not alter it."""
 
-    def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
-        return start_batches(_new_lines(events, max_delay), self.apply, f"{self.table.path}/_stream", interval)
+    def __init__(self, table: StoredTable) -> None:
+        self.table = table
 
-    def apply(self, batch: Batch) -> None:
-        if batch.is_new_to(self.table):
-            totals = _added_to(self.table, daily_bookings(batch.rows, self.skus), ["booking_date", "category"])
-            self.table.overwrite(totals, batch=batch.number)
+    def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+        adds = events.where("event_type = 'add'").select(
+            "event_id", "event_time", "sku_id", "units_ordered", "units_shipped", "discount_pct"
+        )
+        return start_batches(first_deliveries(adds, max_delay), self._add, self.table, interval)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    @abstractmethod
+    def _summary_with(self, adds: DataFrame) -> DataFrame:
+        """The whole summary once these events are counted too."""
 
-class FillRateGuardrail:
-    """Keeps each category's fill rate on new lines, and its status, for every seven-day window."""
+    def _add(self, batch: Batch) -> None:
+        if batch.is_new_to(self.table):
+            self.table.overwrite(self._summary_with(batch.rows), batch=batch.number)
 
-    def __init__(self, output: Warehouse, skus: DataFrame, guardrail: Percent = FILL_TARGET_PCT) -> None:
-        self.table = output.stored("fill_rate_windows")
-        self.skus = skus
-        self.guardrail = guardrail
+    def _stored_plus(self, increase: DataFrame, key: Sequence[str]) -> DataFrame:
+        if not self.table.exists():
+            return increase
+        totals = (F.sum(name).cast(kind).alias(name) for name, kind in increase.dtypes if name not in key)
+        return self.table.read().select(*increase.columns).union(increase).groupBy(*key).agg(*totals)
 
-    def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
-        return start_batches(_new_lines(events, max_delay), self.apply, f"{self.table.path}/_stream", interval)
 
-    def apply(self, batch: Batch) -> None:
-        if batch.is_new_to(self.table):
-            totals = _added_to(self.table, sliding_units(batch.rows, self.skus), ["category", "window_start"])
-            self.table.overwrite(totals.select("*", *fill_rate_columns(self.guardrail)), batch=batch.number)
+class DailyBookings(_NewLineSummary):
+    """Keeps the lines, units and revenue booked per UTC day and category."""
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def __init__(self, output: Warehouse, skus: DataFrame) -> None:
+        super().__init__(output.stored("daily_bookings"))
+        self.skus = skus
 
+    def _summary_with(self, adds: DataFrame) -> DataFrame:
+        return self._stored_plus(daily_bookings(adds, self.skus), ["booking_date", "category"])
 
-def _new_lines(events: DataFrame, max_delay: str | None) -> DataFrame:
-    columns = ("event_id", "event_time", "sku_id", "units_ordered", "units_shipped", "discount_pct")
-    return first_deliveries(events.where("event_type = 'add'").select(*columns), max_delay)
 
+class FillRateGuardrail(_NewLineSummary):
+    """Keeps each category's fill rate on new lines, and its status, for every seven-day window."""
+
+    def __init__(self, output: Warehouse, skus: DataFrame, guardrail: Percent = FILL_TARGET_PCT) -> None:
+        super().__init__(output.stored("fill_rate_windows"))
+        self.skus = skus
+        self.guardrail = guardrail
 
-def _added_to(table: StoredTable, increase: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A stored summary's sums after one more batch."""
-    if not table.exists():
-        return increase
-    sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in increase.dtypes if name not in key}
-    return table.read().select(*increase.columns).union(increase).groupBy(*key).agg(*named(**sums))
+    def _summary_with(self, adds: DataFrame) -> DataFrame:
+        units = self._stored_plus(sliding_units(adds, self.skus), ["category", "window_start"])
+        return with_fill_rate(units, self.guardrail)

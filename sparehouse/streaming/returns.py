@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparehouse.functions.expressions import named
 from sparehouse.functions.periods import month_start
 from sparehouse.operators.returns import RETURN_WINDOW_DAYS, timely_returns
 from sparehouse.session import side_by_side
-from sparehouse.sources.merge import partition_values
+from sparehouse.sources.merge import distinct_days
 from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
 from sparehouse.streaming.batches import Batch, start_batches
@@ -35,35 +35,33 @@ class ReturnMatcher:
     def start(self, sales: DataFrame, returns: DataFrame, interval: str | None = None) -> StreamingQuery:
         shipped = sales.where("units_shipped > 0 AND ship_date IS NOT NULL").select(*_SALE_COLUMNS)
         dated = returns.where("return_date IS NOT NULL").select(*_RETURN_COLUMNS)
-        both = shipped.unionByName(dated, allowMissingColumns=True)
-        return start_batches(both, self.apply, f"{self.matches.path}/_stream", interval)
+        return start_batches(shipped.unionByName(dated, allowMissingColumns=True), self._match, self.matches, interval)
 
-    def apply(self, batch: Batch) -> None:
-        sales = batch.rows.where("ship_date IS NOT NULL").select(*_SALE_COLUMNS, *named(month=month_start("ship_date")))
-        returns = batch.rows.where("return_date IS NOT NULL").select(
-            *_RETURN_COLUMNS, *named(month=month_start("return_date"))
+    def result(self) -> DataFrame:
+        return self.matches.read()
+
+    def _match(self, batch: Batch) -> None:
+        sales, returns = (
+            batch.rows.where(F.isnotnull(day)).select(*columns, month_start(day).alias("month"))
+            for day, columns in (("ship_date", _SALE_COLUMNS), ("return_date", _RETURN_COLUMNS))
         )
         # Matches are committed first, so while they are computed the other two tables never hold this batch.
         if batch.is_new_to(self.matches):
             self.matches.append(self._completed_pairs(sales, returns), batch=batch.number)
-        arrivals = [(self.seen_sales, sales), (self.seen_returns, returns)]
-        side_by_side(self.matches.spark, lambda arrival: batch.append_once(*arrival), arrivals)
-
-    def result(self) -> DataFrame:
-        return self.matches.read()
+        arrivals = {self.seen_sales: sales, self.seen_returns: returns}
+        side_by_side(self.matches.spark, lambda table: batch.append_once(table, arrivals[table]), arrivals)
 
     def _completed_pairs(self, sales: DataFrame, returns: DataFrame) -> DataFrame:
-        earlier_sales = self._within_reach(self.seen_sales, returns, "return_date", -self.window_days, like=sales)
-        earlier_returns = self._within_reach(self.seen_returns, sales, "ship_date", self.window_days, like=returns)
-        return timely_returns(returns, sales.unionByName(earlier_sales), self.window_days).union(
-            timely_returns(earlier_returns, sales, self.window_days)
-        )
+        """New returns with all sales so far, and earlier returns with new sales."""
+        if not self.matches.exists():
+            return timely_returns(returns, sales, self.window_days)
+        earlier_sales = _within_reach(self.seen_sales, returns, "return_date", -self.window_days)
+        earlier_returns = _within_reach(self.seen_returns, sales, "ship_date", self.window_days)
+        of_new_returns = timely_returns(returns, sales.unionByName(earlier_sales), self.window_days)
+        return of_new_returns.union(timely_returns(earlier_returns, sales, self.window_days))
+
 
-    @staticmethod
-    def _within_reach(seen: StoredTable, arrived: DataFrame, day: str, days: int, like: DataFrame) -> DataFrame:
-        """The months of ``seen`` that lie up to ``days`` after, or if negative before, an arrived date."""
-        if not seen.exists():
-            return like.limit(0)
-        reach = arrived.select(day).distinct().select(day, *named(shift=f"explode(sequence(0, {days}))"))
-        months = reach.select(*named(month=month_start(f"date_add({day}, shift)")))
-        return seen.read_partitions(partition_values(months, "month"))
+def _within_reach(seen: StoredTable, arrived: DataFrame, day: str, days: int) -> DataFrame:
+    """The months of ``seen`` that lie up to ``days`` after, or if negative before, an arrived date."""
+    reach = arrived.select(day).distinct().withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(days))))
+    return seen.read_partitions(distinct_days(reach, month_start(F.date_add(day, "shift"))))

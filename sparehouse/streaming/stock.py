@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sparehouse.functions.expressions import named
 from sparehouse.functions.periods import month_start
 from sparehouse.operators.replenishment import final_counts, reorder_alerts
 from sparehouse.operators.stock import latest_snapshot
@@ -25,23 +24,24 @@ class ReorderAlerts:
     def __init__(self, output: Warehouse, snapshots: DataFrame) -> None:
         self.alerts = output.stored("reorder_alerts", partition_by="month")
         self.counts = output.stored("final_counts", partition_by="month")
-        self.reorder_points = staged(latest_snapshot(snapshots, ("reorder_point",)))
+        self.reorder_points = staged(latest_snapshot(snapshots, ["reorder_point"]))
 
     def start(self, counts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(_filed(counts), self.apply, f"{self.alerts.path}/_stream", interval)
+        return start_batches(_filed(counts), self._revise, self.alerts, interval)
 
-    def apply(self, batch: Batch) -> None:
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("month")
+
+    def _revise(self, batch: Batch) -> None:
         skus = batch.rows.select("sku_id").distinct()
         known = self.counts.read_or(batch.rows.limit(0)).join(skus, "sku_id", "left_semi")
-        standing = batch.stage(final_counts(batch.rows.unionByName(known)))
+        standing = staged(final_counts(batch.rows.unionByName(known)))
 
+        # A recount is filed under the same month as the count that it replaces.
         changed = standing.join(batch.rows.select("count_id").distinct(), "count_id", "left_semi")
-        replace_rows(self.counts, changed.select("sku_id", "week_ending"), changed)
+        replace_rows(self.counts, changed.select("sku_id", "week_ending"), changed, outdated=changed)
         replace_rows(self.alerts, skus, _filed(reorder_alerts(standing, self.reorder_points)))
 
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop("month")
-
 
 def _filed(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *named(month=month_start("week_ending")))
+    return rows.withColumn("month", month_start("week_ending"))
