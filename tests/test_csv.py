@@ -5,8 +5,9 @@ import random
 from itertools import product
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from sparehouse.functions.csv_fields import field_text, split_fields, typed_value
-from sparehouse.functions.expressions import literal
 from sparehouse.operators.records import accepted, rejected
 from sparehouse.schemas import SKUS, SUPPLIERS
 from sparehouse.sources.csv_files import csv_export, csv_load, read_lines
@@ -45,8 +46,8 @@ def exported_records(export):
 
 def test_every_short_line_splits_as_the_format_says(spark):
     lines = ["".join(chars) for length in range(8) for chars in product('a,"\\', repeat=length)]
-    fields = f"transform({split_fields('line')}, raw -> {field_text('raw')})"
-    split = spark.createDataFrame([(line,) for line in lines], "line string").selectExpr("line", fields)
+    fields = F.transform(split_fields(F.col("line")), field_text)
+    split = spark.createDataFrame([(line,) for line in lines], "line string").select("line", fields)
     assert dict(split.collect()) == {line: split_by_hand(line) for line in lines}
 
 
@@ -58,7 +59,7 @@ def test_values_must_be_written_plainly_and_fit(spark):
         "date": {"2024-02-29": "2024-02-29", "2023-02-29": None, "0000-01-01": None, "2024-1-5": None},
     }
     for sql_type, expected in cases.items():
-        typed = spark.range(1).selectExpr(*(f"string({typed_value(literal(text), sql_type)})" for text in expected))
+        typed = spark.range(1).select(*(typed_value(F.lit(text), sql_type).cast("string") for text in expected))
         assert list(typed.first()) == list(expected.values())
 
 

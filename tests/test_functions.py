@@ -5,25 +5,35 @@ from fractions import Fraction
 from math import floor
 
 import pytest
+from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import first_match, flag, is_true, positive
 from sparehouse.functions.exact import compare_percent, percent, ratio, ratio_sort_key
-from sparehouse.functions.expressions import flag, is_among, literal
 from sparehouse.functions.periods import Period, in_months, last_saturday, utc_day
 
 
-def evaluate(spark, *expressions):
-    return list(spark.range(1).selectExpr(*expressions).first())
+def evaluate(spark, *columns):
+    return list(spark.range(1).select(*columns).first())
+
+
+def numbers(*texts):
+    """SQL literals, which keep the decimal places that they are written with."""
+    return map(F.expr, texts)
 
 
 def test_percentages_are_rounded_once_and_away_from_zero(spark):
     results = evaluate(
-        spark, percent("201", "20000"), percent("-201", "20000"), percent("123454996", "10000000000", scale=4)
+        spark,
+        percent(*numbers("201", "20000")),
+        percent(*numbers("-201", "20000")),
+        percent(*numbers("123454996", "10000000000"), scale=4),
     )
     assert results == [Decimal("1.01"), Decimal("-1.01"), Decimal("1.2345")]
 
 
 def test_ratio_is_null_without_a_usable_divisor(spark):
-    assert evaluate(spark, ratio("1", "0", 2), ratio("NULL", "1", 2), ratio("1", "NULL", 2)) == [None] * 3
+    cases = [("1", "0"), ("NULL", "1"), ("1", "NULL")]
+    assert evaluate(spark, *(ratio(*numbers(*case), scale=2) for case in cases)) == [None] * 3
 
 
 @pytest.mark.parametrize("scale", [1, 2, 4, 6])
@@ -34,45 +44,50 @@ def test_ratio_agrees_with_fractions(spark, scale):
         return Decimal(dice.choice([-1, 1]) * dice.randrange(1, 10 ** dice.randrange(1, 16))).scaleb(-2)
 
     pairs = spark.createDataFrame([(amount(), amount()) for _ in range(2000)], "n decimal(22,2), d decimal(22,2)")
-    for numerator, denominator, result in pairs.selectExpr("*", ratio("n", "d", scale, 22)).collect():
+    for numerator, denominator, result in pairs.select("*", ratio("n", "d", scale, 22)).collect():
         exact = Fraction(numerator) / Fraction(denominator) * 10**scale
         assert result.scaleb(scale) == floor(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
 
 
 def test_thresholds_see_the_unrounded_share(spark):
     cases = [("800000000.01", "1000000000.00"), ("80", "100"), ("-80", "-100"), ("-81", "-100"), ("1", "0")]
-    results = evaluate(spark, *(compare_percent(part, whole, "<=", 80) for part, whole in cases))
+    results = evaluate(spark, *(compare_percent(*numbers(*case), 80) <= 0 for case in cases))
     assert results == [False, True, True, False, None]
 
 
 def test_operands_may_be_whole_expressions(spark):
-    assert evaluate(spark, compare_percent("1 - 2", "1 - 5", "=", 25), percent("3 - 2", "1 + 3")) == [True, 25]
+    on_threshold = compare_percent(*numbers("1 - 2", "1 - 5"), 25) == 0
+    assert evaluate(spark, on_threshold, percent(*numbers("3 - 2", "1 + 3"))) == [True, 25]
 
 
 def test_ratio_sort_key_separates_what_doubles_cannot(spark):
+    def key(amount, count):
+        return ratio_sort_key(*numbers(amount, str(count)))
+
     huge = 2**63 - 1
-    assert evaluate(
-        spark,
-        f"{ratio_sort_key('0.01', str(huge))} < {ratio_sort_key('0.01', str(huge - 1))}",
-        f"{ratio_sort_key('1.00', '3')} = {ratio_sort_key('7.00', '21')}",
-        f"{ratio_sort_key('-1.00', '3')} < {ratio_sort_key('1.00', '-4')}",
-        f"{ratio_sort_key('1.00', '0')} IS NULL",
-    ) == [True] * 4
+    comparisons = (
+        key("0.01", huge) < key("0.01", huge - 1),
+        key("1.00", 3) == key("7.00", 21),
+        key("-1.00", 3) < key("1.00", -4),
+        key("1.00", 0).isNull(),
+    )
+    assert evaluate(spark, *comparisons) == [True] * 4
 
 
-def test_literals_survive_the_parser(spark):
-    values = ["it's \\ 100%", 0.1, -1e-12, 7, Decimal("1.50"), date(2026, 5, 30), None, True]
-    assert evaluate(spark, *map(literal, values)) == values
+def test_first_match_takes_the_first_true_case(spark):
+    cases = [(F.lit(None).cast("boolean"), "unknown"), (F.lit(True), "first"), (F.lit(True), "second")]
+    results = evaluate(spark, first_match(cases), first_match(cases[:1], "rest"), first_match([], "rest"))
+    assert results == ["first", "rest", "rest"]
 
 
-def test_is_among_handles_null_and_nothing(spark):
-    tests = is_among("NULL", [1, None]), is_among("1", [1, None]), is_among("1", []), is_among("2", [None])
-    assert evaluate(spark, *tests) == [True, True, False, False]
+def test_null_is_neither_true_nor_positive(spark):
+    assert evaluate(spark, *map(is_true, numbers("true", "false", "NULL"))) == [True, False, False]
+    assert evaluate(spark, *map(positive, numbers("2", "0", "-2", "NULL"))) == [2, None, None, None]
 
 
 def test_flags_ignore_case_but_not_spacing(spark):
     meanings = {"1": True, "tRUe": True, "0": False, "False": False, " 1": None, "true\n": None, "falſe": None}
-    assert evaluate(spark, *(flag(literal(text)) for text in meanings)) == list(meanings.values())
+    assert evaluate(spark, *(flag(F.lit(text)) for text in meanings)) == list(meanings.values())
 
 
 def test_periods():
@@ -85,9 +100,15 @@ def test_periods():
 def test_in_months_skips_the_months_between(spark):
     months = [date(2026, 1, 1), date(2026, 3, 1)]
     days = [date(2025, 12, 31), date(2026, 1, 1), date(2026, 2, 10), date(2026, 3, 31), date(2026, 4, 1)]
-    assert evaluate(spark, *(in_months(literal(day), months) for day in days)) == [False, True, False, True, False]
+    assert evaluate(spark, *(in_months(F.lit(day), months) for day in days)) == [False, True, False, True, False]
+
+
+def test_in_months_handles_null_and_nothing(spark):
+    january, day, no_day = date(2026, 1, 1), F.lit(date(2026, 1, 5)), F.lit(None).cast("date")
+    cases = [(no_day, [january, None]), (day, [january, None]), (day, []), (day, [None]), (no_day, [january])]
+    assert evaluate(spark, *(is_true(in_months(*case)) for case in cases)) == [True, True, False, False, False]
 
 
 def test_utc_day_before_the_epoch(spark):
-    days = evaluate(spark, utc_day("timestamp_micros(-1)"), utc_day("timestamp_micros(0)"))
+    days = evaluate(spark, *(utc_day(F.timestamp_micros(F.lit(micros))) for micros in (-1, 0)))
     assert days == [date(1969, 12, 31), date(1970, 1, 1)]

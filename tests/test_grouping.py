@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from sparehouse.operators.baskets import Baskets, frequent_pairs
-from sparehouse.operators.customers import customer_duplicate_groups
+from sparehouse.operators.duplicates import customer_duplicate_groups
 from sparehouse.operators.graph import connected_components
 from sparehouse.schemas import CUSTOMERS, SALES
 from tests.support import as_text, frame

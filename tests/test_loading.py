@@ -59,10 +59,11 @@ def test_delivery_without_a_table_is_refused(spark, tmp_path, output):
 
 
 def test_publish_resumes_without_rewriting_finished_tables(spark, awkward_dir, output):
-    tables = Warehouse(spark, awkward_dir).read_all()
+    source = Warehouse(spark, awkward_dir)
+    tables = source.read_all()
     failing = tables[SALES].where("assert_true(transaction_id <> 'T0700') IS NULL")
     with pytest.raises(SparkRuntimeException):
-        loading.publish(tables | {SALES: failing}, output)
+        loading.publish(tables | {SALES: failing}, output, source.fingerprint())
     finished = {table: output.stored(table.name).current() for table in LOAD_TIERS[0]}
     assert not output.stored(SALES.name).exists()
 

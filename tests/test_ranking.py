@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparehouse.operators import keys
-from sparehouse.operators.ranking import count_below, number_rows, running_totals
+from sparehouse.operators.ranking import MIN_HOT_ROWS, count_below, number_rows, running_sum, running_totals
 from sparehouse.schemas import SALES
 from tests.support import as_text, frame, settings
 
@@ -34,10 +34,20 @@ def test_running_totals_equal_a_plain_window(spark, skewed, group_by, partitions
         f"sum(coalesce(points, 0)) OVER ({within})",
     )
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        actual = running_totals(skewed, [F.desc("points"), "id"], {"rank": "1", "points": "points"}, group_by)
+        actual = running_totals(skewed, [F.desc("points"), "id"], {"rank": F.lit(1), "points": "points"}, group_by)
         assert actual.orderBy("id").collect() == expected.orderBy("id").collect()
 
 
+@pytest.mark.parametrize("hot_rows", [50, 3 * MIN_HOT_ROWS])
+def test_running_sum_equals_a_plain_window_with_or_without_a_hot_group(spark, hot_rows):
+    rows = spark.range(hot_rows + 2000).selectExpr(
+        "id", f"if(id < {hot_rows}, -1, id % 700) AS team", "nullif(hash(id) % 5, 3) AS points"
+    )
+    expected = rows.selectExpr("*", "sum(coalesce(points, 0)) OVER (PARTITION BY team ORDER BY id DESC)")
+    actual = running_sum(rows, [F.desc("id")], "points", group_sizes=rows.groupBy("team").count())
+    assert actual.orderBy("id").collect() == expected.orderBy("id").collect()
+
+
 def test_numbering_spreads_a_hot_key_over_tasks(skewed):
     numbered = number_rows(skewed, ["team", "id"])
     in_order = numbered.orderBy("team", "id").select("position").collect()
