@@ -1,4 +1,4 @@
-"""Expressions that split a delivered CSV line and check and type its fields.
+"""Expressions that split a delivered CSV record and check and type its fields.
 
 Spark's own CSV reader guesses its way through broken quoting and accepts padded or signed numbers,
 so it cannot tell which records are bad. These expressions follow the delivery format to the letter.
@@ -6,9 +6,13 @@ so it cannot tell which records are bad. These expressions follow the delivery f
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparehouse.schemas import Field, Table
+
 # A field has no double quote, or is enclosed in them with the inner ones doubled. The quantifiers are
 # possessive, so matching takes linear time and no stack, however long the field is.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -17,13 +21,20 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_TEXT = rf'"?+((?<="){_QUOTED_TEXT}|[^",]*+)"?+,'
 
 # How a value of each type is written. Whether it is in range is left to the cast.
-_VALUE_PATTERNS = {
+_WRITTEN_AS = {
     "int": "-?[0-9]+",
     "bigint": "-?[0-9]+",
     "decimal": r"-?[0-9]+(\.[0-9]+)?",
     "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
+# Values that are in range on their face: numbers with a digit to spare, and days that every year has.
+_PLAINLY_IN_RANGE = {
+    "int": "-?[0-9]{1,9}+",
+    "bigint": "-?[0-9]{1,18}+",
+    "date": "[1-9][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?<!02-29|02-3.|0[469]-31|11-31)",
+}
+
 
 def split_fields(record: Column) -> Column:
     """A record's fields without their enclosing quotes; null if the quoting is broken."""
@@ -36,21 +47,33 @@ def field_text(raw: Column) -> Column:
     return F.when(raw != "", F.replace(raw, F.lit('""'), F.lit('"')))
 
 
+def field_value(raw: Column, sql_type: str) -> Column:
+    """The value of an element of ``split_fields`` that is known to be empty or of the type."""
+    return field_text(raw) if sql_type == "string" else F.when(raw != "", raw.try_cast(sql_type))
+
+
 def typed_value(text: Column, sql_type: str) -> Column:
-    """The text as a value of the type; null if it is not written as one or does not fit."""
-    if sql_type == "string":
-        return text
-    pattern = _VALUE_PATTERNS[sql_type.partition("(")[0]]
+    """Any text as a number or date of the type; null if it is not written as one or does not fit."""
+    pattern = _WRITTEN_AS[sql_type.partition("(")[0]]
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(sql_type))
 
 
-def broken_field_rule(text: Column, value: Column, required: Column | bool, width: Column | int | None) -> Column:
-    """``not_null``, ``max_length`` or ``type``, for a field's text and typed value; null if it is in order.
+def is_plainly_valid(record: Column, table: Table) -> Column:
+    """True of nearly all valid records of a table and of no others, at the cost of one pattern match.
 
-    No field can break two of these. ``width`` is null for a column that is not text.
+    It is false where only arithmetic can tell, as for a leap day or an amount that must be rounded.
     """
-    return (
-        F.when(text.isNull(), F.when(F.lit(required), "not_null"))
-        .when(F.length(text) > width, "max_length")
-        .when(value.isNull(), "type")
-    )
+    return record.rlike(r"\A" + ",".join(map(_plain_field, table.fields)) + r"\z")
+
+
+def _plain_field(field: Field) -> str:
+    if field.type == "string":
+        length = f"{{{int(field.required)},{field.width}}}+"
+        return f'(?:[^",]{length}|"(?:[^"]|""){length}")'
+    if field.type in _PLAINLY_IN_RANGE:
+        value = _PLAINLY_IN_RANGE[field.type]
+    else:
+        precision, scale = map(int, re.findall("[0-9]+", field.type))
+        value = rf"-?[0-9]{{1,{precision - scale}}}+(?:\.[0-9]{{1,{scale}}}+)?"
+    forms = [value, f'"{value}"'] if field.required else [value, "", f'"{value}"', '""']
+    return f"(?:{'|'.join(forms)})"

@@ -45,6 +45,10 @@ class Period:
         """A test on the bare column, so that it is pushed down to the scan."""
         return as_column(day).between(self.first, self.last)
 
+    def ends_week(self, day: ColumnOrName) -> Column:
+        """Whether a day is the last of one of this period's weeks."""
+        return self.contains(day) & (F.datediff(F.lit(self.last), day) % 7 == 0)
+
     def index(self, day: ColumnOrName, step_days: int = 7) -> Column:
         """The number, from 0, of the step that a day of this period falls in."""
         return F.floor(F.datediff(day, F.lit(self.first)) / step_days).cast("int")

@@ -11,11 +11,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import flag, only_if, sums
+from sparehouse.functions.columns import first_match, flag, only_if, sums
+from sparehouse.functions.exact import money_or_zero
 from sparehouse.functions.periods import Period, last_saturday
 from sparehouse.operators.ranking import running_sum
 from sparehouse.operators.returns import RETURN_WINDOW_DAYS
-from sparehouse.operators.rows import broken_rules
+from sparehouse.operators.rows import broken_rules, union_all
+from sparehouse.operators.totals import revenue_by
 
 SALES_LINE_RULES = {
     "missing_value": (
@@ -66,9 +68,8 @@ def snapshot_audit(snapshots: DataFrame, skus: DataFrame, as_of: date, weeks: in
     """For each SKU: the weeks missing or repeated in its stock record, and rows that contradict themselves."""
     calendar = Period.weeks_until(last_saturday(as_of), weeks)
     units, week = F.col("units_on_hand"), F.col("cell.week")
-    on_calendar = calendar.contains("week_ending") & (F.datediff(F.lit(calendar.last), "week_ending") % 7 == 0)
     # Grouping by the bare id would rely on the join's partitions, and so forbid splitting a hot SKU in it.
-    cell = F.struct("sku_id", only_if(on_calendar, "week_ending").alias("week"))
+    cell = F.struct("sku_id", only_if(calendar.ends_week("week_ending"), "week_ending").alias("week"))
     per_sku = (
         snapshots.join(skus.select("sku_id", "unit_cost"), "sku_id")
         .groupBy(cell.alias("cell"))
@@ -87,3 +88,49 @@ def snapshot_audit(snapshots: DataFrame, skus: DataFrame, as_of: date, weeks: in
         )
     )
     return skus.select("sku_id").join(per_sku, "sku_id", "left").fillna({"missing_weeks": weeks}).fillna(0)
+
+
+def revenue_tie_out(sales: DataFrame, skus: DataFrame, customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Why the revenue reports show different totals: the lines that each one counts, and those it leaves out.
+
+    ``outcome`` is ``counted`` or the first reason for leaving a line out, so the rows of every report add
+    up to all sales. The ABC and return-rate reports count the same lines as ``sku_pareto``.
+    """
+    known = F.lit(True).alias("known")
+    by_sku = revenue_by(sales, "sku_id", F.isnull("order_date").alias("undated")).join(
+        skus.select("sku_id", "category", known), "sku_id", "left"
+    )
+    by_customer = revenue_by(sales, "customer_id").join(customers.select("customer_id", known), "customer_id", "left")
+    by_state = revenue_by(sales, "state_code").join(locations.select("*", known), "state_code", "left")
+    reports = {
+        "revenue_trend_yoy": (
+            by_sku,
+            {"unknown_sku": "known IS NULL", "no_category": "category IS NULL", "no_order_date": "undated"},
+        ),
+        "sku_pareto": (by_sku, {"unknown_sku": "known IS NULL"}),
+        "customer_concentration": (by_customer, {"unknown_customer": "known IS NULL"}),
+        "regional_penetration": (by_state, {"unknown_state": "known IS NULL", "no_region": "region IS NULL"}),
+    }
+
+    def tie_out(report: str) -> DataFrame:
+        totals, reasons = reports[report]
+        outcome = first_match(((F.expr(condition), reason) for reason, condition in reasons.items()), "counted")
+        return totals.select(F.lit(report).alias("report"), outcome.alias("outcome"), "lines", "revenue")
+
+    return (
+        union_all(map(tie_out, reports))
+        .groupBy("report", "outcome")
+        .agg(*sums("lines"), money_or_zero(F.sum("revenue")).alias("revenue"))
+        .orderBy("report", "outcome")
+    )
+
+
+def days_on_hand_check(turns: DataFrame, factor: int = 2) -> DataFrame:
+    """The SKUs of ``inventory_turns`` for which one figure for days on hand is over ``factor`` times the other.
+
+    One follows from sales and the other is the planners' estimate, so a gap points to an outdated estimate.
+    """
+    calculated, reported = F.col("days_on_hand_calc"), F.col("days_on_hand_reported")
+    finding = F.when(calculated > factor * reported, "understated").when(reported > factor * calculated, "overstated")
+    compared = turns.select("sku_id", "category", calculated, reported, finding.alias("finding"))
+    return compared.where("finding IS NOT NULL").orderBy("sku_id")

@@ -54,7 +54,7 @@ class Baskets:
             sizes = staged(items.groupBy("basket").agg(F.count("*").alias("size")))
             bulk = staged(items.join(sizes, "basket"))
             lines = lines.join(large, "fingerprint", "left_anti")
-        return cls(checkpointed(_sku_lists(lines, *ORDER_COLUMNS).select("skus")), bulk, block_size)
+        return cls(staged(_sku_lists(lines, "fingerprint", *ORDER_COLUMNS).select("skus")), bulk, block_size)
 
     def count(self) -> int:
         return self.ordinary.count() + (0 if self.bulk is None else self.bulk.select("basket").distinct().count())

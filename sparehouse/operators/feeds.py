@@ -14,7 +14,7 @@ from sparehouse.functions.exact import money_or_zero
 from sparehouse.functions.periods import month_start, utc_day
 from sparehouse.operators.pricing import discounted_price, price_order_lines
 from sparehouse.operators.rows import latest
-from sparehouse.schemas import SALES
+from sparehouse.schemas import DELETED, SALES
 
 EVENT_ORDER = ("event_time", "event_id")
 CANCEL = "cancel"
@@ -53,7 +53,7 @@ def open_ledger(sales: DataFrame) -> DataFrame:
     """
     return sales.withColumns(
         {
-            "outcome": F.lit("kept"),
+            DELETED: F.lit(False),
             "originally": F.lit(True),
             "event_time": F.lit(None).cast("timestamp"),
             "event_id": F.lit(None).cast("bigint"),
@@ -75,11 +75,10 @@ def ledger_changes(ledger: DataFrame, decided: DataFrame, skus: DataFrame) -> Da
     # Within a struct, null sorts first, so every event is later than that of a line which no event has set.
     newer = decided.join(seen, "transaction_id", "left").where(~is_true(F.struct(*EVENT_ORDER) <= replaces.event))
     price = F.col("unit_price").try_cast(SALES.type_of("unit_price"))
-    outcome = F.when(F.col("event_type") == CANCEL, "cancelled").when(replaces.originally, "updated")
     derived = {
         "unit_price": price,
         "revenue": (F.col("units_shipped") * price).try_cast(SALES.type_of("revenue")),
-        "outcome": outcome.otherwise("inserted"),
+        DELETED: F.col("event_type") == CANCEL,
         "originally": is_true(replaces.originally),
         "order_month": month_start("order_date"),
     }
@@ -88,7 +87,8 @@ def ledger_changes(ledger: DataFrame, decided: DataFrame, skus: DataFrame) -> Da
 
 def live_lines(ledger: DataFrame) -> DataFrame:
     """The sales table that a ledger stands for, with each line's ``outcome``: kept, updated or inserted."""
-    return ledger.where("outcome <> 'cancelled'").select(*SALES.columns, "outcome")
+    outcome = F.when(F.isnull("event_id"), "kept").when(F.col("originally"), "updated").otherwise("inserted")
+    return ledger.where(~F.col(DELETED)).select(*SALES.columns, outcome.alias("outcome"))
 
 
 def order_book(events: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparehouse.functions.columns import ColumnOrName
 from sparehouse.functions.exact import as_decimal
 from sparehouse.operators.ranking import number_rows
-from sparehouse.sources.scratch import checkpointed
+from sparehouse.sources.scratch import staged
 
 _DIGESTS = 16**32
 
@@ -28,9 +28,9 @@ def assign_ids(
 def sample_shipped_lines(sales: DataFrame, rate: float = 0.05, seed: int = 42) -> DataFrame:
     """A repeatable sample of shipped lines, as many as ``rate`` of all lines, rounded down.
 
-    The lines with the smallest seeded MD5 digests are taken. Digests are uniform, so nearly the right
-    bound on them is known beforehand and only the lines under it are sorted. If these turn out too
-    few, the bound is raised.
+    The lines with the smallest seeded MD5 digests are taken. Digests are uniform, so the last one to be
+    taken lies in a narrow band that is known beforehand. Lines below the band are in, and only those inside
+    it are sorted. If the counts show that the band was missed, it is widened.
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"The sampling rate is a fraction from 0 to 1, not {rate}.")
@@ -40,13 +40,21 @@ def sample_shipped_lines(sales: DataFrame, rate: float = 0.05, seed: int = 42) -
     if wanted >= eligible:
         return sales.where(has_shipped)
 
-    drawn = sales.where(has_shipped).withColumn("_digest", F.md5(F.concat(F.lit(f"{seed}:"), "transaction_id")))
-    share = (wanted + 4 * sqrt(wanted)) / eligible
+    seeded_id = F.concat_ws(":", F.lit(str(seed)), "transaction_id")
+    drawn = sales.where(has_shipped).withColumn("_digest", F.md5(seeded_id))
+    digest, margin = F.col("_digest"), 4 * sqrt(wanted) + 1
     while True:
-        bound = min(int(share * _DIGESTS), _DIGESTS - 1)
-        candidates = checkpointed(drawn.where(F.col("_digest") <= f"{bound:032x}"))
-        if share >= 1 or candidates.count() >= wanted:
+        lowest, highest = (_digest_at((wanted + offset) / eligible) for offset in (-margin, margin))
+        candidates = staged(drawn.where(digest <= highest))
+        certain, possible = candidates.agg(F.count_if(digest < lowest), F.count("*")).first()
+        if certain <= wanted <= possible:
             break
-        share *= 2
-    ranked = number_rows(candidates, ["_digest", "transaction_id"], "_position")
-    return ranked.where(F.col("_position") < wanted).select(*sales.columns)
+        margin *= 4
+    band = number_rows(candidates.where(digest >= lowest), [digest, "transaction_id"], "_position")
+    last_taken = band.where(F.col("_position") < wanted - certain).select(*sales.columns)
+    return candidates.where(digest < lowest).select(*sales.columns).union(last_taken)
+
+
+def _digest_at(share: float) -> str:
+    """The digest that this share of all possible ones lies below."""
+    return f"{min(max(int(share * _DIGESTS), 0), _DIGESTS - 1):032x}"

@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import first_match, only_if
-from sparehouse.functions.csv_fields import broken_field_rule, field_text, typed_value
-from sparehouse.operators.records import MALFORMED, split_records
+from sparehouse.functions.columns import only_if
+from sparehouse.operators.records import MALFORMED, checked_records
 from sparehouse.operators.rows import constant_rows, union_all
 from sparehouse.schemas import WAREHOUSE_TABLES, Table
 
@@ -44,12 +43,6 @@ def control_total(column: str) -> Column:
     return F.zeroifnull(F.sum(column)).cast("decimal(28,2)").alias("control_total")
 
 
-def delivered_keys(lines: DataFrame) -> DataFrame:
-    """``table_name`` and ``key`` of every delivered record that is not malformed."""
-    key = field_text(F.col("fields")[0])
-    return split_records(lines).where("fields IS NOT NULL").select("table_name", key.alias("key"))
-
-
 def stored_keys(tables: Tables) -> DataFrame:
     """``table_name`` and ``key`` of every row of typed tables."""
     return union_all(
@@ -59,7 +52,7 @@ def stored_keys(tables: Tables) -> DataFrame:
 
 
 def primary_key_check(keys: DataFrame) -> DataFrame:
-    """Missing and repeated keys in each of the seven tables, from ``delivered_keys`` or ``stored_keys``.
+    """Missing and repeated keys in each of the seven tables, from ``records.delivered_keys`` or ``stored_keys``.
 
     ``duplicate_keys`` counts the keys that repeat, and ``surplus_rows`` their rows beyond the first.
     """
@@ -84,35 +77,23 @@ def column_contract_check(lines: DataFrame) -> DataFrame:
     """Count the delivered fields that break each column's ``not_null``, ``max_length`` or ``type`` rule.
 
     Every rule has a row, even without violations. Malformed records count once, under column ``*``.
-    The fields of all seven tables are checked in one pass, against a lookup of the declared columns.
     """
-    spark = lines.sparkSession
-    columns = [(table, position, field) for table in WAREHOUSE_TABLES for position, field in enumerate(table.fields)]
-    declared = constant_rows(
-        spark,
-        ["table_name", "position", "column_name", "type", "width", "required"],
-        ((table.name, at, field.name, field.type, field.width, field.required) for table, at, field in columns),
-    )
-    rule_key = ["table_name", "column_name", "rule"]
-    rules = [(table.name, "*", MALFORMED) for table in WAREHOUSE_TABLES]
-    rules += [(table.name, field.name, rule) for table, _, field in columns for rule in field.rules]
-
-    text = F.col("text")
-    types = sorted({field.type for _, _, field in columns})
-    typed = first_match(((F.col("type") == name) & typed_value(text, name).isNotNull(), text) for name in types)
-    field_rule = broken_field_rule(text, typed, F.col("required"), F.col("width"))
     found = (
-        split_records(lines)
-        .select("table_name", F.posexplode_outer("fields").alias("position", "raw"))
-        .join(F.broadcast(declared), ["table_name", "position"], "left")
-        .withColumn("text", field_text(F.col("raw")))
-        .withColumn("rule", F.when(F.isnull("position"), MALFORMED).otherwise(field_rule))
-        .where("rule IS NOT NULL")
-        .fillna({"column_name": "*"})
-        .groupBy(*rule_key)
+        checked_records(lines)
+        # Plain ``explode`` would have Spark check each record a second time, to skip the empty lists early.
+        .select("table_name", F.explode_outer("faults").alias("fault"))
+        .groupBy("table_name", "fault")
         .agg(F.count("*").alias("violations"))
     )
-    return constant_rows(spark, rule_key, rules).join(found, rule_key, "left").fillna(0)
+    rules = [(table.name, "*", MALFORMED, MALFORMED) for table in WAREHOUSE_TABLES]
+    rules += [
+        (table.name, field.name, rule, f"{field.name}: {rule}")
+        for table in WAREHOUSE_TABLES
+        for field in table.fields
+        for rule in field.rules
+    ]
+    listed = constant_rows(lines.sparkSession, ["table_name", "column_name", "rule", "fault"], rules)
+    return listed.join(found, ["table_name", "fault"], "left").drop("fault").fillna(0)
 
 
 def missing_parents(tables: Tables) -> DataFrame:
@@ -180,3 +161,25 @@ def text_profile(fields: DataFrame) -> DataFrame:
         for position, name in enumerate(fields.columns, start=1)
     )
     return fields.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def compare_copy(original: DataFrame, copy: DataFrame, by: Column) -> DataFrame:
+    """Per group, count the rows that are ``intact`` in a copy, ``missing`` from it or ``unexpected`` in it.
+
+    A changed row is both missing and unexpected. Empty text equals null, since CSV cannot tell them apart.
+    Only a digest of each row is shuffled.
+    """
+    values = (F.nullif(name, F.lit("")).alias(name) if kind == "string" else name for name, kind in original.dtypes)
+    digest = F.unhex(F.md5(F.to_json(F.struct(*values)))).alias("digest")
+    sides = original.select(by, digest, F.lit(False).alias("copied")).union(copy.select(by, digest, F.lit(True)))
+    group, matched = sides.columns[0], F.least("originals", "copies")
+    return (
+        sides.groupBy(group, "digest")
+        .agg(F.count_if(~F.col("copied")).alias("originals"), F.count_if("copied").alias("copies"))
+        .groupBy(group)
+        .agg(
+            F.sum(matched).alias("intact"),
+            F.sum(F.col("originals") - matched).alias("missing"),
+            F.sum(F.col("copies") - matched).alias("unexpected"),
+        )
+    )

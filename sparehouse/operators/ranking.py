@@ -9,12 +9,13 @@ later step, and every retry of one, sees the same cut.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import ColumnOrName
+from sparehouse.operators.rows import constant_rows
 from sparehouse.sources.scratch import checkpointed
 
 # A group is hot if it has more than MIN_HOT_ROWS rows and also more than one in MAX_HOT_GROUPS of all
@@ -117,13 +118,14 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], column: str =
     """Add each row's position in the given order, from 0 and without gaps. Rows are shuffled once."""
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     sliced = checkpointed(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    slice_id = F.shiftright("_row", _ROW_BITS).cast("int")
-    row_in_slice = F.col("_row").bitwiseAND(2**_ROW_BITS - 1)
-
-    # One count per slice is collected.
-    sizes = dict(sliced.groupBy(slice_id).count().collect())
-    starts = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))], dtype=np.int64)
-    return sliced.withColumn(column, F.lit(starts)[slice_id] + row_in_slice).drop("_row")
+    sliced = sliced.withColumn("_slice", F.shiftright("_row", _ROW_BITS))
+
+    # One count per slice is collected, and one starting position per slice is broadcast.
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    starts = constant_rows(rows.sparkSession, ["_slice", "_start"], enumerate(firsts))
+    position = F.col("_start") + F.col("_row").bitwiseAND(2**_ROW_BITS - 1)
+    return sliced.join(F.broadcast(starts), "_slice").withColumn(column, position).drop("_slice", "_start", "_row")
 
 
 def count_below(rows: DataFrame, value: str, group_by: Sequence[str]) -> DataFrame:

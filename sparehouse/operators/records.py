@@ -1,17 +1,22 @@
 """From the lines of delivered CSV files to typed, checked records.
 
 The input has the columns of ``schemas.CSV_LINES``: one row per line, with its table, file and number.
+A record is a line that is neither the header nor blank. It is malformed if its quoting is broken or it
+has the wrong number of fields, and valid if it is not malformed and no field breaks a rule of its
+column. Each record is judged alone, so none of this shuffles.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import first_match, only_if
-from sparehouse.functions.csv_fields import broken_field_rule, field_text, split_fields, typed_value
+from sparehouse.functions.columns import first_match
+from sparehouse.functions.csv_fields import field_text, field_value, is_plainly_valid, split_fields, typed_value
 from sparehouse.operators.rows import union_all
 from sparehouse.schemas import CSV_LINES, WAREHOUSE_TABLES, Table
 
@@ -20,53 +25,65 @@ REPEATED = "repeated key"
 ORPHANED = "orphaned"
 
 
-def split_records(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
-    """The records of these tables, without headers and blank lines, each with its array of ``fields``.
+def valid_records(lines: DataFrame, table: Table, origin: Sequence[str] = ("record_id",)) -> DataFrame:
+    """One table's valid records: the ``origin`` columns of the line, then the table's typed columns.
 
-    ``fields`` is null for a malformed record: one with broken quoting or the wrong number of fields.
+    Keys are not compared here; see ``key_faults``.
     """
-    name, text = F.col("table_name"), F.col("line_text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    expected = first_match((name == table.name, len(table.fields)) for table in tables)
+    fields = F.col("fields")
+    typed = (field_value(F.get(fields, at), field.type).alias(field.name) for at, field in enumerate(table.fields))
     return (
-        lines.where(name.isin([table.name for table in tables]) & (F.col("line_no") > 1) & ~text.isin("", "\r"))
-        # A generator's output is never inlined into later filters, so each line is split only once.
-        .withColumn("fields", F.explode(F.array(split_fields(record))))
-        .withColumn("fields", only_if(F.size("fields") == expected, "fields"))
+        checked_records(lines, [table])
+        .where(F.size("faults") == 0)
+        .withColumn("fields", split_fields(F.col("record")))
+        .select(*origin, *typed)
     )
 
 
-def parse_records(lines: DataFrame, table: Table) -> DataFrame:
-    """One table's records with the line's columns, the table's typed columns and a ``reason``.
+def invalid_records(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+    """The other records as they were delivered, each with its first fault as ``reason``."""
+    faulty = checked_records(lines, tables).where(F.size("faults") > 0)
+    return faulty.select(*CSV_LINES.columns, F.get("faults", 0).alias("reason"))
 
-    ``reason`` is null for a valid record. Otherwise it names the first fault, as in ``order_date: type``,
-    and only then is ``line_text`` kept. Keys are not compared here; see ``key_faults``.
-    """
-    fields = F.col("fields")
-    texts, values, faults = {}, {}, [F.when(fields.isNull(), MALFORMED)]
-    for position, field in enumerate(table.fields):
-        text = F.col(f"_text_{position}")
-        texts[f"_text_{position}"] = field_text(fields[position])
-        values[field.name] = typed_value(text, field.type)
-        rule = broken_field_rule(text, F.col(field.name), field.required, field.width)
-        faults.append(F.concat(F.lit(f"{field.name}: "), rule))
-    return (
-        split_records(lines, [table])
-        .withColumns(texts)
-        .withColumns(values)
-        .select(*lines.columns, *table.columns, F.coalesce(*faults).alias("reason"))
-        .withColumn("line_text", only_if(F.isnotnull("reason"), "line_text"))
-    )
 
+def checked_records(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
+    """The records of these tables, each with the list of its ``faults`` in column order.
 
-def accepted(records: DataFrame, table: Table) -> DataFrame:
-    """``record_id`` and the typed columns of the records that have no fault."""
-    return records.where("reason IS NULL").select("record_id", *table.columns)
+    A fault is ``malformed``, which then stands alone, or a column and its rule, as in ``order_date: type``.
+    Only the few records that are not plainly valid are taken apart field by field.
+    """
+    name, record = F.col("table_name"), F.col("record")
+    fields, declared = split_fields(record), _declared_columns(tables)[name]
+    types = sorted({field.type for table in tables for field in table.fields} - {"string"})
+
+    def fault(raw: Column, column: Column) -> Column:
+        text = field_text(raw)
+        mistyped = first_match(((column["type"] == kind, typed_value(text, kind).isNull()) for kind in types), False)
+        rule = (
+            F.when(text.isNull(), F.when(column["required"], "not_null"))
+            .when(F.length(text) > column["width"], "max_length")
+            .when(mistyped, "type")
+        )
+        return F.concat(column["name"], F.lit(": "), rule)
+
+    faults = (
+        F.when(first_match((name == table.name, is_plainly_valid(record, table)) for table in tables), F.array())
+        .when(F.size(fields) == F.size(declared), F.array_compact(F.zip_with(fields, declared, fault)))
+        .otherwise(F.array(F.lit(MALFORMED)))
+    )
+    return _records(lines, tables).withColumn("faults", faults)
 
 
-def rejected(records: DataFrame) -> DataFrame:
-    """The other records as they were delivered, with file, line and reason."""
-    return records.where("reason IS NOT NULL").select(*CSV_LINES.columns, "reason")
+def delivered_keys(lines: DataFrame) -> DataFrame:
+    """``table_name`` and ``key`` of every record that is not malformed."""
+    expected = first_match((F.col("table_name") == table.name, len(table.fields)) for table in WAREHOUSE_TABLES)
+    return (
+        _records(lines, WAREHOUSE_TABLES)
+        # A generator's output is never inlined into the filter, so each record is split only once.
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("record")))))
+        .where(F.size("fields") == expected)
+        .select("table_name", field_text(F.get("fields", 0)).alias("key"))
+    )
 
 
 def key_faults(valid: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
@@ -83,3 +100,17 @@ def key_faults(valid: DataFrame, table: Table, parents: Mapping[Table, DataFrame
         rows.select("record_id", F.lit(number).alias("check")) for number, rows in enumerate(failures.values())
     )
     return failed.groupBy("record_id").agg(F.lit(list(failures))[F.min("check")].alias("reason"))
+
+
+def _records(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The lines that are records of these tables, with ``record``, their text without a final carriage return."""
+    text, names = F.col("line_text"), [table.name for table in tables]
+    is_record = F.col("table_name").isin(names) & (F.col("line_no") > 1) & ~text.isin("", "\r")
+    record = F.when(text.endswith("\r"), F.substring(text, 1, F.length(text) - 1)).otherwise(text)
+    return lines.where(is_record).withColumn("record", record)
+
+
+def _declared_columns(tables: Sequence[Table]) -> Column:
+    """A constant map from each table's name to the list of its columns."""
+    declared = json.dumps({table.name: list(map(asdict, table.fields)) for table in tables})
+    return F.from_json(F.lit(declared), "map<string,array<struct<name:string,type:string,width:int,required:boolean>>>")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparehouse.functions.columns import is_true, only_if
 from sparehouse.functions.exact import money, money_or_zero, percent, sum_cents
 from sparehouse.operators.totals import category_rollup, returns_by, sales_by_sku
+from sparehouse.schemas import RETURNS
 
 # Reasons for which goods go straight back on the shelf, and those for which they must pass inspection.
 RESTOCKED_REASONS = ("Overstock", "Duplicate Order")
@@ -45,6 +46,12 @@ def value_returns(requests: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def as_booked(valued: DataFrame) -> DataFrame:
+    """A result of ``value_returns`` in the types of the returns table. An amount that does not fit becomes null."""
+    flagged = valued.withColumn("restockable", F.col("restockable").cast("int"))
+    return flagged.select(*(F.col(field.name).try_cast(field.type).alias(field.name) for field in RETURNS.fields))
+
+
 def mark_returned(lines: DataFrame, returns: DataFrame, column: str = "returned") -> DataFrame:
     """Add a column that tells whether any of ``returns`` names the sales line."""
     sent_back = returns.select("transaction_id").distinct().withColumn(column, F.lit(True))

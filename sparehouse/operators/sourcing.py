@@ -1,4 +1,4 @@
-"""Suppliers' offers: lead times, purchase proposals and dependence on each supplier."""
+"""Suppliers' offers: lead times, purchase proposals, and how far and how well each supplier is relied on."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import only_if
-from sparehouse.functions.exact import HUNDREDTH, money, money_or_zero
+from sparehouse.functions.columns import only_if, sums
+from sparehouse.functions.exact import HUNDREDTH, money, money_or_zero, percent
 from sparehouse.functions.periods import Period
 from sparehouse.operators.stock import latest_snapshot
-from sparehouse.operators.totals import sales_by_sku
+from sparehouse.operators.totals import returns_by, sales_by_sku, stockouts_by_sku
 
 # A duty that can be calculated with: a plain percentage such as 7, 12.5 or 12.5%.
 _TARIFF_PATTERN = r"\A([0-9]{1,3}(?:\.[0-9]{1,4})?)%?\z"
@@ -88,3 +88,37 @@ def supplier_exposure(
         *(money_or_zero(amount).alias(amount) for amount in ("revenue", "sole_source_revenue", "cogs")),
         money(money_or_zero("cogs") * tariff_pct * HUNDREDTH).alias("tariff_cost"),
     )
+
+
+def supplier_scorecard(
+    suppliers: DataFrame,
+    offers: DataFrame,
+    skus: DataFrame,
+    sales: DataFrame,
+    returns: DataFrame,
+    snapshots: DataFrame,
+    as_of: date,
+) -> DataFrame:
+    """Each supplier's ratings beside the 52-week fill, return and stockout rates of the SKUs it is quickest for."""
+    year = Period.weeks_until(as_of)
+    supplied = (
+        best_offers(offers, suppliers)
+        .join(skus.select("sku_id"), "sku_id")
+        .join(sales_by_sku(sales.where(year.contains("order_date"))), "sku_id", "left")
+        .join(returns_by(returns.where(year.contains("return_date")), "sku_id"), "sku_id", "left")
+        .join(stockouts_by_sku(snapshots.where(year.contains("week_ending"))), "sku_id", "left")
+        .groupBy("supplier_id")
+        .agg(
+            F.count("*").alias("skus"),
+            *sums("units_ordered", "units_shipped", "units_returned", "stockouts", "known_flags"),
+        )
+    )
+    return suppliers.join(supplied, "supplier_id", "left").select(
+        "supplier_id",
+        "quality_score",
+        "on_time_delivery_pct",
+        F.zeroifnull("skus").alias("skus"),
+        percent("units_shipped", "units_ordered").alias("fill_rate_pct"),
+        percent(F.zeroifnull("units_returned"), "units_shipped").alias("return_rate_pct"),
+        percent("stockouts", "known_flags").alias("stockout_pct"),
+    )

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.defaults import CARRYING_PCT
-from sparehouse.functions.columns import flag, is_true, only_if
-from sparehouse.functions.exact import HUNDREDTH, Percent, as_decimal, money, percent, ratio
-from sparehouse.functions.periods import Period
+from sparehouse.functions.columns import is_true, only_if
+from sparehouse.functions.exact import HUNDREDTH, Percent, as_decimal, money, money_or_zero, percent, ratio, sum_cents
+from sparehouse.functions.periods import Period, last_saturday
 from sparehouse.operators.rows import latest
-from sparehouse.operators.totals import sales_by_sku, stock_by_sku
+from sparehouse.operators.totals import sales_by_sku, stock_by_sku, stockouts_by_sku
 
 
 def stock_readings(snapshots: DataFrame, *extra: str) -> DataFrame:
@@ -57,14 +57,35 @@ def inventory_turns(sales: DataFrame, skus: DataFrame, snapshots: DataFrame) ->
     )
 
 
+def stock_value_trend(
+    snapshots: DataFrame, skus: DataFrame, as_of: date, weeks: int = 52, carrying_pct: Percent = CARRYING_PCT
+) -> DataFrame:
+    """The money tied up in each category's stock on each Saturday, and what that week of holding it costs.
+
+    A week that was recorded twice counts once. ``value_change`` is null if the week before has no record.
+    """
+    calendar = Period.weeks_until(last_saturday(as_of), weeks)
+    value = F.col("inventory_value")
+    week_before = Window.partitionBy("category").orderBy(F.unix_date("week_ending")).rangeBetween(-7, -7)
+    return (
+        stock_readings(snapshots.where(calendar.ends_week("week_ending")), "inventory_value")
+        .join(skus.select("sku_id", "category"), "sku_id")
+        .groupBy("category", "week_ending")
+        .agg(
+            F.count("*").alias("skus"),
+            F.count_if(F.col("units_on_hand") <= 0).alias("skus_without_stock"),
+            money_or_zero(sum_cents(value)).alias("inventory_value"),
+        )
+        .withColumn("value_change", money(value - F.max(value).over(week_before)))
+        .withColumn("carrying_cost", ratio(value * as_decimal(carrying_pct), F.lit(100 * 52), scale=2, precision=22))
+        .orderBy("category", "week_ending")
+    )
+
+
 def stockout_frequency(snapshots: DataFrame, skus: DataFrame, sales: DataFrame) -> DataFrame:
     """How often each stocked SKU was flagged out of stock, of the readable flags, beside its fill rate."""
-    out = flag("stockout_flag")
-    flagged = snapshots.groupBy("sku_id").agg(
-        F.count("*").alias("snapshots"), F.count_if(out).alias("stockouts"), F.count(out).alias("known_flags")
-    )
     return (
-        skus.join(flagged, "sku_id")
+        skus.join(stockouts_by_sku(snapshots), "sku_id")
         .join(sales_by_sku(sales), "sku_id", "left")
         .select(
             "sku_id",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.defaults import OVERALL_LABEL
-from sparehouse.functions.columns import sums
+from sparehouse.functions.columns import flag, sums
 from sparehouse.functions.exact import sum_cents
 
 
@@ -47,6 +47,14 @@ def stock_by_sku(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def stockouts_by_sku(snapshots: DataFrame) -> DataFrame:
+    """Each SKU's ``snapshots``, the ``known_flags`` among them, and the ``stockouts`` that these report."""
+    out = flag("stockout_flag")
+    return snapshots.groupBy("sku_id").agg(
+        F.count("*").alias("snapshots"), F.count_if(out).alias("stockouts"), F.count(out).alias("known_flags")
+    )
+
+
 def category_rollup(per_sku: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregates per ``category`` and overall. ``is_total`` tells the overall row from a null category."""
     return (

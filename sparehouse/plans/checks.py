@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
-from sparehouse.operators import audits, duplicates, quality, regions
+from sparehouse.operators import audits, duplicates, quality, records, regions, stock
 from sparehouse.schemas import LINKED_TABLES
 from sparehouse.sources.scratch import staged
 from sparehouse.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and repeated primary keys in the delivered files."""
-    return quality.primary_key_check(quality.delivered_keys(Warehouse(spark, data_dir).csv_lines))
+    return quality.primary_key_check(records.delivered_keys(Warehouse(spark, data_dir).csv_lines))
 
 
 def stored_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,15 @@ def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines keyed more than once, and whether each came back for that reason."""
     data = Warehouse(spark, data_dir)
     return duplicates.duplicate_order_lines(data.sales, data.returns)
+
+
+def revenue_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and revenue that each revenue report counts, and what it leaves out for which reason."""
+    data = Warehouse(spark, data_dir)
+    return audits.revenue_tie_out(data.sales, data.skus, data.customers, data.locations)
+
+
+def days_on_hand_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs whose recorded days on hand are off by more than a factor of two from what their sales imply."""
+    data = Warehouse(spark, data_dir)
+    return audits.days_on_hand_check(stock.inventory_turns(data.sales, data.skus, data.snapshots))

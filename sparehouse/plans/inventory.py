@@ -77,6 +77,12 @@ def inventory_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.inventory_turns(data.sales, data.skus, data.snapshots)
 
 
+def stock_value_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The value of each category's stock week by week, with its change and its carrying cost."""
+    data = Warehouse(spark, data_dir)
+    return stock.stock_value_trend(data.snapshots, data.skus, as_of)
+
+
 def stockout_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each SKU was flagged out of stock, beside its fill rate."""
     data = Warehouse(spark, data_dir)
@@ -194,3 +200,11 @@ def supplier_exposure(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     """The revenue, cost and duty that depend on each supplier, and how much has no second source."""
     data = Warehouse(spark, data_dir)
     return sourcing.supplier_exposure(data.suppliers, data.offers, data.skus, data.sales, as_of)
+
+
+def supplier_scorecard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each supplier's ratings beside the fill, return and stockout rates of the SKUs that it supplies."""
+    data = Warehouse(spark, data_dir)
+    return sourcing.supplier_scorecard(
+        data.suppliers, data.offers, data.skus, data.sales, data.returns, data.snapshots, as_of
+    )

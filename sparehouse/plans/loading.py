@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparehouse.functions.periods import month_start
 from sparehouse.operators import keys, quality
-from sparehouse.operators.records import ORPHANED, REPEATED, accepted, key_faults, parse_records, rejected
+from sparehouse.operators.records import ORPHANED, REPEATED, invalid_records, key_faults, valid_records
 from sparehouse.operators.regions import remap_region
 from sparehouse.operators.rows import union_all
 from sparehouse.schemas import LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES, Table
@@ -64,17 +65,16 @@ def full_refresh(lines: DataFrame, target: Warehouse, strict: bool = False, data
 def _screen(lines: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
     """The rows to load into each table, and all other records with the reason why they are not.
 
-    Records are parsed once. The key checks pass on only the ids of those that fail, and children are
+    Records are typed once. The key checks pass on only the ids of those that fail, and children are
     checked against the parents that passed.
     """
     spark = lines.sparkSession
-    records = side_by_side(spark, lambda table: staged(parse_records(lines, table)), WAREHOUSE_TABLES)
-    valid = {table: accepted(rows, table) for table, rows in records.items()}
+    valid = side_by_side(spark, lambda table: staged(valid_records(lines, table)), WAREHOUSE_TABLES)
     good, faults = {}, {}
     for tier in LOAD_TIERS:
         faults |= side_by_side(spark, lambda table: staged(key_faults(valid[table], table, good)), tier)
         good |= {table: valid[table].join(faults[table], "record_id", "left_anti").drop("record_id") for table in tier}
-    return good, union_all([*map(rejected, records.values()), lines.join(union_all(faults.values()), "record_id")])
+    return good, invalid_records(lines).unionByName(lines.join(union_all(faults.values()), "record_id"))
 
 
 def _load_audit(target: Warehouse, quarantined: DataFrame) -> DataFrame:
@@ -115,9 +115,8 @@ def csv_load_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_valid(lines: DataFrame, table: Table, output: Warehouse) -> DataFrame:
     """Any table's valid delivered records, typed. The others replace the table ``NAME_quarantine``."""
-    records = staged(parse_records(lines, table))
-    output.stored(f"{table.name}_quarantine").overwrite(rejected(records))
-    return accepted(records, table)
+    output.stored(f"{table.name}_quarantine").overwrite(invalid_records(lines, [table]))
+    return valid_records(lines, table)
 
 
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,6 +131,18 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return union_all(profiles.values())
 
 
+def csv_reload_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the sales, load the files as a delivery, and count per order month the lines that came back intact.
+
+    This shows whether another warehouse could take over the export. It would reject a line whose text is
+    wider than declared or holds a line break, for instance.
+    """
+    sales, output = Warehouse(spark, data_dir).sales, Warehouse.for_output(spark, output_dir)
+    files = csv_files.csv_export(sales, f"{output.path}/{SALES.name}_csv")
+    reloaded = load_valid(csv_files.read_lines(spark, {SALES: files.folder()}), SALES, output)
+    return quality.compare_copy(sales, reloaded, by=month_start("order_date").alias("order_month"))
+
+
 def publish(tables: quality.Tables, target: Warehouse, release: str) -> None:
     """Copy the seven tables into a warehouse, parents first, skipping those that have this release.
 

@@ -1,6 +1,7 @@
 """Jobs that bring stored tables up to date. Each is safe to stop and to run again.
 
-A table that does not exist in ``output_dir`` yet starts as a copy of the one in ``data_dir``.
+A table that does not exist in ``output_dir`` yet starts as a copy of the one in ``data_dir``. Give the
+same folder twice to update a warehouse in place.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
 from sparehouse.functions.periods import in_months, month_start
-from sparehouse.operators import feeds, margins, masters, regions, revenue
+from sparehouse.operators import feeds, margins, masters, regions, returns, revenue
 from sparehouse.operators.rows import latest
 from sparehouse.plans.loading import load_valid
-from sparehouse.schemas import CUSTOMERS, LOCATIONS, SKUS, Table
+from sparehouse.schemas import CUSTOMERS, DELETED, LOCATIONS, RETURNS, SALES, SKUS, Table
 from sparehouse.sources.merge import append_new, distinct_days, replace_rows
 from sparehouse.sources.scratch import checkpointed, staged
 from sparehouse.sources.warehouse import Warehouse
@@ -30,14 +31,14 @@ def region_repair(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def merge_order_events(events: DataFrame, sales: DataFrame, skus: DataFrame, output: Warehouse) -> DataFrame:
-    """Merge events into the table ``sales_ledger``, which starts as ``sales``, and return its live lines.
+    """Merge events into the stored ``sales_history``, which starts as ``sales``, and return its lines.
 
-    Only the order months that change are rewritten, all in one commit. Events that lack a key go to
-    ``order_feed_quarantine``, once each.
+    The first merge files the table by order month. From then on only the months that change are
+    rewritten, all in one commit. Events that lack a key go to ``order_feed_quarantine``, once each.
     """
-    ledger = output.stored("sales_ledger", partition_by="order_month")
-    if not ledger.exists():
-        ledger.overwrite(feeds.open_ledger(sales))
+    ledger = output.stored(SALES.name, partition_by="order_month")
+    if DELETED not in (present := ledger.read_or(sales)).columns:
+        ledger.overwrite(feeds.open_ledger(present))
     unusable = feeds.check_events(events).where("reason IS NOT NULL").distinct()
     append_new(output.stored("order_feed_quarantine"), unusable, ["event_id"])
 
@@ -53,11 +54,27 @@ def sales_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     return merge_order_events(data.order_events, data.sales, data.skus, Warehouse.for_output(spark, output_dir))
 
 
+def returns_booking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stored returns table after the valued return requests are added to it, each id once.
+
+    Requests that name no shipped line are listed in ``open_return_requests``. They are booked by a later
+    run if that line ships.
+    """
+    data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    history, requests = output.stored(RETURNS.name), data.return_requests
+    if not history.exists():
+        history.overwrite(data.returns)
+    append_new(history, returns.as_booked(returns.value_returns(requests, data.sales)), [RETURNS.key])
+    output.stored("open_return_requests").overwrite(requests.join(history.read(), RETURNS.key, "left_anti").distinct())
+    return history.read()
+
+
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly revenue per category before and after the order feed, stored as ``monthly_revenue``.
 
     Only the months that a line leaves or joins are computed again and replaced. They are derived from
-    the sales and the whole feed, not from the stored figures, so a second run changes nothing.
+    the sales and the whole feed, not from the stored figures, so a second run changes nothing. Run this
+    before ``sales_feed_upsert`` merges the feed in place, while the sales still show the month that a line leaves.
     """
     data = Warehouse(spark, data_dir)
     sales, skus, events = data.sales, data.skus, data.order_events

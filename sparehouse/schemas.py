@@ -204,6 +204,9 @@ SNAPSHOTS = Table(
     (ForeignKey("fk_inv_sku", SKUS),),
 )
 
+# A stored table that is kept current from a feed marks the rows that it has lost with this extra column.
+DELETED = "is_deleted"
+
 # Parents come before their children; the tables of one tier do not depend on each other.
 LOAD_TIERS = ((LOCATIONS, SUPPLIERS, CUSTOMERS, SKUS), (SALES,), (RETURNS, SNAPSHOTS))
 WAREHOUSE_TABLES = tuple(table for tier in LOAD_TIERS for table in tier)

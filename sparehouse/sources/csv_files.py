@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import flag
 from sparehouse.operators.ranking import running_totals
-from sparehouse.operators.records import parse_records
+from sparehouse.operators.records import invalid_records, valid_records
 from sparehouse.operators.rows import union_all
 from sparehouse.schemas import RETURNS, WAREHOUSE_TABLES, Table
 from sparehouse.sources.files import Folder
@@ -81,9 +81,10 @@ def read_lines(spark: SparkSession, paths: Mapping[Table, str | list[str]]) -> D
     )
 
 
-def csv_load(spark: SparkSession, path: str | list[str], table: Table) -> DataFrame:
-    """Any warehouse table's CSV files as typed records; see ``parse_records`` for the columns."""
-    return parse_records(read_lines(spark, {table: path}), table)
+def csv_load(spark: SparkSession, path: str | list[str], table: Table) -> tuple[DataFrame, DataFrame]:
+    """Any warehouse table's CSV files as typed rows, and their bad records with file, line and reason."""
+    lines = read_lines(spark, {table: path})
+    return valid_records(lines, table), invalid_records(lines, [table])
 
 
 class CsvExport(StoredTable):

@@ -21,7 +21,8 @@ def _table(table: Table) -> property:
 class Warehouse:
     """A folder that holds each table as plain ``NAME.parquet`` or as the stored table ``NAME``.
 
-    Jobs write stored tables, so the output folder of a load is a valid input of every report.
+    Jobs write stored tables, so the output folder of a load is a valid input of every report, and a job
+    whose output folder is its input folder updates the warehouse in place.
     """
 
     locations = _table(schemas.LOCATIONS)
@@ -50,10 +51,14 @@ class Warehouse:
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
 
     def read(self, table: Table) -> DataFrame:
+        """A table's declared columns. A stored table comes before plain files of the same name."""
         stored = self.stored(table.name)
-        if stored.exists():
-            return stored.read().select(*table.columns)
-        return self.spark.read.schema(table.ddl).parquet(self._plain(table))
+        if not stored.exists():
+            return self.spark.read.schema(table.ddl).parquet(self._plain(table))
+        rows = stored.read()
+        if schemas.DELETED in rows.columns:
+            rows = rows.where(~rows[schemas.DELETED])
+        return rows.select(*table.columns)
 
     def read_all(self, tables: Iterable[Table] = schemas.WAREHOUSE_TABLES) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}

@@ -54,8 +54,8 @@ def file_stream(spark: SparkSession, table: Table, path: str, max_batch_bytes: i
 
 def arriving_paths(spark: SparkSession, pattern: str, max_files: int = 1000) -> DataFrame:
     """The ``path`` of each file that appears under a folder or pattern, at most ``max_files`` in a batch."""
-    files = spark.readStream.format("binaryFile").schema("path string").option("maxFilesPerTrigger", max_files)
-    return files.load(pattern)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return spark.readStream.load(pattern, "binaryFile", schema, maxFilesPerTrigger=max_files).select("path")
 
 
 def first_deliveries(events: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -75,20 +75,23 @@ def start_batches(
     table: StoredTable,
     interval: str | None = None,
     output_mode: str = "append",
+    stage: bool = True,
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch: every ``interval``, or else until the present files are done.
 
     The stream's progress is kept in the folder of ``table``, the result that it maintains.
 
-    Each batch is written out first. Stateful operators then run only once, and the joins in ``apply``
-    are ordinary batch queries, in which Spark can split a hot key; inside a stream it cannot.
+    With ``stage``, each batch is written out first. Stateful operators then run only once, and the joins in
+    ``apply`` are ordinary batch queries, in which Spark can split a hot key. A stream with neither can do without.
     """
     spark = stream.sparkSession
 
     def run(rows: DataFrame, number: int) -> None:
         with staging_scope(spark) as folder:
-            rows.write.parquet(f"{folder}/rows")
-            apply(Batch(number, spark.read.schema(rows.schema).parquet(f"{folder}/rows")))
+            if stage:
+                rows.write.parquet(f"{folder}/rows")
+                rows = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+            apply(Batch(number, rows))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(run).outputMode(output_mode).trigger(**trigger)

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparehouse.functions.exact import money_or_zero, sum_cents
-from sparehouse.operators.records import parse_records, rejected
-from sparehouse.schemas import SALES
+from sparehouse.operators.records import invalid_records, valid_records
+from sparehouse.schemas import CSV_LINES, SALES
 from sparehouse.session import side_by_side
-from sparehouse.sources.csv_files import csv_load
+from sparehouse.sources.csv_files import read_lines
+from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
 from sparehouse.streaming.batches import Batch, arriving_paths, start_batches
 
+# Spark reads every path as a pattern, so these have to be escaped in the name of a file.
+_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 class SalesIngest:
     """Appends each valid sales record to a typed table and every other one to a quarantine, exactly once."""
@@ -25,22 +31,24 @@ class SalesIngest:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Ingest a stream with the columns of ``schemas.CSV_LINES``."""
-        return start_batches(parse_records(lines, SALES), self._store, self.sales, interval)
+        sales_lines = lines.where(F.col("table_name") == SALES.name)
+        return start_batches(sales_lines, self._store, self.sales, interval, stage=False)
 
     def start_on_files(self, pattern: str, interval: str | None = None) -> StreamingQuery:
         """Ingest the CSV files that appear under a folder or pattern. A file must appear whole."""
 
         def load(batch: Batch) -> None:
-            paths = [path for (path,) in batch.rows.collect()]
-            self._store(Batch(batch.number, csv_load(self.spark, paths, SALES)))
+            paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for (path,) in batch.rows.collect()]
+            self._store(Batch(batch.number, read_lines(self.spark, {SALES: paths})))
 
-        return start_batches(arriving_paths(self.spark, pattern), load, self.sales, interval)
+        return start_batches(arriving_paths(self.spark, pattern), load, self.sales, interval, stage=False)
 
     def result(self) -> DataFrame:
         """What has been stored from each file: rows loaded and rejected, their revenue and their dates."""
+        no_lines = self.spark.createDataFrame([], CSV_LINES.ddl)
+        sales, quarantine = (table.read_or(nothing) for table, nothing in self._sorted_out(no_lines).items())
         return (
-            self.sales.read()
-            .unionByName(self.quarantine.read(), allowMissingColumns=True)
+            sales.unionByName(quarantine, allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
                 F.count_if(F.isnull("reason")).alias("rows_loaded"),
@@ -51,9 +59,12 @@ class SalesIngest:
             )
         )
 
-    def _store(self, batch: Batch) -> None:
-        records = {
-            self.sales: batch.rows.where("reason IS NULL").select("file_name", "line_no", *SALES.columns),
-            self.quarantine: rejected(batch.rows),
+    def _sorted_out(self, lines: DataFrame) -> dict[StoredTable, DataFrame]:
+        return {
+            self.sales: valid_records(lines, SALES, origin=["file_name", "line_no"]),
+            self.quarantine: invalid_records(lines, [SALES]),
         }
+
+    def _store(self, batch: Batch) -> None:
+        records = self._sorted_out(batch.rows)
         side_by_side(self.spark, lambda table: batch.append_once(table, records[table]), records)

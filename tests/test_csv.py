@@ -2,14 +2,18 @@
 
 import csv
 import random
+import re
+from datetime import date
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from sparehouse.functions.csv_fields import field_text, split_fields, typed_value
-from sparehouse.operators.records import accepted, rejected
-from sparehouse.schemas import SKUS, SUPPLIERS
+from sparehouse.functions.csv_fields import field_text, is_plainly_valid, split_fields, typed_value
+from sparehouse.operators.records import checked_records
+from sparehouse.schemas import CSV_LINES, SKUS, SUPPLIERS, Field, Table
 from sparehouse.sources.csv_files import csv_export, csv_load, read_lines
 from tests.support import as_text, frame, settings
 
@@ -36,6 +40,13 @@ def split_by_hand(line):
     return None if state == "quoted" else [field or None for field in fields]
 
 
+def is_day(text):
+    try:
+        return date.fromisoformat(text).isoformat() == text
+    except ValueError:
+        return False
+
+
 def exported_records(export):
     files = []
     for path in Path(export.folder()).glob("*.csv"):
@@ -63,6 +74,41 @@ def test_values_must_be_written_plainly_and_fit(spark):
         assert list(typed.first()) == list(expected.values())
 
 
+NUMBERS = [
+    sign + digit * digits + places
+    for sign, digit, digits, places in product(["", "-", "+"], "129", range(21), ["", ".", ".99", ".994", ".995"])
+]
+DAYS = [f"{year:04d}-{month:02d}-{day:02d}" for year, month, day in product([0, 4, 1900, 2024], range(14), range(33))]
+TEXTS = ["".join(chars) for length in range(5) for chars in product('a,"\U0001f527', repeat=length)]
+
+
+@pytest.mark.parametrize(
+    ("field", "texts", "is_allowed"),
+    [
+        (Field("value", "int"), NUMBERS, lambda text: re.fullmatch(r"-?\d+", text) and abs(int(text)) < 2**31),
+        (Field("value", "bigint"), NUMBERS, lambda text: re.fullmatch(r"-?\d+", text) and abs(int(text)) < 2**63),
+        (
+            Field("value", "decimal(5,2)"),
+            NUMBERS,
+            lambda text: re.fullmatch(r"-?\d+(\.\d+)?", text) and abs(Decimal(text)) < Decimal("999.995"),
+        ),
+        (Field("value", "date"), DAYS, is_day),
+        (Field("value", "string", 3, required=True), TEXTS, lambda text: len(text) <= 3),
+    ],
+    ids=["int", "bigint", "decimal", "date", "text"],
+)
+def test_shortcut_for_plain_records_changes_no_verdict(spark, field, texts, is_allowed):
+    table = Table("sample", (Field("key", "string", 1), field))
+    verdicts = {text: bool(is_allowed(text) if text else not field.required) for text in texts}
+    expected = {'k,"' + text.replace('"', '""') + '"': verdict for text, verdict in verdicts.items()}
+    expected |= {f"k,{text}": verdict for text, verdict in verdicts.items() if not set(text) & set(',"')}
+    lines = frame(spark, CSV_LINES, "table_name line_no line_text", *((table.name, 2, line) for line in expected))
+    plain = is_plainly_valid(F.col("record"), table)
+    judged = checked_records(lines, [table]).select("record", F.size("faults") == 0, plain).collect()
+    assert {record: valid for record, valid, _ in judged} == expected
+    assert any(is_plain for _, _, is_plain in judged)
+
+
 def test_file_loads_with_reasons_for_its_bad_lines(spark, tmp_path):
     lines = [
         "the header is skipped, whatever it says",
@@ -75,9 +121,9 @@ def test_file_loads_with_reasons_for_its_bad_lines(spark, tmp_path):
         f"S5,{'x' * 121},,,,,,",
     ]
     (tmp_path / "suppliers.csv").write_bytes("\n".join(lines).encode())
-    records = csv_load(spark, str(tmp_path), SUPPLIERS)
-    assert as_text(accepted(records, SUPPLIERS)) == ['2 S1 Nuts, "Bolts" \\ NULL 3 9.0001 None None None']
-    assert as_text(rejected(records).orderBy("line_no"), "line_no", "reason") == [
+    loaded, rejected = csv_load(spark, str(tmp_path), SUPPLIERS)
+    assert as_text(loaded) == ['2 S1 Nuts, "Bolts" \\ NULL 3 9.0001 None None None']
+    assert as_text(rejected.orderBy("line_no"), "line_no", "reason") == [
         *("4 malformed", "5 malformed", "6 supplier_id: not_null"),
         *("7 lead_time_days: type", "8 supplier_name: max_length"),
     ]

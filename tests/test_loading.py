@@ -2,13 +2,25 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
+from sparehouse.operators.quality import compare_copy
 from sparehouse.plans import loading, suite
 from sparehouse.plans.catalog import JOBS
 from sparehouse.schemas import LOAD_TIERS, SALES, WAREHOUSE_TABLES
 from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
-from tests.support import SQL, as_text, assert_matches_sql, assert_same_rows, run_sql, tuples
+from tests.support import (
+    SQL,
+    as_text,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 # A made-up delivery with one good record per table.
 DELIVERY = {
@@ -46,9 +58,10 @@ def test_refresh_from_files_replaces_the_tables_unless_strict_and_faulty(spark,
         "sales_history 4 order_date: type",
     ]
 
-    loading.csv_folder_refresh(spark, faulty, output.path)
+    loading.csv_folder_refresh(spark, faulty, output.path, database="refreshed")
     output.create_views()
-    assert as_text(spark.sql("SELECT transaction_id, revenue FROM sales_history")) == ["T2 7.00"]
+    for view in ("sales_history", "refreshed.sales_history"):
+        assert as_text(spark.sql(f"SELECT transaction_id, revenue FROM {view}")) == ["T2 7.00"]
     assert output.returns.isEmpty()
 
 
@@ -58,6 +71,31 @@ def test_delivery_without_a_table_is_refused(spark, tmp_path, output):
         loading.csv_folder_refresh(spark, partial, output.path)
 
 
+def test_exported_sales_load_back_whole(spark, awkward_dir):
+    sql = """
+        SELECT date_trunc('month', order_date)::DATE AS order_month, count(*) AS intact,
+            0::BIGINT AS missing, 0::BIGINT AS unexpected
+        FROM sales_history GROUP BY ALL"""
+    assert_same_rows(loading.csv_reload_check(spark, awkward_dir).toArrow(), run_sql(awkward_dir, sql))
+
+
+def test_reload_check_counts_lines_that_a_delivery_cannot_carry(spark, tmp_path, output):
+    channels = ['"Web", mostly', "two\nlines", "x" * 31]
+    lines = [(f"T{number}", "2026-01-05", "K1", "C1", "TX", text) for number, text in enumerate(channels)]
+    sales = rows_of("transaction_id order_date sku_id customer_id state_code order_channel", *lines)
+    checked = loading.csv_reload_check(spark, write_tables(tmp_path / "data", {SALES: sales}), output.path)
+    assert as_text(checked) == ["2026-01-01 1 2 0"]
+    reasons = as_text(output.stored("sales_history_quarantine").read(), "reason")
+    assert sorted(reasons) == ["malformed", "malformed", "order_channel: max_length"]
+
+
+def test_changed_or_doubled_rows_show_in_a_copy(spark):
+    original = frame(spark, SALES, "transaction_id sku_id customer_id", ("T1", "K1", None), ("T2", "", "C1"))
+    copy = frame(spark, SALES, "transaction_id sku_id customer_id", ("T1", None, "K1"), *[("T2", None, "C1")] * 2)
+    compared = compare_copy(original, copy, by=F.col("transaction_id")).orderBy("transaction_id")
+    assert as_text(compared) == ["T1 0 1 1", "T2 1 0 1"]
+
+
 def test_publish_resumes_without_rewriting_finished_tables(spark, awkward_dir, output):
     source = Warehouse(spark, awkward_dir)
     tables = source.read_all()
@@ -74,9 +112,10 @@ def test_publish_resumes_without_rewriting_finished_tables(spark, awkward_dir, o
         assert_same_rows(output.read(table).toArrow(), tables[table].toArrow())
 
 
-def test_new_release_replaces_a_published_one(spark, small_dir, empty_dir, output):
+@pytest.mark.parametrize("release", ["next", None])
+def test_new_release_replaces_a_published_one(spark, small_dir, empty_dir, output, release):
     loading.warehouse_publish(spark, small_dir, output.path)
-    audit = loading.warehouse_publish(spark, empty_dir, output.path, release="next")
+    audit = loading.warehouse_publish(spark, empty_dir, output.path, release=release)
     assert as_text(audit, "attempt", "row_count", "distinct_keys", "control_total") == ["1 0 0 0.00"] * 7
 
 

@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -8,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from sparehouse.operators.rows import constant_rows
 from sparehouse.sources.files import Folder, TemporaryFolder
 from sparehouse.sources.merge import append_new, fill_columns, replace_rows
-from sparehouse.sources.scratch import shared_folder
+from sparehouse.sources.scratch import shared_folder, staged, staging_scope
 from tests.support import as_text
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 1) for month in (1, 2, 3))
@@ -65,6 +66,24 @@ def test_append_new_skips_known_keys(spark, table):
     assert contents(table)[2:] == ["3 None", "4 2026-03-01"]
 
 
+def test_some_partitions_can_be_read_alone(table):
+    assert as_text(table.read_partitions([JANUARY, None]).orderBy("id"), "id") == ["1", "3"]
+    assert table.read_partitions([MARCH]).isEmpty()
+
+
+def test_rows_of_another_shape_cannot_be_appended(spark, table):
+    with pytest.raises(ValueError, match="has the columns"):
+        table.append(monthly(spark, ("four", MARCH)))
+
+
+def test_compacting_keeps_the_rows_and_the_note(spark, table):
+    for batch in range(4):
+        table.append(monthly(spark, (4 + batch, JANUARY)), batch=batch)
+    before = contents(table)
+    table.compact()
+    assert (contents(table), table.note(), len(table.current().folders)) == (before, {"batch": 3}, 3)
+
+
 def test_filling_a_column_keeps_what_others_filled(spark, output):
     master, initial = output.stored("master"), constant_rows(spark, ["id", "a", "b"], [(1, 0, 0), (2, 0, 0)])
     fill_columns(master, initial, constant_rows(spark, ["id", "a"], [(1, 5), (2, 6), (3, 7)]))
@@ -92,6 +111,15 @@ def test_temporary_folder_removes_only_itself(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["keep"]
 
 
+def test_staging_scope_removes_only_what_was_staged_inside_it(spark):
+    outside = staged(spark.range(2))
+    with staging_scope(spark) as folder:
+        files = [Path(urlparse(name).path) for name in staged(spark.range(3)).inputFiles()]
+        assert files and all(path.exists() and Path(folder).name in path.parts for path in files)
+    assert not any(path.exists() for path in files)
+    assert outside.count() == 2
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

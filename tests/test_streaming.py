@@ -66,3 +66,20 @@ def test_running_stream_with_a_maximum_delay_drops_later_events(spark, tmp_path,
     finally:
         query.stop()
     assert as_text(book.result(), "transaction_id", "last_event_id", "events") == ["T1 1 2"]
+
+
+def test_arriving_csv_files_are_each_loaded_once(spark, tmp_path, output):
+    # The records, one of them damaged, are made up for the test.
+    deliveries = {
+        "sales_history 1.csv": "T1,2026-01-05,,K1,C1,TX,,,,,20,Web\nT2,never,,K1,C1,TX,,,,,5,Web",
+        "sales_history_[2].csv": "T3,2026-02-01,,K1,C1,TX,,,,,7.50,Web",
+    }
+    folder = tmp_path / "arriving"
+    folder.mkdir()
+    (folder / "sku_master.csv").write_text("header\nK1\n")
+    assert JOBS["stream_csv_folder"](spark, str(folder), output.path).isEmpty()
+    for name, records in deliveries.items():
+        (folder / name).write_text(f"header\n{records}\n")
+        summary = JOBS["stream_csv_folder"](spark, str(folder), output.path)
+    assert as_text(summary.orderBy("file_name"), "rows_loaded", "rows_rejected", "revenue") == ["1 1 20.00", "1 0 7.50"]
+    assert as_text(output.stored("ingested_sales_quarantine").read(), "line_no", "reason") == ["3 order_date: type"]

@@ -9,7 +9,7 @@ from sparehouse.plans import updates
 from sparehouse.plans.catalog import JOBS
 from sparehouse.schemas import CUSTOMERS, LOCATIONS, SALES, SKUS
 from sparehouse.sources.warehouse import Warehouse
-from tests.support import as_text, assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
+from tests.support import SQL, as_text, assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, write_tables
 
 
 def test_feed_merged_in_overlapping_batches_gives_the_same_lines(spark, awkward_dir, output):
@@ -18,14 +18,30 @@ def test_feed_merged_in_overlapping_batches_gives_the_same_lines(spark, awkward_
         merged = updates.merge_order_events(data.order_events.where(batch), data.sales, data.skus, output)
     assert_matches_sql(merged, "sales_feed_upsert", awkward_dir)
 
-    settled = output.stored("sales_ledger").current()
+    settled = output.stored(SALES.name).current()
     updates.sales_feed_upsert(spark, awkward_dir, output.path)
-    assert output.stored("sales_ledger").current() == settled
+    assert output.stored(SALES.name).current() == settled
     keyless = data.order_events.where("event_type <> 'cancel' AND concat(sku_id, customer_id, state_code) IS NULL")
     quarantined = as_text(output.stored("order_feed_quarantine").read(), "event_id")
     assert quarantined and sorted(quarantined) == sorted(set(as_text(keyless, "event_id")))
 
 
+def test_reports_see_a_feed_that_was_merged_in_place(spark, awkward_dir, output):
+    data = Warehouse(spark, awkward_dir)
+    output.stored(SALES.name).overwrite(data.sales)
+    updates.merge_order_events(data.order_events, output.sales, data.skus, output)
+    assert_same_rows(output.sales.toArrow(), run_sql(awkward_dir, SQL["sales_feed_upsert"]).drop_columns("outcome"))
+
+
+def test_each_return_request_is_booked_once_or_stays_open(spark, awkward_dir, output):
+    for _ in range(2):
+        booked = updates.returns_booking(spark, awkward_dir, output.path)
+    assert_matches_sql(booked, "returns_booking", awkward_dir)
+    requested = set(as_text(Warehouse(spark, awkward_dir).return_requests, "return_id"))
+    still_open = as_text(output.stored("open_return_requests").read(), "return_id")
+    assert still_open and sorted(still_open) == sorted(requested - set(as_text(booked, "return_id")))
+
+
 def test_restatement_replaces_only_touched_months_and_can_be_repeated(spark, small_dir, output):
     summary = output.stored("monthly_revenue")
     updates.monthly_revenue_restatement(spark, small_dir, output.path)
