@@ -4,13 +4,27 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from sparehouse.plans.catalog import JOBS
 from sparehouse.session import build_session
+from sparehouse.sources.csv_files import write_csv
 from sparehouse.sources.scratch import staging_scope
 
+
+def percentage(text: str) -> int | float:
+    """A number that stays whole if it was written so, since it appears in labels."""
+    return int(text) if text.isdigit() else float(text)
+
+
+def setting(text: str) -> tuple[str, str]:
+    """The two parts of ``KEY=VALUE``."""
+    key, value = text.split("=", maxsplit=1)
+    return key, value
+
+
 # How each optional parameter of a job is given on the command line.
 _JOB_OPTIONS = {
     "output_dir": {"required": True, "help": "folder for the tables that the job stores"},
@@ -19,20 +33,32 @@ _JOB_OPTIONS = {
     "database": {"help": "also register the tables under this database of Spark's catalog"},
     "strict": {"action": "store_true", "help": "load nothing if any record is rejected"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only the months that start on these days"},
+    "cutoff": {"type": percentage, "help": "running revenue share that ends the first segment (default: %(default)s)"},
+    "cutoffs": {"type": percentage, "nargs": 2, "help": "running shares that end the top tiers (default: %(default)s)"},
+    "guardrail": {"type": percentage, "help": "lowest acceptable fill rate (default: %(default)s)"},
+    "top_n": {"type": int, "help": "number of accounts (default: %(default)s)"},
+    "rate": {"type": float, "help": "fraction of all lines to draw (default: %(default)s)"},
+    "seed": {"type": int, "help": "decides which lines are drawn (default: %(default)s)"},
+    "interval": {"help": "keep running and look for new files this often, as in '1 minute' (default: stop when done)"},
+    "max_delay": {"help": "drop events later than this, as in '14 days', to bound the state (default: drop none)"},
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job's signature has."""
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("data_dir", help="folder that holds the input tables")
+    common.add_argument("--save", metavar="PATH", help="write the result to this new folder")
+    common.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of a saved result")
+    common.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print when not saving")
+    common.add_argument("--conf", metavar="KEY=VALUE", type=setting, action="append", help="a Spark setting")
+
     parser = argparse.ArgumentParser(prog="sparehouse", description="Run a sales or inventory job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print when not saving")
+        command = commands.add_parser(name, parents=[common], help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{parameter.name.replace('_', '-')}"
             command.add_argument(flag, default=parameter.default, **_JOB_OPTIONS[parameter.name])
@@ -42,11 +68,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and print or save its result."""
     arguments = vars(build_parser().parse_args(argv))
-    job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
-    spark = build_session()
+    job, save, file_format, show, settings = (arguments.pop(name) for name in ("job", "save", "format", "show", "conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(settings=dict(settings or ()))
     with staging_scope(spark):
         result = JOBS[job](spark, **arguments)
-        if save:
-            result.write.parquet(save)
-        else:
+        if not save:
             result.show(show, truncate=False)
+        elif file_format == "csv":
+            write_csv(result, save)
+        else:
+            result.write.parquet(save)

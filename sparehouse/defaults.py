@@ -5,6 +5,18 @@ from datetime import date
 # The last closed trading week, named by its Saturday.
 AS_OF = date(2026, 5, 30)
 
+# Running revenue shares, in percent, at which the vital few SKUs end, classes A and B, and key and mid accounts.
+PARETO_CUTOFF = 80
+ABC_CUTOFFS = (80, 95)
+ACCOUNT_CUTOFFS = (50, 80)
+
+# How many of the largest accounts the dependence on key accounts is measured by.
+TOP_ACCOUNTS = 10
+
+# The fraction of sales lines that is drawn for a sample, and the seed that decides which.
+SAMPLE_RATE = 0.05
+SAMPLE_SEED = 42
+
 # Share of ordered units that should ship, and the normal quantile that sizes safety stock for it.
 FILL_TARGET_PCT = 97
 SERVICE_Z = 1.88

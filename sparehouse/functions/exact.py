@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparehouse.functions.columns import ColumnOrName, as_column
 
 Percent = int | float | Decimal
+Cutoffs = tuple[Percent, Percent]
 
 HUNDREDTH = Decimal("0.01")
 
@@ -35,15 +36,6 @@ def money_or_zero(amount: ColumnOrName) -> Column:
     return money(F.zeroifnull(amount))
 
 
-def sum_cents(amount: ColumnOrName) -> Column:
-    """Sum a two-place money column of a fact table; null if it has no values.
-
-    Adding whole cents keeps the aggregation buffer a plain long, which is faster than a wide decimal.
-    It holds 9e16 currency units per group, so sums of products use a plain ``sum``.
-    """
-    return money(F.sum((as_column(amount) * 100).cast("bigint")) * HUNDREDTH)
-
-
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int, precision: int = 18) -> Column:
     """The quotient rounded once, half away from zero; null for a null operand or a zero divisor.
 

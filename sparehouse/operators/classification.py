@@ -8,36 +8,22 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparehouse.defaults import ABC_CUTOFFS
 from sparehouse.functions.columns import first_match, only_if, positive
-from sparehouse.functions.exact import (
-    Percent,
-    as_decimal,
-    money,
-    money_or_zero,
-    percent,
-    sample_stddev,
-    spread,
-    square,
-    sum_cents,
-)
+from sparehouse.functions.exact import Cutoffs, as_decimal, money, money_or_zero, percent, sample_stddev, spread, square
 from sparehouse.functions.periods import Period
 from sparehouse.operators.concentration import rank_by_revenue, share_tier
 from sparehouse.operators.demand import demand_moments, demand_series
 from sparehouse.operators.rows import constant_rows
 from sparehouse.operators.totals import sales_by_sku
 
-AbcCutoffs = tuple[Percent, Percent]
-
-# Running revenue shares at which classes A and B end.
-ABC_CUTOFFS: AbcCutoffs = (80, 95)
-
 ABC_ORDER = ("category", "rank_in_category")
 
 # Variability is measured over periods of this many days; weekly figures make nearly every SKU erratic.
 XYZ_PERIOD_DAYS = 28
 
 
-def abc_classes(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
+def abc_classes(sales: DataFrame, skus: DataFrame, cutoffs: Cutoffs = ABC_CUTOFFS) -> DataFrame:
     """Class every SKU as A, B or C by its running share of its own category's revenue.
 
     Unsold SKUs have revenue 0. The share includes the SKU itself, so a category's only SKU is C, as
@@ -56,7 +42,7 @@ def abc_classes(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUT
     )
 
 
-def abc_classification(sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
+def abc_classification(sales: DataFrame, skus: DataFrame, cutoffs: Cutoffs = ABC_CUTOFFS) -> DataFrame:
     """``abc_classes`` as a report, sorted by category and rank."""
     return abc_classes(sales, skus, cutoffs).orderBy(*ABC_ORDER)
 
@@ -79,14 +65,14 @@ def abc_distribution(abc: DataFrame) -> DataFrame:
     )
 
 
-def abc_migration(sales: DataFrame, skus: DataFrame, as_of: date, cutoffs: AbcCutoffs = ABC_CUTOFFS) -> DataFrame:
+def abc_migration(sales: DataFrame, skus: DataFrame, as_of: date, cutoffs: Cutoffs = ABC_CUTOFFS) -> DataFrame:
     """Count, per category, the SKUs that moved from each ABC class to each between two 52-week years."""
     current = Period.weeks_until(as_of)
     years = {"prior": current.previous(), "current": current}
     sold = (
         sales.where(Period(years["prior"].first, as_of).contains("order_date"))
         .groupBy("sku_id")
-        .agg(*(sum_cents(only_if(days.contains("order_date"), "revenue")).alias(year) for year, days in years.items()))
+        .agg(*(F.sum(only_if(days.contains("order_date"), "revenue")).alias(year) for year, days in years.items()))
     )
     # Both years are ranked in one pass, as separate groups.
     sku_years = (

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparehouse.defaults import ACCOUNT_CUTOFFS, PARETO_CUTOFF, TOP_ACCOUNTS
 from sparehouse.functions.columns import first_match
-from sparehouse.functions.exact import Percent, as_decimal, compare_percent, money, percent
+from sparehouse.functions.exact import Cutoffs, Percent, as_decimal, compare_percent, money, percent
 from sparehouse.operators.ranking import running_totals
 from sparehouse.operators.totals import revenue_by, sales_by_sku
 
@@ -30,7 +31,7 @@ def share_tier(cutoffs: Sequence[Percent], labels: Sequence[str]) -> Column:
     return first_match(zip(within, labels[:-1], strict=True), otherwise=labels[-1])
 
 
-def sku_pareto(sales: DataFrame, skus: DataFrame, cutoff: Percent = 80) -> DataFrame:
+def sku_pareto(sales: DataFrame, skus: DataFrame, cutoff: Percent = PARETO_CUTOFF) -> DataFrame:
     """Rank the sold SKUs by revenue and mark those that make up the first ``cutoff`` percent."""
     sold = sales_by_sku(sales).join(skus, "sku_id").select("sku_id", "category", "revenue", "units_shipped")
     segments = (f"A - Vital few (top {cutoff}%)", f"B - Trivial many (bottom {100 - as_decimal(cutoff)}%)")
@@ -50,9 +51,7 @@ def sku_pareto(sales: DataFrame, skus: DataFrame, cutoff: Percent = 80) -> DataF
     )
 
 
-def customer_concentration(
-    sales: DataFrame, customers: DataFrame, cutoffs: tuple[Percent, Percent] = (50, 80)
-) -> DataFrame:
+def customer_concentration(sales: DataFrame, customers: DataFrame, cutoffs: Cutoffs = ACCOUNT_CUTOFFS) -> DataFrame:
     """Rank the buying customers by revenue and sort them into key, mid and long-tail accounts.
 
     ``order_count`` is a plain count of lines, since ``transaction_id`` is their primary key.
@@ -74,7 +73,7 @@ def customer_concentration(
     )
 
 
-def top_customer_share(sales: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
+def top_customer_share(sales: DataFrame, customers: DataFrame, n: int = TOP_ACCOUNTS) -> DataFrame:
     """One row with the revenue of the ``n`` largest accounts and their share of all accounts' revenue."""
     accounts = revenue_by(sales, "customer_id").join(customers, "customer_id", "left_semi")
     largest = accounts.orderBy(F.desc_nulls_last("revenue"), "customer_id").limit(n)

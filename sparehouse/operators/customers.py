@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import first_match, only_if, positive
-from sparehouse.functions.exact import money, money_or_zero, percent, sum_cents
+from sparehouse.functions.exact import money, money_or_zero, percent
 from sparehouse.functions.periods import month_start, months_apart
 from sparehouse.operators.ranking import count_below, running_sum
 from sparehouse.operators.totals import revenue_by
@@ -101,8 +101,8 @@ def credit_limit_breaches(sales: DataFrame, customers: DataFrame, window_days: i
         dated.groupBy(*day)
         .agg(
             F.count("*").alias("count"),
-            money_or_zero(sum_cents("revenue")).alias("net"),
-            money_or_zero(sum_cents(positive("revenue"))).alias("charges"),
+            money_or_zero(F.sum("revenue")).alias("net"),
+            money_or_zero(F.sum(positive("revenue"))).alias("charges"),
         )
         .join(customers.select("customer_id", "credit_limit"), "customer_id")
         .withColumn("opening", money(F.sum("net").over(recent) - F.col("net")))

@@ -79,8 +79,8 @@ def _one_edit_links(nodes: DataFrame) -> DataFrame:
     """
     name, cut = F.col("name"), F.col("cut")
     text = F.when(cut == 0, name).otherwise(F.overlay(name, F.lit(""), cut, 1))
-    whole_name = F.max(only_if(cut == 0, "node")).over(Window.partitionBy("primary_state", "text"))
-    first_with_same_cut = F.min("node").over(Window.partitionBy("primary_state", "text", "cut"))
+    whole_name = F.max(only_if(cut == 0, "node")).over(Window.partitionBy("text", "primary_state"))
+    first_with_same_cut = F.min("node").over(Window.partitionBy("text", "primary_state", "cut"))
     return (
         nodes.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("text", text)

@@ -8,6 +8,7 @@ from math import sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparehouse.defaults import SAMPLE_RATE, SAMPLE_SEED
 from sparehouse.functions.columns import ColumnOrName
 from sparehouse.functions.exact import as_decimal
 from sparehouse.operators.ranking import number_rows
@@ -25,7 +26,7 @@ def assign_ids(
     return number_rows(rows, order_by, column).withColumn(column, F.concat(F.lit(prefix), padded))
 
 
-def sample_shipped_lines(sales: DataFrame, rate: float = 0.05, seed: int = 42) -> DataFrame:
+def sample_shipped_lines(sales: DataFrame, rate: float = SAMPLE_RATE, seed: int = SAMPLE_SEED) -> DataFrame:
     """A repeatable sample of shipped lines, as many as ``rate`` of all lines, rounded down.
 
     The lines with the smallest seeded MD5 digests are taken. Digests are uniform, so the last one to be

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparehouse.defaults import CARRYING_PCT
 from sparehouse.functions.columns import positive, sums
-from sparehouse.functions.exact import Percent, as_decimal, money, money_or_zero, percent, ratio, sum_cents
+from sparehouse.functions.exact import Percent, as_decimal, money, money_or_zero, percent, ratio
 from sparehouse.functions.periods import Period, month_start
 from sparehouse.operators.totals import returns_by, sales_by_sku, stock_by_sku
 
@@ -18,22 +18,24 @@ def margin_discount_cube(sales: DataFrame, skus: DataFrame, customers: DataFrame
     """Margin and unit-weighted discount by category, customer type and channel, with all subtotals.
 
     ``level`` adds 4, 2 and 1 for these three where they are summed over, which tells a subtotal
-    from a real null. Subtotals are built from the finest cells, so lines are not copied eight times.
+    from a real null. Lines are summed before they meet the SKUs, and subtotals are built from the finest
+    cells, so lines take part in one join only and are not copied eight times.
     """
     dimensions = ("category", "customer_type", "order_channel")
-    units = F.col("units_shipped")
+    cogs = F.col("units") * F.col("unit_cost")
     cells = (
         sales.where("revenue IS NOT NULL AND units_shipped > 0")
-        .join(skus.where("unit_cost IS NOT NULL").select("sku_id", "category", "unit_cost"), "sku_id")
         .join(customers.select("customer_id", "customer_type"), "customer_id", "left")
-        .groupBy(*dimensions)
+        .groupBy("sku_id", "customer_type", "order_channel")
         .agg(
             F.count("*").alias("lines"),
-            sum_cents("revenue").alias("revenue"),
-            F.sum(units * F.col("unit_cost")).alias("cogs"),
-            F.sum(units).alias("units"),
-            F.sum(units * F.zeroifnull("discount_pct")).alias("discount"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("units_shipped").alias("units"),
+            F.sum(F.col("units_shipped") * F.zeroifnull("discount_pct")).alias("discount"),
         )
+        .join(skus.where("unit_cost IS NOT NULL").select("sku_id", "category", "unit_cost"), "sku_id")
+        .groupBy(*dimensions)
+        .agg(*sums("lines", "revenue", "units", "discount"), money(F.sum(cogs)).alias("cogs"))
     )
     margin = F.col("revenue") - F.col("cogs")
     return (

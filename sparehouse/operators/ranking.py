@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import ColumnOrName
 from sparehouse.operators.rows import constant_rows
-from sparehouse.sources.scratch import checkpointed
+from sparehouse.sources.scratch import checkpointed, staged
 
 # A group is hot if it has more than MIN_HOT_ROWS rows and also more than one in MAX_HOT_GROUPS of all
 # rows, which bounds how many groups can be. The values affect speed only, never a result.
@@ -109,6 +109,8 @@ def running_sum(rows: DataFrame, order_by: Sequence[ColumnOrName], value: str, g
     if hot.isEmpty():
         return rows.withColumns(total)
 
+    # Staging also keeps the window from relying on the partitions of an earlier join, which could then not be split.
+    rows = staged(rows)
     ordinary = rows.join(F.broadcast(hot), group_by, "left_anti").withColumns(total)
     crowded = running_totals(rows.join(F.broadcast(hot), group_by, "left_semi"), order_by, {value: value}, group_by)
     return ordinary.select(*rows.columns, *total).union(crowded.select(*rows.columns, *total))

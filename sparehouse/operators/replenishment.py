@@ -14,7 +14,10 @@ from sparehouse.functions.exact import Percent, as_decimal, money, sample_stddev
 from sparehouse.functions.periods import Period
 from sparehouse.operators.demand import demand_moments, demand_series, every_week, units_by_week, weekly_orders
 from sparehouse.operators.rows import latest
-from sparehouse.operators.stock import latest_snapshot
+from sparehouse.operators.stock import latest_snapshot, stock_position
+
+# A shelf count says something about stock only if it is dated and not negative.
+USABLE_COUNT = "week_ending IS NOT NULL AND units_on_hand >= 0"
 
 
 def reorder_policy(
@@ -47,9 +50,8 @@ def standing_policy(snapshots: DataFrame) -> DataFrame:
 
 
 def final_counts(counts: DataFrame) -> DataFrame:
-    """The shelf count that stands for each SKU and week: the latest one that is not negative."""
-    usable = counts.where("week_ending IS NOT NULL AND units_on_hand >= 0")
-    return latest(usable, ["sku_id", "week_ending"], ["counted_at", "count_id"])
+    """The shelf count that stands for each SKU and week: the latest usable one."""
+    return latest(counts.where(USABLE_COUNT), ["sku_id", "week_ending"], ["counted_at", "count_id"])
 
 
 def inventory_position(on_hand: DataFrame, policy: DataFrame, skus: DataFrame) -> DataFrame:
@@ -85,6 +87,26 @@ def reorder_alerts(on_hand: DataFrame, reorder_points: DataFrame) -> DataFrame:
     )
 
 
+def stockout_outlook(forecast: DataFrame, snapshots: DataFrame, lead_times: DataFrame, as_of: date) -> DataFrame:
+    """The SKUs whose stock and open orders fall at least one unit short of their forecast, and in which week.
+
+    ``forecast`` has ``forecast_units`` per SKU and ``week_ending`` after ``as_of``. A shortage is ``avoidable``
+    if a purchase placed on ``as_of`` arrives before that week starts; without a lead time it is not.
+    """
+    stock = latest_snapshot(snapshots.where(F.col("week_ending") <= as_of), ["units_on_hand"], ["units_on_order"])
+    needed = F.sum("forecast_units").over(Window.partitionBy("sku_id").orderBy("week_ending"))
+    days_left = F.datediff("runs_out_week", F.lit(as_of)) - 7
+    return (
+        forecast.join(stock.select("sku_id", stock_position().alias("stock_position")), "sku_id")
+        .withColumn("short", needed - F.greatest("stock_position", F.lit(0)))
+        .where("short >= 1")
+        .groupBy("sku_id", "stock_position")
+        .agg(F.min("week_ending").alias("runs_out_week"), F.floor(F.max("short")).alias("units_short"))
+        .join(lead_times, "sku_id", "left")
+        .withColumn("avoidable", is_true(F.col("lead_time_days") <= days_left))
+    )
+
+
 def measured_safety_stock(
     sales: DataFrame,
     skus: DataFrame,

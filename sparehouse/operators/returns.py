@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import is_true, only_if
-from sparehouse.functions.exact import money, money_or_zero, percent, sum_cents
+from sparehouse.functions.exact import money, money_or_zero, percent
 from sparehouse.operators.totals import category_rollup, returns_by, sales_by_sku
 from sparehouse.schemas import RETURNS
 
@@ -107,7 +107,7 @@ def return_reasons(returns: DataFrame) -> DataFrame:
 
     Reasons are free text and may be very many, so their total is a subquery and not a window.
     """
-    all_value = returns.agg(sum_cents("return_value")).scalar()
+    all_value = returns.agg(F.sum("return_value")).scalar()
     return (
         returns_by(returns, "return_reason")
         .select(

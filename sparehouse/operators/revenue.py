@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import only_if, positive
-from sparehouse.functions.exact import money, money_or_zero, percent, ratio, sum_cents
+from sparehouse.functions.exact import money, money_or_zero, percent, ratio
 from sparehouse.functions.periods import Period, month_start, months_apart
 from sparehouse.operators.totals import returns_by, revenue_by
 
@@ -115,8 +115,8 @@ def price_volume_bridge(sales: DataFrame, skus: DataFrame, as_of: date) -> DataF
         .where("units_shipped > 0 AND revenue IS NOT NULL")
         .groupBy("sku_id")
         .agg(
-            sum_cents(only_if(~is_current, "revenue")).alias("old_revenue"),
-            sum_cents(only_if(is_current, "revenue")).alias("new_revenue"),
+            F.sum(only_if(~is_current, "revenue")).alias("old_revenue"),
+            F.sum(only_if(is_current, "revenue")).alias("new_revenue"),
             F.sum(only_if(~is_current, "units_shipped")).alias("old_units"),
             F.sum(only_if(is_current, "units_shipped")).alias("new_units"),
         )

@@ -1,21 +1,29 @@
-"""Estimates from small mergeable summaries, for questions whose exact answer needs a large shuffle."""
+"""Estimates from small mergeable summaries, for questions whose exact answer needs a large shuffle.
+
+A large table is read by hundreds of thousands of tasks, whose sketches are too many for one task to
+merge. So they are merged within batches of tasks first, and the batches' sketches after that.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparehouse.defaults import ABC_CUTOFFS
 from sparehouse.functions.columns import only_if, sums
-from sparehouse.functions.exact import Percent, compare_percent, money
+from sparehouse.functions.exact import HUNDREDTH, Cutoffs, Percent, compare_percent, money
 from sparehouse.functions.periods import month_start
-from sparehouse.operators.classification import ABC_CUTOFFS, AbcCutoffs
 from sparehouse.operators.totals import sales_by_sku
+from sparehouse.schemas import SALES
 
 # The groupings of a cube by category and month, in the order of Spark's ``grouping_id``.
 _BUYER_LEVELS = ["category_month", "category", "month", "overall"]
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The value affects speed only, never an error bound.
+TASKS_PER_BATCH = 500
+
 
 def approx_distinct_buyers(sales: DataFrame, skus: DataFrame, precision_bits: int = 13) -> DataFrame:
     """Different buying customers per category and month, with totals over either and both.
@@ -28,7 +36,7 @@ def approx_distinct_buyers(sales: DataFrame, skus: DataFrame, precision_bits: in
     return (
         sales.where("order_date IS NOT NULL AND units_shipped > 0")
         .join(skus.select("sku_id", "category"), "sku_id")
-        .groupBy("category", month_start("order_date").alias("month_start"))
+        .groupBy("category", month_start("order_date").alias("month_start"), _task_batch())
         .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
         .cube("category", "month_start")
         .agg(
@@ -40,22 +48,30 @@ def approx_distinct_buyers(sales: DataFrame, skus: DataFrame, precision_bits: in
     )
 
 
-def approx_line_value_quantiles(sales: DataFrame, skus: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """The median, 90th and 99th percentile of line revenue per category and channel.
+def approx_line_value_quantiles(sales: DataFrame, skus: DataFrame, sketch_size: int = 4096) -> DataFrame:
+    """The median, 90th and 99th percentile of line revenue per category and channel, from KLL sketches.
 
-    Each is a revenue that occurs, whose rank is off by at most one ``accuracy``-th of the group.
+    Each is a revenue that occurs. The standard error of its rank is about one ``sketch_size``-th of the
+    group, and a group with fewer lines than that is exact.
     """
-    quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), accuracy)
+    cents = (F.col("revenue") * 100).cast("bigint")
+    merged = F.kll_merge_agg_bigint("sketch", sketch_size)
+    quantiles = (
+        (F.kll_sketch_get_quantile_bigint(merged, F.lit(share)) * HUNDREDTH).cast(SALES.type_of("revenue")).alias(name)
+        for name, share in _QUANTILES.items()
+    )
     return (
         sales.where("revenue IS NOT NULL")
         .join(skus.select("sku_id", "category"), "sku_id")
+        .groupBy("category", "order_channel", _task_batch())
+        .agg(F.count("*").alias("lines"), F.kll_sketch_agg_bigint(cents, sketch_size).alias("sketch"))
         .groupBy("category", "order_channel")
-        .agg(F.count("*").alias("lines"), *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)))
+        .agg(*sums("lines"), *quantiles)
     )
 
 
 def approx_abc_cutoffs(
-    sales: DataFrame, skus: DataFrame, cutoffs: AbcCutoffs = ABC_CUTOFFS, bands: int = 200
+    sales: DataFrame, skus: DataFrame, cutoffs: Cutoffs = ABC_CUTOFFS, bands: int = 200
 ) -> DataFrame:
     """The SKU revenues at which each category's running share crosses the A and B cutoffs.
 
@@ -97,17 +113,26 @@ def approx_heavy_hitters(sales: DataFrame, one_in: int = 1000) -> DataFrame:
     A frequent-items sketch with ten times ``one_in`` counters never undercounts, so no such id is
     missed, and it overcounts by less than half the threshold.
     """
+    ids, counters = {"sku": "sku_id", "customer": "customer_id"}, F.lit(10 * one_in)
+
+    def sketch(dimension: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(ids[dimension]), counters).alias(dimension)
 
-    def most_frequent(column: str) -> Column:
-        return F.call_function("approx_top_k", F.col(column), F.lit(2 * one_in), F.lit(10 * one_in))
+    def most_frequent(dimension: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(dimension), counters)
+        return F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in)).alias(dimension)
 
     return (
-        sales.agg(
-            F.count("*").alias("total_lines"),
-            most_frequent("sku_id").alias("sku"),
-            most_frequent("customer_id").alias("customer"),
-        )
-        .unpivot("total_lines", ["sku", "customer"], "dimension", "top")
+        sales.groupBy(_task_batch())
+        .agg(F.count("*").alias("lines"), *map(sketch, ids))
+        # Spark cannot combine no sketches. Grouping by a constant, unlike a plain aggregate, never asks it to.
+        .groupBy(F.lit("all"))
+        .agg(F.sum("lines").alias("total_lines"), *map(most_frequent, ids))
+        .unpivot("total_lines", list(ids), "dimension", "top")
         .select("dimension", F.inline("top").alias("id", "estimated_lines"), "total_lines")
         .where(F.col("estimated_lines") * one_in >= F.col("total_lines"))
     )
+
+
+def _task_batch() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_BATCH).alias("task_batch")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparehouse.functions.columns import only_if, sums
 from sparehouse.functions.exact import HUNDREDTH, money, money_or_zero, percent
 from sparehouse.functions.periods import Period
-from sparehouse.operators.stock import latest_snapshot
+from sparehouse.operators.stock import latest_snapshot, stock_position
 from sparehouse.operators.totals import returns_by, sales_by_sku, stockouts_by_sku
 
 # A duty that can be calculated with: a plain percentage such as 7, 12.5 or 12.5%.
@@ -45,7 +45,7 @@ def purchase_proposal(snapshots: DataFrame, offers: DataFrame, suppliers: DataFr
     quantity = F.greatest(F.lit(1), "reorder_qty", "min_order_qty")
     return (
         latest_snapshot(snapshots, ["units_on_hand", "reorder_point", "reorder_qty"], optional=["units_on_order"])
-        .withColumn("stock_position", F.col("units_on_hand").cast("bigint") + F.zeroifnull("units_on_order"))
+        .withColumn("stock_position", stock_position())
         .where("stock_position <= reorder_point")
         .join(skus.select("sku_id", "unit_cost"), "sku_id")
         .join(best_offers(offers, suppliers), "sku_id", "left")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.defaults import CARRYING_PCT
 from sparehouse.functions.columns import is_true, only_if
-from sparehouse.functions.exact import HUNDREDTH, Percent, as_decimal, money, money_or_zero, percent, ratio, sum_cents
+from sparehouse.functions.exact import HUNDREDTH, Percent, as_decimal, money, money_or_zero, percent, ratio
 from sparehouse.functions.periods import Period, last_saturday
 from sparehouse.operators.rows import latest
 from sparehouse.operators.totals import sales_by_sku, stock_by_sku, stockouts_by_sku
@@ -30,6 +30,11 @@ def latest_snapshot(snapshots: DataFrame, required: Sequence[str], optional: Seq
     return latest(usable, ["sku_id"], ["week_ending", "snapshot_id"]).drop("snapshot_id")
 
 
+def stock_position() -> Column:
+    """A snapshot's units on hand plus those on order."""
+    return F.col("units_on_hand").cast("bigint") + F.zeroifnull("units_on_order")
+
+
 def inventory_turns(sales: DataFrame, skus: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Yearly cost of goods sold, inventory turns and days on hand of every SKU, fastest first.
 
@@ -74,7 +79,7 @@ def stock_value_trend(
         .agg(
             F.count("*").alias("skus"),
             F.count_if(F.col("units_on_hand") <= 0).alias("skus_without_stock"),
-            money_or_zero(sum_cents(value)).alias("inventory_value"),
+            money_or_zero(F.sum(value)).alias("inventory_value"),
         )
         .withColumn("value_change", money(value - F.max(value).over(week_before)))
         .withColumn("carrying_cost", ratio(value * as_decimal(carrying_pct), F.lit(100 * 52), scale=2, precision=22))

@@ -12,35 +12,34 @@ from pyspark.sql import functions as F
 
 from sparehouse.defaults import OVERALL_LABEL
 from sparehouse.functions.columns import flag, sums
-from sparehouse.functions.exact import sum_cents
+from sparehouse.functions.exact import money
 
 
 def sales_by_sku(sales: DataFrame) -> DataFrame:
     """``revenue``, ``units_ordered`` and ``units_shipped`` of each SKU that has a line."""
-    return sales.groupBy("sku_id").agg(sum_cents("revenue").alias("revenue"), *sums("units_ordered", "units_shipped"))
+    return sales.groupBy("sku_id").agg(*sums("revenue", "units_ordered", "units_shipped"))
 
 
 def revenue_by(sales: DataFrame, *key: Column | str) -> DataFrame:
     """``lines`` and ``revenue`` per key."""
-    return sales.groupBy(*key).agg(F.count("*").alias("lines"), sum_cents("revenue").alias("revenue"))
+    return sales.groupBy(*key).agg(F.count("*").alias("lines"), *sums("revenue"))
 
 
 def returns_by(returns: DataFrame, *key: Column | str) -> DataFrame:
     """``return_lines``, ``units_returned``, ``return_value`` and ``handling_cost`` per key."""
     return returns.groupBy(*key).agg(
         F.count("*").alias("return_lines"),
-        F.sum("units_returned").alias("units_returned"),
-        sum_cents("return_value").alias("return_value"),
-        sum_cents("handling_cost").alias("handling_cost"),
+        *sums("units_returned", "return_value"),
+        money(F.sum("handling_cost")).alias("handling_cost"),
     )
 
 
 def stock_by_sku(snapshots: DataFrame) -> DataFrame:
     """Sums and counts of each SKU's recorded stock, from which exact averages follow."""
     return snapshots.groupBy("sku_id").agg(
-        sum_cents("inventory_value").alias("value_sum"),
+        F.sum("inventory_value").alias("value_sum"),
         F.count("inventory_value").alias("value_count"),
-        sum_cents("days_on_hand").alias("days_sum"),
+        F.sum("days_on_hand").alias("days_sum"),
         F.count("days_on_hand").alias("days_count"),
         F.sum("units_on_hand").alias("units_sum"),
         F.count("units_on_hand").alias("units_count"),

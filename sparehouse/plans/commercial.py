@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparehouse.defaults import AS_OF
+from sparehouse.defaults import ACCOUNT_CUTOFFS, AS_OF, PARETO_CUTOFF, SAMPLE_RATE, SAMPLE_SEED, TOP_ACCOUNTS
+from sparehouse.functions.exact import Cutoffs, Percent
 from sparehouse.operators import (
     baskets,
     concentration,
@@ -57,22 +58,22 @@ def sku_net_contribution(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return margins.sku_net_contribution(data.sales, data.returns, data.snapshots, data.skus, as_of)
 
 
-def sku_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sold SKUs ranked by revenue and split at 80% of it."""
+def sku_pareto(spark: SparkSession, data_dir: str, cutoff: Percent = PARETO_CUTOFF) -> DataFrame:
+    """Sold SKUs ranked by revenue and split into the vital few and the trivial many."""
     data = Warehouse(spark, data_dir)
-    return concentration.sku_pareto(data.sales, data.skus)
+    return concentration.sku_pareto(data.sales, data.skus, cutoff)
 
 
-def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_concentration(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = ACCOUNT_CUTOFFS) -> DataFrame:
     """Customers ranked by revenue and tiered by their running share of it."""
     data = Warehouse(spark, data_dir)
-    return concentration.customer_concentration(data.sales, data.customers)
+    return concentration.customer_concentration(data.sales, data.customers, cutoffs)
 
 
-def top_customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of revenue that the ten largest accounts hold."""
+def top_customer_share(spark: SparkSession, data_dir: str, top_n: int = TOP_ACCOUNTS) -> DataFrame:
+    """The share of revenue that the largest accounts hold, ten by default."""
     data = Warehouse(spark, data_dir)
-    return concentration.top_customer_share(data.sales, data.customers)
+    return concentration.top_customer_share(data.sales, data.customers, top_n)
 
 
 def regional_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,10 +163,12 @@ def value_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.value_returns(data.return_requests, data.sales)
 
 
-def sample_shipped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of shipped lines, exactly 5% of all lines in size."""
+def sample_shipped_lines(
+    spark: SparkSession, data_dir: str, rate: float = SAMPLE_RATE, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """A repeatable sample of shipped lines, whose size is an exact share of all lines, 5% by default."""
     columns = ("transaction_id", "order_date", "ship_date", "sku_id", "customer_id", "units_shipped", "unit_price")
-    return keys.sample_shipped_lines(Warehouse(spark, data_dir).sales.select(*columns))
+    return keys.sample_shipped_lines(Warehouse(spark, data_dir).sales.select(*columns), rate, seed)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparehouse.defaults import AS_OF
+from sparehouse.defaults import ABC_CUTOFFS, AS_OF, FILL_TARGET_PCT
+from sparehouse.functions.exact import Cutoffs, Percent
 from sparehouse.operators import classification, demand, replenishment, scoring, service, sketches, sourcing, stock
 from sparehouse.operators.keys import assign_ids
 from sparehouse.schemas import SKUS, SNAPSHOTS
@@ -16,18 +17,20 @@ from sparehouse.sources.merge import fill_columns
 from sparehouse.sources.warehouse import Warehouse
 
 
-def abc_classification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def abc_classification(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs: Cutoffs = ABC_CUTOFFS
+) -> DataFrame:
     """Every SKU's A, B or C class within its category, also stored as the table ``sku_tiering``."""
     data = Warehouse(spark, data_dir)
     tiering = Warehouse.for_output(spark, output_dir).stored("sku_tiering")
-    tiering.overwrite(classification.abc_classes(data.sales, data.skus))
+    tiering.overwrite(classification.abc_classes(data.sales, data.skus, cutoffs))
     return tiering.read().orderBy(*classification.ABC_ORDER)
 
 
-def abc_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def abc_distribution(spark: SparkSession, data_dir: str, cutoffs: Cutoffs = ABC_CUTOFFS) -> DataFrame:
     """Each ABC class's share of its category's SKUs and revenue."""
     data = Warehouse(spark, data_dir)
-    return classification.abc_distribution(classification.abc_classes(data.sales, data.skus))
+    return classification.abc_distribution(classification.abc_classes(data.sales, data.skus, cutoffs))
 
 
 def abc_migration(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -100,16 +103,16 @@ def excess_dead_stock(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return stock.excess_dead_stock(data.snapshots, data.sales, data.skus, as_of)
 
 
-def fill_rate_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_rate_by_sku(spark: SparkSession, data_dir: str, guardrail: Percent = FILL_TARGET_PCT) -> DataFrame:
     """Each sold SKU's fill rate against the guardrail, worst first."""
     data = Warehouse(spark, data_dir)
-    return service.fill_rate_by_sku(data.sales, data.skus)
+    return service.fill_rate_by_sku(data.sales, data.skus, guardrail)
 
 
-def fill_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_rate_by_category(spark: SparkSession, data_dir: str, guardrail: Percent = FILL_TARGET_PCT) -> DataFrame:
     """The fill rate against the guardrail, per category and overall."""
     data = Warehouse(spark, data_dir)
-    return service.fill_rate_by_category(data.sales, data.skus)
+    return service.fill_rate_by_category(data.sales, data.skus, guardrail)
 
 
 def ship_lag_service(spark: SparkSession, data_dir: str) -> DataFrame:

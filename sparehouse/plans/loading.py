@@ -6,6 +6,8 @@ write. With ``database``, its tables are also registered under that name in Spar
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from sparehouse.sources.files import Folder
 from sparehouse.sources.scratch import staged
 from sparehouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # The column of each table whose sum shows that a copy is complete.
 CONTROL_COLUMNS = {
     "location_master": "population",
@@ -155,7 +159,9 @@ def publish(tables: quality.Tables, target: Warehouse, release: str) -> None:
 
     def copy(table: Table) -> None:
         published = target.stored(table.name)
-        if published.note().get("release") != release:
+        if published.note().get("release") == release:
+            logger.info("%s already has release %s", published.path, release)
+        else:
             published.overwrite(tables[table].select(*table.columns), release=release, attempt=attempt)
 
     for tier in LOAD_TIERS:

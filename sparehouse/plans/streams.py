@@ -1,7 +1,8 @@
-"""Streaming jobs, run until the files present are worked off.
+"""Streaming jobs. Each works off the files that are present and returns what it has stored by then.
 
-Run one again with the same ``output_dir`` and it continues with the files that have arrived since.
-To keep a stream running instead, start its class from ``sparehouse.streaming`` with an interval.
+Run one again with the same ``output_dir`` and it continues with the files that have arrived since. With an
+``interval``, such as ``"1 minute"``, it keeps running instead, and others read its table from ``output_dir``.
+No event is too late unless a ``max_delay`` is given; see ``streaming.batches.first_deliveries``.
 """
 
 from __future__ import annotations
@@ -17,52 +18,78 @@ from sparehouse.streaming.returns import ReturnMatcher
 from sparehouse.streaming.stock import ReorderAlerts
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Load arriving sales lines, quarantine the bad ones, and sum up what was stored from each file."""
     ingest = SalesIngest(Warehouse.for_output(spark, output_dir))
-    ingest.start(_arriving(spark, data_dir, CSV_LINES)).awaitTermination()
+    ingest.start(_arriving(spark, data_dir, CSV_LINES), interval).awaitTermination()
     return ingest.result()
 
 
-def stream_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Load the sales CSV files that arrive in a folder, and sum up what was stored from each."""
     ingest = SalesIngest(Warehouse.for_output(spark, output_dir))
-    ingest.start_on_files(f"{data_dir}/{SALES.name}*").awaitTermination()
+    ingest.start_on_files(f"{data_dir}/{SALES.name}*", interval).awaitTermination()
     return ingest.result()
 
 
-def stream_order_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_order_book(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    max_delay: str | None = None,
+) -> DataFrame:
     """The current state of every order line in the feed."""
     book = OrderBook(Warehouse.for_output(spark, output_dir))
-    book.start(_arriving(spark, data_dir, ORDER_EVENTS)).awaitTermination()
+    book.start(_arriving(spark, data_dir, ORDER_EVENTS), interval, max_delay).awaitTermination()
     return book.result()
 
 
-def stream_daily_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_bookings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    max_delay: str | None = None,
+) -> DataFrame:
     """The revenue booked by new order lines per day and category."""
     bookings = DailyBookings(Warehouse.for_output(spark, output_dir), Warehouse(spark, data_dir).skus)
-    bookings.start(_arriving(spark, data_dir, ORDER_EVENTS)).awaitTermination()
+    bookings.start(_arriving(spark, data_dir, ORDER_EVENTS), interval, max_delay).awaitTermination()
     return bookings.result()
 
 
-def stream_fill_rate_guardrail(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fill_rate_guardrail(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    max_delay: str | None = None,
+) -> DataFrame:
     """Each category's fill rate on new order lines over a sliding week, against the guardrail."""
     guardrail = FillRateGuardrail(Warehouse.for_output(spark, output_dir), Warehouse(spark, data_dir).skus)
-    guardrail.start(_arriving(spark, data_dir, ORDER_EVENTS)).awaitTermination()
+    guardrail.start(_arriving(spark, data_dir, ORDER_EVENTS), interval, max_delay).awaitTermination()
     return guardrail.result()
 
 
-def stream_returns_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_returns_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Returns that came back within 30 days of shipping, matched to their sales as both arrive."""
     matcher = ReturnMatcher(Warehouse.for_output(spark, output_dir))
-    matcher.start(_arriving(spark, data_dir, SALES), _arriving(spark, data_dir, RETURNS)).awaitTermination()
+    matcher.start(_arriving(spark, data_dir, SALES), _arriving(spark, data_dir, RETURNS), interval).awaitTermination()
     return matcher.result()
 
 
-def stream_reorder_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_reorder_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """An alert for each time that a SKU's counted stock fell to its reorder point."""
     alerts = ReorderAlerts(Warehouse.for_output(spark, output_dir), Warehouse(spark, data_dir).snapshots)
-    alerts.start(_arriving(spark, data_dir, STOCK_COUNTS)).awaitTermination()
+    alerts.start(_arriving(spark, data_dir, STOCK_COUNTS), interval).awaitTermination()
     return alerts.result()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from sparehouse.session import side_by_side
 from sparehouse.sources.scratch import staged
 from sparehouse.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Each report with the column whose sum goes into the manifest.
 CONTROL_COLUMNS = {
     "revenue_trend_yoy": "revenue",
@@ -44,6 +47,7 @@ def report_suite_run(
     data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     release = release or data.fingerprint(LINKED_TABLES)
     pending = [name for name in CONTROL_COLUMNS if output.stored(name).note().get("release") != release]
+    logger.info("Release %s lacks %d of its %d reports", release, len(pending), len(CONTROL_COLUMNS))
     if pending:
         reports = _reports(data, output)
 

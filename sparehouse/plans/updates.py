@@ -23,11 +23,17 @@ from sparehouse.sources.warehouse import Warehouse
 
 
 def region_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put the stored location table's states in their regions, and list each state before and after."""
-    table = Warehouse.for_output(spark, output_dir).stored(LOCATIONS.name)
+    """Put the stored location table's states in their regions, and list each state before and after.
+
+    The number of states per region is also stored, as ``region_state_counts``.
+    """
+    output = Warehouse.for_output(spark, output_dir)
+    table = output.stored(LOCATIONS.name)
     before = table.read_or(Warehouse(spark, data_dir).locations)
     table.overwrite(regions.remap_region(before))
-    return regions.region_changes(before, table.read())
+    after = table.read()
+    output.stored("region_state_counts").overwrite(regions.region_state_counts(after))
+    return regions.region_changes(before, after)
 
 
 def merge_order_events(events: DataFrame, sales: DataFrame, skus: DataFrame, output: Warehouse) -> DataFrame:
@@ -43,8 +49,8 @@ def merge_order_events(events: DataFrame, sales: DataFrame, skus: DataFrame, out
     append_new(output.stored("order_feed_quarantine"), unusable, ["event_id"])
 
     changes = staged(feeds.ledger_changes(ledger.read(), staged(feeds.deciding_events(events)), skus))
-    outdated = changes.where("replaces IS NOT NULL").select("replaces.order_month")
-    replace_rows(ledger, changes.select("transaction_id"), changes.drop("replaces"), outdated)
+    touched = changes.select("order_month").union(changes.where("replaces IS NOT NULL").select("replaces.order_month"))
+    replace_rows(ledger, changes.select("transaction_id"), changes.drop("replaces"), touched)
     return feeds.live_lines(ledger.read())
 
 

@@ -87,11 +87,16 @@ def csv_load(spark: SparkSession, path: str | list[str], table: Table) -> tuple[
     return valid_records(lines, table), invalid_records(lines, [table])
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write UTF-8 CSV files, each with a header, to a folder that does not exist yet."""
+    rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path, **_DIALECT)
+
+
 class CsvExport(StoredTable):
-    """A stored table of UTF-8 CSV files, each with a header. A new export replaces the last in one step."""
+    """A stored table of CSV files. A new export replaces the last in one step."""
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path, **_DIALECT)
+        write_csv(rows, path)
 
     def _load(self, paths: list[str], schema: str) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)

@@ -11,22 +11,22 @@ from sparehouse.functions.columns import ColumnOrName, as_column
 from sparehouse.sources.stored import StoredTable
 
 
-def replace_rows(table: StoredTable, keys: DataFrame, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+def replace_rows(table: StoredTable, keys: DataFrame, rows: DataFrame, touched: DataFrame | None = None) -> None:
     """Delete the rows of a partitioned table that match a row of ``keys``, and insert ``rows``.
 
-    Only partitions that lose or gain a row are rewritten. Finding those that lose one reads the key
-    columns of the whole table, unless the caller names them in the partition column of ``outdated``.
-    ``keys`` and ``rows`` are evaluated twice, so pass checkpointed or staged DataFrames.
+    Only partitions that lose or gain a row are rewritten. Finding them reads the key columns of the whole
+    table, and evaluates ``keys`` and ``rows`` a second time. A caller that knows them names them in the
+    partition column of ``touched``, which must include those of ``rows``; no other partition is then looked at.
     """
     if not table.exists():
         table.overwrite(rows)
         return
-    if outdated is None:
-        outdated = table.read().join(keys, keys.columns, "left_semi")
     column = table.partition_by
-    if touched := distinct_days(outdated.select(column).union(rows.select(column)), column):
-        kept = table.read_partitions(touched).join(keys, keys.columns, "left_anti")
-        table.replace_partitions(rows.unionByName(kept), touched)
+    if touched is None:
+        touched = table.read().join(keys, keys.columns, "left_semi").select(column).union(rows.select(column))
+    if partitions := distinct_days(touched, column):
+        kept = table.read_partitions(partitions).join(keys, keys.columns, "left_anti")
+        table.replace_partitions(rows.unionByName(kept), partitions)
 
 
 def append_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sparehouse-"))
+        context.setCheckpointDir(configured or _local_folder())
     return context.getCheckpointDir()
 
 
@@ -65,3 +67,10 @@ def staging_scope(spark: SparkSession) -> Iterator[str]:
             yield folder
         finally:
             _staging_folder.reset(outer)
+
+
+def _local_folder() -> str:
+    """A new temporary folder on this machine, which goes when the program ends."""
+    folder = tempfile.mkdtemp(prefix="sparehouse-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

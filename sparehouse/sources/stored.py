@@ -14,6 +14,7 @@ writer at a time. Nothing is deleted here; ``unused_folders`` lists what a reten
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparehouse.functions.periods import Day
 from sparehouse.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 # Spark's name for the partition of rows whose partition column is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -86,7 +89,9 @@ class StoredTable:
 
     def commit(self, version: Version, **note: object) -> None:
         """Make ``version`` the current one."""
-        self._versions.create_text(_version_file(self._next_number()), json.dumps(asdict(replace(version, note=note))))
+        number = self._next_number()
+        self._versions.create_text(_version_file(number), json.dumps(asdict(replace(version, note=note))))
+        logger.info("Stored version %d of %s", number, self.path)
 
     def overwrite(self, rows: DataFrame, **note: object) -> None:
         self.commit(self.stage(rows), **note)

@@ -43,7 +43,8 @@ class OrderBook:
         # A late event can only move a line to an earlier week, so no stored row is before its new one.
         earliest_week = batch.rows.agg(F.min("opened_week")).scalar()
         recent = self.table.read_or(batch.rows.limit(0)).where(F.col("opened_week") >= earliest_week)
-        replace_rows(self.table, keys, batch.rows, outdated=recent.join(keys, "transaction_id", "left_semi"))
+        outdated = recent.join(keys, "transaction_id", "left_semi")
+        replace_rows(self.table, keys, batch.rows, touched=batch.rows.unionByName(outdated))
 
 
 class _NewLineSummary(ABC):

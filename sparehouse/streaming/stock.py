@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparehouse.functions.periods import month_start
-from sparehouse.operators.replenishment import final_counts, reorder_alerts
+from sparehouse.operators.replenishment import USABLE_COUNT, final_counts, reorder_alerts
+from sparehouse.operators.rows import latest
 from sparehouse.operators.stock import latest_snapshot
-from sparehouse.sources.merge import replace_rows
+from sparehouse.sources.merge import distinct_days, replace_rows
 from sparehouse.sources.scratch import staged
 from sparehouse.sources.warehouse import Warehouse
 from sparehouse.streaming.batches import Batch, start_batches
@@ -19,6 +21,7 @@ class ReorderAlerts:
 
     A recount or a late count can change any week of a SKU, and with it the week after. So the count that
     stands for each week is stored, and the alerts of the SKUs in a batch are derived afresh from these.
+    Months before the batch's first stay as they are, and add only each SKU's last count.
     """
 
     def __init__(self, output: Warehouse, snapshots: DataFrame) -> None:
@@ -27,20 +30,22 @@ class ReorderAlerts:
         self.reorder_points = staged(latest_snapshot(snapshots, ["reorder_point"]))
 
     def start(self, counts: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(_filed(counts), self._revise, self.alerts, interval)
+        return start_batches(_filed(counts.where(USABLE_COUNT)), self._revise, self.alerts, interval)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("month")
 
     def _revise(self, batch: Batch) -> None:
-        skus = batch.rows.select("sku_id").distinct()
-        known = self.counts.read_or(batch.rows.limit(0)).join(skus, "sku_id", "left_semi")
-        standing = staged(final_counts(batch.rows.unionByName(known)))
+        months = distinct_days(batch.rows, "month")
+        recorded = self.counts.read_partitions(months) if self.counts.exists() else batch.rows.limit(0)
+        self.counts.replace_partitions(final_counts(batch.rows.unionByName(recorded)), months)
 
-        # A recount is filed under the same month as the count that it replaces.
-        changed = standing.join(batch.rows.select("count_id").distinct(), "count_id", "left_semi")
-        replace_rows(self.counts, changed.select("sku_id", "week_ending"), changed, outdated=changed)
-        replace_rows(self.alerts, skus, _filed(reorder_alerts(standing, self.reorder_points)))
+        skus = batch.rows.select("sku_id").distinct()
+        known = self.counts.read().join(skus, "sku_id", "left_semi")
+        is_open = F.col("month") >= F.array_min(F.lit(months).cast("array<date>"))
+        counts = known.where(is_open).unionByName(latest(known.where(~is_open), ["sku_id"], ["week_ending"]))
+        alerts = _filed(reorder_alerts(counts, self.reorder_points)).where(is_open)
+        replace_rows(self.alerts, skus, alerts, touched=known.where(is_open))
 
 
 def _filed(rows: DataFrame) -> DataFrame:

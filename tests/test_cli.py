@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 
 from sparehouse import cli
@@ -26,4 +27,23 @@ def test_result_is_printed(spark, small_dir, output, capsys):
 
 def test_result_is_saved_for_another_date(spark, small_dir, tmp_path):
     cli.main(["sku_week_calendar", small_dir, "--as-of", "2025-01-01", "--save", str(tmp_path / "result")])
-    assert as_text(spark.read.parquet(str(tmp_path / "result")).selectExpr("max(week_ending) AS last")) == ["2024-12-28"]
+    calendar = spark.read.parquet(str(tmp_path / "result"))
+    assert as_text(calendar.selectExpr("max(week_ending) AS last")) == ["2024-12-28"]
+
+
+def test_report_with_another_threshold_is_saved_as_csv(spark, small_dir, tmp_path):
+    folder = tmp_path / "result"
+    cli.main(["fill_rate_by_category", small_dir, "--guardrail", "99.95", "--save", str(folder), "--format", "csv"])
+    report = pd.concat(map(pd.read_csv, folder.glob("*.csv")))
+    assert list(report[report.is_total].guardrail_status) == ["BELOW 99.95% guardrail"]
+
+
+def test_spark_setting_needs_a_value(small_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["sku_pareto", small_dir, "--conf", "spark.sql.shuffle.partitions"])
+    assert "KEY=VALUE" in capsys.readouterr().err
+
+
+def test_every_job_is_documented(request):
+    listed = (request.config.rootpath / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in listed] == []

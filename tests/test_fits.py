@@ -120,8 +120,14 @@ def test_allocation_reaches_the_target_for_all_skus(spark, data_dir):
 
 def test_allocation_costs_no_more_than_the_best_of_all_plans(spark):
     columns = ["sku_id", "annual_units", "unit_cost", "reorder_qty", "lead_demand", "lead_scale"]
-    skus = [("cheap", 900, 2.0, 70, 50.0, 9.0), ("middling", 500, 15.0, 40, 30.0, 7.0), ("dear", 300, 90.0, 25, 20.0, 4.0)]
-    terms = constant_rows(spark, columns, skus).selectExpr("*", "7 AS lead_time_days", "0 AS standing_point", "false AS estimated")
+    skus = [
+        ("cheap", 900, 2.0, 70, 50.0, 9.0),
+        ("middling", 500, 15.0, 40, 30.0, 7.0),
+        ("dear", 300, 90.0, 25, 20.0, 4.0),
+    ]
+    terms = constant_rows(spark, columns, skus).selectExpr(
+        "*", "7 AS lead_time_days", "0 AS standing_point", "false AS estimated"
+    )
     plan = allocation.service_level_allocation(terms).toPandas()
 
     cost = filled = 0

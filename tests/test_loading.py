@@ -133,7 +133,8 @@ def test_stopped_report_run_resumes_and_writes_its_manifest_last(spark, awkward_
     assert not output.stored("manifest").exists()
     finished = output.stored("sku_pareto").current()
 
-    manifest = {report: tuple(rest) for report, *rest in suite.report_suite_run(spark, awkward_dir, output.path).collect()}
+    resumed = suite.report_suite_run(spark, awkward_dir, output.path)
+    manifest = {report: tuple(rest) for report, *rest in resumed.collect()}
     assert output.stored("sku_pareto").current() == finished
     assert len(manifest) == 11
     for report, column in suite.CONTROL_COLUMNS.items():

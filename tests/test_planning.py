@@ -7,7 +7,7 @@ import pytest
 from sparehouse.defaults import AS_OF
 from sparehouse.operators import classification, demand, pricing, regions, replenishment, returns
 from sparehouse.operators.rows import constant_rows
-from sparehouse.schemas import LOCATIONS, RETURN_REQUESTS, SALES, SKUS, STOCK_COUNTS
+from sparehouse.schemas import LOCATIONS, RETURN_REQUESTS, SALES, SKUS, SNAPSHOTS, STOCK_COUNTS
 from tests.support import as_text, frame
 
 
@@ -55,6 +55,24 @@ def test_backtest_loses_demand_while_a_purchase_is_on_its_way(spark):
     assert as_text(replenishment.reorder_policy_backtest(sales, policy, AS_OF, weeks=4)) == ["K1 12 7 2 1 False"]
 
 
+def test_shortage_is_avoidable_if_a_purchase_arrives_before_its_week(spark):
+    weeks = [(sku, date(2026, 6, day), 2.5) for sku in "ABCDE" for day in (6, 13, 20)]
+    forecast = constant_rows(spark, ["sku_id", "week_ending", "forecast_units"], weeks)
+    snapshots = frame(
+        spark,
+        SNAPSHOTS,
+        "sku_id week_ending units_on_hand units_on_order",
+        *[("A", AS_OF, 1, 3), ("B", AS_OF, 4, None), ("C", AS_OF, -2, 0), ("D", AS_OF, 7, 0)],
+        *[("A", "2026-06-06", 99, 0), ("B", "2026-05-23", 99, 0), ("E", None, 0, 0), ("E", AS_OF, None, 0)],
+    )
+    leads = constant_rows(spark, ["sku_id", "lead_time_days"], [("A", 7), ("B", 8)])
+    assert as_text(replenishment.stockout_outlook(forecast, snapshots, leads, AS_OF).orderBy("sku_id")) == [
+        "A 4 2026-06-13 3 7 True",
+        "B 4 2026-06-13 3 8 False",
+        "C -2 2026-06-06 7 None False",
+    ]
+
+
 def test_demand_exactly_on_the_stable_cutoff_is_stable(spark, skus):
     sales = weekly_sales(spark, "2025-06-01", [1, 3] * 6 + [2], step_days=28)
     assert classification.xyz_classification(sales, skus, AS_OF).first() == ("K1", 2.0, 1.0, 0.5, "X")
@@ -82,9 +100,8 @@ def test_list_price_needs_a_margin_under_100(spark):
 
 
 def test_return_is_capped_at_the_shipped_units(spark):
-    sales = frame(
-        spark, SALES, "transaction_id ship_date units_shipped unit_price", ("T1", "2026-01-30", 2, 7), ("T2", None, 0, 7)
-    )
+    lines = [("T1", "2026-01-30", 2, 7), ("T2", None, 0, 7)]
+    sales = frame(spark, SALES, "transaction_id ship_date units_shipped unit_price", *lines)
     requests = frame(
         spark,
         RETURN_REQUESTS,

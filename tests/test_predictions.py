@@ -111,8 +111,8 @@ def test_output_is_complete_on_odd_tables(spark, request, check, folder):
 
 def test_churn_beats_recency_without_looking_ahead(spark, large_dir, tmp_path, output):
     scored = checked_churn(spark, large_dir, output.path)
-    model_area, recency_area = (area_under_curve(scored[by], scored.churned) for by in ("churn_probability", "recency_days"))
-    assert model_area > recency_area
+    recency_area = area_under_curve(scored.recency_days, scored.churned)
+    assert area_under_curve(scored.churn_probability, scored.churned) > recency_area
     assert scored.churn_probability.mean() == pytest.approx(scored.churned.mean(), abs=0.05)
 
     blind = checked_churn(spark, with_fewer_rows(large_dir, tmp_path, "sales_history", f"order_date <= '{CUTOFF}'"))
@@ -131,8 +131,8 @@ def test_return_risk_beats_the_channel_rate_without_looking_ahead(spark, large_d
                 FILTER (order_date <= '{CUTOFF}') OVER (PARTITION BY order_channel) AS channel_rate
         FROM sales_history WHERE units_shipped > 0"""
     scored = checked_return_risk(spark, large_dir, output.path).join(by_key(run_sql(large_dir, sql), "transaction_id"))
-    model_area, channel_area = (area_under_curve(scored[by], scored.returned) for by in ("return_probability", "channel_rate"))
-    assert model_area > channel_area + 0.03
+    channel_area = area_under_curve(scored.channel_rate, scored.returned)
+    assert area_under_curve(scored.return_probability, scored.returned) > channel_area + 0.03
     assert scored.return_probability.mean() == pytest.approx(scored.returned.mean(), abs=0.01)
 
     earlier_returns = with_fewer_rows(large_dir, tmp_path, "return_history", f"return_date <= '{CUTOFF}'")
@@ -155,6 +155,22 @@ def test_forecast_beats_the_yearly_mean_without_looking_ahead(spark, large_dir,
     np.testing.assert_allclose(blind.forecast_units, made.forecast_units, atol=1e-9)
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_outlook_lists_the_skus_that_its_stored_forecast_exhausts(spark, request, output, folder):
+    data_dir = request.getfixturevalue(folder)
+    listed = predictions.stockout_outlook(spark, data_dir, output.path).select("sku_id", "runs_out_week").collect()
+    sql = f"""
+        SELECT sku_id, greatest(units_on_hand::BIGINT + coalesce(units_on_order, 0), 0) FROM inventory_snapshot
+        WHERE units_on_hand IS NOT NULL AND week_ending <= '{AS_OF}' ORDER BY week_ending, snapshot_id"""
+    stock, needed, expected = dict(tuples(run_sql(data_dir, sql))), Counter(), {}
+    for sku, week, units in output.stored("demand_outlook").read().orderBy("week_ending").collect():
+        assert AS_OF < week <= AS_OF + timedelta(weeks=8)
+        needed[sku] += units
+        if sku in stock and needed[sku] - stock[sku] >= 1:
+            expected.setdefault(sku, week)
+    assert expected and dict(listed) == expected
+
+
 def test_recommendations_beat_popularity(spark, large_dir):
     hits, popular_hits = checked_recommendations(spark, large_dir)
     assert hits > 1.5 * popular_hits
@@ -163,7 +179,7 @@ def test_recommendations_beat_popularity(spark, large_dir):
 def test_recommendations_do_not_look_ahead(spark, medium_dir):
     data = Warehouse(spark, medium_dir)
     seeing, blind = (
-        sorted(recommendations.sku_recommendations(sales, data.skus, data.customers, CUTOFF).drop("bought_later").collect())
+        recommendations.sku_recommendations(sales, data.skus, data.customers, CUTOFF).drop("bought_later").collect()
         for sales in (data.sales, data.sales.where(f"order_date <= '{CUTOFF}'").repartition(3))
     )
-    assert seeing == blind
+    assert sorted(seeing) == sorted(blind)

@@ -134,7 +134,8 @@ def test_inventory_turns_scale_a_400_day_span_to_a_year(shop):
 
 
 def test_guardrail_uses_the_unrounded_fill_rate(spark, shop):
-    sales = frame(spark, SALES, "sku_id units_shipped units_ordered", ("K1", 97, 100), ("K2", 24249, 25000), ("K3", 0, 0))
+    lines = [("K1", 97, 100), ("K2", 24249, 25000), ("K3", 0, 0)]
+    sales = frame(spark, SALES, "sku_id units_shipped units_ordered", *lines)
     assert as_text(service.fill_rate_by_sku(sales, shop.skus), "sku_id", "fill_rate_pct", "guardrail_status") == [
         *("K3 None OK", "K1 97.00 OK", "K2 97.00 BELOW 97% guardrail")
     ]

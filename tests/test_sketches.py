@@ -14,6 +14,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def small_task_batches(monkeypatch):
+    """Make the few tasks of a test fall into several batches, as those of a large table do."""
+    monkeypatch.setattr(sketches, "TASKS_PER_BATCH", 2)
+
+
 def keyed(rows, width):
     return {tuple(row[:width]): tuple(row[width:]) for row in rows}
 
@@ -49,6 +55,22 @@ def test_line_value_quantiles(spark, data_dir):
             assert below <= (share + 0.002) * lines + 1 and up_to >= (share - 0.002) * lines - 1
 
 
+def test_sketches_of_one_large_group_are_merged_over_many_tasks(spark):
+    sales = spark.range(1_000_000, numPartitions=7).selectExpr(
+        "'K1' AS sku_id",
+        "string(id % 200000) AS customer_id",
+        "DATE '2026-01-05' AS order_date",
+        "'Web' AS order_channel",
+        "1 AS units_shipped",
+        "CAST(id AS decimal(12,2)) AS revenue",
+    )
+    skus = spark.sql("SELECT 'K1' AS sku_id, 'Brakes' AS category")
+    quantiles = sketches.approx_line_value_quantiles(sales, skus).select("p50", "p90", "p99").first()
+    assert list(quantiles) == pytest.approx([500_000, 900_000, 990_000], abs=2000)
+    buyers = sketches.approx_distinct_buyers(sales, skus).select("lines", "buyers").collect()
+    assert buyers == [(1_000_000, pytest.approx(200_000, rel=0.05))] * 4
+
+
 def assert_cutoffs_hold(row, revenues):
     total = sum(revenues)
     assert (row.skus, row.category_revenue) == (len(revenues), total)
@@ -93,7 +115,7 @@ def test_heavy_hitters(spark, data_dir):
     assert_heavy_hitters_hold(JOBS["approx_heavy_hitters"](spark, data_dir), exact, total)
 
 
-def test_heavy_hitters_among_more_ids_than_counters(spark):
+def test_heavy_hitters_among_more_ids_than_counters(spark, cluster_like):
     # 300 SKUs sit exactly on the threshold and 300 customers just under half of it; all other ids occur once.
     sales = spark.range(400_000, numPartitions=5).selectExpr(
         "string(if(id % 1000 < 300, id % 1000, id + 1000)) AS sku_id",

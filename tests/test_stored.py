@@ -32,8 +32,9 @@ def contents(table):
 
 def test_stopped_write_leaves_the_table_as_it_was(spark, table):
     before = contents(table)
+    failing = spark.range(4).selectExpr("int(if(id = 3, raise_error('stop'), id)) AS id", "date(NULL) AS month")
     with pytest.raises(SparkRuntimeException):
-        table.overwrite(spark.range(4).selectExpr("int(if(id = 3, raise_error('stop'), id)) AS id", "date(NULL) AS month"))
+        table.overwrite(failing)
     table.stage(monthly(spark, (9, MARCH)))
     assert (contents(table), table.note()) == (before, {"release": "first"})
 

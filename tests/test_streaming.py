@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparehouse.plans.catalog import JOBS
-from sparehouse.schemas import CSV_LINES, ORDER_EVENTS, RETURNS, SALES, STOCK_COUNTS
+from sparehouse.schemas import CSV_LINES, ORDER_EVENTS, RETURNS, SALES, SNAPSHOTS, STOCK_COUNTS
 from sparehouse.sources.stored import StoredTable
 from sparehouse.streaming.batches import file_stream
 from sparehouse.streaming.orders import OrderBook
@@ -68,6 +68,22 @@ def test_running_stream_with_a_maximum_delay_drops_later_events(spark, tmp_path,
     assert as_text(book.result(), "transaction_id", "last_event_id", "events") == ["T1 1 2"]
 
 
+def test_new_counts_revise_later_alerts_and_leave_earlier_months_alone(spark, tmp_path, output):
+    def alerts_after(*counts):
+        rows = [(number, "K1", week, units, datetime(2026, 9, number, tzinfo=UTC)) for number, week, units in counts]
+        add_file(tmp_path, STOCK_COUNTS, rows_of("count_id sku_id week_ending units_on_hand counted_at", *rows))
+        alerts = JOBS["stream_reorder_alerts"](spark, str(tmp_path), output.path)
+        return as_text(alerts.orderBy("week_ending"), "week_ending", "previous_units")
+
+    add_file(tmp_path, SNAPSHOTS, rows_of("sku_id week_ending reorder_point", ("K1", "2026-05-30", 5)))
+    assert alerts_after((1, "2026-06-06", 9), (2, "2026-06-13", 5)) == ["2026-06-13 9"]
+    june = output.stored("reorder_alerts").current().folders
+    still_low_then_restocked = [(3, "2026-07-04", 4), (4, "2026-07-11", 8), (5, "2026-08-01", 2)]
+    assert alerts_after(*still_low_then_restocked) == ["2026-06-13 9", "2026-08-01 8"]
+    assert alerts_after((6, "2026-07-11", 3)) == ["2026-06-13 9"]
+    assert output.stored("reorder_alerts").current().folders == june
+
+
 def test_arriving_csv_files_are_each_loaded_once(spark, tmp_path, output):
     # The records, one of them damaged, are made up for the test.
     deliveries = {

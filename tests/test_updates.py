@@ -1,5 +1,6 @@
 """Jobs that change stored tables: what they leave there, and what a second run does."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -100,6 +101,8 @@ def test_second_region_repair_changes_nothing(spark, small_dir, output):
     repaired = output.locations.toArrow()
     assert "True" not in as_text(updates.region_repair(spark, small_dir, output.path), "changed")
     assert_same_rows(output.locations.toArrow(), repaired)
+    counts = output.stored("region_state_counts").read().collect()
+    assert dict(counts) == Counter(repaired["region"].to_pylist())
 
 
 @pytest.mark.parametrize(
