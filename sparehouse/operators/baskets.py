@@ -4,15 +4,15 @@ Pairing every two SKUs of an order is quadratic in its size, and one stocking or
 the catalogue. Only orders of a bounded size are paired outright. Bulk orders count all the same, and
 exactly:
 
+* A bulk order is cut into blocks, so that many tasks share it and no list grows with it.
 * Two SKUs that share ``min_orders`` orders also share one that is among neither's ``min_orders - 1``
   largest (prefix filtering; Bayardo, Ma and Srikant, 2007). So each SKU is held back from its largest
-  bulk orders, and these are only looked up for the pairs that other orders have produced.
-* What remains of a bulk order is cut into blocks, so that many tasks share it and no list grows with it.
+  stocking orders, and these are only looked up for the pairs that other orders have produced.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +24,10 @@ from sparehouse.sources.scratch import checkpointed, staged
 # Sales have no order number. The lines of one order, a basket, agree in these columns.
 ORDER_COLUMNS = ("customer_id", "order_date", "state_code", "order_channel")
 
-# An order with more lines than this is a bulk order. The value affects speed only, never a result.
+# The sizes above which an order is a bulk order, and a stocking order, which costs more to pair than to look
+# up. The values affect speed only, never a result.
 BLOCK_SIZE = 64
+STOCKING_SIZE = 1024
 
 _PAIR = ["sku_a", "sku_b"]
 
@@ -34,8 +36,8 @@ _PAIR = ["sku_a", "sku_b"]
 class Baskets:
     """All dated orders, in the form that suits their size.
 
-    ``ordinary`` has one row per order with its sorted ``skus``. ``bulk`` has one row per ``basket`` and
-    ``sku_id``, with the basket's ``size``; it is ``None`` if there are no bulk orders.
+    ``ordinary`` has one row per order with its sorted ``skus``. ``bulk`` has one row per ``basket`` number
+    and ``sku_id``, with the basket's ``size``; it is ``None`` if there are no bulk orders.
     """
 
     ordinary: DataFrame
@@ -50,9 +52,10 @@ class Baskets:
         bulk = None
         if not large.isEmpty():
             bulk_lines = lines.join(large, "fingerprint", "left_semi")
-            items = staged(bulk_lines.select(F.struct(*ORDER_COLUMNS).alias("basket"), "sku_id").distinct())
-            sizes = staged(items.groupBy("basket").agg(F.count("*").alias("size")))
-            bulk = staged(items.join(sizes, "basket"))
+            items = staged(bulk_lines.select(F.struct(*ORDER_COLUMNS).alias("order"), "sku_id").distinct())
+            sizes = items.groupBy("order").agg(F.count("*").alias("size"))
+            numbered = staged(sizes.withColumn("basket", F.monotonically_increasing_id()))
+            bulk = staged(items.join(numbered, "order").drop("order"))
             lines = lines.join(large, "fingerprint", "left_anti")
         return cls(checkpointed(_sku_lists(lines, *ORDER_COLUMNS).select("skus")), bulk, block_size)
 
@@ -65,16 +68,25 @@ class Baskets:
             items = items.union(self.bulk.select("sku_id"))
         return items.groupBy("sku_id").agg(F.count("*").alias("orders"))
 
+    def orders_per_pair(self) -> DataFrame:
+        pairs = _pairs_within(self.ordinary)
+        if self.bulk is not None:
+            block = F.pmod(F.xxhash64("sku_id"), F.ceil(F.col("size") / self.block_size))
+            blocks = checkpointed(_sku_lists(self.bulk.withColumn("block", block), "basket", "block"))
+            pairs = pairs.union(_pairs_within(blocks)).union(_pairs_across(blocks))
+        return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_orders"))
+
 
-def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
+def frequent_pairs(baskets: Baskets, min_orders: int, stocking_size: int = STOCKING_SIZE) -> DataFrame:
     """Every ``sku_a`` < ``sku_b`` with at least ``min_orders`` shared orders.
 
     ``pair_orders`` counts those orders; ``orders_a`` and ``orders_b`` count each SKU's own.
     """
-    if baskets.bulk is None:
-        pairs = _count_pairs(_pairs_within(baskets.ordinary))
+    is_stocking = F.col("size") > stocking_size
+    if baskets.bulk is None or baskets.bulk.where(is_stocking).isEmpty():
+        pairs = baskets.orders_per_pair()
     else:
-        pairs = _count_with_bulk_orders(baskets, min_orders)
+        pairs = _count_holding_back(baskets, baskets.bulk.where(is_stocking), min_orders)
     orders = checkpointed(baskets.orders_per_sku())
     return (
         pairs.where(F.col("pair_orders") >= min_orders)
@@ -142,23 +154,16 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_orders"))
-
-
-def _count_with_bulk_orders(baskets: Baskets, min_orders: int) -> DataFrame:
-    """Exact counts for at least all the pairs that reach ``min_orders``."""
+def _count_holding_back(baskets: Baskets, stocking: DataFrame, min_orders: int) -> DataFrame:
+    """Exact counts for at least all the pairs that reach ``min_orders``. ``stocking`` is part of the bulk rows."""
     bulk = baskets.bulk
     largest_first = Window.partitionBy("sku_id").orderBy(F.desc("size"), "basket")
     held_back = staged(
-        bulk.withColumn("place", F.row_number().over(largest_first))
+        stocking.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_orders)
         .select("basket", "sku_id")
     )
-    block = F.pmod(F.xxhash64("sku_id"), F.ceil(F.col("size") / baskets.block_size))
-    remaining = bulk.join(held_back, ["basket", "sku_id"], "left_anti").withColumn("block", block)
-    blocks = checkpointed(_sku_lists(remaining, "basket", "block"))
-    counted = _count_pairs(_pairs_within(baskets.ordinary).union(_pairs_within(blocks)).union(_pairs_across(blocks)))
+    counted = replace(baskets, bulk=bulk.join(held_back, ["basket", "sku_id"], "left_anti")).orders_per_pair()
 
     # A pair has not yet been counted in the baskets that either of its SKUs was held back from.
     held = staged(held_back.groupBy("sku_id").agg(F.collect_list("basket").alias("baskets")))

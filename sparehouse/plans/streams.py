@@ -1,4 +1,4 @@
-"""Streaming jobs. Each works off the files that are present and returns what it has stored by then.
+"""Streaming jobs. Each works off the files under ``NAME.parquet`` and returns what it has stored by then.
 
 Run one again with the same ``output_dir`` and it continues with the files that have arrived since. With an
 ``interval``, such as ``"1 minute"``, it keeps running instead, and others read its table from ``output_dir``.

@@ -40,8 +40,11 @@ def test_components_of_a_random_graph(spark, cluster_like):
     assert components_of(spark, links) == sorted(map(sorted, groups))
 
 
-@pytest.mark.parametrize(("min_orders", "block_size"), [(1, 3), (3, 2), (5, 6), (5, 1000)])
-def test_pair_counts_are_exact_for_any_block_size(spark, min_orders, block_size):
+@pytest.mark.parametrize(
+    ("min_orders", "block_size", "stocking_size"),
+    [(1, 3, 3), (3, 2, 2), (5, 6, 6), (5, 1000, 1000), (5, 4, 10), (5, 4, 1000)],
+)
+def test_pair_counts_are_exact_for_any_size_limits(spark, min_orders, block_size, stocking_size):
     dice = random.Random(block_size)
     catalogue = [f"K{number:02d}" for number in range(40)]
     baskets = [sorted(dice.sample(catalogue, dice.choice([1, 2, 2, 3, 3, 5, 8, 8, 25]))) for _ in range(50)]
@@ -51,8 +54,9 @@ def test_pair_counts_are_exact_for_any_block_size(spark, min_orders, block_size)
 
     rows = [(number, sku) for number, basket in enumerate(baskets) for sku in basket]
     sales = one_order_each(spark.createDataFrame(rows + rows[::7], "customer_id long, sku_id string"))
+    counted = frequent_pairs(Baskets.of(sales, block_size), min_orders, stocking_size)
     assert expected
-    assert sorted(map(tuple, frequent_pairs(Baskets.of(sales, block_size), min_orders).collect())) == expected
+    assert sorted(map(tuple, counted.collect())) == expected
 
 
 def test_orders_of_the_whole_catalogue_are_counted_without_pairing_them(spark):
