@@ -64,8 +64,15 @@ def customer_states(sales: DataFrame, customers: DataFrame, dates: Iterable[date
 
 
 def fit_churn(states: DataFrame, cutoff: date) -> LinearModel:
-    """Fit on the states of ``training_dates(cutoff)``, which no later order can change."""
-    return fit_logistic(states.where(F.col("as_of").isin(training_dates(cutoff))), list(FEATURES), "churned")
+    """Fit on the states of ``training_dates(cutoff)``, which no later order can change.
+
+    Each date has its own base rate, so that something which touched all customers at once, such as a
+    campaign, is not put down to their features. The model keeps the rate of the latest date.
+    """
+    dates, as_of = training_dates(cutoff), F.col("as_of")
+    offsets = {f"offset_{day:%Y%m%d}": (as_of == day).cast("double") for day in dates if day != max(dates)}
+    fitted = fit_logistic(states.where(as_of.isin(dates)).withColumns(offsets), [*FEATURES, *offsets], "churned")
+    return LinearModel(fitted.intercept, {name: weight for name, weight in fitted.weights.items() if name in FEATURES})
 
 
 def score_churn(states: DataFrame, model: LinearModel, as_of: date) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import only_if, positive
+from sparehouse.functions.columns import only_if, positive, sums
 from sparehouse.functions.periods import Period
 from sparehouse.models.linear import LinearModel, fit_blend
 from sparehouse.models.seasonality import fit_curves, yearly_wave
@@ -34,6 +34,10 @@ RETIREMENT_ODDS = 0.002
 # Above about this many units a week, demand varies in proportion to its level, not to the root of it.
 BESTSELLER_UNITS = 100
 
+# What a category orders in one week beyond this many times its median is taken to be a one-off, such as a
+# backlog booked under one date, and is not projected forward.
+ONE_OFF_FACTOR = 3
+
 
 @dataclass(frozen=True)
 class Forecast:
@@ -49,8 +53,10 @@ def forecast_demand(sales: DataFrame, skus: DataFrame, origin: date) -> Forecast
     history = Period.weeks_until(origin, HISTORY_WEEKS)
     catalogue = skus.select("sku_id", "category")
     weekly = checkpointed(weekly_orders(sales, history).repartition("sku_id").join(catalogue, "sku_id"))
-    seasons = staged(_seasons(weekly))
-    levels = checkpointed(_levels(join_with_nulls(weekly, seasons, ["category"])))
+    category_weeks = staged(_category_weeks(weekly))
+    seasons = staged(_seasons(category_weeks))
+    adjustments = join_with_nulls(category_weeks.drop("units"), seasons, ["category"])
+    levels = checkpointed(_levels(join_with_nulls(weekly, adjustments, ["category", "week"])))
     blend = _fit_level_blend(levels.where(F.col("origin") < HISTORY_WEEKS))
     rows = (
         join_with_nulls(catalogue, seasons, ["category"], "left")
@@ -84,11 +90,28 @@ def beside_actuals(forecast: DataFrame, sales: DataFrame, origin: date) -> DataF
     )
 
 
-def _seasons(weekly: DataFrame) -> DataFrame:
-    """Each category's yearly wave, as a fraction of its average week."""
+def _category_weeks(weekly: DataFrame) -> DataFrame:
+    """Each category's weekly ``units`` without one-offs, the ``usual_share`` that they are, and its ``first_week``."""
+    in_category = Window.partitionBy("category")
+    usual = F.least("units", ONE_OFF_FACTOR * F.median("units").over(in_category))
+    derived = {"units": usual, "usual_share": usual / F.col("units"), "first_week": F.min("week").over(in_category)}
+    return weekly.groupBy("category", "week").agg(*sums("units")).withColumns(derived)
+
+
+def _seasons(category_weeks: DataFrame) -> DataFrame:
+    """Each category's yearly wave, as a fraction of its average week.
+
+    The weeks before its first order count as average ones. As zeros, they would pass for a low season.
+    """
+    lead_in = (
+        category_weeks.where("first_week > 0")
+        .groupBy("category", "first_week")
+        .agg((F.sum("units") / (HISTORY_WEEKS - F.col("first_week"))).alias("units"))
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("first_week") - 1)))
+    )
+    curves = fit_curves(category_weeks.unionByName(lead_in, allowMissingColumns=True), HISTORY_WEEKS)
     average = F.col("intercept") + F.col("trend") * ((HISTORY_WEEKS - 1) / 2)
-    wave = ((F.col(name) / average).alias(name) for name in ("sin_coef", "cos_coef"))
-    return fit_curves(weekly, HISTORY_WEEKS).select("category", *wave)
+    return curves.select("category", *((F.col(name) / average).alias(name) for name in ("sin_coef", "cos_coef")))
 
 
 def _season_index() -> Column:
@@ -102,14 +125,15 @@ def _levels(weekly: DataFrame) -> DataFrame:
     age = F.col("origin") - F.col("week")
 
     def weekly_mean(youngest: int, oldest: int) -> Column:
-        return F.zeroifnull(F.sum(only_if(age.between(youngest, oldest), "units"))) / (oldest - youngest + 1)
+        weeks_on_record = F.least(F.lit(oldest), F.col("origin") - F.min("first_week")) - youngest + 1
+        return F.zeroifnull(F.sum(only_if(age.between(youngest, oldest), "units"))) / positive(weeks_on_record)
 
     # The chance that a SKU which sells in its usual share of weeks stays silent from its last order until now.
     selling_share = F.col("selling_weeks") / (F.col("first_age") - F.col("last_age") + HORIZON_WEEKS)
     by_chance = F.pow(1 - selling_share, F.col("last_age") - 1)
     still_sold = by_chance / (by_chance + RETIREMENT_ODDS)
     return (
-        weekly.withColumn("units", F.col("units") / _season_index())
+        weekly.withColumn("units", F.col("units") * F.col("usual_share") / _season_index())
         .withColumn("origin", F.explode(F.lit(origins)))
         .groupBy("sku_id", "origin")
         .agg(

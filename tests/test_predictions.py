@@ -8,9 +8,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sparehouse.defaults import AS_OF
-from sparehouse.models import churn, recommendations
+from sparehouse.models import churn, forecast, recommendations
 from sparehouse.models.linear import LinearModel
 from sparehouse.models.return_risk import ReturnRiskModel
 from sparehouse.plans import predictions
@@ -40,6 +41,11 @@ def with_fewer_rows(data_dir, folder, table_name, kept):
     return str(folder)
 
 
+def a_third_on(day):
+    """Order dates as they are after a backlog was booked under one date."""
+    return f"if(pmod(hash(transaction_id), 3) = 0, DATE '{day}', order_date)"
+
+
 def checked_churn(spark, data_dir, output_dir=None):
     sql = f"""
         SELECT customer_id,
@@ -124,6 +130,16 @@ def test_churn_beats_recency_without_looking_ahead(spark, large_dir, tmp_path, o
     np.testing.assert_allclose(by_key(again.toArrow(), "customer_id").churn_probability, scored.churn_probability)
 
 
+def test_churn_is_not_misled_by_a_day_on_which_nearly_everyone_ordered(spark, large_dir):
+    data = Warehouse(spark, large_dir)
+    sales = data.sales.withColumn("order_date", F.expr(a_third_on("2025-01-20")))
+    states = churn.customer_states(sales, data.customers, [*churn.training_dates(CUTOFF), CUTOFF])
+    scored = churn.score_churn(states, churn.fit_churn(states, CUTOFF), CUTOFF).toPandas()
+    recency_area = area_under_curve(scored.recency_days, scored.churned)
+    assert area_under_curve(scored.churn_probability, scored.churned) > recency_area
+    assert scored.churn_probability.mean() == pytest.approx(scored.churned.mean(), abs=0.05)
+
+
 def test_return_risk_beats_the_channel_rate_without_looking_ahead(spark, large_dir, tmp_path, output):
     sql = f"""
         SELECT transaction_id,
@@ -155,6 +171,20 @@ def test_forecast_beats_the_yearly_mean_without_looking_ahead(spark, large_dir,
     np.testing.assert_allclose(blind.forecast_units, made.forecast_units, atol=1e-9)
 
 
+@pytest.mark.parametrize(
+    "order_date",
+    [a_third_on("2026-03-20"), "if(order_date >= '2025-04-01', order_date, NULL)"],
+    ids=["backlog", "one_year_on_record"],
+)
+def test_forecast_holds_on_a_distorted_history(spark, large_dir, order_date):
+    data, origin = Warehouse(spark, large_dir), AS_OF - timedelta(weeks=8)
+    sales = data.sales.withColumn("order_date", F.expr(order_date))
+    made = forecast.beside_actuals(forecast.forecast_demand(sales, data.skus, origin).rows, sales, origin).toPandas()
+    errors = made[["forecast_units", "baseline_units"]].sub(made.actual_units, axis="index").abs().sum()
+    assert errors.forecast_units < 1.05 * errors.baseline_units
+    assert made.forecast_units.sum() == pytest.approx(made.actual_units.sum(), rel=0.2)
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_outlook_lists_the_skus_that_its_stored_forecast_exhausts(spark, request, output, folder):
     data_dir = request.getfixturevalue(folder)
