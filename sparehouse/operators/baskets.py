@@ -63,12 +63,14 @@ class Baskets:
         return self.ordinary.count() + (0 if self.bulk is None else self.bulk.select("basket").distinct().count())
 
     def orders_per_sku(self) -> DataFrame:
+        """The number of ``orders`` that each ``sku_id`` is in."""
         items = self.ordinary.select(F.explode("skus").alias("sku_id"))
         if self.bulk is not None:
             items = items.union(self.bulk.select("sku_id"))
         return items.groupBy("sku_id").agg(F.count("*").alias("orders"))
 
     def orders_per_pair(self) -> DataFrame:
+        """``pair_orders`` for each ``sku_a`` < ``sku_b``. No list that is paired is much longer than a block."""
         pairs = _pairs_within(self.ordinary)
         if self.bulk is not None:
             block = F.pmod(F.xxhash64("sku_id"), F.ceil(F.col("size") / self.block_size))

@@ -14,7 +14,7 @@ from sparehouse.schemas import WAREHOUSE_TABLES, Table
 
 Tables = Mapping[Table, DataFrame]
 
-# The size of a usual load, shown beside the counted rows for a person to judge.
+# The size of a usual load, shown beside the counted rows for a person to compare.
 NOMINAL_ROWS = {
     "location_master": 51,
     "supplier_master": 45,
@@ -96,6 +96,17 @@ def column_contract_check(lines: DataFrame) -> DataFrame:
     return listed.join(found, ["table_name", "fault"], "left").drop("fault").fillna(0)
 
 
+def stored_column_check(rows: DataFrame, table: Table) -> DataFrame:
+    """Count the values of a typed table that break ``not_null`` or ``max_length``, which its files do not enforce."""
+    broken = {(field.name, "not_null"): F.isnull(field.name) for field in table.fields if field.required}
+    broken |= {(field.name, "max_length"): F.length(field.name) > field.width for field in table.fields if field.width}
+    counts = (
+        F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), F.count_if(breaks).alias("violations"))
+        for (column, rule), breaks in broken.items()
+    )
+    return rows.agg(F.array(*counts).alias("counts")).select(F.lit(table.name).alias("table_name"), F.inline("counts"))
+
+
 def missing_parents(tables: Tables) -> DataFrame:
     """One row per ``constraint_name`` and ``missing_key``, a value without a parent, with its ``orphan_rows``.
 

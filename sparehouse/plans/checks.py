@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
 from sparehouse.operators import audits, duplicates, quality, records, regions, stock
+from sparehouse.operators.rows import union_all
 from sparehouse.schemas import LINKED_TABLES
 from sparehouse.sources.scratch import staged
 from sparehouse.sources.warehouse import Warehouse
@@ -33,6 +34,12 @@ def column_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.column_contract_check(Warehouse(spark, data_dir).csv_lines)
 
 
+def stored_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values in the warehouse tables that are missing though required, or wider than declared."""
+    tables = Warehouse(spark, data_dir).read_all()
+    return union_all(quality.stored_column_check(rows, table) for table, rows in tables.items())
+
+
 def foreign_key_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The number of orphans under each of the seven foreign keys, which are stored as ``foreign_key_orphans``."""
     tables = Warehouse(spark, data_dir).read_all(LINKED_TABLES)

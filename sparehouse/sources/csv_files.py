@@ -12,7 +12,7 @@ from sparehouse.operators.ranking import running_totals
 from sparehouse.operators.records import invalid_records, valid_records
 from sparehouse.operators.rows import union_all
 from sparehouse.schemas import RETURNS, WAREHOUSE_TABLES, Table
-from sparehouse.sources.files import Folder
+from sparehouse.sources.files import Folder, literal_path
 from sparehouse.sources.scratch import staged
 from sparehouse.sources.stored import StoredTable
 
@@ -38,7 +38,7 @@ def find_delivery(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
     """The paths in ``folder`` that belong to each table, such as ``sales_history_0003.csv``."""
     names = Folder(spark, folder).names()
     paths = {
-        table: [f"{folder}/{name}" for name in names if name.startswith(prefixes)]
+        table: [literal_path(f"{folder}/{name}") for name in names if name.startswith(prefixes)]
         for table, prefixes in FILE_PREFIXES.items()
     }
     if missing := [table.name for table, found in paths.items() if not found]:

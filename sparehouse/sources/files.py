@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Spark reads every path as a pattern. This is the pattern that matches only the given one."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on shared storage, which need not exist yet."""
 

@@ -50,9 +50,11 @@ class StoredTable:
         self._versions = Folder(spark, f"{path}/_versions")
 
     def exists(self) -> bool:
+        """Whether any write has been committed."""
         return self._versions.has(_version_file(1))
 
     def current(self) -> Version:
+        """The last committed version."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return Version(**json.loads(self._versions.read_text(_version_file(self._next_number() - 1))))
@@ -94,9 +96,11 @@ class StoredTable:
         logger.info("Stored version %d of %s", number, self.path)
 
     def overwrite(self, rows: DataFrame, **note: object) -> None:
+        """Replace all rows. ``rows`` may be derived from this table."""
         self.commit(self.stage(rows), **note)
 
     def append(self, rows: DataFrame, **note: object) -> None:
+        """Add rows of the table's own columns and types, without touching its files."""
         self.replace_partitions(rows, [], **note)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[Day], **note: object) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,13 +11,11 @@ from sparehouse.operators.records import invalid_records, valid_records
 from sparehouse.schemas import CSV_LINES, SALES
 from sparehouse.session import side_by_side
 from sparehouse.sources.csv_files import read_lines
+from sparehouse.sources.files import literal_path
 from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
 from sparehouse.streaming.batches import Batch, arriving_paths, start_batches
 
-# Spark reads every path as a pattern, so these have to be escaped in the name of a file.
-_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
-
 
 class SalesIngest:
     """Appends each valid sales record to a typed table and every other one to a quarantine, exactly once."""
@@ -38,7 +34,7 @@ class SalesIngest:
         """Ingest the CSV files that appear under a folder or pattern. A file must appear whole."""
 
         def load(batch: Batch) -> None:
-            paths = [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for (path,) in batch.rows.collect()]
+            paths = [literal_path(path) for (path,) in batch.rows.collect()]
             self._store(Batch(batch.number, read_lines(self.spark, {SALES: paths})))
 
         return start_batches(arriving_paths(self.spark, pattern), load, self.sales, interval, stage=False)

@@ -31,6 +31,7 @@ class OrderBook:
         self.table = output.stored("order_book", partition_by="opened_week")
 
     def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+        """Follow a stream with the columns of ``schemas.ORDER_EVENTS``."""
         book = order_book(first_deliveries(events.drop("remark", "received_at"), max_delay))
         filed = book.withColumn("opened_week", F.trunc(utc_day("first_event_time"), "week"))
         return start_batches(filed, self._upsert, self.table, interval, output_mode="update")
@@ -54,6 +55,7 @@ class _NewLineSummary(ABC):
         self.table = table
 
     def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+        """Follow a stream with the columns of ``schemas.ORDER_EVENTS``."""
         adds = events.where("event_type = 'add'").select(
             "event_id", "event_time", "sku_id", "units_ordered", "units_shipped", "discount_pct"
         )

@@ -33,6 +33,7 @@ class ReturnMatcher:
         self.window_days = window_days
 
     def start(self, sales: DataFrame, returns: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow streams with the columns of ``schemas.SALES`` and ``schemas.RETURNS``."""
         shipped = sales.where("units_shipped > 0 AND ship_date IS NOT NULL").select(*_SALE_COLUMNS)
         dated = returns.where("return_date IS NOT NULL").select(*_RETURN_COLUMNS)
         return start_batches(shipped.unionByName(dated, allowMissingColumns=True), self._match, self.matches, interval)

@@ -30,6 +30,7 @@ class ReorderAlerts:
         self.reorder_points = staged(latest_snapshot(snapshots, ["reorder_point"]))
 
     def start(self, counts: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow a stream with the columns of ``schemas.STOCK_COUNTS``."""
         return start_batches(_filed(counts.where(USABLE_COUNT)), self._revise, self.alerts, interval)
 
     def result(self) -> DataFrame:

@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from sparehouse.operators.quality import compare_copy
+from sparehouse.operators.quality import compare_copy, stored_column_check
 from sparehouse.plans import loading, suite
 from sparehouse.plans.catalog import JOBS
-from sparehouse.schemas import LOAD_TIERS, SALES, WAREHOUSE_TABLES
+from sparehouse.schemas import LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES
 from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
 from tests.support import (
@@ -29,7 +29,7 @@ DELIVERY = {
     "customer_master.csv": "C1,,,TX,,,,,,,",
     "sku_master.csv": "K1,Brakes,4,10,,,,1,,,,",
     "sales_history_0.csv": "T1,2026-01-05,2026-01-06,K1,C1,TX,2,2,10,0,20,Web",
-    "returns.csv": "R1,T1,K1,C1,2026-01-20,1,Overstock,10,1,2",
+    "returns [final].csv": "R1,T1,K1,C1,2026-01-20,1,Overstock,10,1,2",
     "inventory_snapshot.csv": "N1,2026-01-03,K1,5,0,2,4,9.5,20,0",
 }
 
@@ -96,6 +96,12 @@ def test_changed_or_doubled_rows_show_in_a_copy(spark):
     assert as_text(compared) == ["T1 0 1 1", "T2 1 0 1"]
 
 
+def test_stored_text_is_measured_in_code_points(spark):
+    states = frame(spark, LOCATIONS, "state_code", ("TX",), ("\U0001f527" * 2,), ("TX ",), ("Texas",), (None,))
+    found = stored_column_check(states, LOCATIONS).where("violations > 0").drop("table_name")
+    assert as_text(found) == ["state_code not_null 1", "state_code max_length 2"]
+
+
 def test_publish_resumes_without_rewriting_finished_tables(spark, awkward_dir, output):
     source = Warehouse(spark, awkward_dir)
     tables = source.read_all()

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 
 from sparehouse.plans.catalog import JOBS
 from sparehouse.plans.suite import CONTROL_COLUMNS
+from tests.support import settings
+
+# The hot keys of the awkward tables count as large, and a join is split only where Spark does so by default.
+TINY_HOT_KEYS = {
+    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 @pytest.fixture
@@ -50,6 +60,23 @@ def test_period_is_pushed_down_to_the_scan(spark, small_dir, plan_of, job):
     assert "GreaterThanOrEqual(order_date" in scan and "LessThanOrEqual(order_date" in scan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        "approx_distinct_buyers",
+        "approx_line_value_quantiles",
+        "margin_discount_cube",
+        "snapshot_audit",
+        "value_returns",
+    ],
+)
+def test_hot_key_is_split_where_every_row_is_joined(spark, cluster_like, awkward_dir, plan_of, job):
+    with settings(spark, TINY_HOT_KEYS):
+        result = JOBS[job](spark, awkward_dir)
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_one_month_of_the_mart_is_read_alone(spark, small_dir, plan_of):
     may = JOBS["sales_mart_build"](spark, small_dir).where(F.col("order_month") == date(2026, 5, 1))
     assert re.search(r"PartitionFilters: .*order_month#\d+ = 2026-05-01", plan_of(may))
