@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import only_if, sums
 
-# No slope can be steeper than this with 32-bit quantities and discounts of four places, and this many
-# halvings narrow that range to the precision of a double.
+# No slope can be steeper than this with 32-bit quantities and discounts of four places.
 _MAX_SLOPE = 1e6
-_HALVINGS = 80
+
+# A search ends with a step this small, usually the fifth. Halving alone would need fewer than sixty.
+_LAST_STEP = 1e-10
+_MAX_STEPS = 200
 
 
 def discount_response(sales: DataFrame, skus: DataFrame, min_lines: int = 30) -> DataFrame:
@@ -22,20 +22,16 @@ def discount_response(sales: DataFrame, skus: DataFrame, min_lines: int = 30) ->
     ten more points. Both are null with too few lines or a single discount value.
 
     At the maximum of the likelihood, fitted and observed units have the same mean discount. The fitted
-    mean rises with the slope, so bisection finds it, for all categories at once.
+    mean rises with the slope, so a bracketed search finds it, for all categories at once.
     """
-
-    def halve(guess: Column, step: Column) -> Column:
-        too_steep = _fitted_total(guess, lambda discount: discount - F.col("mean_discount"))
-        return guess - F.signum(too_steep) * _MAX_SLOPE / F.pow(2, step)
-
-    bisection = F.aggregate(F.sequence(F.lit(1), F.lit(_HALVINGS)), F.lit(0.0), halve)
+    start = _search(slope=F.lit(0.0), low=F.lit(-_MAX_SLOPE), high=F.lit(_MAX_SLOPE), done=F.lit(False))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), start, lambda search, _: _one_step_on(search))
     can_fit = (F.col("lines") >= min_lines) & (F.col("lowest") < F.col("highest"))
     slope = F.col("slope")
-    peak_units = F.col("units") / _fitted_total(slope, lambda _: F.lit(1))
+    peak_units = F.col("units") / F.aggregate("cells", F.lit(0.0), lambda total, cell: total + _weight(cell, slope))
     return (
         _discount_profiles(sales, skus)
-        .withColumn("slope", only_if(can_fit, bisection))
+        .withColumn("slope", only_if(can_fit, found.slope))
         .select(
             "category",
             "lines",
@@ -48,7 +44,7 @@ def discount_response(sales: DataFrame, skus: DataFrame, min_lines: int = 30) ->
 def _discount_profiles(sales: DataFrame, skus: DataFrame) -> DataFrame:
     """One row per category with all that the likelihood depends on.
 
-    ``cells`` counts the lines per discount value. The column's type bounds how many values there can be.
+    ``cells`` counts the lines per discount value. With four places there are at most 1,000,001 values.
     """
     discount = F.col("discount_pct").cast("double")
     return (
@@ -74,10 +70,30 @@ def _peak_discount(slope: Column) -> Column:
     return F.when(slope > 0, F.col("highest")).otherwise(F.col("lowest"))
 
 
-def _fitted_total(slope: Column, value: Callable[[Column], Column]) -> Column:
-    """The sum over a category's lines of a value of the discount, weighted by fitted units over the peak's."""
+def _weight(cell: Column, slope: Column) -> Column:
+    """A cell's fitted units, as a multiple of those of one line at the peak discount."""
+    return cell.lines * F.exp(slope * (cell.discount - _peak_discount(slope)))
+
+
+def _search(slope: Column, low: Column, high: Column, done: Column) -> Column:
+    """The best ``slope`` so far, and the range that the true one is known to lie in."""
+    return F.struct(slope.alias("slope"), low.alias("low"), high.alias("high"), done.alias("done"))
+
+
+def _one_step_on(search: Column) -> Column:
+    """Newton's step, or the middle of the known range if that step would leave it."""
+
+    def add(moments: Column, cell: Column) -> Column:
+        weight, gap = _weight(cell, search.slope), cell.discount - F.col("mean_discount")
+        return F.array(moments[0] + weight, moments[1] + weight * gap, moments[2] + weight * gap * gap)
 
-    def add(total: Column, cell: Column) -> Column:
-        return total + cell.lines * F.exp(slope * (cell.discount - _peak_discount(slope))) * value(cell.discount)
+    def step(moments: Column) -> Column:
+        excess = moments[1] / moments[0]
+        variance = moments[2] / moments[0] - excess * excess
+        low = F.when(excess < 0, search.slope).otherwise(search.low)
+        high = F.when(excess > 0, search.slope).otherwise(search.high)
+        newton = search.slope - F.try_divide(excess, variance)
+        slope = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
+        return _search(slope, low, high, done=F.abs(slope - search.slope) <= _LAST_STEP)
 
-    return F.aggregate("cells", F.lit(0.0), add)
+    return F.when(search.done, search).otherwise(F.aggregate("cells", F.array_repeat(F.lit(0.0), 3), add, step))

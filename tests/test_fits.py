@@ -69,6 +69,24 @@ def test_discount_response_of_a_steep_and_of_a_flat_category(spark):
     assert (steep.base_units, steep.lift_per_10_points) == pytest.approx((1e12, 1e-6), rel=1e-9)
 
 
+def test_discount_response_converges_on_lopsided_categories(spark):
+    dice = np.random.default_rng(8)
+    categories = {}
+    for number in range(200):
+        values = dice.choice(101, size=dice.integers(2, 6), replace=False)
+        copies = 10 ** dice.integers(0, 3, size=len(values))
+        categories[f"K{number}"] = (values.repeat(copies), (5 ** dice.integers(0, 5, size=len(values))).repeat(copies))
+    lines = [(name, *line) for name, columns in categories.items() for line in np.transpose(columns).tolist()]
+    sales = frame(spark, SALES, "sku_id discount_pct units_ordered", *lines)
+    skus = frame(spark, SKUS, "sku_id category", *((name, name) for name in categories))
+    fits = discounts.discount_response(sales, skus, min_lines=2).collect()
+    assert len(fits) == len(categories)
+    for fit in fits:
+        discount, units = categories[fit.category]
+        expected = fit.base_units * fit.lift_per_10_points ** (discount / 10)
+        assert [expected.sum(), expected @ discount] == pytest.approx([units.sum(), units @ discount], rel=1e-9)
+
+
 def test_archetypes_are_the_best_three_clusters(spark, data_dir):
     series = weekly_series(data_dir, "sku_id", "1", "2025-06-01", 52)
     rows = JOBS["demand_archetypes"](spark, data_dir).orderBy("dispersion").collect()
