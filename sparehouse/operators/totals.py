@@ -16,8 +16,12 @@ from sparehouse.functions.exact import money
 
 
 def sales_by_sku(sales: DataFrame) -> DataFrame:
-    """``revenue``, ``units_ordered`` and ``units_shipped`` of each SKU that has a line."""
-    return sales.groupBy("sku_id").agg(*sums("revenue", "units_ordered", "units_shipped"))
+    """``revenue``, ``units_ordered`` and ``units_shipped`` of each SKU that has a line.
+
+    Applied to its own result it changes nothing, not even a type, so that result can stand in for the sales.
+    """
+    revenue = money(F.sum("revenue")).alias("revenue")
+    return sales.groupBy("sku_id").agg(revenue, *sums("units_ordered", "units_shipped"))
 
 
 def revenue_by(sales: DataFrame, *key: Column | str) -> DataFrame:
