@@ -1,5 +1,7 @@
 """Refreshing, publishing and reporting as whole runs, including stops and reruns."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from sparehouse.operators.quality import compare_copy, stored_column_check
 from sparehouse.plans import loading, suite
 from sparehouse.plans.catalog import JOBS
 from sparehouse.schemas import LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES
+from sparehouse.sources.csv_files import CsvExport
 from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
 from tests.support import (
@@ -41,6 +44,21 @@ def deliver(folder, files):
     return str(folder)
 
 
+@contextmanager
+def stopped_at(table_name):
+    """Make the job inside the block stop just before it commits one table."""
+    commit = StoredTable.commit
+
+    def commit_or_stop(table, version, **note):
+        if table.path.endswith(table_name):
+            raise InterruptedError
+        commit(table, version, **note)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "commit", commit_or_stop)
+        yield
+
+
 def test_refresh_from_files_replaces_the_tables_unless_strict_and_faulty(spark, tmp_path, output):
     clean = deliver(tmp_path / "clean", DELIVERY)
     assert as_text(loading.csv_folder_refresh(spark, clean, output.path, strict=True), "rows_loaded") == ["1"] * 7
@@ -65,6 +83,15 @@ def test_refresh_from_files_replaces_the_tables_unless_strict_and_faulty(spark,
     assert output.returns.isEmpty()
 
 
+def test_stopped_refresh_shows_no_partial_table_and_a_rerun_doubles_nothing(spark, small_dir, output):
+    with stopped_at(SALES.name):
+        loading.warehouse_full_refresh(spark, small_dir, output.path)
+    assert tuple(table for table in WAREHOUSE_TABLES if output.stored(table.name).exists()) == LOAD_TIERS[0]
+    audit = loading.warehouse_full_refresh(spark, small_dir, output.path)
+    assert_matches_sql(audit, "warehouse_full_refresh", small_dir)
+    assert JOBS["foreign_key_orphans"](spark, output.path).isEmpty()
+
+
 def test_delivery_without_a_table_is_refused(spark, tmp_path, output):
     partial = deliver(tmp_path / "partial", {name: text for name, text in DELIVERY.items() if "sku" not in name})
     with pytest.raises(FileNotFoundError, match="sku_master"):
@@ -125,16 +152,8 @@ def test_new_release_replaces_a_published_one(spark, small_dir, empty_dir, outpu
     assert as_text(audit, "attempt", "row_count", "distinct_keys", "control_total") == ["1 0 0 0.00"] * 7
 
 
-def test_stopped_report_run_resumes_and_writes_its_manifest_last(spark, awkward_dir, output, monkeypatch):
-    commit = StoredTable.commit
-
-    def stop_at_turns(table, version, **note):
-        if table.path.endswith("inventory_turns"):
-            raise InterruptedError
-        commit(table, version, **note)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "commit", stop_at_turns)
+def test_stopped_report_run_resumes_and_writes_its_manifest_last(spark, awkward_dir, output):
+    with stopped_at("inventory_turns"):
         suite.report_suite_run(spark, awkward_dir, output.path)
     assert not output.stored("manifest").exists()
     finished = output.stored("sku_pareto").current()
@@ -156,3 +175,16 @@ def test_empty_reports_are_still_in_the_manifest(spark, empty_dir):
 def test_tiering_table_is_replaced_by_the_next_run(spark, small_dir, awkward_dir, output):
     JOBS["abc_classification"](spark, small_dir, output.path)
     assert_matches_sql(JOBS["abc_classification"](spark, awkward_dir, output.path), "abc_classification", awkward_dir)
+
+
+def test_key_check_stores_the_orphans_that_it_counts(spark, awkward_dir, output):
+    JOBS["foreign_key_check"](spark, awkward_dir, output.path)
+    assert_matches_sql(output.stored("foreign_key_orphans").read(), "foreign_key_orphans", awkward_dir)
+
+
+def test_snapshot_export_is_replaced_with_the_same_ids_and_flags_as_digits(spark, awkward_dir, output):
+    for _ in range(2):
+        JOBS["weekly_snapshot_build"](spark, awkward_dir, output.path)
+    exported = CsvExport(spark, f"{output.path}/weekly_snapshot").read()
+    digits = f"SELECT * REPLACE (stockout_flag::INTEGER AS stockout_flag) FROM ({SQL['weekly_snapshot_build']})"
+    assert_same_rows(exported.toArrow(), run_sql(awkward_dir, f"SELECT COLUMNS(*)::VARCHAR FROM ({digits})"))

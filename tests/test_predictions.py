@@ -185,6 +185,15 @@ def test_forecast_holds_on_a_distorted_history(spark, large_dir, order_date):
     assert made.forecast_units.sum() == pytest.approx(made.actual_units.sum(), rel=0.2)
 
 
+def test_stored_forecast_model_has_a_weight_per_span_and_a_season_per_category(spark, medium_dir, output):
+    predictions.demand_forecast(spark, medium_dir, output.path)
+    weights = LinearModel.load(output.stored("forecast_blend")).weights
+    assert weights.keys() == forecast.LEVELS.keys()
+    assert sum(weights.values()) == pytest.approx(1, abs=0.15)
+    categories = {row.category for row in output.stored("forecast_seasons").read().collect()}
+    assert categories and categories <= set(run_sql(medium_dir, "FROM sku_master")["category"].to_pylist())
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_outlook_lists_the_skus_that_its_stored_forecast_exhausts(spark, request, output, folder):
     data_dir = request.getfixturevalue(folder)

@@ -1,4 +1,6 @@
+import atexit
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -121,7 +123,25 @@ def test_staging_scope_removes_only_what_was_staged_inside_it(spark):
     assert outside.count() == 2
 
 
+def fresh_session(master, settings):
+    """A stand-in for a session that has no checkpoint folder yet."""
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
 def test_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(fresh_session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})) == "hdfs:///scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(fresh_session("yarn", {}))
+
+
+def test_local_session_gets_one_temporary_folder_until_the_program_ends(monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    session = fresh_session("local[2]", {})
+    folder = shared_folder(session)
+    assert Path(folder).is_dir() and shared_folder(session) == folder
+    (clean_up,) = at_exit
+    clean_up()
+    assert not Path(folder).exists()
