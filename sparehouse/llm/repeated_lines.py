@@ -94,14 +94,19 @@ def _winnow(lines: DataFrame, minimum: MinimumRun) -> DataFrame:
 
 
 def _extend(positions: DataFrame, minimum: MinimumRun) -> DataFrame:
-    """Go back from each fingerprint by every possible number of lines, then forward until the run is long enough.
+    """Every long enough run of at most ``minimum.lines`` lines that grows out of a fingerprint, backwards and forwards.
 
     No extension needs to be longer: where a match goes on, the next fingerprint takes over.
     """
+    start, own = F.col("start"), F.col("own")
+    nearest_stop = F.greatest(start + F.size("shortest"), own + 1)
+    farthest_stop = F.least(start + minimum.lines, F.size("around"))
     return (
-        positions.withColumn("start", F.explode(F.sequence(F.lit(0), "own")))
-        .withColumn("run", minimum.window(F.col("around"), F.col("start")))
-        .where(F.col("start") + F.array_size("run") > F.col("own"))
+        positions.withColumn("start", F.explode(F.sequence(F.lit(0), own)))
+        .withColumn("shortest", minimum.window(F.col("around"), start))
+        .where("shortest IS NOT NULL")
+        .withColumn("stop", F.explode(F.sequence(nearest_stop, farthest_stop)))
+        .withColumn("run", F.slice("around", start + 1, F.col("stop") - start))
         .select(
             "document",
             "fingerprint",
