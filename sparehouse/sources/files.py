@@ -22,12 +22,19 @@ class Folder:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 
+    def uri(self) -> str:
+        """The path in full, which is the same however it was spelt."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(self._path, name))
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones."""
-        if not self._fs.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
@@ -56,6 +63,12 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def rename(self, path: str) -> None:
+        """Give the folder a path that nothing has yet."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"{self.path} could not be renamed to {path}")
+
 
 class TemporaryFolder(Folder):
     """A new folder with a random name under ``parent``, removed at the end of its ``with`` block."""

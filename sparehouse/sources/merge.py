@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import ColumnOrName, as_column
+from sparehouse.schemas import Table
+from sparehouse.sources.scratch import staged
 from sparehouse.sources.stored import StoredTable
+from sparehouse.sources.warehouse import Warehouse
 
 
 def replace_rows(table: StoredTable, keys: DataFrame, rows: DataFrame, touched: DataFrame | None = None) -> None:
@@ -36,18 +39,40 @@ def append_new(table: StoredTable, rows: DataFrame, key: Sequence[str]) -> None:
     table.append(rows)
 
 
-def fill_columns(table: StoredTable, initial: DataFrame, values: DataFrame) -> DataFrame:
+def fill_columns(table: StoredTable, source: DataFrame, values: DataFrame) -> DataFrame:
     """Set some columns of a master table, keep the rest, and return the table as stored.
 
     The first column of ``values`` is the key and the others are set, to null for a key that has no
-    values. A table that does not exist yet starts as ``initial``.
+    values. Rows of ``source`` whose key the table lacks are added first.
     """
-    master = table.read_or(initial)
     key, *filled = values.columns
+    master = table.read().unionByName(source.join(table.read(), key, "left_anti")) if table.exists() else source
     table.overwrite(master.drop(*filled).join(values, key, "left").select(*master.columns), **table.note())
     return table.read()
 
 
+def fill_master(output: Warehouse, table: Table, source: DataFrame, values: DataFrame) -> DataFrame:
+    """Like ``fill_columns``, for a warehouse table that keeps its declared types.
+
+    A value that does not fit is stored as null, and listed with its key and column in the table ``NAME_misfits``.
+    """
+    values, filled = staged(values), values.columns[1:]
+    typed = {name: F.col(name).try_cast(table.type_of(name)) for name in filled}
+    lost = [F.when(value.isNull(), F.col(name).cast("string")).alias(name) for name, value in typed.items()]
+    misfits = values.unpivot(table.key, lost, "column_name", "value").where("value IS NOT NULL")
+    output.stored(f"{table.name}_misfits").overwrite(misfits)
+    return fill_columns(output.stored(table.name), source, values.withColumns(typed))
+
+
+def replace_changed_partitions(table: StoredTable, rows: DataFrame, **note: object) -> None:
+    """Make a partitioned table equal to ``rows``. Partitions that already are keep their files."""
+    stored, column = table.read(), table.partition_by
+    changed = distinct_days(stored.exceptAll(rows).union(rows.exceptAll(stored)), column)
+    if changed or note != table.note():
+        listed = F.col(column).cast("string").isin(changed) | (F.isnull(column) & F.lit(None in changed))
+        table.replace_partitions(rows.where(listed), changed, **note)
+
+
 def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[str | None]:
     """Collect the different values of a date column, as text. The calendar bounds their number."""
     days = rows.select(as_column(day).alias("day")).distinct()

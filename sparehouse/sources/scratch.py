@@ -42,14 +42,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def staged(df: DataFrame, compression: str | None = None) -> DataFrame:
+def staged(df: DataFrame, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder, and read it back.
 
     Unlike a checkpoint, the copy can be read by column and tells the optimizer its true size. That
     makes it the better choice for wide rows and for one side of a join: Spark broadcasts it if it is
     small, and otherwise can split hot keys, which it cannot do in a join straight onto an aggregate.
     """
-    return saved(df, staging_path(df.sparkSession), compression)
+    return saved(df, staging_path(df.sparkSession), compression, partition_by)
 
 
 def staging_path(spark: SparkSession) -> str:
@@ -57,9 +57,9 @@ def staging_path(spark: SparkSession) -> str:
     return f"{_staging_folder.get() or shared_folder(spark)}/staged-{uuid4().hex}"
 
 
-def saved(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def saved(df: DataFrame, path: str, compression: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a new folder, and read it back."""
-    df.write.parquet(path, compression=compression)
+    df.write.parquet(path, partitionBy=partition_by, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

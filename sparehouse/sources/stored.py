@@ -4,11 +4,12 @@ Overwriting a Parquet folder in place deletes the old rows before the new ones e
 job loses data and a table cannot be the input of its own update. Here Spark writes to a new folder
 each time, and a small numbered file then names the folders that make up the table::
 
-    sales_mart/write=3f2a.../order_month=2026-05-01/part-....parquet
+    sales_mart/_data/write=3f2a.../order_month=2026-05-01/part-....parquet
     sales_mart/_versions/0000000002.json
 
-Readers follow the highest version, so they see a write entirely or not at all. A table has one
-writer at a time. Nothing is deleted here; ``unused_folders`` lists what a retention job may remove.
+Readers follow the highest version, so they see a write entirely or not at all, and a plain read of the
+folder finds no files rather than those of all versions. A table has one writer at a time. Nothing is
+deleted here; ``unused_folders`` lists what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from __future__ import annotations
 import json
 import logging
 from bisect import bisect_left
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.functions.periods import Day
+from sparehouse.schemas import DELETED
+from sparehouse.sources import views
 from sparehouse.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -37,18 +40,24 @@ class Version:
 
     column_types: dict[str, str]
     folders: list[str]
+    partition_by: str | None = None
     note: dict[str, object] = field(default_factory=dict)
 
 
 class StoredTable:
-    """A versioned Parquet table, optionally split into folders by one date column."""
+    """A versioned Parquet table, optionally split into folders by one date column, which it then remembers."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
-        self.partition_by = partition_by
+        self._partition_by = partition_by
+        self._data = f"{path}/_data"
         self._versions = Folder(spark, f"{path}/_versions")
 
+    @property
+    def partition_by(self) -> str | None:
+        return self._partition_by or (self.current().partition_by if self.exists() else None)
+
     def exists(self) -> bool:
         """Whether any write has been committed."""
         return self._versions.has(_version_file(1))
@@ -57,19 +66,12 @@ class StoredTable:
         """The last committed version."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        return Version(**json.loads(self._versions.read_text(_version_file(self._next_number() - 1))))
+        return self._version(self._next_number() - 1)
 
     def note(self) -> dict[str, object]:
         """What the last write noted about itself; empty if there was none."""
         return self.current().note if self.exists() else {}
 
-    def folder(self) -> str:
-        """Where the current files are, for other tools. The table must have been written whole, unpartitioned."""
-        folders = self.current().folders
-        if len(folders) != 1 or "/" in folders[0]:
-            raise ValueError(f"The table at {self.path} does not lie in one folder")
-        return f"{self.path}/{folders[0]}"
-
     def read(self) -> DataFrame:
         """The current rows, unaffected by later writes. Filters on the partition column skip folders."""
         return self._read(self.current())
@@ -83,17 +85,44 @@ class StoredTable:
         """The current rows, or ``initial`` before the first write."""
         return self.read() if self.exists() else initial
 
+    def changes(self, old: int, new: int) -> tuple[DataFrame, bool]:
+        """The rows added from one numbered version to a later one, or else all of its rows and True.
+
+        The latter happens if any rows were rewritten in between, and for version 0.
+        """
+        known, version = set(self._version(old).folders) if old else None, self._version(new)
+        if known is None or not known.issubset(version.folders):
+            return self._read(version), True
+        return self._read(replace(version, folders=[name for name in version.folders if name not in known])), False
+
     def stage(self, rows: DataFrame) -> Version:
         """Write rows that no reader sees until the result is passed to ``commit``."""
-        write = f"write={uuid4().hex}"
-        self._save(rows, f"{self.path}/{write}")
-        return Version(dict(rows.dtypes), self._partition_folders(write) if self.partition_by else [write])
+        write, column = f"write={uuid4().hex}", self.partition_by
+        # Rows that lack the remembered column are another kind of table, as when a load replaces a ledger.
+        column = column if column in rows.columns else self._partition_by
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        (rows.hint("rebalance", column) if column else rows).write.parquet(f"{self._data}/{write}", partitionBy=column)
+        return Version(dict(rows.dtypes), self._partition_folders(write) if column else [write], column)
 
     def commit(self, version: Version, **note: object) -> None:
-        """Make ``version`` the current one."""
+        """Make ``version`` the current one, also in the catalog views that show this table."""
         number = self._next_number()
         self._versions.create_text(_version_file(number), json.dumps(asdict(replace(version, note=note))))
         logger.info("Stored version %d of %s", number, self.path)
+        shown = Folder(self.spark, f"{self.path}/_views")
+        for view in shown.names():
+            if views.source_of(self.spark, view) == self._versions.uri():
+                self.show_as(view, json.loads(shown.read_text(view)))
+
+    def show_as(self, view: str, columns: Sequence[str]) -> None:
+        """Show some columns of the live rows as the catalog view ``DATABASE.NAME``, now and after every commit."""
+        shown, version = Folder(self.spark, f"{self.path}/_views"), self.current()
+        if not shown.has(view):
+            shown.create_text(view, json.dumps(list(columns)))
+        types = {name: version.column_types[name] for name in columns}
+        live = f"NOT {DELETED}" if DELETED in version.column_types else "true"
+        query = views.files_query(Folder(self.spark, self._data).uri(), version.folders, types, live)
+        views.replace_view(self.spark, view, query, source=self._versions.uri())
 
     def overwrite(self, rows: DataFrame, **note: object) -> None:
         """Replace all rows. ``rows`` may be derived from this table."""
@@ -105,7 +134,7 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, values: Collection[Day], **note: object) -> None:
         """Drop the partitions with these values and add ``rows``. Other files are not touched."""
-        before = self.current() if self.exists() else Version(dict(rows.dtypes), [])
+        before = self.current() if self.exists() else Version(dict(rows.dtypes), [], self._partition_by)
         if before.column_types != dict(rows.dtypes):
             raise ValueError(f"{self.path} has the columns {before.column_types}, not {dict(rows.dtypes)}")
         dropped = self._partition_names(values)
@@ -119,9 +148,12 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Folders left by superseded or stopped writes. Ask only while nothing is writing."""
         used = set(self.current().folders)
-        writes = Folder(self.spark, self.path).names()
+        writes = Folder(self.spark, self._data).names()
         present = (folder for write in writes for folder in self._partition_folders(write) or [write])
-        return [f"{self.path}/{folder}" for folder in present if folder not in used]
+        return [f"{self._data}/{folder}" for folder in present if folder not in used]
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def _next_number(self) -> int:
         """Versions count from 1 without gaps, so a few probes find the end of even a stream's many."""
@@ -135,25 +167,17 @@ class StoredTable:
         return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free)
 
     def _partition_names(self, values: Collection[Day]) -> tuple[str, ...]:
-        return tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in values)
+        column = self.partition_by
+        return tuple(f"/{column}={value or _NULL_PARTITION}" for value in values)
 
     def _partition_folders(self, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
+        names = Folder(self.spark, f"{self._data}/{write}").names()
         return [f"{write}/{name}" for name in names if "=" in name]
 
     def _read(self, version: Version) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.column_types.items())
-        rows = self._load([f"{self.path}/{folder}" for folder in version.folders], f"{schema}, write string")
-        return rows.select(*version.column_types)
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(path, partitionBy=self.partition_by)
-
-    def _load(self, paths: list[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{folder}" for folder in version.folders)).select(*version.column_types)
 
 
 def _version_file(number: int) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from hashlib import sha256
 
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse import schemas
 from sparehouse.schemas import Table
+from sparehouse.session import side_by_side
 from sparehouse.sources.files import Folder
 from sparehouse.sources.scratch import new_folder
 from sparehouse.sources.stored import StoredTable
+from sparehouse.sources.views import create_database
 
 
 def _table(table: Table) -> property:
@@ -22,7 +25,8 @@ class Warehouse:
     """A folder that holds each table as plain ``NAME.parquet`` or as the stored table ``NAME``.
 
     Jobs write stored tables, so the output folder of a load is a valid input of every report, and a job
-    whose output folder is its input folder updates the warehouse in place.
+    whose output folder is its input folder updates the warehouse in place. With a ``base``, tables that
+    have not been stored here yet are read from there.
     """
 
     locations = _table(schemas.LOCATIONS)
@@ -38,14 +42,15 @@ class Warehouse:
     stock_counts = _table(schemas.STOCK_COUNTS)
     offers = _table(schemas.OFFERS)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, base: Warehouse | None = None) -> None:
         self.spark = spark
         self.path = str(path)
+        self.base = base
 
     @classmethod
-    def for_output(cls, spark: SparkSession, path: str | None) -> Warehouse:
+    def for_output(cls, spark: SparkSession, path: str | None, base: Warehouse | None = None) -> Warehouse:
         """The folder that a job writes to: ``path``, or else a new one on shared storage."""
-        return cls(spark, path or new_folder(spark, "output"))
+        return cls(spark, path or new_folder(spark, "output"), base)
 
     def stored(self, name: str, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{name}", partition_by)
@@ -53,12 +58,9 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """A table's declared columns. A stored table comes before plain files of the same name."""
         stored = self.stored(table.name)
-        if not stored.exists():
-            return self.spark.read.schema(table.ddl).parquet(self._plain(table))
-        rows = stored.read()
-        if schemas.DELETED in rows.columns:
-            rows = rows.where(~rows[schemas.DELETED])
-        return rows.select(*table.columns)
+        if stored.exists():
+            return live_rows(stored.read(), table)
+        return self.base.read(table) if self.base else self.spark.read.schema(table.ddl).parquet(self._plain(table))
 
     def read_all(self, tables: Iterable[Table] = schemas.WAREHOUSE_TABLES) -> dict[Table, DataFrame]:
         return {table: self.read(table) for table in tables}
@@ -68,7 +70,9 @@ class Warehouse:
 
         def state(table: Table) -> object:
             stored = self.stored(table.name)
-            return stored.current().folders if stored.exists() else Folder(self.spark, self._plain(table)).stamp()
+            if stored.exists():
+                return stored.current().folders
+            return self.base.fingerprint([table]) if self.base else Folder(self.spark, self._plain(table)).stamp()
 
         return sha256(repr([state(table) for table in tables]).encode()).hexdigest()[:16]
 
@@ -77,19 +81,26 @@ class Warehouse:
         for table, rows in self.read_all().items():
             rows.createOrReplaceTempView(table.name)
 
-    def register(self, database: str) -> None:
-        """Point seven views in a database of Spark's catalog, created if missing, at the current stored tables.
+    def register(self, database: str | None = None) -> str:
+        """Show the seven stored tables in a database of Spark's catalog, created if missing, and return its name.
 
-        Each view changes over in one step, so others can query the database while a load is running.
+        By default it is named like the folder. Every later change to a table shows in the next query.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for table in schemas.WAREHOUSE_TABLES:
-            view, files = f"{_quoted(database)}.{table.name}", _quoted(self.stored(table.name).folder())
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{files}")
+        database = database or re.sub(r"\W", "_", self.path.rstrip("/").rpartition("/")[2], flags=re.ASCII).lstrip("_")
+        create_database(self.spark, database, Folder(self.spark, f"{self.path}/_catalog").uri())
+
+        def show(table: Table) -> None:
+            self.stored(table.name).show_as(f"{database}.{table.name}", table.columns)
+
+        side_by_side(self.spark, show, schemas.WAREHOUSE_TABLES)
+        return database
 
     def _plain(self, table: Table) -> str:
         return f"{self.path}/{table.name}.parquet"
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def live_rows(stored: DataFrame, table: Table) -> DataFrame:
+    """The declared columns of stored rows, without those that only mark a deletion."""
+    if schemas.DELETED in stored.columns:
+        stored = stored.where(~stored[schemas.DELETED])
+    return stored.select(*table.columns)

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from sparehouse.session import build_session
+from sparehouse.session import build_session, configured
 from sparehouse.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.support import CLUSTER_LIKE, settings, write_tables
+from tests.support import CLUSTER_LIKE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,12 +29,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_like(spark):
-    with settings(spark, CLUSTER_LIKE):
+    with configured(spark, CLUSTER_LIKE):
         yield
 
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

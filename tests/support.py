@@ -9,9 +9,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from sparehouse import schemas
 from sparehouse.plans import sql_definitions
+from sparehouse.sources.stored import StoredTable
 
 ALL_TABLES = (
     *schemas.WAREHOUSE_TABLES,
@@ -91,6 +93,18 @@ def run_sql(data_dir, sql):
         return db.sql(sql).to_arrow_table()
 
 
+def with_table(data_dir, folder, table_name, rows):
+    """A copy of a data folder in which one table is an Arrow table, or the result of SQL over the original."""
+    folder.mkdir(exist_ok=True)
+    for table in ALL_TABLES:
+        path = folder / f"{table.name}.parquet"
+        if table.name == table_name:
+            pq.write_table(run_sql(data_dir, rows) if isinstance(rows, str) else rows, path)
+        else:
+            path.symlink_to(Path(data_dir) / path.name)
+    return str(folder)
+
+
 def tuples(table):
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
@@ -127,12 +141,15 @@ def assert_matches_sql(result, name, data_dir):
 
 
 @contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
+def stopped_at(table_name):
+    """Make the job inside the block stop just before it commits one table."""
+    commit = StoredTable.commit
+
+    def commit_or_stop(table, version, **note):
+        if table.path.endswith(table_name):
+            raise InterruptedError
+        commit(table, version, **note)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "commit", commit_or_stop)
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from sparehouse.operators import keys
 from sparehouse.operators.ranking import MIN_HOT_ROWS, count_below, number_rows, running_sum, running_totals
 from sparehouse.schemas import SALES
-from tests.support import as_text, frame, settings
+from sparehouse.session import configured
+from tests.support import as_text, frame
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -33,7 +34,7 @@ def test_running_totals_equal_a_plain_window(spark, skewed, group_by, partitions
         f"sum(coalesce(points, 0)) OVER ({within} ORDER BY points DESC, id)",
         f"sum(coalesce(points, 0)) OVER ({within})",
     )
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+    with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
         actual = running_totals(skewed, [F.desc("points"), "id"], {"rank": F.lit(1), "points": "points"}, group_by)
         assert actual.orderBy("id").collect() == expected.orderBy("id").collect()
 

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from sparehouse.plans.catalog import JOBS
-from tests.support import CLUSTER_LIKE, SQL, assert_matches_sql, settings
+from sparehouse.session import configured
+from tests.support import CLUSTER_LIKE, SQL, assert_matches_sql
 
 SETTINGS_BY_FOLDER = {
     "medium_dir": {},
@@ -23,7 +24,7 @@ def comparisons(request, spark):
     def compare(name):
         assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
 
-    with settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(6) as pool:
+    with configured(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(compare, name) for name in sorted(selected, reverse=True)}
 
 

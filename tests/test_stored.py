@@ -6,7 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from sparehouse.operators.rows import constant_rows
 from sparehouse.sources.files import Folder, TemporaryFolder
@@ -79,11 +79,11 @@ def test_rows_of_another_shape_cannot_be_appended(spark, table):
         table.append(monthly(spark, ("four", MARCH)))
 
 
-def test_compacting_keeps_the_rows_and_the_note(spark, table):
+def test_compacting_keeps_the_rows_the_partitions_and_the_note(spark, table, output):
     for batch in range(4):
         table.append(monthly(spark, (4 + batch, JANUARY)), batch=batch)
     before = contents(table)
-    table.compact()
+    output.stored("things").compact()
     assert (contents(table), table.note(), len(table.current().folders)) == (before, {"batch": 3}, 3)
 
 
@@ -94,6 +94,36 @@ def test_filling_a_column_keeps_what_others_filled(spark, output):
     assert contents(master) == ["1 5 8", "2 6 None"]
 
 
+def test_plain_read_fails_rather_than_show_all_versions(spark, table):
+    table.compact()
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(table.path)
+
+
+def test_changes_are_the_added_rows_unless_some_were_rewritten(spark, table):
+    table.append(monthly(spark, (4, MARCH)))
+    table.replace_partitions(monthly(spark, (5, MARCH)), [JANUARY, MARCH, None])
+    changes = [(as_text(rows.orderBy("id"), "id"), whole) for rows, whole in map(table.changes, [0, 1, 2], [1, 2, 3])]
+    assert changes == [(["1", "2", "3"], True), (["4"], False), (["2", "5"], True)]
+
+
+def test_view_follows_its_table_until_it_is_given_to_another(spark, table, output):
+    def shown():
+        return as_text(spark.sql("SELECT * FROM default.things ORDER BY id"))
+
+    table.show_as("default.things", ["id"])
+    table.append(monthly(spark, (4, MARCH)))
+    assert shown() == ["1", "2", "3", "4"]
+    table.overwrite(table.read().limit(0))
+    assert shown() == []
+
+    other = output.stored("others")
+    other.overwrite(monthly(spark, (9, MARCH)))
+    other.show_as("default.things", ["id"])
+    table.append(monthly(spark, (5, MARCH)))
+    assert shown() == ["9"]
+
+
 def test_missing_table_is_reported_with_its_path(output):
     with pytest.raises(FileNotFoundError, match="nothing"):
         output.stored("nothing").read()
