@@ -52,3 +52,9 @@ def flag(text: ColumnOrName) -> Column:
         .when(text.rlike(r"(?i)\Atrue\z"), True)
         .when(text.rlike(r"(?i)\Afalse\z"), False)
     )
+
+
+def has_line_break(texts: Iterable[str]) -> Column:
+    """Whether any of some text columns holds a line feed or a carriage return."""
+    joined = F.concat_ws("", *texts)
+    return joined.contains("\n") | joined.contains("\r")

@@ -180,17 +180,24 @@ def compare_copy(original: DataFrame, copy: DataFrame, by: Column) -> DataFrame:
     A changed row is both missing and unexpected. Empty text equals null, since CSV cannot tell them apart.
     Only a digest of each row is shuffled.
     """
+    counted = _copies_per_row(original, copy, by)
+    group, matched = counted.columns[0], F.least("originals", "copies")
+    return counted.groupBy(group).agg(
+        F.sum(matched).alias("intact"),
+        F.sum(F.col("originals") - matched).alias("missing"),
+        F.sum(F.col("copies") - matched).alias("unexpected"),
+    )
+
+
+def differing_rows(original: DataFrame, copy: DataFrame, key: str) -> DataFrame:
+    """The ``row_key`` of each row of which there are not as many ``copies`` as ``originals``."""
+    counted = _copies_per_row(original, copy, F.nullif(key, F.lit("")).alias("row_key"))
+    return counted.where("originals <> copies").drop("digest")
+
+
+def _copies_per_row(original: DataFrame, copy: DataFrame, by: Column) -> DataFrame:
     values = (F.nullif(name, F.lit("")).alias(name) if kind == "string" else name for name, kind in original.dtypes)
     digest = F.unhex(F.md5(F.to_json(F.struct(*values)))).alias("digest")
     sides = original.select(by, digest, F.lit(False).alias("copied")).union(copy.select(by, digest, F.lit(True)))
-    group, matched = sides.columns[0], F.least("originals", "copies")
-    return (
-        sides.groupBy(group, "digest")
-        .agg(F.count_if(~F.col("copied")).alias("originals"), F.count_if("copied").alias("copies"))
-        .groupBy(group)
-        .agg(
-            F.sum(matched).alias("intact"),
-            F.sum(F.col("originals") - matched).alias("missing"),
-            F.sum(F.col("copies") - matched).alias("unexpected"),
-        )
-    )
+    counts = [F.count_if(~F.col("copied")).alias("originals"), F.count_if("copied").alias("copies")]
+    return sides.groupBy(sides.columns[0], "digest").agg(*counts)

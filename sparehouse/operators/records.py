@@ -3,13 +3,13 @@
 The input has the columns of ``schemas.CSV_LINES``: one row per line, with its table, file and number.
 A record is a line that is neither the header nor blank. It is malformed if its quoting is broken or it
 has the wrong number of fields, and valid if it is not malformed and no field breaks a rule of its
-column. Each record is judged alone, so none of this shuffles.
+column. Each record is judged alone, so only the key checks shuffle, and they only keys.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from sparehouse.functions.columns import first_match
 from sparehouse.functions.csv_fields import field_text, field_value, is_plainly_valid, split_fields, typed_value
 from sparehouse.operators.rows import union_all
-from sparehouse.schemas import CSV_LINES, WAREHOUSE_TABLES, Table
+from sparehouse.schemas import CSV_LINES, LOAD_TIERS, WAREHOUSE_TABLES, Table
+from sparehouse.sources.scratch import staged
 
 MALFORMED = "malformed"
 REPEATED = "repeated key"
@@ -30,14 +31,14 @@ def valid_records(lines: DataFrame, table: Table, origin: Sequence[str] = ("reco
 
     Keys are not compared here; see ``key_faults``.
     """
+    return typed_records(checked_records(lines, [table]).where(F.size("faults") == 0), table, origin)
+
+
+def typed_records(valid: DataFrame, table: Table, origin: Sequence[str] = ("record_id",)) -> DataFrame:
+    """Like ``valid_records``, for lines that are known to be valid records."""
     fields = F.col("fields")
     typed = (field_value(F.get(fields, at), field.type).alias(field.name) for at, field in enumerate(table.fields))
-    return (
-        checked_records(lines, [table])
-        .where(F.size("faults") == 0)
-        .withColumn("fields", split_fields(F.col("record")))
-        .select(*origin, *typed)
-    )
+    return _records(valid, [table]).withColumn("fields", split_fields(F.col("record"))).select(*origin, *typed)
 
 
 def invalid_records(lines: DataFrame, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
@@ -86,20 +87,62 @@ def delivered_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def key_faults(valid: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """``record_id`` and ``reason`` of the records that repeat an earlier one's key or else lack a parent row.
+def judged_records(lines: DataFrame) -> DataFrame:
+    """The lines that are records, each with the ``reason`` why it is invalid, if it is, and its ``keys``.
 
-    Each check shuffles only the id and one key of a record. The first record of each key is found by
-    aggregation and matched back by ``record_id``, so any number of copies of one key stay spread out.
+    Those are its primary key and then the values of its table's foreign keys.
     """
-    firsts = valid.groupBy(table.key).agg(F.min("record_id").alias("record_id"))
-    failures = {REPEATED: valid.join(firsts, "record_id", "left_anti")}
-    for key in table.foreign_keys:
-        failures[f"{ORPHANED}: {key.name}"] = valid.join(parents[key.parent], key.column, "left_anti")
-    failed = union_all(
-        rows.select("record_id", F.lit(number).alias("check")) for number, rows in enumerate(failures.values())
-    )
-    return failed.groupBy("record_id").agg(F.lit(list(failures))[F.min("check")].alias("reason"))
+
+    def keys_of(table: Table) -> Column:
+        names = [table.key, *(key.column for key in table.foreign_keys)]
+        return F.array(*(field_text(F.get("fields", table.columns.index(name))) for name in names))
+
+    keys = first_match((F.col("table_name") == table.name, keys_of(table)) for table in WAREHOUSE_TABLES)
+    split = checked_records(lines).withColumn("fields", split_fields(F.col("record")))
+    return split.select(*CSV_LINES.columns, F.get("faults", 0).alias("reason"), keys.alias("keys"))
+
+
+def key_faults(judged: DataFrame) -> DataFrame:
+    """``record_id`` and ``reason`` of the valid records that repeat an earlier one's key or else lack a loaded parent.
+
+    Repeated and missing keys are found by aggregation, so copies of one key shrink before the shuffle. Only these
+    keys, usually few enough to broadcast, are joined back to the records.
+    """
+    row = ["table_name", "key"]
+    valid = judged.where("reason IS NULL").select("record_id", "table_name", F.get("keys", 0).alias("key"), "keys")
+    counted = valid.groupBy(*row).agg(F.min("record_id").alias("first"), F.count("*").alias("copies"))
+    marked = valid.join(staged(counted.where("copies > 1")), row, "left")
+    firsts = marked.where("first IS NULL OR first = record_id")
+
+    wanted, present, rejected = (F.lit(state).alias("state") for state in range(3))
+    orphans = []
+    for tier in LOAD_TIERS[1:]:
+        parents = [key.parent.name for table in tier for key in table.foreign_keys]
+        states = [_links(valid, tier).select(F.col("parent").alias("table_name"), F.col("value").alias("key"), wanted)]
+        states.append(valid.where(F.col("table_name").isin(parents)).select(*row, present))
+        states += [earlier.select(*row, rejected) for earlier in orphans]
+        is_missing = (F.min("state") == wanted) & (F.max("state") != present)
+        missing = union_all(states).groupBy(*row).agg(is_missing.alias("missing")).where("missing").select(*row)
+        orphans.append(_links(firsts, tier).join(staged(missing).toDF("parent", "value"), ["parent", "value"]))
+
+    reason = F.concat(F.lit(f"{ORPHANED}: "), F.min_by("foreign_key", "place")).alias("reason")
+    repeated = marked.where("first < record_id").select("record_id", F.lit(REPEATED))
+    return union_all(orphans).groupBy("record_id").agg(reason).union(repeated)
+
+
+def _links(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """A copy of each record of these tables for each ``foreign_key``, with its ``place``, ``parent`` and ``value``."""
+
+    def links_of(table: Table) -> Column:
+        links = (
+            f"struct('{key.name}' foreign_key, {at} place, '{key.parent.name}' parent, get(keys, {at}) value)"
+            for at, key in enumerate(table.foreign_keys, start=1)
+        )
+        return F.array(*map(F.expr, links))
+
+    name = F.col("table_name")
+    links = first_match((name == table.name, links_of(table)) for table in tables)
+    return records.where(name.isin([table.name for table in tables])).select("record_id", name, "key", F.inline(links))
 
 
 def _records(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:

@@ -1,26 +1,27 @@
 """Jobs that move whole tables: from CSV into a warehouse, between warehouses, and out to CSV.
 
 The warehouse that a job writes is a folder of stored tables, which comes into being with the first
-write. With ``database``, its tables are also registered under that name in Spark's catalog.
+write. Its tables are also shown in Spark's catalog, under ``database`` or else the name of the folder.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparehouse.functions.periods import month_start
-from sparehouse.operators import keys, quality
-from sparehouse.operators.records import ORPHANED, REPEATED, invalid_records, key_faults, valid_records
+from sparehouse.operators import keys, profiles, quality, records
 from sparehouse.operators.regions import remap_region
 from sparehouse.operators.rows import union_all
-from sparehouse.schemas import LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES, Table
+from sparehouse.schemas import CSV_LINES, LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES, Table
 from sparehouse.session import side_by_side
 from sparehouse.sources import csv_files
 from sparehouse.sources.files import Folder
 from sparehouse.sources.scratch import staged
+from sparehouse.sources.stored import Version
 from sparehouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,9 @@ CONTROL_COLUMNS = {
     "inventory_snapshot": "inventory_value",
 }
 
+# Rejected records are first picked out by a hash of their id that has this many values, which bounds its broadcast.
+_FAULT_HASHES = 1 << 23
+
 
 class DeliveryRejected(Exception):
     """A strict refresh found bad records and left the tables as they were."""
@@ -52,37 +56,41 @@ def full_refresh(lines: DataFrame, target: Warehouse, strict: bool = False, data
     first. A stop leaves every table whole, and running again completes the set.
     """
     good, bad = _screen(lines)
+    good[LOCATIONS] = remap_region(good[LOCATIONS])
+    rows = {"quarantine": bad} | {table.name: good[table] for table in WAREHOUSE_TABLES}
+    written = side_by_side(target.spark, lambda name: target.stored(name).stage(rows[name]), rows)
+
     quarantine = target.stored("quarantine")
-    quarantine.overwrite(bad)
+    quarantine.commit(written.pop("quarantine"))
     if strict and (count := quarantine.read().count()):
         raise DeliveryRejected(f"{count} records were rejected; see {quarantine.path}")
-
-    good[LOCATIONS] = remap_region(good[LOCATIONS])
-    written = side_by_side(target.spark, lambda table: target.stored(table.name).stage(good[table]), WAREHOUSE_TABLES)
-    for table, version in written.items():
-        target.stored(table.name).commit(version)
-    if database:
-        target.register(database)
+    for name, version in written.items():
+        target.stored(name).commit(version)
+    target.register(database)
     return _load_audit(target, quarantine.read())
 
 
 def _screen(lines: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
     """The rows to load into each table, and all other records with the reason why they are not.
 
-    Records are typed once. The key checks pass on only the ids of those that fail, and children are
-    checked against the parents that passed.
+    The delivery is read and validated once. Of the accepted records' text, only that which shares its hash with
+    a rejected record is ever shuffled.
     """
-    spark = lines.sparkSession
-    valid = side_by_side(spark, lambda table: staged(valid_records(lines, table)), WAREHOUSE_TABLES)
-    good, faults = {}, {}
-    for tier in LOAD_TIERS:
-        faults |= side_by_side(spark, lambda table: staged(key_faults(valid[table], table, good)), tier)
-        good |= {table: valid[table].join(faults[table], "record_id", "left_anti").drop("record_id") for table in tier}
-    return good, invalid_records(lines).unionByName(lines.join(union_all(faults.values()), "record_id"))
+    judged = staged(records.judged_records(lines), partition_by="table_name")
+    faults, valid = staged(records.key_faults(judged)), judged.where("reason IS NULL").select(*CSV_LINES.columns)
+
+    def accepted(table: Table) -> DataFrame:
+        return records.typed_records(valid, table).join(faults, "record_id", "left_anti").drop("record_id")
+
+    hashed = F.pmod(F.xxhash64("record_id"), _FAULT_HASHES).alias("hash")
+    suspects = valid.select("*", hashed).join(F.broadcast(faults.select(hashed).distinct()), "hash", "left_semi")
+    invalid = judged.where("reason IS NOT NULL").select(*CSV_LINES.columns, "reason")
+    good = side_by_side(lines.sparkSession, accepted, WAREHOUSE_TABLES)
+    return good, invalid.unionByName(suspects.drop("hash").join(faults, "record_id"))
 
 
 def _load_audit(target: Warehouse, quarantined: DataFrame) -> DataFrame:
-    repeated, orphaned = F.col("reason") == REPEATED, F.col("reason").startswith(ORPHANED)
+    repeated, orphaned = F.col("reason") == records.REPEATED, F.col("reason").startswith(records.ORPHANED)
     rejections = quarantined.groupBy("table_name").agg(
         F.count_if(~repeated & ~orphaned).alias("rows_invalid"),
         F.count_if(repeated).alias("rows_repeated"),
@@ -107,9 +115,20 @@ def warehouse_full_refresh(
 def csv_folder_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False, database: str | None = None
 ) -> DataFrame:
-    """Rebuild the warehouse in ``output_dir`` from a folder of CSV files named after the tables."""
-    lines = csv_files.read_lines(spark, csv_files.find_delivery(spark, data_dir))
-    return full_refresh(lines, Warehouse.for_output(spark, output_dir), strict, database)
+    """Rebuild the warehouse in ``output_dir`` from a folder of CSV files named after the tables, and audit it.
+
+    A table without files ends up empty; with ``strict``, such a delivery is refused.
+    """
+    paths, target = csv_files.find_delivery(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    files = {table: len(csv_files.text_files(spark, found).inputFiles()) for table, found in paths.items()}
+    if strict and (missing := [table.name for table, count in files.items() if not count]):
+        raise FileNotFoundError(f"{data_dir} has no file for {', '.join(missing)}")
+    audit = full_refresh(csv_files.read_lines(spark, paths), target, strict, database)
+    totals = union_all(
+        rows.agg(_name(table), F.lit(files[table]).cast("bigint").alias("files"), _control_total(table))
+        for table, rows in target.read_all().items()
+    )
+    return audit.join(totals, "table_name").select("table_name", "files", *audit.columns[1:], "control_total")
 
 
 def csv_load_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,8 +138,8 @@ def csv_load_sales(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_valid(lines: DataFrame, table: Table, output: Warehouse) -> DataFrame:
     """Any table's valid delivered records, typed. The others replace the table ``NAME_quarantine``."""
-    output.stored(f"{table.name}_quarantine").overwrite(invalid_records(lines, [table]))
-    return valid_records(lines, table)
+    output.stored(f"{table.name}_quarantine").overwrite(records.invalid_records(lines, [table]))
+    return records.valid_records(lines, table)
 
 
 def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -128,11 +147,69 @@ def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None
     data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
 
     def export(table: Table) -> DataFrame:
-        files = csv_files.csv_export(data.read(table), f"{output.path}/{table.name}_csv", table.flags)
-        return quality.text_profile(files.read()).select(F.lit(table.name).alias("table_name"), "*")
+        return quality.text_profile(_export(data, output, table).read()).select(_name(table), "*")
+
+    tables = (table for table in WAREHOUSE_TABLES if table is not LOCATIONS)
+    return union_all(side_by_side(spark, export, tables).values())
+
+
+def warehouse_restore(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Replace the warehouse in ``output_dir`` by the seven exports ``NAME_csv`` in a folder, and measure each table.
+
+    Unlike a delivery, an export is trusted: a field may span lines, and keys and widths are not checked.
+    """
+    target = Warehouse.for_output(spark, output_dir)
+
+    def write(table: Table) -> Version:
+        return target.stored(table.name).stage(csv_files.CsvExport(spark, f"{data_dir}/{table.name}_csv").load(table))
+
+    for table, version in side_by_side(spark, write, WAREHOUSE_TABLES).items():
+        target.stored(table.name).commit(version)
+    target.register(database)
+    return union_all(
+        rows.agg(_name(table), *profiles.content_measures(table), _control_total(table))
+        for table, rows in target.read_all().items()
+    )
+
+
+def warehouse_restore_from_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Prove a backup: export all seven tables to ``output_dir``, restore them there from the files, and measure them.
+
+    The keys of any rows that did not come back as exported are stored as ``restore_differences``.
+    """
+    data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    originals = data.read_all()
+    side_by_side(spark, partial(_export, data, output), WAREHOUSE_TABLES)
+    measures = warehouse_restore(spark, output.path, output.path, database)
+
+    def differences(table: Table) -> DataFrame:
+        sides = (csv_files.as_fields(rows, table.flags) for rows in (originals[table], output.read(table)))
+        return quality.differing_rows(*sides, table.key).select(_name(table), "*")
+
+    output.stored("restore_differences").overwrite(union_all(map(differences, WAREHOUSE_TABLES)))
+    return measures
+
+
+def _export(data: Warehouse, output: Warehouse, table: Table) -> csv_files.CsvExport:
+    return csv_files.csv_export(_spread(data.read(table)), f"{output.path}/{table.name}_csv", table.flags)
+
+
+def _spread(scanned: DataFrame) -> DataFrame:
+    """Deal out the rows of a few well-compressed files before costly work on each. A large table is left as it is."""
+    few_splits = 2 * scanned.rdd.getNumPartitions() <= scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.hint("rebalance") if few_splits else scanned
+
+
+def _name(table: Table) -> Column:
+    return F.lit(table.name).alias("table_name")
+
 
-    profiles = side_by_side(spark, export, (table for table in WAREHOUSE_TABLES if table is not LOCATIONS))
-    return union_all(profiles.values())
+def _control_total(table: Table) -> Column:
+    return quality.control_total(CONTROL_COLUMNS[table.name])
 
 
 def csv_reload_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -143,7 +220,7 @@ def csv_reload_check(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     sales, output = Warehouse(spark, data_dir).sales, Warehouse.for_output(spark, output_dir)
     files = csv_files.csv_export(sales, f"{output.path}/{SALES.name}_csv")
-    reloaded = load_valid(csv_files.read_lines(spark, {SALES: files.folder()}), SALES, output)
+    reloaded = load_valid(csv_files.read_lines(spark, {SALES: files.path}), SALES, output)
     return quality.compare_copy(sales, reloaded, by=month_start("order_date").alias("order_month"))
 
 
@@ -181,15 +258,14 @@ def warehouse_publish(
     """
     data, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
     publish(data.read_all(), target, release or data.fingerprint())
-    if database:
-        target.register(database)
+    target.register(database)
     return union_all(
         rows.agg(
-            F.lit(table.name).alias("table_name"),
+            _name(table),
             F.lit(target.stored(table.name).note()["attempt"]).alias("attempt"),
             F.count("*").alias("row_count"),
             F.count_distinct(table.key).alias("distinct_keys"),
-            quality.control_total(CONTROL_COLUMNS[table.name]),
+            _control_total(table),
         )
         for table, rows in target.read_all().items()
     )

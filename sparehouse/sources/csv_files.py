@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import flag
+from sparehouse.functions.columns import flag, has_line_break
 from sparehouse.operators.ranking import running_totals
 from sparehouse.operators.records import invalid_records, valid_records
 from sparehouse.operators.rows import union_all
 from sparehouse.schemas import RETURNS, WAREHOUSE_TABLES, Table
 from sparehouse.sources.files import Folder, literal_path
 from sparehouse.sources.scratch import staged
-from sparehouse.sources.stored import StoredTable
 
 # How the name of a table's file or folder starts. Returns also arrive under their short name.
 FILE_PREFIXES = {table: (table.name,) for table in WAREHOUSE_TABLES} | {RETURNS: (RETURNS.name, "returns")}
@@ -35,15 +36,18 @@ _RECORDS_PER_FILE = 2_000_000
 
 
 def find_delivery(spark: SparkSession, folder: str) -> dict[Table, list[str]]:
-    """The paths in ``folder`` that belong to each table, such as ``sales_history_0003.csv``."""
-    names = Folder(spark, folder).names()
-    paths = {
+    """The files and folders in ``folder`` that belong to each table, such as ``sales_history_0003.csv``."""
+    if not (delivery := Folder(spark, folder)).exists():
+        raise FileNotFoundError(f"There is no delivery at {folder}")
+    names = delivery.names()
+    return {
         table: [literal_path(f"{folder}/{name}") for name in names if name.startswith(prefixes)]
         for table, prefixes in FILE_PREFIXES.items()
     }
-    if missing := [table.name for table, found in paths.items() if not found]:
-        raise FileNotFoundError(f"{folder} has no file for {', '.join(missing)}")
-    return paths
+
+
+def text_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
 
 
 def read_lines(spark: SparkSession, paths: Mapping[Table, str | list[str]]) -> DataFrame:
@@ -54,9 +58,9 @@ def read_lines(spark: SparkSession, paths: Mapping[Table, str | list[str]]) -> D
     """
     lines = staged(
         union_all(
-            spark.read.text(path, lineSep="\n").select(
+            text_files(spark, path).select(
                 F.lit(table.name).alias("table_name"),
-                F.col("_metadata.file_path").alias("file_name"),
+                F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
                 F.col("_metadata.file_block_start").alias("block_start"),
                 F.monotonically_increasing_id().alias("number"),
                 F.col("value").alias("line_text"),
@@ -92,22 +96,61 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(path, **_DIALECT)
 
 
-class CsvExport(StoredTable):
-    """A stored table of CSV files. A new export replaces the last in one step."""
-
-    def _save(self, rows: DataFrame, path: str) -> None:
-        write_csv(rows, path)
-
-    def _load(self, paths: list[str], schema: str) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.csv(paths, multiLine=True, mode="FAILFAST", enforceSchema=False, **_DIALECT)
-
+class CsvExport:
+    """A folder of CSV files for other tools, which find exactly the last finished export in it.
 
-def csv_export(rows: DataFrame, path: str, flags: Collection[str] = ()) -> CsvExport:
-    """Export rows as CSV. Booleans and the text columns named in ``flags`` are written as 1 or 0.
+    A new export is written beside it, under ``_exports``, and then changes places with the old one. Like the old
+    versions of a stored table, that one is kept until a retention job removes it.
+    """
 
-    Dates are written as yyyy-MM-dd and decimals with their full scale. The export's ``folder()`` holds
-    the files, and its ``read()`` gives every field back as the text that is in them.
+    _LAYOUT = "_layout.json"
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._folder = Folder(spark, path)
+
+    def overwrite(self, fields: DataFrame) -> None:
+        """Replace the export by rows of text. A folder that holds anything but an export is refused."""
+        if self._folder.names() and not self._folder.has(self._LAYOUT):
+            raise FileExistsError(f"{self.path} holds other files than an export")
+        parent, _, name = self._folder.uri().rpartition("/")
+        draft, superseded = (Folder(self.spark, f"{parent}/_exports/{name}-{uuid4().hex}") for _ in range(2))
+        seen = Observation()
+        write_csv(fields.observe(seen, F.count_if(has_line_break(fields.columns)).alias("broken")), draft.path)
+        draft.create_text(self._LAYOUT, json.dumps({"columns": fields.columns, "multiline": seen.get["broken"] > 0}))
+
+        if self._folder.exists():
+            self._folder.rename(superseded.path)
+        try:
+            draft.rename(self.path)
+        except BaseException:
+            if superseded.exists():
+                superseded.rename(self.path)
+            raise
+
+    def read(self) -> DataFrame:
+        """Every field as the text that is in the files. Many tasks share a file unless a field has a line break."""
+        return self._fields(self._layout()["columns"])
+
+    def load(self, table: Table) -> DataFrame:
+        """The rows in a table's declared columns and types. A wrong header or value is an error."""
+        return self._fields(table.columns).select(*(F.col(field.name).cast(field.type) for field in table.fields))
+
+    def _layout(self) -> dict:
+        return json.loads(self._folder.read_text(self._LAYOUT))
+
+    def _fields(self, columns: list[str]) -> DataFrame:
+        multiline = not self._folder.has(self._LAYOUT) or self._layout()["multiline"] or len(columns) == 1
+        reader = self.spark.read.schema(", ".join(f"`{name}` string" for name in columns))
+        options = {"multiLine": multiline, "mode": "FAILFAST", "enforceSchema": False, **_DIALECT}
+        return reader.csv(literal_path(self.path), **options)
+
+
+def as_fields(rows: DataFrame, flags: Collection[str] = ()) -> DataFrame:
+    """Rows as the text that is exported. Booleans and the text columns named in ``flags`` become 1 or 0.
+
+    Dates are written as yyyy-MM-dd and decimals with their full scale.
     """
 
     def as_field(name: str, sql_type: str) -> Column:
@@ -116,6 +159,11 @@ def csv_export(rows: DataFrame, path: str, flags: Collection[str] = ()) -> CsvEx
             value = value.cast("int")
         return value.cast("string").alias(name)
 
+    return rows.select(*(as_field(name, sql_type) for name, sql_type in rows.dtypes))
+
+
+def csv_export(rows: DataFrame, path: str, flags: Collection[str] = ()) -> CsvExport:
+    """Export rows to a folder as ``as_fields`` gives them, in place of an earlier export."""
     export = CsvExport(rows.sparkSession, path)
-    export.overwrite(rows.select(*(as_field(name, sql_type) for name, sql_type in rows.dtypes)))
+    export.overwrite(as_fields(rows, flags))
     return export

@@ -9,13 +9,15 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sparehouse.functions.csv_fields import field_text, is_plainly_valid, split_fields, typed_value
 from sparehouse.operators.records import checked_records
 from sparehouse.schemas import CSV_LINES, SKUS, SUPPLIERS, Field, Table
+from sparehouse.session import configured
 from sparehouse.sources.csv_files import csv_export, csv_load, read_lines
-from tests.support import as_text, frame, settings
+from tests.support import as_text, frame
 
 
 def split_by_hand(line):
@@ -49,7 +51,7 @@ def is_day(text):
 
 def exported_records(export):
     files = []
-    for path in Path(export.folder()).glob("*.csv"):
+    for path in Path(export.path).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as text:
             files.append(list(csv.reader(text, strict=True)))
     return {tuple(records[0]) for records in files}, sorted(record for records in files for record in records[1:])
@@ -132,7 +134,7 @@ def test_file_loads_with_reasons_for_its_bad_lines(spark, tmp_path):
 def test_line_numbers_hold_when_files_are_read_in_blocks(spark, tmp_path):
     for name in "ab":
         (tmp_path / f"{name}.csv").write_text("".join(f"{name} {number}\n" for number in range(1, 1001)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
         lines = read_lines(spark, {SKUS: str(tmp_path)}).orderBy("record_id").collect()
     assert [line.record_id for line in lines] == list(range(1, 2001))
     assert [(line.line_no, line.line_text) for line in lines] == [
@@ -140,9 +142,10 @@ def test_line_numbers_hold_when_files_are_read_in_blocks(spark, tmp_path):
     ]
 
 
-def test_any_text_survives_an_export(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", ["\n\r", ""])
+def test_any_text_survives_an_export(spark, tmp_path, line_breaks):
     dice = random.Random(5)
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "'", "é", "\U0001f527", "\ufeff", "\u2028", "\0"]
+    alphabet = ['"', ",", "\\", *line_breaks, " ", "\t", "#", "a", "'", "é", "\U0001f527", "\ufeff", "\u2028", "\0"]
     texts = ["".join(dice.choices(alphabet, k=dice.randrange(1, 6))) for _ in range(6000)]
     pairs = sorted([first, second] for first, second in zip(texts[::2], texts[1::2], strict=True))
     export = csv_export(spark.createDataFrame(pairs, "a string, b string"), str(tmp_path))
@@ -156,3 +159,20 @@ def test_new_export_replaces_the_last_and_writes_flags_as_digits(spark, tmp_path
     csv_export(spark.range(5), str(tmp_path))
     export = csv_export(skus.selectExpr("*", "sku_id = 'K2' AS second"), str(tmp_path), flags=["is_private_label"])
     assert exported_records(export)[1] == [["K1", "", "0.0000", "1", "0"], ["K2", "", "1.5000", "", "1"]]
+
+
+def test_other_readers_find_only_the_last_finished_export(spark, tmp_path):
+    folder = str(tmp_path / "suppliers")
+    for name in ("S1", "S2"):
+        csv_export(suppliers := frame(spark, SUPPLIERS, "supplier_id", (name,)), folder)
+    with pytest.raises(SparkRuntimeException):
+        failing = spark.range(1).selectExpr("string(raise_error('stop')) AS supplier_id")
+        csv_export(suppliers.unionByName(failing, allowMissingColumns=True), folder)
+    assert as_text(spark.read.csv(folder, header=True), "supplier_id") == ["S2"]
+    assert as_text(csv_load(spark, folder, SUPPLIERS)[0], "supplier_id") == ["S2"]
+
+
+def test_export_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        csv_export(spark.range(1), str(tmp_path))

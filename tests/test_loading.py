@@ -1,17 +1,14 @@
 """Refreshing, publishing and reporting as whole runs, including stops and reruns."""
 
-from contextlib import contextmanager
-
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from sparehouse.operators.quality import compare_copy, stored_column_check
+from sparehouse.operators.quality import compare_copy, differing_rows, stored_column_check
 from sparehouse.plans import loading, suite
 from sparehouse.plans.catalog import JOBS
-from sparehouse.schemas import LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES
+from sparehouse.schemas import CUSTOMERS, LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES
 from sparehouse.sources.csv_files import CsvExport
-from sparehouse.sources.stored import StoredTable
 from sparehouse.sources.warehouse import Warehouse
 from tests.support import (
     SQL,
@@ -21,6 +18,7 @@ from tests.support import (
     frame,
     rows_of,
     run_sql,
+    stopped_at,
     tuples,
     write_tables,
 )
@@ -44,21 +42,6 @@ def deliver(folder, files):
     return str(folder)
 
 
-@contextmanager
-def stopped_at(table_name):
-    """Make the job inside the block stop just before it commits one table."""
-    commit = StoredTable.commit
-
-    def commit_or_stop(table, version, **note):
-        if table.path.endswith(table_name):
-            raise InterruptedError
-        commit(table, version, **note)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "commit", commit_or_stop)
-        yield
-
-
 def test_refresh_from_files_replaces_the_tables_unless_strict_and_faulty(spark, tmp_path, output):
     clean = deliver(tmp_path / "clean", DELIVERY)
     assert as_text(loading.csv_folder_refresh(spark, clean, output.path, strict=True), "rows_loaded") == ["1"] * 7
@@ -92,10 +75,29 @@ def test_stopped_refresh_shows_no_partial_table_and_a_rerun_doubles_nothing(spar
     assert JOBS["foreign_key_orphans"](spark, output.path).isEmpty()
 
 
-def test_delivery_without_a_table_is_refused(spark, tmp_path, output):
+def test_delivery_without_a_table_is_refused_if_strict_and_else_empties_it(spark, tmp_path, output):
     partial = deliver(tmp_path / "partial", {name: text for name, text in DELIVERY.items() if "sku" not in name})
     with pytest.raises(FileNotFoundError, match="sku_master"):
-        loading.csv_folder_refresh(spark, partial, output.path)
+        loading.csv_folder_refresh(spark, partial, output.path, strict=True)
+    audit = loading.csv_folder_refresh(spark, partial, output.path).where("table_name RLIKE 'location|sales|sku'")
+    assert sorted(as_text(audit)) == [
+        "location_master 1 1 0 0 0 1 51 2000.00",
+        "sales_history 1 1 0 0 1 0 750000 0.00",
+        "sku_master 0 0 0 0 0 0 500 0.00",
+    ]
+
+
+def test_exported_warehouse_is_restored_whole_in_place_of_an_earlier_one(spark, small_dir, tmp_path, output):
+    # The names are made up for the test.
+    names = ["two\nlines", " \"quoted\", \\ \r", "NULL", "x" * 200, None]
+    accounts = [(f"C{number}", name, "-0.5") for number, name in enumerate(names)]
+    customers = rows_of("customer_id customer_name credit_limit", *accounts)
+    data_dir = write_tables(tmp_path / "data", {CUSTOMERS: customers})
+    for source in (small_dir, data_dir):
+        loading.warehouse_restore_from_export(spark, source, output.path)
+        assert output.stored("restore_differences").read().isEmpty()
+    assert_same_rows(output.customers.toArrow(), Warehouse(spark, data_dir).customers.toArrow())
+    assert output.sales.isEmpty()
 
 
 def test_exported_sales_load_back_whole(spark, awkward_dir):
@@ -121,6 +123,7 @@ def test_changed_or_doubled_rows_show_in_a_copy(spark):
     copy = frame(spark, SALES, "transaction_id sku_id customer_id", ("T1", None, "K1"), *[("T2", None, "C1")] * 2)
     compared = compare_copy(original, copy, by=F.col("transaction_id")).orderBy("transaction_id")
     assert as_text(compared) == ["T1 0 1 1", "T2 1 0 1"]
+    assert sorted(as_text(differing_rows(original, copy, "transaction_id"))) == ["T1 0 1", "T1 1 0", "T2 1 2"]
 
 
 def test_stored_text_is_measured_in_code_points(spark):
