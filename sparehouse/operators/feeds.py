@@ -39,10 +39,11 @@ def price_events(events: DataFrame, skus: DataFrame) -> DataFrame:
     return price_order_lines(once, skus)
 
 
-def apply_events(sales: DataFrame, decided: DataFrame, skus: DataFrame) -> DataFrame:
-    """The sales lines after the deciding events have removed, replaced or added theirs."""
-    priced = price_order_lines(decided.where(F.col("event_type") != CANCEL), skus)
-    return sales.join(decided, "transaction_id", "left_anti").unionByName(priced.select(*SALES.columns))
+def priced_as_sales(events: DataFrame, skus: DataFrame) -> DataFrame:
+    """Add ``unit_price`` and ``revenue`` in the sales table's types. An amount that does not fit becomes null."""
+    price = F.col("unit_price").try_cast(SALES.type_of("unit_price"))
+    revenue = (F.col("units_shipped") * price).try_cast(SALES.type_of("revenue"))
+    return price_order_lines(events, skus).withColumns({"unit_price": price, "revenue": revenue})
 
 
 def open_ledger(sales: DataFrame) -> DataFrame:
@@ -65,8 +66,7 @@ def open_ledger(sales: DataFrame) -> DataFrame:
 def ledger_changes(ledger: DataFrame, decided: DataFrame, skus: DataFrame) -> DataFrame:
     """New ledger rows for the deciding events that are later than what the ledger has seen.
 
-    ``replaces`` describes the row that each one takes the place of, if any. An amount that does not fit
-    the sales table's column becomes null.
+    ``replaces`` describes the row that each one takes the place of, if any.
     """
     replaces = F.col("replaces")
     seen = ledger.join(decided, "transaction_id", "left_semi").select(
@@ -74,15 +74,12 @@ def ledger_changes(ledger: DataFrame, decided: DataFrame, skus: DataFrame) -> Da
     )
     # Within a struct, null sorts first, so every event is later than that of a line which no event has set.
     newer = decided.join(seen, "transaction_id", "left").where(~is_true(F.struct(*EVENT_ORDER) <= replaces.event))
-    price = F.col("unit_price").try_cast(SALES.type_of("unit_price"))
     derived = {
-        "unit_price": price,
-        "revenue": (F.col("units_shipped") * price).try_cast(SALES.type_of("revenue")),
         DELETED: F.col("event_type") == CANCEL,
         "originally": is_true(replaces.originally),
         "order_month": month_start("order_date"),
     }
-    return price_order_lines(newer, skus).withColumns(derived).select(*ledger.columns, replaces)
+    return priced_as_sales(newer, skus).withColumns(derived).select(*ledger.columns, replaces)
 
 
 def live_lines(ledger: DataFrame) -> DataFrame:

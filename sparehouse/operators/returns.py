@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import is_true, only_if
+from sparehouse.functions.columns import first_match, is_true, only_if, sums
 from sparehouse.functions.exact import money, money_or_zero, percent
+from sparehouse.functions.periods import month_start
 from sparehouse.operators.totals import category_rollup, returns_by, sales_by_sku
 from sparehouse.schemas import RETURNS
 
@@ -17,6 +20,11 @@ INSPECTED_REASONS = ("Wrong Part",)
 # Days after shipping within which a customer may send goods back.
 RETURN_WINDOW_DAYS = 30
 
+NOT_SHIPPED = "no shipped line"
+
+# A smaller reserve is floating-point noise and is reported as zero.
+_NOISE = 1e-6
+
 
 def value_returns(requests: DataFrame, sales: DataFrame) -> DataFrame:
     """Turn requests against shipped lines into rows for the returns table.
@@ -47,9 +55,11 @@ def value_returns(requests: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def as_booked(valued: DataFrame) -> DataFrame:
-    """A result of ``value_returns`` in the types of the returns table. An amount that does not fit becomes null."""
+    """A result of ``value_returns`` in the types of the returns table. ``reason`` names an amount that does not fit."""
     flagged = valued.withColumn("restockable", F.col("restockable").cast("int"))
-    return flagged.select(*(F.col(field.name).try_cast(field.type).alias(field.name) for field in RETURNS.fields))
+    typed = {field.name: F.col(field.name).try_cast(field.type) for field in RETURNS.fields}
+    reason = first_match((F.isnotnull(name) & value.isNull(), f"{name}: type") for name, value in typed.items())
+    return flagged.select(*(value.alias(name) for name, value in typed.items()), reason.alias("reason"))
 
 
 def mark_returned(lines: DataFrame, returns: DataFrame, column: str = "returned") -> DataFrame:
@@ -120,3 +130,44 @@ def return_reasons(returns: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc_nulls_last("return_value"), "return_reason")
     )
+
+
+def returns_reserve(sales: DataFrame, returns: DataFrame, skus: DataFrame, cutoff: date) -> DataFrame:
+    """Per category and month of shipping, the value that is still to come back after ``cutoff``, beside what did.
+
+    A category's return rate for each day since shipping is what came back on that day over the revenue that is old
+    enough to have reached it. A line's ``reserve`` is its revenue times the rates of all days that it has yet to reach.
+    Lines are summed per category and day first, so the calendar bounds each window.
+    """
+    lines = sales.where("units_shipped > 0 AND revenue > 0").where(F.col("ship_date") <= cutoff)
+    shipped = lines.groupBy("sku_id", "ship_date").agg(*sums("revenue"))
+    is_known, lag = F.col("return_date") <= cutoff, F.datediff("return_date", "ship_date")
+    came_back = (
+        returns.select("transaction_id", "return_date", "return_value")
+        .join(lines, "transaction_id")
+        .where(lag >= 0)
+        .groupBy("sku_id", "ship_date", lag.alias("days"))
+        .agg(
+            F.sum(only_if(is_known, "return_value")).alias("returned_to_date"),
+            F.sum(only_if(~is_known, "return_value")).alias("returned_later"),
+        )
+    )
+    amounts = ["revenue", "returned_to_date", "returned_later"]
+    oldest_first = Window.partitionBy("category").orderBy(F.desc("days"))
+    rate = F.try_divide(F.col("returned_to_date").cast("double"), F.sum("revenue").over(oldest_first).cast("double"))
+    to_come = F.sum("rate").over(oldest_first.rangeBetween(Window.unboundedPreceding, -1))
+    reserve = F.sum(F.col("revenue") * F.col("to_come"))
+    return (
+        shipped.withColumn("days", F.datediff(F.lit(cutoff), "ship_date"))
+        .unionByName(came_back, allowMissingColumns=True)
+        .join(skus.select("sku_id", "category"), "sku_id")
+        .groupBy("category", month_start("ship_date").alias("ship_month"), "days")
+        .agg(*sums(*amounts))
+        .withColumn("rate", rate)
+        .withColumn("to_come", to_come)
+        .groupBy("category", "ship_month")
+        .agg(
+            *(money_or_zero(F.sum(name)).alias(name) for name in amounts),
+            F.when(F.abs(reserve) > _NOISE, reserve).otherwise(0.0).alias("reserve"),
+        )
+    )

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparehouse.functions.columns import only_if, positive
+from sparehouse.functions.columns import only_if, positive, sums
 from sparehouse.functions.exact import money, money_or_zero, percent, ratio
 from sparehouse.functions.periods import Period, month_start, months_apart
+from sparehouse.operators.rows import union_all
 from sparehouse.operators.totals import returns_by, revenue_by
 
 
@@ -23,35 +24,29 @@ def monthly_revenue(sales: DataFrame, skus: DataFrame) -> DataFrame:
     )
 
 
-def open_restatement(monthly: DataFrame) -> DataFrame:
-    """The result of ``monthly_revenue`` as a before-and-after summary in which nothing has changed yet."""
-    return monthly.select(
-        "month_start",
-        "category",
-        F.col("lines").alias("lines_before"),
-        F.col("lines").alias("lines_after"),
-        F.col("revenue").alias("revenue_before"),
-        F.col("revenue").alias("revenue_after"),
-        money(F.lit(0)).alias("revenue_change"),
-    )
+def restate(before: DataFrame, leaving: DataFrame, joining: DataFrame) -> DataFrame:
+    """A before-and-after summary, from ``monthly_revenue`` of all lines and of those that leave and join them."""
 
+    def signed(monthly: DataFrame, before: int, after: int) -> DataFrame:
+        lines, revenue = F.col("lines"), F.col("revenue")
+        counts = {"lines_before": before * lines, "lines_after": after * lines}
+        return monthly.withColumns(counts | {"revenue_before": before * revenue, "revenue_after": after * revenue})
 
-def restate(summary: DataFrame, monthly: DataFrame) -> DataFrame:
-    """A before-and-after summary with its after figures replaced by a new result of ``monthly_revenue``."""
     return (
-        summary.where("lines_before > 0")
-        .unionByName(monthly, allowMissingColumns=True)
+        union_all([signed(before, 1, 1), signed(leaving, 0, -1), signed(joining, 0, 1)])
         .groupBy("month_start", "category")
-        .agg(
-            F.zeroifnull(F.sum("lines_before")).alias("lines_before"),
-            F.zeroifnull(F.sum("lines")).alias("lines_after"),
-            money_or_zero(F.sum("revenue_before")).alias("revenue_before"),
-            money_or_zero(F.sum("revenue")).alias("revenue_after"),
-        )
+        .agg(*sums("lines_before", "lines_after", "revenue_before", "revenue_after"))
+        .withColumns({name: money(name) for name in ("revenue_before", "revenue_after")})
         .withColumn("revenue_change", money(F.col("revenue_after") - F.col("revenue_before")))
     )
 
 
+def before_restatement(summary: DataFrame) -> DataFrame:
+    """The ``before`` that ``restate`` was given."""
+    figures = ["lines_before AS lines", "revenue_before AS revenue"]
+    return summary.where("lines_before > 0").selectExpr("month_start", "category", *figures)
+
+
 def revenue_trend_yoy(sales: DataFrame, skus: DataFrame) -> DataFrame:
     """Monthly revenue of every named category beside the same month a year earlier.
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.defaults import CARRYING_PCT
-from sparehouse.functions.columns import is_true, only_if
+from sparehouse.functions.columns import flag, is_true, only_if, sums
 from sparehouse.functions.exact import HUNDREDTH, Percent, as_decimal, money, money_or_zero, percent, ratio
 from sparehouse.functions.periods import Period, last_saturday
-from sparehouse.operators.rows import latest
+from sparehouse.operators.rows import latest, union_all
 from sparehouse.operators.totals import sales_by_sku, stock_by_sku, stockouts_by_sku
 
 
@@ -166,3 +166,44 @@ def excess_dead_stock(
         )
         .withColumn("carrying_cost", money(F.col("excess_value") * (as_decimal(carrying_pct) * HUNDREDTH)))
     )
+
+
+def stock_flow_reconciliation(snapshots: DataFrame, sales: DataFrame, returns: DataFrame, skus: DataFrame) -> DataFrame:
+    """Explain the change from each of a SKU's stock readings to the next by what shipped and what was restocked.
+
+    Stock beyond that must have been received, and stock short of it is lost. Movements are summed per SKU and day
+    and merged with the readings in one window, so the calendar bounds a bestseller's rows and no range is joined.
+    """
+
+    def moved(rows: DataFrame, day: str, shipped: str = "0", restocked: str = "0", counted: str = "NULL") -> DataFrame:
+        amounts = [f"{shipped} AS shipped", f"{restocked} AS restocked", f"int({counted}) AS closing_units"]
+        return rows.where(F.isnotnull(day)).selectExpr("sku_id", f"{day} AS week_ending", *amounts)
+
+    restockable = returns.where(flag("restockable"))
+    events = [
+        moved(sales.where("units_shipped > 0"), "ship_date", shipped="units_shipped"),
+        moved(restockable.where("units_returned > 0"), "return_date", restocked="units_returned"),
+        moved(stock_readings(snapshots), "week_ending", counted="units_on_hand"),
+    ]
+    by_day = Window.partitionBy("sku_id").orderBy("week_ending")
+    gain = F.col("closing_units").cast("bigint") - F.col("opening_units") + F.expr("units_shipped - units_restocked")
+    return (
+        union_all(events)
+        .groupBy("sku_id", "week_ending")
+        .agg(*sums("shipped", "restocked"), F.max("closing_units").alias("closing_units"))
+        .withColumns({name: F.sum(name).over(by_day) for name in ("shipped", "restocked")})
+        .where("closing_units IS NOT NULL")
+        .select(
+            "sku_id",
+            "week_ending",
+            F.lag("week_ending").over(by_day).alias("opening_date"),
+            F.lag("closing_units").over(by_day).alias("opening_units"),
+            *((F.col(name) - F.lag(name).over(by_day)).alias(f"units_{name}") for name in ("shipped", "restocked")),
+            "closing_units",
+        )
+        .where("opening_date IS NOT NULL")
+        .withColumns({"implied_receipts": F.greatest(gain, F.lit(0)), "unexplained_loss": F.greatest(-gain, F.lit(0))})
+        .join(skus.select("sku_id", "unit_cost"), "sku_id")
+        .withColumn("loss_value", (F.col("unexplained_loss") * F.col("unit_cost")).cast("decimal(28,2)"))
+        .drop("unit_cost")
+    )

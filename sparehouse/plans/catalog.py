@@ -7,13 +7,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from sparehouse.plans import checks, commercial, inventory, loading, predictions, streams, suite, updates
+from sparehouse.plans import checks, commercial, inventory, loading, predictions, routines, streams, suite, updates
 
 Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     name: function
-    for module in (loading, checks, updates, suite, commercial, inventory, predictions, streams)
+    for module in (loading, checks, updates, routines, suite, commercial, inventory, predictions, streams)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
 }

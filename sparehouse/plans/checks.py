@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
-from sparehouse.operators import audits, duplicates, quality, records, regions, stock
+from sparehouse.operators import audits, duplicates, profiles, quality, records, regions, stock
 from sparehouse.operators.rows import union_all
 from sparehouse.schemas import LINKED_TABLES
 from sparehouse.sources.scratch import staged
@@ -40,6 +40,11 @@ def stored_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(quality.stored_column_check(rows, table) for table, rows in tables.items())
 
 
+def warehouse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, different values, range and most frequent value of every column of the warehouse tables."""
+    return profiles.column_profile(Warehouse(spark, data_dir).read_all())
+
+
 def foreign_key_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The number of orphans under each of the seven foreign keys, which are stored as ``foreign_key_orphans``."""
     tables = Warehouse(spark, data_dir).read_all(LINKED_TABLES)
@@ -83,6 +88,12 @@ def snapshot_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> D
     return audits.snapshot_audit(data.snapshots, data.skus, as_of)
 
 
+def stock_flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's stock rolled forward from snapshot to snapshot, with implied receipts and unexplained losses."""
+    data = Warehouse(spark, data_dir)
+    return stock.stock_flow_reconciliation(data.snapshots, data.sales, data.returns, data.skus)
+
+
 def duplicate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines keyed more than once, and whether each came back for that reason."""
     data = Warehouse(spark, data_dir)

@@ -23,7 +23,7 @@ from sparehouse.operators import (
     sketches,
 )
 from sparehouse.schemas import CUSTOMERS, LOCATIONS
-from sparehouse.sources.merge import fill_columns
+from sparehouse.sources.merge import fill_columns, fill_master
 from sparehouse.sources.scratch import checkpointed
 from sparehouse.sources.warehouse import Warehouse
 
@@ -85,11 +85,14 @@ def regional_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_penetration_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Each state's actual against expected revenue, also stored in the location master."""
+    """Each state's actual against expected revenue, also stored in the location master.
+
+    A value that is too large for the master is stored as null and listed in ``location_master_misfits``.
+    """
     data = Warehouse(spark, data_dir)
-    index = regions.state_penetration_index(data.sales, data.locations, as_of)
-    master = Warehouse.for_output(spark, output_dir).stored(LOCATIONS.name)
-    return fill_columns(master, data.locations, index).select(*index.columns)
+    index = checkpointed(regions.state_penetration_index(data.sales, data.locations, as_of))
+    fill_master(Warehouse.for_output(spark, output_dir), LOCATIONS, data.locations, index)
+    return index
 
 
 def assign_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +160,12 @@ def return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.return_reasons(Warehouse(spark, data_dir).returns)
 
 
+def returns_reserve(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The value that is still to come back from shipped goods, per category and month of shipping."""
+    data = Warehouse(spark, data_dir)
+    return returns.returns_reserve(data.sales, data.returns, data.skus, as_of)
+
+
 def value_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return requests turned into valued returns."""
     data = Warehouse(spark, data_dir)

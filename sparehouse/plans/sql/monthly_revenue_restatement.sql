@@ -1,6 +1,7 @@
 -- Monthly lines and revenue per category, computed in full before and after the feed.
 WITH decided AS (
-    SELECT order_feed.*, (list_price::DECIMAL(22,2) * (1 - discount_pct * 0.01))::DECIMAL(22,2) AS price
+    SELECT order_feed.*,
+        try_cast(round(list_price::DECIMAL(22,2) * (1 - discount_pct * 0.01), 2) AS DECIMAL(10,2)) AS price
     FROM order_feed LEFT JOIN sku_master USING (sku_id)
     WHERE event_type = 'cancel' OR sku_id IS NOT NULL AND customer_id IS NOT NULL AND state_code IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY event_time DESC, event_id DESC) = 1
@@ -9,7 +10,8 @@ WITH decided AS (
     UNION ALL
     SELECT true, order_date, sku_id, revenue FROM sales_history ANTI JOIN decided USING (transaction_id)
     UNION ALL
-    SELECT true, order_date, sku_id, units_shipped * price FROM decided WHERE event_type <> 'cancel'
+    SELECT true, order_date, sku_id, try_cast(units_shipped * price::DECIMAL(22,2) AS DECIMAL(12,2))
+    FROM decided WHERE event_type <> 'cancel'
 )
 SELECT date_trunc('month', order_date)::DATE AS month_start, category,
     count(*) FILTER (NOT is_after) AS lines_before, count(*) FILTER (is_after) AS lines_after,

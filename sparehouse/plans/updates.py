@@ -12,12 +12,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sparehouse.defaults import AS_OF
-from sparehouse.functions.periods import in_months, month_start
+from sparehouse.functions.periods import in_months
 from sparehouse.operators import feeds, margins, masters, regions, returns, revenue
 from sparehouse.operators.rows import latest
 from sparehouse.plans.loading import load_valid
 from sparehouse.schemas import CUSTOMERS, DELETED, LOCATIONS, RETURNS, SALES, SKUS, Table
-from sparehouse.sources.merge import append_new, distinct_days, replace_rows
+from sparehouse.sources.merge import append_new, replace_changed_partitions, replace_rows
 from sparehouse.sources.scratch import checkpointed, staged
 from sparehouse.sources.warehouse import Warehouse
 
@@ -63,38 +63,45 @@ def sales_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 def returns_booking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored returns table after the valued return requests are added to it, each id once.
 
-    Requests that name no shipped line are listed in ``open_return_requests``. They are booked by a later
-    run if that line ships.
+    The other requests are listed in ``open_return_requests`` with a ``reason``: an amount does not fit its column, or
+    they name no shipped line. Those are booked by a later run if that line ships. Sales that are stored in
+    ``output_dir``, as after ``sales_feed_upsert``, come before those in ``data_dir``.
     """
-    data, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    data = Warehouse(spark, data_dir)
+    output = Warehouse.for_output(spark, output_dir, base=data)
     history, requests = output.stored(RETURNS.name), data.return_requests
     if not history.exists():
         history.overwrite(data.returns)
-    append_new(history, returns.as_booked(returns.value_returns(requests, data.sales)), [RETURNS.key])
-    output.stored("open_return_requests").overwrite(requests.join(history.read(), RETURNS.key, "left_anti").distinct())
+    valued = staged(returns.as_booked(returns.value_returns(requests, output.sales)))
+    append_new(history, valued.where("reason IS NULL").drop("reason"), [RETURNS.key])
+
+    unbooked = requests.join(history.read(), RETURNS.key, "left_anti").distinct()
+    explained = unbooked.join(valued.select(RETURNS.key, "reason"), RETURNS.key, "left")
+    output.stored("open_return_requests").overwrite(explained.fillna(returns.NOT_SHIPPED, "reason"))
     return history.read()
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly revenue per category before and after the order feed, stored as ``monthly_revenue``.
 
-    Only the months that a line leaves or joins are computed again and replaced. They are derived from
-    the sales and the whole feed, not from the stored figures, so a second run changes nothing. Run this
-    before ``sales_feed_upsert`` merges the feed in place, while the sales still show the month that a line leaves.
+    The sales are summed up again only if they or the SKUs were written to since the last run. The feed then takes
+    out and adds its own lines, and only months whose figures change are rewritten. To see what a feed changes, run
+    this before ``sales_feed_upsert`` merges it in place.
     """
     data = Warehouse(spark, data_dir)
-    sales, skus, events = data.sales, data.skus, data.order_events
+    source, sales, skus = data.fingerprint([SALES, SKUS]), data.sales, data.skus
     summary = Warehouse.for_output(spark, output_dir).stored("monthly_revenue", partition_by="month_start")
+    before = revenue.monthly_revenue(sales, skus)
     if not summary.exists():
-        summary.overwrite(revenue.open_restatement(revenue.monthly_revenue(sales, skus)))
-
-    # Superseded events count too, since an earlier run may have booked the line in their month.
-    decided = staged(feeds.deciding_events(events))
-    dates = sales.join(decided, "transaction_id", "left_semi").select("order_date").union(events.select("order_date"))
-    if months := distinct_days(dates.dropna(), month_start("order_date")):
-        after = feeds.apply_events(sales, decided, skus).where(in_months("order_date", months))
-        restated = revenue.restate(summary.read_partitions(months), revenue.monthly_revenue(after, skus))
-        summary.replace_partitions(restated, months)
+        summary.overwrite(revenue.restate(before, before.limit(0), before.limit(0)), source=source)
+    if summary.note().get("source") == source:
+        before = revenue.before_restatement(summary.read())
+
+    decided = staged(feeds.deciding_events(data.order_events))
+    leaving = sales.join(decided, "transaction_id", "left_semi")
+    joining = feeds.priced_as_sales(decided.where(decided.event_type != feeds.CANCEL), skus)
+    restated = revenue.restate(before, revenue.monthly_revenue(leaving, skus), revenue.monthly_revenue(joining, skus))
+    replace_changed_partitions(summary, staged(restated), source=source)
     return summary.read()
 
 

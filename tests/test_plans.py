@@ -1,14 +1,22 @@
 """What the standard reports read and how they run, and that their totals agree with each other."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from sparehouse.defaults import AS_OF
+from sparehouse.models.return_risk import fit_return_risk
+from sparehouse.operators.margins import sales_mart
+from sparehouse.operators.pricing import price_order_lines
+from sparehouse.operators.records import judged_records, key_faults
 from sparehouse.plans.catalog import JOBS
 from sparehouse.plans.suite import CONTROL_COLUMNS
-from tests.support import settings
+from sparehouse.session import configured
+from sparehouse.sources.scratch import staged
+from sparehouse.sources.warehouse import Warehouse
 
 # The hot keys of the awkward tables count as large, and a join is split only where Spark does so by default.
 TINY_HOT_KEYS = {
@@ -71,12 +79,42 @@ def test_period_is_pushed_down_to_the_scan(spark, small_dir, plan_of, job):
     ],
 )
 def test_hot_key_is_split_where_every_row_is_joined(spark, cluster_like, awkward_dir, plan_of, job):
-    with settings(spark, TINY_HOT_KEYS):
+    with configured(spark, TINY_HOT_KEYS):
         result = JOBS[job](spark, awkward_dir)
         result.collect()
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "joined",
+    [
+        lambda data: sales_mart(data.sales, data.returns, data.skus, data.customers, data.locations),
+        lambda data: price_order_lines(data.sales, data.skus),
+        lambda data: fit_return_risk(data.sales, data.returns, data.skus, data.customers, AS_OF).score(data.sales),
+    ],
+    ids=["mart", "prices", "return_risk"],
+)
+def test_hot_key_is_split_in_the_joins_behind_stored_results(spark, cluster_like, awkward_dir, plan_of, joined):
+    result = joined(Warehouse(spark, awkward_dir))
+    with configured(spark, TINY_HOT_KEYS):
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
+def test_key_check_of_a_delivery_splits_a_hot_key_and_reads_no_text(spark, cluster_like, plan_of):
+    lines = spark.range(2, 3000, numPartitions=6).selectExpr(
+        "id AS record_id",
+        "'sales_history' AS table_name",
+        "'sales.csv' AS file_name",
+        "int(id) AS line_no",
+        "concat('T', if(id % 3 = 0, 0, id), ',,,K1,C1,TX,,,,,,') AS line_text",
+    )
+    faults = key_faults(staged(judged_records(lines)))
+    with configured(spark, TINY_HOT_KEYS):
+        assert Counter(row.reason for row in faults.collect()) == {"repeated key": 998, "orphaned: fk_sales_sku": 2000}
+    assert "skew=true" in plan_of(faults) and "line_text" not in "".join(re.findall("ReadSchema.*", plan_of(faults)))
+
+
 def test_one_month_of_the_mart_is_read_alone(spark, small_dir, plan_of):
     may = JOBS["sales_mart_build"](spark, small_dir).where(F.col("order_month") == date(2026, 5, 1))
     assert re.search(r"PartitionFilters: .*order_month#\d+ = 2026-05-01", plan_of(may))

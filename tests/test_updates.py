@@ -1,16 +1,28 @@
 """Jobs that change stored tables: what they leave there, and what a second run does."""
 
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
 from sparehouse.operators import masters
-from sparehouse.plans import updates
+from sparehouse.plans import routines, updates
 from sparehouse.plans.catalog import JOBS
-from sparehouse.schemas import CUSTOMERS, LOCATIONS, SALES, SKUS
+from sparehouse.schemas import CUSTOMERS, LOCATIONS, ORDER_EVENTS, RETURN_REQUESTS, SALES, SKUS, WAREHOUSE_TABLES
 from sparehouse.sources.warehouse import Warehouse
-from tests.support import SQL, as_text, assert_matches_sql, assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.support import (
+    SQL,
+    add_file,
+    as_text,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    stopped_at,
+    with_table,
+    write_tables,
+)
 
 
 def test_feed_merged_in_overlapping_batches_gives_the_same_lines(spark, awkward_dir, output):
@@ -43,13 +55,38 @@ def test_each_return_request_is_booked_once_or_stays_open(spark, awkward_dir, ou
     assert still_open and sorted(still_open) == sorted(requested - set(as_text(booked, "return_id")))
 
 
-def test_restatement_replaces_only_touched_months_and_can_be_repeated(spark, small_dir, output):
-    summary = output.stored("monthly_revenue")
-    updates.monthly_revenue_restatement(spark, small_dir, output.path)
-    first = set(summary.current().folders)
-    again = updates.monthly_revenue_restatement(spark, small_dir, output.path)
-    assert_matches_sql(again, "monthly_revenue_restatement", small_dir)
-    assert 0 < len(first - set(summary.current().folders)) < len(first) / 2
+def test_request_whose_amount_does_not_fit_stays_open_with_that_reason(spark, tmp_path, output):
+    sales = rows_of("transaction_id units_shipped unit_price", ("T1", 1000, 99_999_999))
+    requests = rows_of("return_id transaction_id requested_units", ("R1", "T1", 1), ("R2", "T1", 1000), ("R3", "T9", 1))
+    data_dir = write_tables(tmp_path / "data", {SALES: sales, RETURN_REQUESTS: requests})
+    assert as_text(updates.returns_booking(spark, data_dir, output.path), "return_id") == ["R1"]
+    still_open = output.stored("open_return_requests").read()
+    assert sorted(as_text(still_open, "return_id", "reason")) == ["R2 return_value: type", "R3 no shipped line"]
+
+
+def test_restatement_follows_feeds_and_reloads_and_rewrites_only_changed_months(spark, tmp_path):
+    def sale(*line):
+        return rows_of("transaction_id order_date sku_id revenue", line)
+
+    def restated_after_event(number, units):
+        event = {"event_id": number, "event_time": datetime(2026, 6, number, tzinfo=UTC), "event_type": "add"}
+        columns = "transaction_id order_date sku_id customer_id state_code units_shipped discount_pct"
+        (line,) = rows_of(columns, (f"N{number}", "2026-05-20", "K1", "C1", "TX", units, 0))
+        add_file(folder, ORDER_EVENTS, [event | line])
+        summary = updates.monthly_revenue_restatement(spark, folder, folder).orderBy("month_start")
+        return as_text(summary, "revenue_before", "revenue_after")
+
+    sales = sale("T1", "2026-01-05", "K1", 1) + sale("T2", "2026-05-05", "K1", 10)
+    folder = write_tables(tmp_path, {SALES: sales, SKUS: rows_of("sku_id list_price", ("K1", 100))})
+    stored = Warehouse(spark, folder).stored("monthly_revenue")
+    assert restated_after_event(1, units=1) == ["1.00 1.00", "10.00 110.00"]
+    first = stored.current()
+    assert restated_after_event(1, units=1) == ["1.00 1.00", "10.00 110.00"] and stored.current() == first
+
+    add_file(folder, SALES, sale("T3", "2026-03-05", "K1", 5))
+    updates.sales_feed_upsert(spark, folder, folder)
+    assert restated_after_event(2, units=2) == ["1.00 1.00", "5.00 5.00", "110.00 310.00"]
+    assert [name[-10:] for name in stored.current().folders if name in first.folders] == ["2026-01-01"]
 
 
 def test_one_month_of_the_mart_can_be_rebuilt_alone(spark, tmp_path, output):
@@ -115,8 +152,51 @@ def test_second_region_repair_changes_nothing(spark, small_dir, output):
         ("state_penetration_index", LOCATIONS, ["actual_revenue_ly", "expected_revenue", "penetration_pct"]),
     ],
 )
-def test_analysis_fills_its_master_columns_and_no_others(spark, small_dir, output, job, table, filled):
-    JOBS[job](spark, small_dir, output.path)
+def test_analysis_fills_only_its_own_columns_also_in_new_rows(spark, small_dir, tmp_path, output, job, table, filled):
+    JOBS[job](spark, with_table(small_dir, tmp_path / "half", table.name, f"FROM {table.name} LIMIT 50%"), output.path)
+    fresh = Warehouse(spark, str(tmp_path / "fresh"))
+    assert_same_rows(*(JOBS[job](spark, small_dir, folder.path).toArrow() for folder in (output, fresh)))
+    assert_same_rows(output.read(table).toArrow(), fresh.read(table).toArrow())
+
     stored, source = output.read(table), Warehouse(spark, small_dir).read(table)
-    assert stored.dropna(subset=filled).count() > source.count() / 3
+    assert stored.dtypes == source.dtypes and stored.dropna(subset=filled).count() > source.count() / 3
     assert_same_rows(stored.drop(*filled).toArrow(), source.drop(*filled).toArrow())
+
+
+def test_value_too_large_for_the_master_is_returned_and_reported_but_not_stored(spark, tmp_path, output):
+    states = rows_of("state_code registered_vehicles penetration_pct", ("TX", 1, 5), ("CA", 99, 5))
+    sales = rows_of("state_code order_date revenue", ("TX", "2026-01-05", 100))
+    data_dir = write_tables(tmp_path / "data", {LOCATIONS: states, SALES: sales})
+    assert "TX 100.00 1.00 10000.0000" in as_text(JOBS["state_penetration_index"](spark, data_dir, output.path))
+    assert sorted(as_text(output.locations, "expected_revenue", "penetration_pct")) == ["1.00 None", "99.00 0.0000"]
+    assert as_text(output.stored("location_master_misfits").read()) == ["TX penetration_pct 10000.0000"]
+
+
+def test_scoring_run_gives_what_each_analysis_gives_on_the_final_masters(spark, small_dir, tmp_path, output):
+    scored = routines.master_scoring_run(spark, small_dir, output.path).toPandas()
+    assert scored.abc_class.count() == output.skus.count() > Warehouse(spark, small_dir).skus.count()
+
+    final_dir = with_table(small_dir, tmp_path / "final", SKUS.name, output.skus.toArrow())
+    apart = Warehouse(spark, str(tmp_path / "apart"))
+    for job in ("abc_xyz_matrix", "sku_composite_tier", "rfm_segments", "churn_probability", "state_penetration_index"):
+        JOBS[job](spark, final_dir, apart.path)
+    for table in routines.ANALYTICAL_COLUMNS:
+        assert_same_rows(output.read(table).toArrow(), apart.read(table).toArrow())
+
+
+def test_database_shows_each_change_and_a_restart_doubles_nothing(spark, awkward_dir, tmp_path, output):
+    with stopped_at("open_return_requests"):
+        routines.live_database_update(spark, awkward_dir, output.path, database="live")
+    audit = routines.live_database_update(spark, awkward_dir, output.path, database="live").toPandas()
+    seen = audit.set_index(["stage", "table_name"]).sort_index()
+    changed = [list(seen.loc[stage].compare(seen.loc[stage - 1]).index) for stage in (3, 4, 5)]
+    assert len(seen) == 35 and changed == [["sku_master"], ["sales_history"], ["return_history"]]
+
+    repriced = with_table(awkward_dir, tmp_path / "repriced", SKUS.name, SQL["sku_master_upsert"])
+    merged = with_table(repriced, tmp_path / "merged", SALES.name, SQL["sales_feed_upsert"])
+    output.register("live")
+    expected_sales = run_sql(merged, "SELECT * EXCLUDE outcome FROM sales_history")
+    assert_same_rows(spark.table("live.sales_history").toArrow(), expected_sales)
+    assert_matches_sql(spark.table("live.return_history"), "returns_booking", merged)
+    for table in WAREHOUSE_TABLES:
+        assert spark.table(f"live.{table.name}").dtypes == [(field.name, field.type) for field in table.fields]
