@@ -30,7 +30,7 @@ _JOB_OPTIONS = {
     "output_dir": {"required": True, "help": "folder for the tables that the job stores"},
     "as_of": {"type": date.fromisoformat, "help": "last day of the reporting period (default: %(default)s)"},
     "release": {"help": "name of this run; what is stored under it is skipped (default: taken from the input)"},
-    "database": {"help": "also register the tables under this database of Spark's catalog"},
+    "database": {"help": "database of Spark's catalog to show the tables in (default: the folder's name)"},
     "strict": {"action": "store_true", "help": "load nothing if any record is rejected"},
     "months": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only the months that start on these days"},
     "cutoff": {"type": percentage, "help": "running revenue share that ends the first segment (default: %(default)s)"},
@@ -40,7 +40,6 @@ _JOB_OPTIONS = {
     "rate": {"type": float, "help": "fraction of all lines to draw (default: %(default)s)"},
     "seed": {"type": int, "help": "decides which lines are drawn (default: %(default)s)"},
     "interval": {"help": "keep running and look for new files this often, as in '1 minute' (default: stop when done)"},
-    "max_delay": {"help": "drop events later than this, as in '14 days', to bound the state (default: drop none)"},
 }
 
 

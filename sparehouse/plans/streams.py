@@ -2,7 +2,7 @@
 
 Run one again with the same ``output_dir`` and it continues with the files that have arrived since. With an
 ``interval``, such as ``"1 minute"``, it keeps running instead, and others read its table from ``output_dir``.
-No event is too late unless a ``max_delay`` is given; see ``streaming.batches.first_deliveries``.
+No event is ever too late.
 """
 
 from __future__ import annotations
@@ -37,50 +37,42 @@ def stream_csv_folder(
 
 
 def stream_order_book(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    max_delay: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The current state of every order line in the feed."""
     book = OrderBook(Warehouse.for_output(spark, output_dir))
-    book.start(_arriving(spark, data_dir, ORDER_EVENTS), interval, max_delay).awaitTermination()
+    book.start(_arriving(spark, data_dir, ORDER_EVENTS), interval).awaitTermination()
     return book.result()
 
 
 def stream_daily_bookings(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    max_delay: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The revenue booked by new order lines per day and category."""
     bookings = DailyBookings(Warehouse.for_output(spark, output_dir), Warehouse(spark, data_dir).skus)
-    bookings.start(_arriving(spark, data_dir, ORDER_EVENTS), interval, max_delay).awaitTermination()
+    bookings.start(_arriving(spark, data_dir, ORDER_EVENTS), interval).awaitTermination()
     return bookings.result()
 
 
 def stream_fill_rate_guardrail(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    interval: str | None = None,
-    max_delay: str | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each category's fill rate on new order lines over a sliding week, against the guardrail."""
     guardrail = FillRateGuardrail(Warehouse.for_output(spark, output_dir), Warehouse(spark, data_dir).skus)
-    guardrail.start(_arriving(spark, data_dir, ORDER_EVENTS), interval, max_delay).awaitTermination()
+    guardrail.start(_arriving(spark, data_dir, ORDER_EVENTS), interval).awaitTermination()
     return guardrail.result()
 
 
 def stream_returns_match(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Returns that came back within 30 days of shipping, matched to their sales as both arrive."""
+    """Returns that came back within 30 days of shipping, matched to their sales as both arrive.
+
+    Either side may also be a stored table, or become one; the stream then follows its commits.
+    """
     matcher = ReturnMatcher(Warehouse.for_output(spark, output_dir))
-    matcher.start(_arriving(spark, data_dir, SALES), _arriving(spark, data_dir, RETURNS), interval).awaitTermination()
+    sales, returns = (_plain_files(spark, data_dir, table) for table in (SALES, RETURNS))
+    matcher.start(sales, returns, interval, stored_in=Warehouse(spark, data_dir)).awaitTermination()
     return matcher.result()
 
 
@@ -93,6 +85,12 @@ def stream_reorder_alerts(
     return alerts.result()
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def _arriving(spark: SparkSession, data_dir: str, feed: Table) -> DataFrame:
+    if Warehouse(spark, data_dir).stored(feed.name).exists():
+        raise ValueError(f"{feed.name} in {data_dir} is a stored table, but a feed must arrive as plain files")
+    return _plain_files(spark, data_dir, feed)
+
+
+def _plain_files(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     # Braces make the name a pattern, which lets it be a single file as well as a folder.
     return file_stream(spark, table, f"{data_dir}/{{{table.name}.parquet}}")

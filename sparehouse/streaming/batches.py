@@ -12,9 +12,11 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparehouse.schemas import Table
+from sparehouse.sources.files import literal_path
 from sparehouse.sources.scratch import staging_scope
 from sparehouse.sources.stored import StoredTable
 
@@ -58,15 +60,16 @@ def arriving_paths(spark: SparkSession, pattern: str, max_files: int = 1000) ->
     return spark.readStream.load(pattern, "binaryFile", schema, maxFilesPerTrigger=max_files).select("path")
 
 
-def first_deliveries(events: DataFrame, max_delay: str | None = None) -> DataFrame:
-    """A stream of order events without redeliveries.
+def commit_stream(table: StoredTable) -> DataFrame:
+    """The number of each ``version`` of a stored table as it is committed, with the table's path as ``source``."""
+    commits = arriving_paths(table.spark, f"{literal_path(table.path)}/_versions/*.json")
+    number = F.regexp_extract("path", r"(\d+)\.json$", 1).cast("bigint")
+    return commits.select(F.lit(table.path).alias("source"), number.alias("version"))
 
-    By default every event id is remembered, so no event is ever too late. A feed that promises a
-    ``max_delay``, such as ``"14 days"``, gets bounded state; events later than that are dropped.
-    """
-    if max_delay is None:
-        return events.dropDuplicates(["event_id"])
-    return events.withWatermark("event_time", max_delay).dropDuplicates(["event_id", "event_time"])
+
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """A stream of order events without redeliveries. Every event id is remembered, so no event is ever too late."""
+    return events.dropDuplicates(["event_id"])
 
 
 def start_batches(

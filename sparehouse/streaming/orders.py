@@ -30,9 +30,9 @@ class OrderBook:
     def __init__(self, output: Warehouse) -> None:
         self.table = output.stored("order_book", partition_by="opened_week")
 
-    def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream with the columns of ``schemas.ORDER_EVENTS``."""
-        book = order_book(first_deliveries(events.drop("remark", "received_at"), max_delay))
+        book = order_book(first_deliveries(events.drop("remark", "received_at")))
         filed = book.withColumn("opened_week", F.trunc(utc_day("first_event_time"), "week"))
         return start_batches(filed, self._upsert, self.table, interval, output_mode="update")
 
@@ -54,12 +54,12 @@ class _NewLineSummary(ABC):
     def __init__(self, table: StoredTable) -> None:
         self.table = table
 
-    def start(self, events: DataFrame, interval: str | None = None, max_delay: str | None = None) -> StreamingQuery:
+    def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream with the columns of ``schemas.ORDER_EVENTS``."""
         adds = events.where("event_type = 'add'").select(
             "event_id", "event_time", "sku_id", "units_ordered", "units_shipped", "discount_pct"
         )
-        return start_batches(first_deliveries(adds, max_delay), self._add, self.table, interval)
+        return start_batches(first_deliveries(adds), self._add, self.table, interval)
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -2,22 +2,71 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparehouse.functions.periods import month_start
 from sparehouse.operators.returns import RETURN_WINDOW_DAYS, timely_returns
+from sparehouse.schemas import RETURNS, SALES, Table
 from sparehouse.session import side_by_side
 from sparehouse.sources.merge import distinct_days
 from sparehouse.sources.stored import StoredTable
-from sparehouse.sources.warehouse import Warehouse
-from sparehouse.streaming.batches import Batch, start_batches
+from sparehouse.sources.warehouse import Warehouse, live_rows
+from sparehouse.streaming.batches import Batch, commit_stream, start_batches
 
 _SALE_COLUMNS = ("transaction_id", "sku_id", "customer_id", "order_channel", "ship_date", "units_shipped")
 _RETURN_COLUMNS = ("transaction_id", "return_id", "return_date", "return_value")
 
 
+@dataclass(frozen=True)
+class _Arrival:
+    """What a batch brings of one side: new ``rows``, or else all of them. ``version`` is 0 for plain files."""
+
+    rows: DataFrame
+    replaces_all: bool
+    version: int
+
+
+@dataclass(frozen=True)
+class _Side:
+    """The sales or the returns, and the table of those that have been ``seen``, filed by the month of their ``day``."""
+
+    table: Table
+    columns: tuple[str, ...]
+    day: str
+    seen: StoredTable
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull(self.day)).select(*self.columns, month_start(self.day).alias("month"))
+
+    def arrival(self, batch: Batch, stored_in: Warehouse | None) -> _Arrival:
+        """The batch names the version to read, so a replay gets the same rows. A stored table hides plain files."""
+        followed = self.seen.note().get("source_version", 0)
+        if stored_in and (source := stored_in.stored(self.table.name)).exists():
+            (newest,) = batch.rows.where(F.col("source") == source.path).agg(F.zeroifnull(F.max("version"))).first()
+            if newest > followed:
+                rows, replaces_all = source.changes(followed, newest)
+                return _Arrival(self.dated(live_rows(rows, self.table)), replaces_all, newest)
+        return _Arrival(self.dated(batch.rows.limit(0) if followed else batch.rows), not self.seen.exists(), followed)
+
+    def all_rows(self, arrival: _Arrival) -> DataFrame:
+        return arrival.rows if arrival.replaces_all else arrival.rows.unionByName(self.seen.read())
+
+    def within_reach(self, arrived: DataFrame, day: str, days: int) -> DataFrame:
+        """The seen months that lie up to ``days`` after, or if negative before, an arrived date."""
+        reach = arrived.select(day).distinct().withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        return self.seen.read_partitions(distinct_days(reach, month_start(F.date_add(day, "shift"))))
+
+    def remember(self, batch: Batch, arrival: _Arrival) -> None:
+        if batch.is_new_to(self.seen):
+            write = self.seen.overwrite if arrival.replaces_all else self.seen.append
+            write(arrival.rows, batch=batch.number, source_version=arrival.version)
+
+
 class ReturnMatcher:
     """Appends each return that falls within its sale's return window, in the batch that completes the pair.
 
@@ -27,42 +76,42 @@ class ReturnMatcher:
     """
 
     def __init__(self, output: Warehouse, window_days: int = RETURN_WINDOW_DAYS) -> None:
+        by_month = partial(output.stored, partition_by="month")
         self.matches = output.stored("return_matches")
-        self.seen_sales = output.stored("return_matches_sales", partition_by="month")
-        self.seen_returns = output.stored("return_matches_returns", partition_by="month")
         self.window_days = window_days
+        self._sales = _Side(SALES, _SALE_COLUMNS, "ship_date", by_month("return_matches_sales"))
+        self._returns = _Side(RETURNS, _RETURN_COLUMNS, "return_date", by_month("return_matches_returns"))
 
-    def start(self, sales: DataFrame, returns: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow streams with the columns of ``schemas.SALES`` and ``schemas.RETURNS``."""
-        shipped = sales.where("units_shipped > 0 AND ship_date IS NOT NULL").select(*_SALE_COLUMNS)
-        dated = returns.where("return_date IS NOT NULL").select(*_RETURN_COLUMNS)
-        return start_batches(shipped.unionByName(dated, allowMissingColumns=True), self._match, self.matches, interval)
+    def start(
+        self, sales: DataFrame, returns: DataFrame, interval: str | None = None, stored_in: Warehouse | None = None
+    ) -> StreamingQuery:
+        """Follow streams with the columns of ``schemas.SALES`` and ``schemas.RETURNS``.
+
+        Once the warehouse ``stored_in`` has either as a stored table, its commits take the place of that stream. One
+        that only adds rows is matched like any batch. After one that rewrites rows, all matches are derived anew.
+        """
+        stream = self._sales.dated(sales).unionByName(self._returns.dated(returns), allowMissingColumns=True)
+        for table in (SALES, RETURNS) if stored_in else ():
+            stream = stream.unionByName(commit_stream(stored_in.stored(table.name)), allowMissingColumns=True)
+        return start_batches(stream, partial(self._match, stored_in), self.matches, interval)
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _match(self, batch: Batch) -> None:
-        sales, returns = (
-            batch.rows.where(F.isnotnull(day)).select(*columns, month_start(day).alias("month"))
-            for day, columns in (("ship_date", _SALE_COLUMNS), ("return_date", _RETURN_COLUMNS))
-        )
+    def _match(self, stored_in: Warehouse | None, batch: Batch) -> None:
+        arrivals = {side: side.arrival(batch, stored_in) for side in (self._sales, self._returns)}
+        sales, returns = arrivals.values()
         # Matches are committed first, so while they are computed the other two tables never hold this batch.
-        if batch.is_new_to(self.matches):
-            self.matches.append(self._completed_pairs(sales, returns), batch=batch.number)
-        arrivals = {self.seen_sales: sales, self.seen_returns: returns}
-        side_by_side(self.matches.spark, lambda table: batch.append_once(table, arrivals[table]), arrivals)
+        if batch.is_new_to(self.matches) and (sales.replaces_all or returns.replaces_all):
+            pairs = timely_returns(self._returns.all_rows(returns), self._sales.all_rows(sales), self.window_days)
+            self.matches.overwrite(pairs, batch=batch.number)
+        elif batch.is_new_to(self.matches):
+            self.matches.append(self._completed_pairs(sales.rows, returns.rows), batch=batch.number)
+        side_by_side(self.matches.spark, lambda side: side.remember(batch, arrivals[side]), arrivals)
 
     def _completed_pairs(self, sales: DataFrame, returns: DataFrame) -> DataFrame:
         """New returns with all sales so far, and earlier returns with new sales."""
-        if not self.matches.exists():
-            return timely_returns(returns, sales, self.window_days)
-        earlier_sales = _within_reach(self.seen_sales, returns, "return_date", -self.window_days)
-        earlier_returns = _within_reach(self.seen_returns, sales, "ship_date", self.window_days)
+        earlier_sales = self._sales.within_reach(returns, "return_date", -self.window_days)
+        earlier_returns = self._returns.within_reach(sales, "ship_date", self.window_days)
         of_new_returns = timely_returns(returns, sales.unionByName(earlier_sales), self.window_days)
         return of_new_returns.union(timely_returns(earlier_returns, sales, self.window_days))
-
-
-def _within_reach(seen: StoredTable, arrived: DataFrame, day: str, days: int) -> DataFrame:
-    """The months of ``seen`` that lie up to ``days`` after, or if negative before, an arrived date."""
-    reach = arrived.select(day).distinct().withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(days))))
-    return seen.read_partitions(distinct_days(reach, month_start(F.date_add(day, "shift"))))

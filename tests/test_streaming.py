@@ -1,17 +1,18 @@
 """Each stream ends with its batch result, however its input arrives and wherever it is stopped."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparehouse.plans.catalog import JOBS
-from sparehouse.schemas import CSV_LINES, ORDER_EVENTS, RETURNS, SALES, SNAPSHOTS, STOCK_COUNTS
+from sparehouse.schemas import CSV_LINES, ORDER_EVENTS, RETURN_REQUESTS, RETURNS, SALES, SNAPSHOTS, STOCK_COUNTS
 from sparehouse.sources.stored import StoredTable
 from sparehouse.streaming.batches import file_stream
 from sparehouse.streaming.orders import OrderBook
 from tests.awkward_data import awkward_tables
-from tests.support import ALL_TABLES, add_file, as_text, assert_matches_sql, rows_of
+from tests.support import ALL_TABLES, add_file, as_text, assert_matches_sql, rows_of, write_tables
 
 STREAMED_TABLES = {
     "stream_csv_ingest": [CSV_LINES],
@@ -24,7 +25,7 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_three_deliveries_with_a_stop_in_the_second(spark, tmp_path, output, monkeypatch, name):
+def test_three_deliveries_with_a_stop_and_a_compaction(spark, tmp_path, output, monkeypatch, name):
     tables, data_dir = awkward_tables(seed=2), str(tmp_path / "data")
     for table in ALL_TABLES:
         if table not in STREAMED_TABLES[name]:
@@ -45,29 +46,55 @@ def test_three_deliveries_with_a_stop_in_the_second(spark, tmp_path, output, mon
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(StoredTable, "commit", stop_after_commit)
         deliver_and_run(1)
+    for folder in Path(output.path).iterdir():
+        output.stored(folder.name).compact()
     result = deliver_and_run(2)
     assert not result.isEmpty()
     assert_matches_sql(result, name, data_dir)
 
 
-def test_running_stream_with_a_maximum_delay_drops_later_events(spark, tmp_path, output):
+def test_running_stream_counts_an_event_however_late(spark, tmp_path, output):
     def deliver(*events):
-        rows = [(number, datetime(2026, 6, day, tzinfo=UTC), "add", "T1") for number, day in events]
+        rows = [(number, datetime(year, 6, 1, tzinfo=UTC), "add", "T1") for number, year in events]
         add_file(tmp_path, ORDER_EVENTS, rows_of("event_id event_time event_type transaction_id", *rows))
 
-    deliver((1, 20))
+    deliver((1, 2026))
     book = OrderBook(output)
-    events = file_stream(spark, ORDER_EVENTS, str(tmp_path / "order_feed.parquet"))
-    query = book.start(events, interval="200 milliseconds", max_delay="5 days")
+    query = book.start(file_stream(spark, ORDER_EVENTS, str(tmp_path / "order_feed.parquet")), "200 milliseconds")
     try:
         query.processAllAvailable()
-        deliver((1, 20), (2, 18), (3, 1))
+        deliver((1, 2026), (2, 2020))
         query.processAllAvailable()
     finally:
         query.stop()
     assert as_text(book.result(), "transaction_id", "last_event_id", "events") == ["T1 1 2"]
 
 
+def test_returns_are_matched_in_a_warehouse_that_is_updated_in_place(spark, tmp_path, output):
+    def matched(data_dir, output_dir=None):
+        return sorted(as_text(JOBS["stream_returns_match"](spark, data_dir, output_dir), "return_id"))
+
+    def book(*request):
+        add_file(folder, RETURN_REQUESTS, rows_of("return_id transaction_id lag_days", request))
+        JOBS["returns_booking"](spark, folder, folder)
+
+    sales = rows_of("transaction_id ship_date units_shipped", ("T1", "2026-01-05", 1), ("T2", "2026-02-05", 1))
+    returns = rows_of("return_id transaction_id return_date", ("R1", "T1", "2026-01-08"))
+    folder = write_tables(tmp_path / "data", {SALES: sales, RETURNS: returns})
+    assert matched(folder, folder) == ["R1"]
+    book("R2", "T2", 3)
+    assert matched(folder, folder) == ["R1", "R2"]
+    book("R3", "T2", 30)
+    assert matched(folder, folder) == ["R1", "R2", "R3"]
+
+    cancellation = (1, datetime(2026, 6, 1, tzinfo=UTC), "cancel", "T1")
+    add_file(folder, ORDER_EVENTS, rows_of("event_id event_time event_type transaction_id", cancellation))
+    JOBS["sales_feed_upsert"](spark, folder, folder)
+    assert matched(folder, folder) == ["R2", "R3"]
+    JOBS["warehouse_publish"](spark, folder, output.path)
+    assert matched(output.path) == ["R2", "R3"]
+
+
 def test_new_counts_revise_later_alerts_and_leave_earlier_months_alone(spark, tmp_path, output):
     def alerts_after(*counts):
         rows = [(number, "K1", week, units, datetime(2026, 9, number, tzinfo=UTC)) for number, week, units in counts]
