@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import only_if, sums
+from sparehouse.operators.rows import join_with_nulls
+from sparehouse.sources.scratch import staged
 
 # No slope can be steeper than this with 32-bit quantities and discounts of four places.
 _MAX_SLOPE = 1e6
 
-# A search ends with a step this small, usually the fifth. Halving alone would need fewer than sixty.
-_LAST_STEP = 1e-10
+# A step may at most double the slope, or tilt the fitted quantities by this much in the logarithm. That keeps a
+# lopsided category from overshooting so far that it takes dozens of steps to come back.
+_MAX_TILT = 4
+
+# A search ends with a step this small, usually the fifth.
+_LAST_STEP = 1e-12
 _MAX_STEPS = 200
 
 
@@ -22,78 +28,69 @@ def discount_response(sales: DataFrame, skus: DataFrame, min_lines: int = 30) ->
     ten more points. Both are null with too few lines or a single discount value.
 
     At the maximum of the likelihood, fitted and observed units have the same mean discount. The fitted
-    mean rises with the slope, so a bracketed search finds it, for all categories at once.
+    mean rises with the slope, so a bracketed search finds it. Each step is one aggregate over the numbers of
+    lines per category and discount, for all categories that are still searching.
     """
-    start = _search(slope=F.lit(0.0), low=F.lit(-_MAX_SLOPE), high=F.lit(_MAX_SLOPE), done=F.lit(False))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), start, lambda search, _: _one_step_on(search))
+    cells, discount, slope = staged(_cells(sales, skus)), F.col("discount"), F.col("slope")
     can_fit = (F.col("lines") >= min_lines) & (F.col("lowest") < F.col("highest"))
-    slope = F.col("slope")
-    peak_units = F.col("units") / F.aggregate("cells", F.lit(0.0), lambda total, cell: total + _weight(cell, slope))
-    return (
-        _discount_profiles(sales, skus)
-        .withColumn("slope", only_if(can_fit, found.slope))
-        .select(
-            "category",
-            "lines",
-            (peak_units * F.exp(-slope * _peak_discount(slope))).alias("base_units"),
-            F.exp(10 * slope).alias("lift_per_10_points"),
-        )
+    weighted_discounts = F.sum(F.col("cell_units") * F.col("discount_pct")).cast("double")
+    profiles = cells.groupBy("category").agg(
+        F.sum("cell_lines").alias("lines"),
+        F.sum("cell_units").alias("units"),
+        (weighted_discounts / F.sum("cell_units")).alias("mean_discount"),
+        F.min(discount).alias("lowest"),
+        F.max(discount).alias("highest"),
+    )
+    start = dict(slope=only_if(can_fit, F.lit(0.0)), low=-_MAX_SLOPE, high=_MAX_SLOPE, mass=1.0, done=~can_fit)
+    search = staged(profiles.withColumns({name: F.lit(value) for name, value in start.items()}))
+    for _ in range(_MAX_STEPS):
+        if (searching := search.where("NOT done")).isEmpty():
+            break
+        search = staged(search.where("done").unionByName(_one_step_on(searching, cells)))
+    return search.select(
+        "category",
+        "lines",
+        (F.col("units") / F.col("mass") * F.exp(-slope * _peak_discount())).alias("base_units"),
+        F.exp(10 * slope).alias("lift_per_10_points"),
     )
 
 
-def _discount_profiles(sales: DataFrame, skus: DataFrame) -> DataFrame:
-    """One row per category with all that the likelihood depends on.
-
-    ``cells`` counts the lines per discount value. With four places there are at most 1,000,001 values.
-    """
-    discount = F.col("discount_pct").cast("double")
+def _cells(sales: DataFrame, skus: DataFrame) -> DataFrame:
+    """Lines and units per category and discount, which is all that the likelihood depends on."""
     return (
         sales.where("units_ordered >= 1 AND discount_pct >= 0 AND discount_pct <= 100")
         .groupBy("sku_id", "discount_pct")
-        .agg(F.count("*").alias("lines"), F.sum("units_ordered").alias("units"))
+        .agg(F.count("*").alias("cell_lines"), F.sum("units_ordered").alias("cell_units"))
         .join(skus.select("sku_id", "category"), "sku_id")
         .groupBy("category", "discount_pct")
-        .agg(*sums("lines", "units"))
-        .groupBy("category")
-        .agg(
-            *sums("lines", "units"),
-            (F.sum(F.col("units") * F.col("discount_pct")).cast("double") / F.sum("units")).alias("mean_discount"),
-            F.min(discount).alias("lowest"),
-            F.max(discount).alias("highest"),
-            F.sort_array(F.collect_list(F.struct(discount.alias("discount"), "lines"))).alias("cells"),
-        )
+        .agg(*sums("cell_lines", "cell_units"))
+        .withColumn("discount", F.col("discount_pct").cast("double"))
     )
 
 
-def _peak_discount(slope: Column) -> Column:
+def _peak_discount() -> Column:
     """The discount with the largest fitted quantity. Measuring from it keeps every exponent at or below 0."""
-    return F.when(slope > 0, F.col("highest")).otherwise(F.col("lowest"))
-
-
-def _weight(cell: Column, slope: Column) -> Column:
-    """A cell's fitted units, as a multiple of those of one line at the peak discount."""
-    return cell.lines * F.exp(slope * (cell.discount - _peak_discount(slope)))
+    return F.when(F.col("slope") > 0, F.col("highest")).otherwise(F.col("lowest"))
 
 
-def _search(slope: Column, low: Column, high: Column, done: Column) -> Column:
-    """The best ``slope`` so far, and the range that the true one is known to lie in."""
-    return F.struct(slope.alias("slope"), low.alias("low"), high.alias("high"), done.alias("done"))
+def _one_step_on(search: DataFrame, cells: DataFrame) -> DataFrame:
+    """Take Newton's step from ``slope``, or go to the middle of ``low`` and ``high`` if that step would leave them.
 
-
-def _one_step_on(search: Column) -> Column:
-    """Newton's step, or the middle of the known range if that step would leave it."""
-
-    def add(moments: Column, cell: Column) -> Column:
-        weight, gap = _weight(cell, search.slope), cell.discount - F.col("mean_discount")
-        return F.array(moments[0] + weight, moments[1] + weight * gap, moments[2] + weight * gap * gap)
-
-    def step(moments: Column) -> Column:
-        excess = moments[1] / moments[0]
-        variance = moments[2] / moments[0] - excess * excess
-        low = F.when(excess < 0, search.slope).otherwise(search.low)
-        high = F.when(excess > 0, search.slope).otherwise(search.high)
-        newton = search.slope - F.try_divide(excess, variance)
-        slope = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
-        return _search(slope, low, high, done=F.abs(slope - search.slope) <= _LAST_STEP)
-
-    return F.when(search.done, search).otherwise(F.aggregate("cells", F.array_repeat(F.lit(0.0), 3), add, step))
+    ``mass`` is the category's fitted units, as a multiple of those of one line at the peak discount.
+    """
+    slope, gap = F.col("slope"), F.col("discount") - F.col("mean_discount")
+    weight = F.col("cell_lines") * F.exp(slope * (F.col("discount") - _peak_discount()))
+    moments = (
+        join_with_nulls(cells, search, ["category"])
+        .groupBy(*search.drop("mass").columns)
+        .agg(F.sum(weight).alias("mass"), F.sum(weight * gap).alias("first"), F.sum(weight * gap * gap).alias("second"))
+    )
+    excess = F.col("first") / F.col("mass")
+    low, high = F.when(excess < 0, slope).otherwise(F.col("low")), F.when(excess > 0, slope).otherwise(F.col("high"))
+    newton = slope - F.try_divide(excess, F.col("second") / F.col("mass") - excess * excess)
+    reach = F.abs(slope) + _MAX_TILT / (F.col("highest") - F.col("lowest"))
+    aim = F.when(newton.between(low, high), newton).otherwise((low + high) / 2)
+    following = F.least(F.greatest(aim, slope - reach), slope + reach)
+    done = F.abs(following - slope) <= _LAST_STEP * (1 + F.abs(slope))
+    moved = {"slope": F.when(done, slope).otherwise(following), "low": low, "high": high, "done": done}
+    return moments.withColumns(moved).select(*search.columns)

@@ -4,6 +4,7 @@ Pairing every two SKUs of an order is quadratic in its size, and one stocking or
 the catalogue. Only orders of a bounded size are paired outright. Bulk orders count all the same, and
 exactly:
 
+* SKUs with too few orders to be in any frequent pair are taken out first.
 * A bulk order is cut into blocks, so that many tasks share it and no list grows with it.
 * Two SKUs that share ``min_orders`` orders also share one that is among neither's ``min_orders - 1``
   largest (prefix filtering; Bayardo, Ma and Srikant, 2007). So each SKU is held back from its largest
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import sums
@@ -25,9 +26,10 @@ from sparehouse.sources.scratch import checkpointed, staged
 ORDER_COLUMNS = ("customer_id", "order_date", "state_code", "order_channel")
 
 # The sizes above which an order is a bulk order, and a stocking order, which costs more to pair than to look
-# up. The values affect speed only, never a result.
+# up; and the most orders that are looked up for one SKU. The values affect speed only, never a result.
 BLOCK_SIZE = 64
 STOCKING_SIZE = 1024
+MAX_HELD_BACK = 1000
 
 _PAIR = ["sku_a", "sku_b"]
 
@@ -79,21 +81,29 @@ class Baskets:
         return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_orders"))
 
 
-def frequent_pairs(baskets: Baskets, min_orders: int, stocking_size: int = STOCKING_SIZE) -> DataFrame:
-    """Every ``sku_a`` < ``sku_b`` with at least ``min_orders`` shared orders.
+def frequent_pairs(
+    baskets: Baskets, min_orders: int, stocking_size: int = STOCKING_SIZE, min_share_pct: int = 0
+) -> DataFrame:
+    """Every ``sku_a`` < ``sku_b`` whose shared orders reach ``min_orders`` and ``min_share_pct`` percent of each one's.
 
     ``pair_orders`` counts those orders; ``orders_a`` and ``orders_b`` count each SKU's own.
     """
-    is_stocking = F.col("size") > stocking_size
-    if baskets.bulk is None or baskets.bulk.where(is_stocking).isEmpty():
+
+    def needed(orders: Column) -> Column:
+        return F.greatest(F.lit(min_orders), F.ceil(orders * min_share_pct / 100))
+
+    orders = staged(baskets.orders_per_sku().where(F.col("orders") >= min_orders))
+    if baskets.bulk is not None:
+        baskets = replace(baskets, bulk=staged(baskets.bulk.join(orders, "sku_id")))
+    if baskets.bulk is None or (stocking := baskets.bulk.where(F.col("size") > stocking_size)).isEmpty():
         pairs = baskets.orders_per_pair()
     else:
-        pairs = _count_holding_back(baskets, baskets.bulk.where(is_stocking), min_orders)
-    orders = checkpointed(baskets.orders_per_sku())
+        pairs = _count_holding_back(baskets, stocking.withColumn("needed", needed(F.col("orders"))), min_orders)
     return (
         pairs.where(F.col("pair_orders") >= min_orders)
         .join(orders.toDF("sku_a", "orders_a"), "sku_a")
         .join(orders.toDF("sku_b", "orders_b"), "sku_b")
+        .where(F.col("pair_orders") >= needed(F.greatest("orders_a", "orders_b")))
         .select(*_PAIR, "pair_orders", "orders_a", "orders_b")
     )
 
@@ -116,15 +126,15 @@ def sku_families(sales: DataFrame, skus: DataFrame, min_orders: int = 5, min_sha
 
     Two known SKUs are linked if their shared orders reach ``min_orders`` and also ``min_share_pct``
     percent of each one's own. A family is named after its smallest id; an unlinked SKU is a family of one.
+    SKUs that are in exactly the same orders are linked alike, so only one of them is paired.
     """
     known = skus.select("sku_id")
-    links = (
-        frequent_pairs(Baskets.of(sales), min_orders)
-        .where(100 * F.col("pair_orders") >= min_share_pct * F.greatest("orders_a", "orders_b"))
-        .join(known.toDF("sku_a"), "sku_a")
-        .join(known.toDF("sku_b"), "sku_b")
-    )
-    members = checkpointed(connected_components(links.select(*_PAIR)).toDF("sku_id", "component"))
+    lines = sales.where("order_date IS NOT NULL").select(*ORDER_COLUMNS, "sku_id").distinct()
+    items = staged(lines.join(known, "sku_id", "left_semi"))
+    twins = staged(_twins(items, min_orders))
+    paired = items.join(twins.where("sku_id = stand_in"), "sku_id", "left_semi")
+    links = frequent_pairs(Baskets.of(paired), min_orders, min_share_pct=min_share_pct).select(*_PAIR).union(twins)
+    members = checkpointed(connected_components(links).toDF("sku_id", "component"))
     families = members.groupBy("component").agg(F.min("sku_id").alias("family_id"), F.count("*").alias("family_size"))
     return known.join(members.join(checkpointed(families), "component"), "sku_id", "left").select(
         "sku_id",
@@ -133,6 +143,14 @@ def sku_families(sales: DataFrame, skus: DataFrame, min_orders: int = 5, min_sha
     )
 
 
+def _twins(items: DataFrame, min_orders: int) -> DataFrame:
+    """Each ``sku_id`` with enough orders, and as its ``stand_in`` the first with the same 128-bit digest of them."""
+    order = F.to_json(F.struct(*ORDER_COLUMNS))
+    digest = F.struct(F.count("*").alias("orders"), *(F.bit_xor(F.xxhash64(F.lit(seed), order)) for seed in range(2)))
+    sets = staged(items.groupBy("sku_id").agg(digest.alias("digest")).where(F.col("digest.orders") >= min_orders))
+    return sets.join(staged(sets.groupBy("digest").agg(F.min("sku_id").alias("stand_in"))), "digest").drop("digest")
+
+
 def _sku_lists(items: DataFrame, *key: str) -> DataFrame:
     return items.groupBy(*key).agg(F.sort_array(F.collect_set("sku_id")).alias("skus"))
 
@@ -157,12 +175,12 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
 
 
 def _count_holding_back(baskets: Baskets, stocking: DataFrame, min_orders: int) -> DataFrame:
-    """Exact counts for at least all the pairs that reach ``min_orders``. ``stocking`` is part of the bulk rows."""
+    """Exact counts for at least the pairs with the orders ``needed`` by both. ``stocking`` is part of the bulk rows."""
     bulk = baskets.bulk
     largest_first = Window.partitionBy("sku_id").orderBy(F.desc("size"), "basket")
     held_back = staged(
         stocking.withColumn("place", F.row_number().over(largest_first))
-        .where(F.col("place") < min_orders)
+        .where((F.col("place") < F.col("needed")) & (F.col("place") <= MAX_HELD_BACK))
         .select("basket", "sku_id")
     )
     counted = replace(baskets, bulk=bulk.join(held_back, ["basket", "sku_id"], "left_anti")).orders_per_pair()

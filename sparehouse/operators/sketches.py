@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 
 from sparehouse.defaults import ABC_CUTOFFS
 from sparehouse.functions.columns import only_if, sums
-from sparehouse.functions.exact import HUNDREDTH, Cutoffs, Percent, compare_percent, money
+from sparehouse.functions.exact import HUNDREDTH, Cutoffs, Percent, as_decimal, compare_percent, money
 from sparehouse.functions.periods import month_start
+from sparehouse.operators.rows import join_with_nulls
 from sparehouse.operators.totals import sales_by_sku
 from sparehouse.schemas import SALES
+from sparehouse.sources.scratch import staged
 
 # The groupings of a cube by category and month, in the order of Spark's ``grouping_id``.
 _BUYER_LEVELS = ["category_month", "category", "month", "overall"]
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The value affects speed only, never an error bound.
+# The values affect speed only, never an error bound.
 TASKS_PER_BATCH = 500
+HISTOGRAM_BINS = 4096
 
 
 def approx_distinct_buyers(sales: DataFrame, skus: DataFrame, precision_bits: int = 13) -> DataFrame:
@@ -71,39 +74,52 @@ def approx_line_value_quantiles(sales: DataFrame, skus: DataFrame, sketch_size:
 
 
 def approx_abc_cutoffs(
-    sales: DataFrame, skus: DataFrame, cutoffs: Cutoffs = ABC_CUTOFFS, bands: int = 200
+    sales: DataFrame, skus: DataFrame, cutoffs: Cutoffs = ABC_CUTOFFS, tolerance_pct: Percent = 0.5
 ) -> DataFrame:
-    """The SKU revenues at which each category's running share crosses the A and B cutoffs.
+    """The SKU revenues at which each category's running share crosses the A and B cutoffs, within a tolerance.
 
-    No category is sorted as a whole. It is dealt into one shard per core, and each shard is reduced to
-    ``bands`` bands of equal revenue, represented by their largest SKU. The other SKUs of a band hold
-    less than one band's revenue, which bounds the error of the merged share: half a percent by default.
+    No SKUs are sorted. Their revenue is summed into a logarithmic histogram, and only the bin in which a cutoff
+    falls is divided again, until it holds one value or no more than the tolerance. Usually one pass is enough.
     """
-    shards = sales.sparkSession.sparkContext.defaultParallelism
-    revenue = F.sum("revenue")
-    in_shard, in_category = Window.partitionBy("category", "shard"), Window.partitionBy("category")
-    reached_in_shard = revenue.over(in_shard.orderBy(F.desc("revenue"), "sku_id")).cast("double")
+    revenues = staged(sales_by_sku(sales).where("revenue > 0").join(skus, "sku_id").select("category", "revenue"))
+    wanted = F.explode(F.create_map(*(F.lit(part) for pair in zip("ab", map(as_decimal, cutoffs)) for part in pair)))
+    spans = (
+        revenues.groupBy("category")
+        .agg(F.count("*").alias("skus"), money(F.sum("revenue")).alias("category_revenue"), *_span_of_revenue())
+        .select("*", money(F.lit(0)).alias("above"), wanted.alias("tier", "share"))
+    )
+    is_wide = (F.col("low") < F.col("high")) & (compare_percent("inside", "category_revenue", tolerance_pct) > 0)
+    spans = staged(spans)
+    while not (wide := spans.where(is_wide)).isEmpty():
+        spans = staged(spans.where(~is_wide).unionByName(_crossing_bins(revenues, wide)))
+    found = (F.max(only_if(F.col("tier") == tier, "high")).alias(f"{tier}_cutoff") for tier in "ab")
+    return spans.groupBy("category", "skus", "category_revenue").agg(*found)
+
+
+def _span_of_revenue() -> list[Column]:
+    aggregates = {"low": F.min, "high": F.max, "inside": F.sum}
+    return [money(aggregate("revenue")).alias(name) for name, aggregate in aggregates.items()]
+
 
-    def crossing(cutoff: Percent) -> Column:
-        return F.max(only_if(compare_percent("reached", "total", cutoff) >= 0, "largest"))
+def _crossing_bins(revenues: DataFrame, spans: DataFrame) -> DataFrame:
+    """Narrow each span of SKU revenues, which has ``above`` before it, to the bin in which its ``share`` is reached."""
 
+    def height(amount: str) -> Column:
+        return F.log1p((F.col(amount) - F.col("low")).cast("double") / F.col("low"))
+
+    largest_first = Window.partitionBy("category", "tier").orderBy(F.desc("bin"))
+    goal = F.col("category_revenue") * F.col("share")
     return (
-        sales_by_sku(sales)
-        .where("revenue > 0")
-        .join(skus.select("sku_id", "category"), "sku_id")
-        .withColumn("shard", F.pmod(F.xxhash64("sku_id"), shards))
-        .withColumn("band", F.ceil(bands * reached_in_shard / revenue.over(in_shard)))
-        .groupBy("category", "shard", "band")
-        .agg(F.count("*").alias("skus"), revenue.alias("revenue"), F.max("revenue").alias("largest"))
-        .withColumn("reached", revenue.over(in_category.orderBy(F.desc("largest"))))
-        .withColumn("total", revenue.over(in_category))
-        .groupBy("category")
-        .agg(
-            *sums("skus"),
-            money(revenue).alias("category_revenue"),
-            crossing(cutoffs[0]).alias("a_cutoff"),
-            crossing(cutoffs[1]).alias("b_cutoff"),
-        )
+        join_with_nulls(revenues, spans, ["category"])
+        .where("revenue BETWEEN low AND high")
+        .withColumn("bin", F.floor(HISTOGRAM_BINS * height("revenue") / height("high")))
+        .groupBy(*spans.drop("low", "high", "inside").columns, "bin")
+        .agg(*_span_of_revenue())
+        .withColumn("above", money(F.col("above") + F.sum("inside").over(largest_first) - F.col("inside")))
+        .where((100 * F.col("above") <= goal) & (goal <= 100 * (F.col("above") + F.col("inside"))))
+        .withColumn("place", F.row_number().over(largest_first))
+        .where("place = 1")
+        .select(*spans.columns)
     )
 
 

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from sparehouse.operators.baskets import Baskets, frequent_pairs
+from sparehouse.operators.baskets import Baskets, frequent_pairs, sku_families
 from sparehouse.operators.duplicates import customer_duplicate_groups
 from sparehouse.operators.graph import connected_components
 from sparehouse.schemas import CUSTOMERS, SALES
@@ -41,20 +41,21 @@ def test_components_of_a_random_graph(spark, cluster_like):
 
 
 @pytest.mark.parametrize(
-    ("min_orders", "block_size", "stocking_size"),
-    [(1, 3, 3), (3, 2, 2), (5, 6, 6), (5, 1000, 1000), (5, 4, 10), (5, 4, 1000)],
+    ("min_orders", "share", "block_size", "stocking_size"),
+    [(1, 0, 3, 3), (3, 0, 2, 2), (5, 0, 6, 6), (5, 0, 1000, 1000), (5, 0, 4, 10), (5, 0, 4, 1000), (2, 45, 4, 4)],
 )
-def test_pair_counts_are_exact_for_any_size_limits(spark, min_orders, block_size, stocking_size):
+def test_pair_counts_are_exact_for_any_size_limits(spark, min_orders, share, block_size, stocking_size):
     dice = random.Random(block_size)
     catalogue = [f"K{number:02d}" for number in range(40)]
     baskets = [sorted(dice.sample(catalogue, dice.choice([1, 2, 2, 3, 3, 5, 8, 8, 25]))) for _ in range(50)]
     own = Counter(sku for basket in baskets for sku in basket)
     shared = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = sorted((a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count >= min_orders)
+    frequent = sorted((a, b, count, own[a], own[b]) for (a, b), count in shared.items() if count >= min_orders)
+    expected = [pair for pair in frequent if 100 * pair[2] >= share * max(pair[3:])]
 
     rows = [(number, sku) for number, basket in enumerate(baskets) for sku in basket]
     sales = one_order_each(spark.createDataFrame(rows + rows[::7], "customer_id long, sku_id string"))
-    counted = frequent_pairs(Baskets.of(sales, block_size), min_orders, stocking_size)
+    counted = frequent_pairs(Baskets.of(sales, block_size), min_orders, stocking_size, share)
     assert expected
     assert sorted(map(tuple, counted.collect())) == expected
 
@@ -67,6 +68,13 @@ def test_orders_of_the_whole_catalogue_are_counted_without_pairing_them(spark):
     assert as_text(frequent_pairs(baskets, min_orders=5)) == ["17 23 5 5 5"]
 
 
+def test_family_of_a_whole_catalogue_is_found_without_listing_its_pairs(spark):
+    stocking = spark.range(550_000).selectExpr("id % 5 AS customer_id", "string(id DIV 5) AS sku_id")
+    skus = spark.range(-1, 100_000).selectExpr("string(id) AS sku_id")
+    families = sku_families(one_order_each(stocking), skus).groupBy("family_id", "family_size").count()
+    assert sorted(as_text(families)) == ["-1 1 1", "0 100000 100000"]
+
+
 def test_spellings_chain_within_a_state(spark):
     # The firms are made up for the test.
     customers = frame(

@@ -90,7 +90,9 @@ def test_abc_cutoffs(spark, data_dir):
         assert_cutoffs_hold(row, exact[row.category])
 
 
-@pytest.mark.parametrize("revenue", ["1000 + id / 100", "1e9 / (id + 1)", "if(id = 0, 2e5, 1 + id % 2)"])
+@pytest.mark.parametrize(
+    "revenue", ["1000 + id / 100", "1e9 / (id + 1)", "if(id = 0, 0.01, 1e9 + id)", "if(id = 0, 2e5, 1 + id % 2)"]
+)
 def test_abc_cutoffs_of_a_large_category(spark, revenue):
     rows = spark.range(50_000).selectExpr(
         "id AS sku_id", "'one' AS category", f"CAST({revenue} AS decimal(12,2)) AS revenue"
