@@ -6,14 +6,18 @@ on every SKU, so the whole problem is to find that one price.
 
 Each SKU follows the lost-sales reorder-point model of Hadley and Whitin (1963). Demand while an order
 is on its way is logistic, which has a fatter tail than the normal distribution and gives each SKU's
-best point in closed form.
+best point in closed form. Real orders are lumpier still, so the price is then raised until a replay of
+them reaches the target as well.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 from math import pi
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +26,21 @@ from sparehouse.functions.columns import only_if, positive
 from sparehouse.functions.exact import Percent, sample_stddev
 from sparehouse.functions.periods import Period
 from sparehouse.operators.demand import demand_moments, weekly_orders
+from sparehouse.operators.replenishment import reorder_policy_backtest
 from sparehouse.sources.scratch import checkpointed
 
+logger = logging.getLogger(__name__)
+
+# Adds ``units_filled`` to rows of terms with a ``reorder_point``.
+Fill = Callable[[DataFrame], DataFrame]
+
 # Weeks of demand that a SKU without a standing reorder quantity is bought in.
 COVER_WEEKS = 4
 
-# The logarithm of the price is sought in this range, on a grid that each pass over the SKUs refines.
-_LOG_PRICES = (-40.0, 60.0)
-_GRID = 64
+# The logarithm of the price is sought on these grids, which each pass over the SKUs refines. A replay is dearer
+# than the model, so it tries fewer prices, as surcharges on the model's.
+_LOG_PRICES = np.linspace(-40, 60, 65)
+_SURCHARGES = np.array([0, 0.1, 0.3, 1, 4, 16, 128])
 _PASSES = 3
 
 
@@ -69,18 +80,32 @@ def stocking_terms(
     )
 
 
+def replay_of(sales: DataFrame, as_of: date) -> Fill:
+    """Count the units that reorder points would have filled of the 52 weeks' orders up to ``as_of``."""
+    return lambda policy: reorder_policy_backtest(sales, policy, as_of, keep=policy.columns)
+
+
 def service_level_allocation(
-    terms: DataFrame, target_pct: Percent = FILL_TARGET_PCT, carrying_pct: Percent = CARRYING_PCT
+    terms: DataFrame,
+    replay: Fill | None = None,
+    target_pct: Percent = FILL_TARGET_PCT,
+    carrying_pct: Percent = CARRYING_PCT,
 ) -> DataFrame:
     """Each SKU's ``reorder_point`` with its expected fill rate and yearly carrying cost, from ``stocking_terms``.
 
-    The fill rates, weighted by ``annual_units``, reach the target. The standing point is evaluated by
-    the same model, for comparison. A SKU without demand gets point 0 and no fill rate.
+    The fill rates, weighted by ``annual_units``, reach the target, and so does the ``replay``, if one is given. If no
+    price achieves that, the most generous points are returned and ``target_met`` is false. The standing point is
+    evaluated by the same model, for comparison. A SKU without demand gets point 0 and no fill rate.
     """
     if not 0 < target_pct < 100:
         raise ValueError("The fill target must lie between 0 and 100 percent, both excluded.")
-    terms = checkpointed(terms)
-    log_price = _lowest_sufficient_price(terms, float(target_pct) / 100)
+    terms, target = checkpointed(terms), float(target_pct) / 100
+    log_price = _lowest_sufficient_price(terms, _expected_fill, target, _LOG_PRICES)
+    if replay and log_price is not None:
+        log_price = _lowest_sufficient_price(terms, replay, target, log_price + _SURCHARGES)
+    if not (target_met := log_price is not None):
+        logger.warning("No reorder points reach a fill rate of %s%%", target_pct)
+        log_price = float(_LOG_PRICES[-1])
 
     def carrying_cost(point: Column) -> Column:
         average_stock = F.col("reorder_qty") / 2 + point - F.col("lead_demand") + _lost_per_cycle(point)
@@ -99,6 +124,7 @@ def service_level_allocation(
         _fill_rate(standing).alias("standing_fill_rate"),
         carrying_cost(standing).alias("standing_carrying_cost"),
         "estimated",
+        F.lit(target_met).alias("target_met"),
     )
 
 
@@ -121,20 +147,23 @@ def _fill_rate(point: Column) -> Column:
     return only_if((F.col("annual_units") > 0) & point.isNotNull(), filled)
 
 
-def _lowest_sufficient_price(terms: DataFrame, target: float) -> float:
-    """The logarithm of the lowest price at which the overall fill rate reaches the target."""
-    trials = terms.where("annual_units > 0").withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(_GRID))))
-    overall_fill = F.sum(F.col("annual_units") * _fill_rate(F.col("point"))) / F.sum("annual_units")
-    low, high = _LOG_PRICES
+def _expected_fill(policy: DataFrame) -> DataFrame:
+    return policy.withColumn("units_filled", F.col("annual_units") * _fill_rate(F.col("reorder_point")))
+
+
+def _lowest_sufficient_price(terms: DataFrame, fill: Fill, target: float, grid: Sequence[float]) -> float | None:
+    """The lowest logarithm of a price, within a rising grid, at which the overall fill rate reaches the target."""
+    sufficient = None
     for _ in range(_PASSES):
-        step = (high - low) / _GRID
-        (first_sufficient,) = (
-            trials.withColumn("point", _best_point(low + F.col("trial") * step))
-            .groupBy("trial")
-            .agg((overall_fill >= target).alias("suffices"))
-            .agg(F.min(only_if(F.col("suffices"), "trial")))
-            .first()
-        )
-        high = low + (first_sufficient or _GRID) * step
-        low = high - step
-    return high
+        prices = list(map(float, grid))
+        trials = terms.where("annual_units > 0").withColumn("log_price", F.explode(F.lit(prices)))
+        filled = fill(trials.withColumn("reorder_point", _best_point(F.col("log_price"))))
+        rates = dict(filled.groupBy("log_price").agg(F.sum("units_filled") / F.sum("annual_units")).collect())
+        first = next((place for place, price in enumerate(prices) if rates.get(price, 1) >= target), None)
+        if first is None:
+            break
+        sufficient = prices[first]
+        if first == 0:
+            break
+        grid = np.linspace(prices[first - 1], sufficient, len(prices))
+    return sufficient

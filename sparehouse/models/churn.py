@@ -16,6 +16,7 @@ from sparehouse.functions.columns import only_if
 from sparehouse.models.linear import LinearModel, fit_logistic
 
 QUARTER, HORIZON, YEAR = (timedelta(weeks=weeks) for weeks in (13, 26, 52))
+TRAINING_QUARTERS = 3
 
 FEATURES = {
     "silence": "ln(1 + recency_days)",
@@ -29,9 +30,9 @@ FEATURES = {
 }
 
 
-def training_dates(cutoff: date) -> list[date]:
-    """Three dates, a quarter apart, whose outcomes are complete on ``cutoff``."""
-    return [cutoff - HORIZON - quarters * QUARTER for quarters in range(3)]
+def training_dates(cutoff: date, quarters: int = TRAINING_QUARTERS) -> list[date]:
+    """The latest dates, a quarter apart, whose outcomes are complete on ``cutoff``."""
+    return [cutoff - HORIZON - back * QUARTER for back in range(quarters)]
 
 
 def customer_states(sales: DataFrame, customers: DataFrame, dates: Iterable[date]) -> DataFrame:
@@ -63,13 +64,13 @@ def customer_states(sales: DataFrame, customers: DataFrame, dates: Iterable[date
     )
 
 
-def fit_churn(states: DataFrame, cutoff: date) -> LinearModel:
-    """Fit on the states of ``training_dates(cutoff)``, which no later order can change.
+def fit_churn(states: DataFrame, cutoff: date, quarters: int = TRAINING_QUARTERS) -> LinearModel:
+    """Fit on the states of ``training_dates(cutoff, quarters)``, which no later order can change.
 
     Each date has its own base rate, so that something which touched all customers at once, such as a
     campaign, is not put down to their features. The model keeps the rate of the latest date.
     """
-    dates, as_of = training_dates(cutoff), F.col("as_of")
+    dates, as_of = training_dates(cutoff, quarters), F.col("as_of")
     offsets = {f"offset_{day:%Y%m%d}": (as_of == day).cast("double") for day in dates if day != max(dates)}
     fitted = fit_logistic(states.where(as_of.isin(dates)).withColumns(offsets), [*FEATURES, *offsets], "churned")
     return LinearModel(fitted.intercept, {name: weight for name, weight in fitted.weights.items() if name in FEATURES})

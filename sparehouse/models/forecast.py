@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from sparehouse.functions.columns import only_if, positive, sums
 from sparehouse.functions.periods import Period
 from sparehouse.models.linear import LinearModel, fit_blend
-from sparehouse.models.seasonality import fit_curves, yearly_wave
+from sparehouse.models.seasonality import coefficient_weights, yearly_wave
 from sparehouse.operators.demand import weekly_orders
 from sparehouse.operators.rows import join_with_nulls
 from sparehouse.operators.totals import sales_by_sku
 from sparehouse.sources.scratch import checkpointed, staged
 
-HISTORY_WEEKS = 104
+YEAR_WEEKS = 52
 HORIZON_WEEKS = 8
 TRAINING_ORIGINS = 6
 LEVELS = {f"level_{span}": span for span in (4, 13, 52)}
@@ -34,9 +34,16 @@ RETIREMENT_ODDS = 0.002
 # Above about this many units a week, demand varies in proportion to its level, not to the root of it.
 BESTSELLER_UNITS = 100
 
-# What a category orders in one week beyond this many times its median is taken to be a one-off, such as a
-# backlog booked under one date, and is not projected forward.
-ONE_OFF_FACTOR = 3
+# A week of the year in which a category orders this many times its median in most years, and in two at
+# least, is a peak with an index of its own.
+PEAK_FACTOR = 2
+
+# The fit is robust: a week beyond this many times its usual height, such as a backlog that was booked under one
+# date, weighs in as if it had that height. A peak's usual height is its own.
+OUTLIER_FACTOR = 3
+
+# How strongly the blend is pulled towards the yearly level alone. It matters only with a handful of SKUs.
+RIDGE = 10.0
 
 
 @dataclass(frozen=True)
@@ -48,25 +55,33 @@ class Forecast:
     seasons: DataFrame
 
 
-def forecast_demand(sales: DataFrame, skus: DataFrame, origin: date) -> Forecast:
-    """Forecast every SKU's ordered units in the eight weeks after ``origin``, from orders up to it."""
-    history = Period.weeks_until(origin, HISTORY_WEEKS)
+def forecast_demand(
+    sales: DataFrame, skus: DataFrame, origin: date, outlier_factor: float = OUTLIER_FACTOR
+) -> Forecast:
+    """Forecast every SKU's ordered units in the eight weeks after ``origin``, from all orders up to it.
+
+    An infinite ``outlier_factor`` gives a plain least-squares fit.
+    """
+    # A short history is padded to two years, in which a wave can be told from a trend.
+    (days,) = sales.where("units_ordered > 0").agg(F.datediff(F.lit(origin), F.min("order_date"))).first()
+    weeks = max((days or 0) // 7 + 1, 2 * YEAR_WEEKS)
+    week = (weeks - 1 - F.floor(F.datediff(F.lit(origin), "order_date") / 7)).cast("int").alias("week")
+    orders = sales.where("units_ordered > 0").where(F.col("order_date") <= origin)
     catalogue = skus.select("sku_id", "category")
-    weekly = checkpointed(weekly_orders(sales, history).repartition("sku_id").join(catalogue, "sku_id"))
-    category_weeks = staged(_category_weeks(weekly))
-    seasons = staged(_seasons(category_weeks))
-    adjustments = join_with_nulls(category_weeks.drop("units"), seasons, ["category"])
-    levels = checkpointed(_levels(join_with_nulls(weekly, adjustments, ["category", "week"])))
-    blend = _fit_level_blend(levels.where(F.col("origin") < HISTORY_WEEKS))
+    weekly = orders.groupBy("sku_id", week).agg(F.sum("units_ordered").alias("units"))
+    weekly = checkpointed(weekly.repartition("sku_id").join(catalogue, "sku_id"))
+
+    category_weeks = staged(_category_weeks(weekly, weeks, outlier_factor))
+    levels = checkpointed(_levels(join_with_nulls(weekly, category_weeks, ["category", "week"]), weeks))
+    blend = _fit_level_blend(levels.where(F.col("origin") < weeks))
+    week_ending = F.date_add(F.lit(origin), 7 * (F.col("week") - weeks + 1)).alias("week_ending")
+    seasons = category_weeks.where(F.col("week") >= weeks).select("category", week_ending, "season_index")
+    ahead = catalogue.withColumn("week", F.explode(F.sequence(F.lit(weeks), F.lit(weeks + HORIZON_WEEKS - 1))))
     rows = (
-        join_with_nulls(catalogue, seasons, ["category"], "left")
-        .join(levels.where(F.col("origin") == HISTORY_WEEKS), "sku_id", "left")
-        .withColumn("week", F.explode(F.sequence(F.lit(HISTORY_WEEKS), F.lit(HISTORY_WEEKS + HORIZON_WEEKS - 1))))
-        .select(
-            "sku_id",
-            history.week_ending("week").alias("week_ending"),
-            F.zeroifnull(positive(blend.prediction() * _season_index())).alias("forecast_units"),
-        )
+        join_with_nulls(ahead.select(*catalogue.columns, week_ending), seasons, ["category", "week_ending"], "left")
+        .join(levels.where(F.col("origin") == weeks), "sku_id", "left")
+        .withColumn("forecast_units", F.zeroifnull(positive(blend.prediction() * F.col("season_index"))))
+        .select("sku_id", "week_ending", "forecast_units")
     )
     return Forecast(rows, blend, seasons)
 
@@ -90,38 +105,43 @@ def beside_actuals(forecast: DataFrame, sales: DataFrame, origin: date) -> DataF
     )
 
 
-def _category_weeks(weekly: DataFrame) -> DataFrame:
-    """Each category's weekly ``units`` without one-offs, the ``usual_share`` that they are, and its ``first_week``."""
-    in_category = Window.partitionBy("category")
-    usual = F.least("units", ONE_OFF_FACTOR * F.median("units").over(in_category))
-    derived = {"units": usual, "usual_share": usual / F.col("units"), "first_week": F.min("week").over(in_category)}
-    return weekly.groupBy("category", "week").agg(*sums("units")).withColumns(derived)
+def _category_weeks(weekly: DataFrame, weeks: int, outlier_factor: float) -> DataFrame:
+    """For each category and week, from its ``first_week`` to a year ahead: the ``season_index`` and robust ``weight``.
 
-
-def _seasons(category_weeks: DataFrame) -> DataFrame:
-    """Each category's yearly wave, as a fraction of its average week.
-
-    The weeks before its first order count as average ones. As zeros, they would pass for a low season.
+    The index is a yearly wave, or the height of a peak. The weeks before a category's first order count as average
+    ones; as zeros, they would pass for a low season.
     """
-    lead_in = (
-        category_weeks.where("first_week > 0")
-        .groupBy("category", "first_week")
-        .agg((F.sum("units") / (HISTORY_WEEKS - F.col("first_week"))).alias("units"))
-        .withColumn("week", F.explode(F.sequence(F.lit(0), F.col("first_week") - 1)))
+    week, units = F.col("week"), F.col("units")
+    in_category, same_time_of_year = Window.partitionBy("category"), Window.partitionBy("category", week % YEAR_WEEKS)
+    totals = weekly.groupBy("category", "week").agg(*sums("units"))
+    calendar = totals.groupBy("category").agg(F.min(week).alias("first_week"))
+    calendar = calendar.withColumn("week", F.explode(F.sequence("first_week", F.lit(weeks + YEAR_WEEKS - 1))))
+
+    height = only_if(week < weeks, F.zeroifnull(units) / F.median(units).over(in_category))
+    heights = F.sort_array(F.collect_list("height").over(same_time_of_year), asc=False)
+    recurring = F.get("heights", F.greatest(F.floor(F.size("heights") / 2), F.lit(1)).cast("int"))
+    usual = F.coalesce("peak", F.lit(1.0))
+    weight = F.least(F.lit(1.0), F.try_divide(outlier_factor * usual, F.col("height")))
+    smooth = F.col("height") * F.col("weight") / usual
+    deviation = smooth / F.avg(smooth).over(in_category) - 1
+    shares = coefficient_weights(week, weeks)
+    wave = {name: F.sum(F.col("deviation") * shares[name]).over(in_category) for name in ("sin_coef", "cos_coef")}
+    return (
+        join_with_nulls(calendar, totals, ["category", "week"], "left")
+        .withColumn("height", height)
+        .withColumn("heights", heights)
+        .withColumn("peak", only_if(recurring >= PEAK_FACTOR, recurring))
+        .withColumn("weight", weight)
+        .withColumn("deviation", deviation)
+        .withColumns(wave)
+        .withColumn("season_index", F.coalesce("peak", F.exp(yearly_wave(week))))
+        .select("category", week, "first_week", "weight", "season_index")
     )
-    curves = fit_curves(category_weeks.unionByName(lead_in, allowMissingColumns=True), HISTORY_WEEKS)
-    average = F.col("intercept") + F.col("trend") * ((HISTORY_WEEKS - 1) / 2)
-    return curves.select("category", *((F.col(name) / average).alias(name) for name in ("sin_coef", "cos_coef")))
-
 
-def _season_index() -> Column:
-    """A week's demand relative to the average. Limits keep a wave fitted to a few orders from running wild."""
-    return F.least(F.greatest(1 + yearly_wave(F.col("week")), F.lit(0.25)), F.lit(4.0))
 
-
-def _levels(weekly: DataFrame) -> DataFrame:
+def _levels(weekly: DataFrame, weeks: int) -> DataFrame:
     """For each SKU and ``origin`` week that it had sold by: the ``LEVELS`` before it and the ``outcome`` from it on."""
-    origins = [HISTORY_WEEKS - HORIZON_WEEKS * step for step in range(TRAINING_ORIGINS + 1)]
+    origins = [weeks - HORIZON_WEEKS * step for step in range(TRAINING_ORIGINS + 1)]
     age = F.col("origin") - F.col("week")
 
     def weekly_mean(youngest: int, oldest: int) -> Column:
@@ -133,7 +153,7 @@ def _levels(weekly: DataFrame) -> DataFrame:
     by_chance = F.pow(1 - selling_share, F.col("last_age") - 1)
     still_sold = by_chance / (by_chance + RETIREMENT_ODDS)
     return (
-        weekly.withColumn("units", F.col("units") * F.col("usual_share") / _season_index())
+        weekly.withColumn("units", F.col("units") * F.col("weight") / F.col("season_index"))
         .withColumn("origin", F.explode(F.lit(origins)))
         .groupBy("sku_id", "origin")
         .agg(
@@ -149,11 +169,8 @@ def _levels(weekly: DataFrame) -> DataFrame:
 
 
 def _fit_level_blend(past: DataFrame) -> LinearModel:
-    """Weights for the levels; with too little history, the yearly level alone.
-
-    Examples count in inverse proportion to their variance, so that bestsellers do not decide alone.
-    """
+    """Examples count in inverse proportion to their variance, so that bestsellers do not decide alone."""
     level = F.col("level_52")
     variance = 1 + level + level * level / BESTSELLER_UNITS
-    blend = fit_blend(past.where(level > 0), list(LEVELS), "outcome", weight=1 / variance)
-    return blend or LinearModel(0.0, {"level_52": 1.0})
+    prior = dict.fromkeys(LEVELS, 0.0) | {"level_52": 1.0}
+    return fit_blend(past.where(level > 0), prior, "outcome", weight=1 / variance, ridge=RIDGE)

@@ -1,11 +1,12 @@
-"""Linear models that Spark ML fits, a stored table keeps, and a plain column expression scores."""
+"""Linear models that Spark fits, a stored table keeps, and a plain column expression scores."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import log
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -47,28 +48,26 @@ class LinearModel:
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], outcome: str) -> LinearModel:
-    """Logistic regression of a boolean column. With too few of either outcome it is just their share."""
-    examples = _examples(rows, features, outcome, F.lit(1.0))
+    """Logistic regression of a boolean column. With too few of either outcome it is just their share.
+
+    Reweighted least squares needs only a handful of passes, each reduced to one small matrix.
+    """
+    examples = checkpointed(rows.select(*features, F.col(outcome).cast("double").alias("label")))
     count, positive = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if min(positive, count - positive) < MIN_EXAMPLES:
         return LinearModel(log((positive + 1) / (count - positive + 1)))
-    return _fit(examples, features, family="binomial", regParam=4 / count)
-
-
-def fit_blend(rows: DataFrame, features: Sequence[str], target: str, weight: Column) -> LinearModel | None:
-    """Weighted least squares without an intercept; ``None`` with too few positive targets."""
-    examples = _examples(rows, features, target, weight)
-    if examples.where("label > 0").count() < MIN_EXAMPLES:
-        return None
-    return _fit(examples, features, family="gaussian", fitIntercept=False)
-
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
+    fitted = GeneralizedLinearRegression(family="binomial", regParam=4 / count, tol=1e-4).fit(vectors)
+    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: Column) -> DataFrame:
-    return checkpointed(rows.select(*features, F.col(label).cast("double").alias("label"), weight.alias("weight")))
 
+def fit_blend(rows: DataFrame, prior: Mapping[str, float], target: str, weight: Column, ridge: float) -> LinearModel:
+    """Weighted least squares without an intercept, on the features that ``prior`` names, in one pass.
 
-def _fit(examples: DataFrame, features: Sequence[str], **settings: object) -> LinearModel:
-    """Reweighted least squares needs only a handful of passes, each reduced to one small matrix."""
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    fitted = GeneralizedLinearRegression(weightCol="weight", tol=1e-4, **settings).fit(vectors)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))
+    A ridge penalty pulls the weights towards the prior ones, so the fit is defined for any number of rows.
+    """
+    products = (F.sum(weight * F.col(first) * F.col(second)) for first in prior for second in (*prior, target))
+    moments = np.array(rows.agg(*map(F.zeroifnull, products)).first(), float).reshape(len(prior), -1)
+    pulled = moments[:, -1] + ridge * np.array(list(prior.values()))
+    weights = np.linalg.solve(moments[:, :-1] + ridge * np.eye(len(prior)), pulled)
+    return LinearModel(0.0, dict(zip(prior, weights.tolist(), strict=True)))

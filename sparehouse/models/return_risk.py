@@ -69,10 +69,20 @@ def shipped_lines(sales: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def fit_return_risk(
-    sales: DataFrame, returns: DataFrame, skus: DataFrame, customers: DataFrame, cutoff: date
+    sales: DataFrame,
+    returns: DataFrame,
+    skus: DataFrame,
+    customers: DataFrame,
+    cutoff: date,
+    *,
+    learning_weeks: int = LEARNING_WEEKS,
+    settling_time: timedelta = SETTLING_TIME,
 ) -> ReturnRiskModel:
-    """Learn from the lines ordered, and the returns dated, up to ``cutoff``."""
-    newer = Period.weeks_until(cutoff - SETTLING_TIME, LEARNING_WEEKS)
+    """Learn from the returns dated up to ``cutoff`` and the lines ordered up to ``settling_time`` before it.
+
+    The last ``learning_weeks`` of those lines give the weights, and all earlier ones the rates.
+    """
+    newer = Period.weeks_until(cutoff - settling_time, learning_weeks)
     lines = shipped_lines(sales.where(F.col("order_date") <= newer.last), returns.where(F.col("return_date") <= cutoff))
     rates = _PastRates.of(lines, before=newer.first)
     fitment = F.ln(F.col("fitment_breadth") / USUAL_FITMENT)

@@ -27,21 +27,29 @@ def yearly_wave(week: Column) -> Column:
     return F.col("sin_coef") * F.sin(angle) + F.col("cos_coef") * F.cos(angle)
 
 
-def fit_curves(weekly: DataFrame, weeks: int) -> DataFrame:
-    """Least-squares fits of line plus yearly wave to the ``units`` per ``category`` and ``week``.
+def coefficient_weights(week: Column, weeks: int) -> dict[str, Column]:
+    """What one unit in a week adds to each of the ``COEFFICIENTS`` of a series of so many weeks.
 
-    Weeks count from 0, and missing ones are zero. All categories share one design matrix, so its
-    pseudo-inverse is a constant and every coefficient is a weighted sum of the category's weeks.
+    All series share one design matrix, so its pseudo-inverse is a constant and every coefficient a weighted sum.
     """
     steps = np.arange(weeks)
-    angles = _RADIANS_PER_WEEK * steps
+    angles, angle = _RADIANS_PER_WEEK * steps, _RADIANS_PER_WEEK * week
     solver = np.linalg.pinv(np.column_stack([np.ones(weeks), steps, np.sin(angles), np.cos(angles)]))
+    terms = [F.lit(1.0), week, F.sin(angle), F.cos(angle)]
+    rows = zip(COEFFICIENTS, (solver @ solver.T).tolist(), strict=True)
+    return {name: sum(factor * term for factor, term in zip(row, terms, strict=True)) for name, row in rows}
 
+
+def fit_curves(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Least-squares fits of line plus yearly wave to the ``units`` per ``category`` and ``week``.
+
+    Weeks count from 0, and missing ones are zero.
+    """
     # Fitting the deviations from the mean keeps a high level from drowning a small wave in rounding.
     week, units, mean = F.col("week"), F.col("units"), F.col("mean")
     fitted = {
-        name: F.sum((units - mean) * F.lit(weights)[week]).over(Window.partitionBy("category"))
-        for name, weights in zip(COEFFICIENTS, solver, strict=True)
+        name: F.sum((units - mean) * weight).over(Window.partitionBy("category"))
+        for name, weight in coefficient_weights(week, weeks).items()
     }
     fitted["intercept"] += mean
     residual = units - F.col("intercept") - F.col("trend") * week - yearly_wave(week)

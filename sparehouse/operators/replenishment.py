@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.defaults import ASSUMED_DEMAND_CV, FILL_TARGET_PCT, SERVICE_Z
-from sparehouse.functions.columns import is_true
+from sparehouse.functions.columns import is_true, only_if
 from sparehouse.functions.exact import Percent, as_decimal, money, sample_stddev
 from sparehouse.functions.periods import Period
 from sparehouse.operators.demand import demand_moments, demand_series, every_week, units_by_week, weekly_orders
@@ -87,20 +88,27 @@ def reorder_alerts(on_hand: DataFrame, reorder_points: DataFrame) -> DataFrame:
     )
 
 
-def stockout_outlook(forecast: DataFrame, snapshots: DataFrame, lead_times: DataFrame, as_of: date) -> DataFrame:
-    """The SKUs whose stock and open orders fall at least one unit short of their forecast, and in which week.
+def stockout_outlook(
+    forecast: DataFrame, snapshots: DataFrame, lead_times: DataFrame, as_of: date, max_age_days: int = 14
+) -> DataFrame:
+    """The SKUs whose known stock and open orders fall at least one unit short of their forecast, and in which week.
 
-    ``forecast`` has ``forecast_units`` per SKU and ``week_ending`` after ``as_of``. A shortage is ``avoidable``
-    if a purchase placed on ``as_of`` arrives before that week starts; without a lead time it is not.
+    ``forecast`` has ``forecast_units`` per SKU and ``week_ending`` after ``as_of``. The ``status`` is ``runs out``, or
+    else ``stock unknown`` without a snapshot and ``stock outdated`` if the ``snapshot_date`` is too long ago. Such a
+    SKU is taken to have nothing until it is counted. A shortage is ``avoidable`` if a purchase placed on ``as_of``
+    arrives before that week starts; without a lead time it is not.
     """
-    stock = latest_snapshot(snapshots.where(F.col("week_ending") <= as_of), ["units_on_hand"], ["units_on_order"])
+    last = latest_snapshot(snapshots.where(F.col("week_ending") <= as_of), ["units_on_hand"], ["units_on_order"])
+    stock = last.select("sku_id", F.col("week_ending").alias("snapshot_date"), stock_position().alias("stock_position"))
+    is_current = F.datediff(F.lit(as_of), "snapshot_date") <= max_age_days
+    status = F.when(is_current, "runs out").when(~is_current, "stock outdated").otherwise("stock unknown")
     needed = F.sum("forecast_units").over(Window.partitionBy("sku_id").orderBy("week_ending"))
     days_left = F.datediff("runs_out_week", F.lit(as_of)) - 7
     return (
-        forecast.join(stock.select("sku_id", stock_position().alias("stock_position")), "sku_id")
-        .withColumn("short", needed - F.greatest("stock_position", F.lit(0)))
+        forecast.join(stock, "sku_id", "left")
+        .withColumn("short", needed - F.greatest(only_if(is_current, "stock_position"), F.lit(0)))
         .where("short >= 1")
-        .groupBy("sku_id", "stock_position")
+        .groupBy("sku_id", status.alias("status"), "snapshot_date", "stock_position")
         .agg(F.min("week_ending").alias("runs_out_week"), F.floor(F.max("short")).alias("units_short"))
         .join(lead_times, "sku_id", "left")
         .withColumn("avoidable", is_true(F.col("lead_time_days") <= days_left))
@@ -130,13 +138,19 @@ def measured_safety_stock(
 
 
 def reorder_policy_backtest(
-    sales: DataFrame, policy: DataFrame, as_of: date, weeks: int = 52, target: Percent = FILL_TARGET_PCT
+    sales: DataFrame,
+    policy: DataFrame,
+    as_of: date,
+    weeks: int = 52,
+    target: Percent = FILL_TARGET_PCT,
+    keep: Sequence[str] = ("sku_id",),
 ) -> DataFrame:
     """Run each SKU's policy against its real weekly orders, to see whether it reaches the fill target.
 
     ``policy`` has ``reorder_point``, a positive ``reorder_qty`` and ``lead_time_days`` per SKU. Stock
     starts at point plus quantity. Each week receives what is due, fills what it can, loses the rest,
     and then buys the fewest whole quantities that lift stock and open purchases above the point.
+    The policy's columns named in ``keep`` are passed on.
     """
     ordered = (
         weekly_orders(sales, Period.weeks_until(as_of, weeks))
@@ -152,7 +166,7 @@ def reorder_policy_backtest(
         policy.join(ordered, "sku_id", "left")
         .withColumn("closing", F.aggregate(every_week(F.col("by_week"), weeks), opening, _shelf_a_week_later))
         .select(
-            "sku_id",
+            *keep,
             demanded.alias("units_demanded"),
             closing.filled.alias("units_filled"),
             closing.purchases.alias("purchases"),

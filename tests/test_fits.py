@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from sparehouse.defaults import AS_OF
-from sparehouse.models import allocation, discounts
+from sparehouse.models import allocation, archetypes, discounts
 from sparehouse.operators.replenishment import reorder_policy_backtest
 from sparehouse.operators.rows import constant_rows
 from sparehouse.plans.catalog import JOBS
@@ -102,6 +102,22 @@ def test_archetypes_are_the_best_three_clusters(spark, data_dir):
     assert sum((value - row.centre) ** 2 for value, row in zip(values, rows, strict=True)) == pytest.approx(least)
 
 
+def test_archetypes_of_more_values_than_bins_are_nearly_the_best(spark):
+    lines = "explode(sequence(1, 26 + int(pmod(hash(id), 150)))) AS line"
+    day = f"DATE '{AS_OF}' - int(pmod(hash(id, line), 7 + pmod(hash(id, 0), 357))) AS order_date"
+    sales = spark.range(6000).selectExpr("id", lines).selectExpr("id AS sku_id", day)
+    found = archetypes.demand_archetypes(sales, spark.range(6000).toDF("sku_id"), AS_OF).toPandas()
+    values = np.sort(np.log1p(found.dispersion))
+    assert len(set(values)) > 4 * archetypes.BINS
+
+    sums, size, fits = np.concatenate([[0], np.cumsum(values)]), len(values), []
+    for second in range(1, size - 1):
+        third = np.arange(second + 1, size)
+        later = (sums[third] - sums[second]) ** 2 / (third - second) + (sums[size] - sums[third]) ** 2 / (size - third)
+        fits.append(sums[second] ** 2 / second + later.max())
+    assert ((np.log1p(found.dispersion) - found.centre) ** 2).sum() <= 1.001 * (values @ values - max(fits))
+
+
 def test_composite_score_and_tier_respect_the_measures(spark, cluster_like, data_dir):
     sql = """
         SELECT sku_id, coalesce(sum(revenue), 0),
@@ -157,7 +173,17 @@ def test_allocation_costs_no_more_than_the_best_of_all_plans(spark):
     assert list(plan.sort_values("expected_fill_rate").sku_id) == ["dear", "middling", "cheap"]
 
 
-def test_allocated_points_fill_real_orders_as_promised(spark, medium_dir):
-    plan = JOBS["service_level_allocation"](spark, medium_dir)
-    replay = reorder_policy_backtest(Warehouse(spark, medium_dir).sales, plan, AS_OF)
-    assert replay.selectExpr("sum(units_filled) / sum(units_demanded)").first()[0] == pytest.approx(0.97, abs=0.015)
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
+def test_allocated_points_fill_real_orders_as_promised(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    plan = JOBS["service_level_allocation"](spark, data_dir)
+    replay = reorder_policy_backtest(Warehouse(spark, data_dir).sales, plan, AS_OF)
+    assert 0.97 <= replay.selectExpr("sum(units_filled) / sum(units_demanded)").first()[0] < 0.985
+    assert plan.where("NOT target_met").isEmpty()
+
+
+def test_target_that_no_price_reaches_is_reported(spark):
+    columns = "sku_id annual_units unit_cost reorder_qty lead_demand lead_scale lead_time_days standing_point estimated"
+    terms = constant_rows(spark, columns.split(), [("K1", 900, 2.0, 70, 50.0, 9.0, 7, 0, False)])
+    plan = allocation.service_level_allocation(terms, replay=lambda policy: policy.selectExpr("*", "1 AS units_filled"))
+    assert not plan.first().target_met

@@ -3,10 +3,8 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from sparehouse.models.linear import LinearModel
 from sparehouse.models.return_risk import ReturnRiskModel
 from sparehouse.plans import predictions
 from sparehouse.sources.warehouse import Warehouse
-from tests.support import ALL_TABLES, run_sql, tuples
+from tests.support import run_sql, tuples, with_table
 
 CUTOFF = date(2025, 11, 29)
 
@@ -32,13 +30,7 @@ def by_key(rows, *key):
 
 def with_fewer_rows(data_dir, folder, table_name, kept):
     """A copy of a data folder in which one table has only the rows that meet a condition."""
-    for table in ALL_TABLES:
-        path = folder / f"{table.name}.parquet"
-        if table.name == table_name:
-            pq.write_table(run_sql(data_dir, f"FROM {table_name} WHERE {kept}"), path)
-        else:
-            path.symlink_to(Path(data_dir) / path.name)
-    return str(folder)
+    return with_table(data_dir, folder, table_name, f"FROM {table_name} WHERE {kept}")
 
 
 def a_third_on(day):
@@ -185,6 +177,21 @@ def test_forecast_holds_on_a_distorted_history(spark, large_dir, order_date):
     assert made.forecast_units.sum() == pytest.approx(made.actual_units.sum(), rel=0.2)
 
 
+def test_forecast_keeps_a_yearly_peak_that_only_the_oldest_weeks_confirm(spark):
+    def forecast_with_peaks(*weeks_ago):
+        sales = spark.range(3 * 52 * 5).selectExpr(
+            "string(id % 5) AS sku_id",
+            f"DATE '{AS_OF}' - int(7 * (id DIV 5)) AS order_date",
+            f"if(id DIV 5 IN {(*weeks_ago, -1)}, 50, 10) AS units_ordered",
+        )
+        skus = sales.selectExpr("sku_id", "'Wipers' AS category").distinct()
+        made = forecast.forecast_demand(sales, skus, AS_OF).rows.where("sku_id = '0'").orderBy("week_ending")
+        return [row.forecast_units for row in made.collect()]
+
+    assert forecast_with_peaks(49, 153) == pytest.approx([10, 10, 50, 10, 10, 10, 10, 10], rel=0.05)
+    assert forecast_with_peaks(49) == pytest.approx([10] * 8, rel=0.1)
+
+
 def test_stored_forecast_model_has_a_weight_per_span_and_a_season_per_category(spark, medium_dir, output):
     predictions.demand_forecast(spark, medium_dir, output.path)
     weights = LinearModel.load(output.stored("forecast_blend")).weights
@@ -197,17 +204,36 @@ def test_stored_forecast_model_has_a_weight_per_span_and_a_season_per_category(s
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_outlook_lists_the_skus_that_its_stored_forecast_exhausts(spark, request, output, folder):
     data_dir = request.getfixturevalue(folder)
-    listed = predictions.stockout_outlook(spark, data_dir, output.path).select("sku_id", "runs_out_week").collect()
+    listed = predictions.stockout_outlook(spark, data_dir, output.path).collect()
     sql = f"""
-        SELECT sku_id, greatest(units_on_hand::BIGINT + coalesce(units_on_order, 0), 0) FROM inventory_snapshot
+        SELECT sku_id, week_ending, greatest(units_on_hand::BIGINT + coalesce(units_on_order, 0), 0)
+        FROM inventory_snapshot
         WHERE units_on_hand IS NOT NULL AND week_ending <= '{AS_OF}' ORDER BY week_ending, snapshot_id"""
-    stock, needed, expected = dict(tuples(run_sql(data_dir, sql))), Counter(), {}
+    stock, needed, expected = defaultdict(lambda: (0, "stock unknown", None)), Counter(), {}
+    for sku, day, units in tuples(run_sql(data_dir, sql)):
+        stock[sku] = (units, "runs out", day) if (AS_OF - day).days <= 14 else (0, "stock outdated", day)
     for sku, week, units in output.stored("demand_outlook").read().orderBy("week_ending").collect():
         assert AS_OF < week <= AS_OF + timedelta(weeks=8)
         needed[sku] += units
-        if sku in stock and needed[sku] - stock[sku] >= 1:
-            expected.setdefault(sku, week)
-    assert expected and dict(listed) == expected
+        if needed[sku] - stock[sku][0] >= 1:
+            expected.setdefault(sku, (*stock[sku][1:], week))
+    assert expected and {row.sku_id: (row.status, row.snapshot_date, row.runs_out_week) for row in listed} == expected
+
+
+def test_outlook_holds_against_later_orders_and_shelf_counts(spark, large_dir):
+    outlook = by_key(predictions.stockout_outlook(spark, large_dir).toArrow(), "sku_id")
+    sql = f"""
+        SELECT sku_id, ordered > position AS exhausted, lowest <= 0 AS counted_empty
+        FROM (SELECT sku_id, max(units_on_hand + units_on_order) AS position FROM inventory_snapshot
+            WHERE week_ending = '{AS_OF}' GROUP BY ALL HAVING position IS NOT NULL)
+        JOIN (SELECT sku_id, coalesce(sum(units_ordered), 0) AS ordered FROM (SELECT DISTINCT * FROM order_feed)
+            WHERE event_type = 'add' GROUP BY ALL) USING (sku_id)
+        JOIN (SELECT sku_id, min(units_on_hand) AS lowest FROM stock_counts GROUP BY ALL) USING (sku_id)"""
+    later = by_key(run_sql(large_dir, sql), "sku_id").astype(float)
+    shares = later.groupby(later.index.isin(outlook[outlook.status == "runs out"].index)).mean()
+    assert shares.exhausted[True] > 2 * shares.exhausted[False]
+    assert shares.counted_empty[True] > shares.counted_empty[False]
+    assert (outlook.status == "stock unknown").any()
 
 
 def test_recommendations_beat_popularity(spark, large_dir):
@@ -222,3 +248,21 @@ def test_recommendations_do_not_look_ahead(spark, medium_dir):
         for sales in (data.sales, data.sales.where(f"order_date <= '{CUTOFF}'").repartition(3))
     )
     assert sorted(seeing) == sorted(blind)
+
+
+def test_large_customers_are_placed_by_their_whole_history_in_groups_that_keep_growing(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_SHARD", 20)
+    monkeypatch.setattr(recommendations, "CUSTOMERS_PER_GROUP", 10)
+    monkeypatch.setattr(recommendations, "CENTRES_PER_LEVEL", 3)
+    # Each of nine trades has its own 20 SKUs. One customer has those of trade 0, and others in the first shard only.
+    trades = spark.range(1800).selectExpr("id DIV 20 AS customer_id", "id DIV 200 * 100 + id % 20 AS sku_id")
+    in_first_shard = "pmod(xxhash64(sku_id), 2) = 0"
+    own = trades.where(f"customer_id = 0 AND NOT {in_first_shard}")
+    strays = spark.range(5000, 5100).toDF("sku_id").where(in_first_shard).limit(21 - own.count())
+    large = own.select("sku_id").union(strays).selectExpr("-1L AS customer_id", "sku_id")
+    history = recommendations.History.of(trades.union(large))
+
+    tastes = {row.customer_id: row.features for row in recommendations.customer_tastes(history, 2, seed=1).collect()}
+    likeness = [tastes[-1].dot(tastes[10 * trade]) for trade in range(9)]
+    assert likeness[0] > 0.2 > max(likeness[1:])
+    assert recommendations.peer_groups(history).select("peer_group").distinct().count() > 3
