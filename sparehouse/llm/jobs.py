@@ -81,7 +81,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents")).withColumn("fingerprint", as_hex("fingerprint"))
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", as_hex("fingerprint"))
 
 
 def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparehouse.llm.texts import keyed, word_count
+from sparehouse.llm.texts import keyed, unwrapped, word_count
 from sparehouse.operators.ranking import number_rows, running_totals
 from sparehouse.sources.scratch import staged
 
@@ -56,7 +56,7 @@ def mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = once.join(plan, key).withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
     text = F.col("row.text")
     text = F.when(F.col("left") < F.col("size"), _first_words(text, F.col("left"))).otherwise(text)
-    return epochs.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return unwrapped(epochs, F.col("row").withField("text", text))
 
 
 def source_targets(sources: DataFrame, scale: float, max_epochs: float) -> DataFrame:

@@ -132,7 +132,8 @@ def build_index(
     if not len(truth):
         return NeighbourIndex(rows, hashing, k, hashing.buckets_per_table, 1.0)
     asker = pd.Index(ids).get_indexer(truth["query_id"].to_numpy())
-    return NeighbourIndex(rows, hashing, k, *_tune(hashing, sample, asker, np.stack(truth["buckets"].to_numpy()), recall))
+    probes, reached = _tune(hashing, sample, asker, np.stack(truth["buckets"].to_numpy()), recall)
+    return NeighbourIndex(rows, hashing, k, probes, reached)
 
 
 def rotate(columns: np.ndarray, signs: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparehouse.llm.groups import number_by_class
 from sparehouse.sources.scratch import staged
 
-_SLOTS = pa.schema(dict.fromkeys(("length", "first", "stop", "per_sequence", "first_sequence", "first_offset"), "int64"))
+_SLOTS = pa.schema(dict.fromkeys("length first stop per_sequence first_sequence first_offset".split(), "int64"))
 
 
 class Pattern(NamedTuple):

@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparehouse.llm.texts import keyed, word_count
+from sparehouse.llm.texts import keyed, unwrapped, word_count
 from sparehouse.sources.scratch import staged
 
 _OUTER_SPACE = " \t\v\f\r"
@@ -51,13 +51,14 @@ def delete_repeated_runs(
     around them. A text may end up empty; a null one stays null. Rows with the same id and text count as one
     document and all get its result. ``runs_column``, if given, is set to the deleted ranges of lines.
     """
-    rows = keyed(documents.drop(runs_column) if runs_column else documents)
+    rows = keyed(documents)
     in_order = F.sort_array(F.collect_list(F.struct("first_line", "last_line")))
     deletions = staged(_later_runs(rows, minimum).groupBy("document").agg(in_order.alias("runs")))
     text = F.when(F.isnull("runs"), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("runs")))
-    cleaned = rows.join(deletions, "document", "left").withColumn("text", text)
-    columns = [(F.col("text") if name == "text" else F.col("row")[name]).alias(name) for name in rows.select("row.*").columns]
-    return cleaned.select(*columns, *([F.coalesce("runs", F.array()).alias(runs_column)] if runs_column else []))
+    row = F.col("row").withField("text", text)
+    if runs_column:
+        row = row.withField(runs_column, F.coalesce("runs", F.array()))
+    return unwrapped(rows.join(deletions, "document", "left"), row)
 
 
 def _later_runs(rows: DataFrame, minimum: MinimumRun) -> DataFrame:

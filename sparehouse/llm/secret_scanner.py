@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import ColumnOrName, as_column
-from sparehouse.llm.texts import or_empty
+from sparehouse.llm.texts import or_empty, unwrapped
 from sparehouse.sources.scratch import staged, staging_path, staging_scope
 
 MAX_FINDINGS = 50_000
@@ -25,8 +25,12 @@ CUE_WORDS = 64
 CONTEXT_CHARS = 48
 THRESHOLD = 0.5
 
+# What a finding is judged by: where its document lies, and the candidate with the text on either side.
+FINDING_COLUMNS = ("path", "before", "value", "after")
+
 # A candidate is the value of an assignment, or a long token with a digit or a capital after a small letter.
-_ASSIGNED = r"""(?:(?<=[=:]["'])|(?<=[=:] ["'])|(?<==)|(?<== )|(?<=: |:)(?=[^\s"']{0,64}\d))(?!//)[^\s"'`,;&=]{6,}+=*+"""
+_AFTER_SIGN = r"""(?<=[=:]["'])|(?<=[=:] ["'])|(?<==)|(?<== )|(?<=: |:)(?=[^\s"']{0,64}\d)"""
+_ASSIGNED = rf"""(?:{_AFTER_SIGN})(?!//)[^\s"'`,;&=]{{6,}}+=*+"""
 _TOKEN = r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:==?(?![\w\"'])|(?!=))"
 CANDIDATE = f"(?<![A-Za-z0-9])(?:{_ASSIGNED}|{_TOKEN})"
 
@@ -43,13 +47,13 @@ class SecretForest:
     trees: tuple[str, ...]
 
     def judge(self, findings: DataFrame) -> DataFrame:
-        """Set ``probability`` and ``is_secret`` on findings, whose ``path``, ``before``, ``value`` and ``after`` may be null."""
+        """Set ``probability`` and ``is_secret`` on findings. Any of their ``FINDING_COLUMNS`` may be null."""
         features = _features(self.dictionary, self.cues)
         described = findings.select(F.struct("*").alias("row"), *features)
         votes = F.expr(f"aggregate(array({', '.join(self.trees)}), 0D, (total, vote) -> total + vote)")
         judged = described.select("row", (votes / len(self.trees)).alias("probability"))
         verdict = F.col("row").withField("probability", F.col("probability"))
-        return judged.select(verdict.withField("is_secret", F.col("probability") >= THRESHOLD).alias("row")).select("row.*")
+        return unwrapped(judged, verdict.withField("is_secret", F.col("probability") >= THRESHOLD))
 
     def scan(self, documents: DataFrame, path: ColumnOrName = "source") -> DataFrame:
         """All candidates of ``find_candidates``, judged. Those with ``is_secret`` are the ones to act on."""
@@ -57,7 +61,7 @@ class SecretForest:
 
 
 def find_candidates(documents: DataFrame, path: ColumnOrName = "source") -> DataFrame:
-    """One row per candidate in any whole text: ``doc_id``, ``path``, ``start``, ``stop``, ``before``, ``value``, ``after``.
+    """One row per candidate in any whole text, with ``doc_id``, ``start``, ``stop`` and the ``FINDING_COLUMNS``.
 
     Positions count code points from 0. Null and empty texts have no candidates, repeated rows have theirs again, and
     other columns are ignored. Only the candidates are shuffled.
@@ -105,7 +109,7 @@ def fit_secret_forest(
 
     Without any, the forest removes nothing: every candidate stays a secret.
     """
-    spark, dictionary, columns = findings.sparkSession, tuple(dictionary), ["path", "before", "value", "after", "is_secret"]
+    spark, dictionary, columns = findings.sparkSession, tuple(dictionary), [*FINDING_COLUMNS, "is_secret"]
     with staging_scope(spark):
         labelled = findings.select(*columns).where("is_secret IS NOT NULL").distinct()
         sample = staged(labelled.orderBy(F.xxhash64(F.lit(seed), *columns)).limit(max_findings))
@@ -173,5 +177,6 @@ def _features(dictionary: tuple[str, ...], cues: Mapping[str, Mapping[str, float
     }
     for place, words in _places().items():
         odds = F.map_from_arrays(F.lit(["", *cues[place]]), F.lit([0.0, *cues[place].values()]))
-        features[f"{place}_cue"] = F.aggregate(words, F.lit(0.0), lambda total, word: total + F.coalesce(odds[word], F.lit(0.0)))
+        known = F.array_compact(F.transform(words, lambda word: odds[word]))
+        features[f"{place}_cue"] = F.aggregate(known, F.lit(0.0), lambda total, cue: total + cue)
     return [feature.cast("double").alias(name) for name, feature in features.items()]

@@ -41,6 +41,11 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(key.alias("document"), F.struct("*").alias("row"))
 
 
+def unwrapped(rows: DataFrame, row: Column) -> DataFrame:
+    """The fields of a changed ``row`` as columns again."""
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into even runs of whole rows, with at most ``size`` bytes of ``text`` plus one text."""
     for batch in filter(len, batches):

@@ -72,7 +72,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _cut(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _cut(
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     encoder = None
     for chunk in chunks(batches, _CHUNK_BYTES):
         encoder = encoder or Encoder(*tokenizer.value)

@@ -135,7 +135,8 @@ def _fit_tables(sample: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
     pairs = staged(_pair_counts(sample))
     continuations = (F.count_if(F.col(f"{name}_count") > 0).alias(f"{name}_count") for name in _CLASSES)
     words = staged(pairs.groupBy("word").agg(*continuations))
-    toxic, ordinary, known = words.agg(*(F.zeroifnull(F.sum(f"{name}_count")) for name in _CLASSES), F.count("*")).first()
+    totals = (F.zeroifnull(F.sum(f"{name}_count")) for name in _CLASSES)
+    toxic, ordinary, known = words.agg(*totals, F.count("*")).first()
     share = (toxic + 1) / (toxic + ordinary + 2)
 
     words = words.withColumn("belief", _belief("count", share, TOXIC_WORD_SHARE))

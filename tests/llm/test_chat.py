@@ -10,7 +10,8 @@ from sparehouse.llm.chat_template import TURN_END, TURN_START, format_chats, rea
 from sparehouse.operators import ranking
 from sparehouse.operators.rows import constant_rows
 
-HOSTILE = st.lists(st.sampled_from(["\\", "#", "### ", " ", ":", "\n", "<", "/turn>", "</turn>", "a", "\U0001f527"])).map("".join)
+FRAGMENTS = ["\\", "#", "### ", " ", ":", "\n", "<", "/turn>", "</turn>", "a", "\U0001f527"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
 
@@ -24,7 +25,8 @@ def converted(spark, records, layouts=LAYOUTS):
 def test_any_turns_come_back_and_only_the_assistant_is_trained_on(turns):
     text, spans = render(turns)
     assert read_back(text) == turns
-    assert [unescape(text[start:stop]) for start, stop in spans] == [said for role, said in turns if role == "assistant"]
+    answers = [said for role, said in turns if role == "assistant"]
+    assert [unescape(text[start:stop]) for start, stop in spans] == answers
     assert text.count(TURN_START) == text.count(TURN_END.strip()) == len(turns)
 
 
@@ -66,7 +68,7 @@ def test_long_conversation_is_gathered_in_consecutive_parts(spark, cluster_like,
     monkeypatch.setattr(ranking, "MIN_HOT_ROWS", 20)
     odd = [(None, None, "user", "last"), (None, 1, None, None), (None, 0, "user", "same"), (None, 0, "user", "same")]
     long = [(1, turn, "user", str(turn)) for turn in range(95, -1, -1)]
-    rows = constant_rows(spark, ["conv_id", "turn", "role", "text"], odd + long).selectExpr("*", "0 AS part", "0 AS one")
+    rows = constant_rows(spark, ["conv_id", "turn", "role", "text"], odd + long).selectExpr("*", "0 part", "0 one")
     unnamed, *parts = gather_turns(rows, turns_per_part=10).orderBy("conv_id", "part").collect()
     assert list(map(tuple, unnamed.turns)) == [("user", "same"), ("user", "same"), ("", ""), ("user", "last")]
     assert [len(part.turns) for part in parts] == [10] * 9 + [6]

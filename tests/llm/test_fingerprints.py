@@ -19,7 +19,8 @@ def fingerprint_of(text):
     tokens = words(text)
     terms = Counter(" ".join(tokens[start : start + 2]) for start in range(max(len(tokens) - 1, bool(tokens))))
     votes = [(xxhash.xxh64_intdigest(term.encode(), 42), count.bit_length()) for term, count in terms.items()]
-    return sum(1 << bit for bit in range(64) if sum(weight if value >> bit & 1 else -weight for value, weight in votes) > 0)
+    balances = (sum(weight if value >> bit & 1 else -weight for value, weight in votes) for bit in range(64))
+    return sum(1 << bit for bit, balance in enumerate(balances) if balance > 0)
 
 
 def test_terms_vote_with_their_weights(spark):
@@ -32,7 +33,7 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     dice, pairs = random.Random(1), []
     for replaced in [0, 15, 100, 300] * 30:
         text = prose(dice, 300, vocabulary=50_000)
-        pairs.append((replaced, text, " ".join(text.split()[replaced:]) + " " + prose(dice, replaced, vocabulary=50_000)))
+        pairs.append((replaced, text, " ".join([*text.split()[replaced:], prose(dice, replaced, vocabulary=50_000)])))
     alike = F.avg(likeness(weighted_fingerprint("text"), weighted_fingerprint("edited")))
     means = dict(constant_rows(spark, ["replaced", "text", "edited"], pairs).groupBy("replaced").agg(alike).collect())
     assert means == pytest.approx({0: 1, 15: 0.9, 100: 0.73, 300: 0.5}, abs=0.04)
@@ -49,7 +50,7 @@ def test_tables_find_every_close_pair_once(spark, monkeypatch, radius, blocks):
 
 def test_classes_follow_chains_and_links_count_copies(spark):
     prints = [(5, 0), (5, 0), (3, 0b111), (4, 0b111111), (None, -1), (9, None)]
-    rows = constant_rows(spark, ["doc_id", "fingerprint"], prints).withColumns({"count": F.lit(8), "n_links": F.lit("old")})
+    rows = constant_rows(spark, ["doc_id", "fingerprint"], prints).selectExpr("*", "8 AS count", "'old' AS n_links")
     assert in_any_order(fingerprint_classes(rows).drop("fingerprint").collect()) == [
         *((3, 8, 3, 3), (4, 8, 3, 1), (5, 8, 3, 2), (5, 8, 3, 2), (9, 8, None, None), (None, 8, None, 0))
     ]

@@ -64,7 +64,8 @@ def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, order, fan_out)
         base = np.log10((known + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))).sum()
         score = sum(log10(probability(gram)) for gram in ngrams(text, order))
         expected.append((doc_id, bool(doc_id and doc_id % 5), len(known), sum(known > 0), counts.total(), base, score))
-    for got, wanted in zip(*(sorted(side, key=lambda row: (row[0] or 0, row[2])) for side in (scored, expected)), strict=True):
+    in_order = (sorted(side, key=lambda row: (row[0] or 0, row[2])) for side in (scored, expected))
+    for got, wanted in zip(*in_order, strict=True):
         assert got[:5] == wanted[:5]
         assert got[5:] == pytest.approx(wanted[5:], rel=1e-9)
 

@@ -24,9 +24,10 @@ def targets_by_iteration(sizes, recipe):
     weights = {name: recipe.weights[place % len(recipe.weights)] for place, name in enumerate(names)}
     full = {}
     while True:
-        level = (recipe.scale * sizes.total() - sum(full.values())) / sum(weights[name] for name in weights.keys() - full)
+        words_left = recipe.scale * sizes.total() - sum(full.values())
+        level = words_left / sum(weights[name] for name in weights.keys() - full)
         targets = {name: level * weight for name, weight in weights.items()} | full
-        over = {name: recipe.max_epochs * sizes[name] for name in names if targets[name] > recipe.max_epochs * sizes[name]}
+        over = {name: most for name in names if targets[name] > (most := recipe.max_epochs * sizes[name])}
         if not over:
             return targets
         full |= over

@@ -36,7 +36,8 @@ def expected(rows):
     prints = [(doc_id, fingerprint_of(text)) for doc_id, text, *_ in rows]
     values = {value for _, value in prints}
     group = components(values, (pair for pair in combinations(values, 2) if distance(*pair) <= 2))
-    ids = {value: [doc_id for doc_id, other in prints if other in group[value] and doc_id is not None] for value in values}
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
+    ids = {value: [doc_id for doc_id, other in named if other in group[value]] for value in values}
     return [(doc_id, f"{value:016x}", min(ids[value], default=None)) for doc_id, value in prints]
 
 

@@ -32,13 +32,13 @@ def fewest_sequences(lengths, rooms=()):
 
 
 def contents(patterns):
-    return [[size for size, pieces in runs for _ in range(pieces)] for runs, sequences in patterns for _ in range(sequences)]
+    return [list(Counter(dict(runs)).elements()) for runs, sequences in patterns for _ in range(sequences)]
 
 
 def test_reduction_never_costs_a_sequence():
     dice, set_sizes = random.Random(1), Counter()
     for _ in range(1500):
-        lengths = sorted((dice.randint(dice.choice([1, 4, 7]), dice.choice([14, 22, 30])) for _ in range(8)), reverse=True)
+        lengths = sorted(dice.randint(dice.choice([1, 4, 7]), dice.choice([14, 22, 30])) for _ in range(8))[::-1]
         fixed, left = reduce_by_dominance(np.bincount(lengths, minlength=CAPACITY + 1))
         sets, rest = contents(fixed), np.repeat(np.arange(CAPACITY + 1), left)[::-1].tolist()
         assert sorted(sum(sets, rest), reverse=True) == lengths and all(sum(pieces) <= CAPACITY for pieces in sets)
@@ -62,7 +62,8 @@ def test_best_fit_on_counts_equals_best_fit_piece_by_piece(lengths):
 def test_ids_are_those_of_the_tokenizer_for_any_text(tokenizer_file, name):
     path = str(Path(tokenizer_file).with_name(name))
     encoder, tokenizer = Encoder(*read_tokenizer(path)), Tokenizer.from_file(path)
-    parts = st.sampled_from(["<|endoftext|>", " ", "  ", "\n", "'s", "'LL", "word", "12", "\x1c", "\x85", " ", "=" * 300])
+    spaces = [" ", "  ", "\n", "\x1c", "\x85", " "]
+    parts = st.sampled_from(["<|endoftext|>", *spaces, "'s", "'LL", "word", "12", "=" * 300])
 
     @given(st.lists(parts | st.text(max_size=4), max_size=10).map("".join))
     @settings(max_examples=300, deadline=None)
@@ -86,7 +87,8 @@ def test_every_token_is_read_back_from_the_sequences(spark, cluster_like, tokeni
     for doc_id, text, *_ in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
         stops = list(range(len(ids), 0, -capacity))[::-1]
-        expected += [(doc_id, piece, start, ids[start:stop]) for piece, (start, stop) in enumerate(zip([0, *stops], stops))]
+        for piece, (start, stop) in enumerate(zip([0, *stops], stops)):
+            expected.append((doc_id, piece, start, ids[start:stop]))
     assert in_any_order(read) == in_any_order(expected)
     tokens = sum(len(piece[-1]) for piece in expected)
     assert sum(map(len, sequences.values())) == tokens and max(map(len, sequences.values())) == capacity
@@ -96,7 +98,8 @@ def test_every_token_is_read_back_from_the_sequences(spark, cluster_like, tokeni
 def test_pieces_without_tokens_or_with_too_many(spark):
     pieces = constant_rows(spark, ["doc_id", "piece", "length"], [(1, 0, 4), (2, None, 0), (3, 0, None)])
     placed = pack_pieces(pieces.selectExpr("*", "'own' AS number", "'old' AS offset"), capacity=4)
-    assert sorted(placed.select("doc_id", "number", "offset").collect()) == [(1, "own", 0), (2, "own", None), (3, "own", None)]
+    places = sorted(placed.select("doc_id", "number", "offset").collect())
+    assert places == [(1, "own", 0), (2, "own", None), (3, "own", None)]
     assert pack_pieces(pieces.limit(0), capacity=4).collect() == []
     with pytest.raises(ValueError, match="longer than a sequence"):
         pack_pieces(pieces, capacity=3)

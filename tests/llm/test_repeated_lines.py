@@ -26,7 +26,8 @@ def by_brute_force(texts, minimum):
                 if len(run) >= minimum.lines or sum(len(text.split()) for _, text in run) >= minimum.words:
                     deleted.update(range(first, run[-1][0] + 1))
             seen[line].append((number, start))
-        cleaned.append([line for at, line in enumerate(texts[number].split("\n")) if at not in deleted and line.strip()])
+        whole = texts[number].split("\n")
+        cleaned.append([whole[at] for at, _ in own if at not in deleted])
     return cleaned
 
 

@@ -34,14 +34,15 @@ def made_up_finding(dice):
 @pytest.fixture(scope="module")
 def forest(spark):
     dice = random.Random(1)
-    findings = [*(made_up_finding(dice) for _ in range(700)), (None, None, None, None, False), ("a", "b", "c", "d", None)]
+    odd = [(None, None, None, None, False), ("a", "b", "c", "d", None)]
+    findings = [made_up_finding(dice) for _ in range(700)] + odd
     return fit_secret_forest(constant_rows(spark, COLUMNS, findings), DICTIONARY, trees=12, max_findings=600)
 
 
 def test_forest_removes_each_kind_of_false_finding_without_python(spark, forest, capsys):
     dice = random.Random(2)
     findings = [made_up_finding(dice) for _ in range(200)]
-    rows = [(number, f"Prose {before}{value}{after}", path) for number, (path, before, value, after, _) in enumerate(findings)]
+    rows = [(number, f"Prose {''.join(texts)}", path) for number, (path, *texts, _) in enumerate(findings)]
     scanned = forest.scan(documents(spark, rows + ODD_ROWS))
     scanned.explain()
     plan = capsys.readouterr().out
@@ -54,7 +55,8 @@ def test_forest_removes_each_kind_of_false_finding_without_python(spark, forest,
 def test_candidates_have_exact_positions_anywhere_in_a_text(spark):
     values = ["a1b2c3d4e5f6a7b8c9d0", "hunter2!", "QUJDREVGR0hJSktMTU5PUA12==", "s3cr3t-value", "0123456789abcdef0123"]
     text = (
-        f"{values[0]} \U0001f527 é DB_PASSWORD_NUMBER_2={values[1]}\nblob {values[2]} note: nothing internationalisation "
+        f"{values[0]} \U0001f527 é DB_PASSWORD_NUMBER_2={values[1]}\n"
+        f"blob {values[2]} note: nothing internationalisation "
         f'{{"key": "{values[3]}"}} {"filler " * 30_000}https://example.com/a?sig={values[4]}&page=2'
     )
     found = find_candidates(documents(spark, [(None, text), (None, text)])).orderBy("start").collect()
@@ -70,7 +72,8 @@ def test_findings_with_nulls_and_clashing_columns_are_judged(spark, forest):
 
 def test_without_labels_every_candidate_stays(spark):
     nothing = documents(spark, [])
-    forest = fit_secret_forest(find_candidates(nothing).selectExpr("*", "true AS is_secret"), corpus_dictionary(nothing))
+    no_findings = find_candidates(nothing).selectExpr("*", "true AS is_secret")
+    forest = fit_secret_forest(no_findings, corpus_dictionary(nothing))
     assert [row.is_secret for row in forest.scan(documents(spark, [(1, "pin=123456")])).collect()] == [True]
 
 
