@@ -5,10 +5,10 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from sparehouse.plans.catalog import JOBS
+from sparehouse.plans.catalog import JOBS, Job
 from sparehouse.session import build_session
 from sparehouse.sources.csv_files import write_csv
 from sparehouse.sources.scratch import staging_scope
@@ -40,10 +40,11 @@ _JOB_OPTIONS = {
     "rate": {"type": float, "help": "fraction of all lines to draw (default: %(default)s)"},
     "seed": {"type": int, "help": "decides which lines are drawn (default: %(default)s)"},
     "interval": {"help": "keep running and look for new files this often, as in '1 minute' (default: stop when done)"},
+    "tokenizer_dir": {"help": "folder of the tokenizer file (default: the variable TOKENIZER_DIR)"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, with the options that the job's signature has."""
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data_dir", help="folder that holds the input tables")
@@ -52,9 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print when not saving")
     common.add_argument("--conf", metavar="KEY=VALUE", type=setting, action="append", help="a Spark setting")
 
-    parser = argparse.ArgumentParser(prog="sparehouse", description="Run a sales or inventory job on Spark.")
+    parser = argparse.ArgumentParser(prog="sparehouse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
@@ -64,15 +65,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job, and print or save its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, file_format, show, settings = (arguments.pop(name) for name in ("job", "save", "format", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(settings=dict(settings or ()))
     with staging_scope(spark):
-        result = JOBS[job](spark, **arguments)
+        result = jobs[job](spark, **arguments)
         if not save:
             result.show(show, truncate=False)
         elif file_format == "csv":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,19 @@ from sparehouse.plans import checks, commercial, inventory, loading, predictions
 
 Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (loading, checks, updates, routines, suite, commercial, inventory, predictions, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that need only a session and a ``data_dir``."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and _required_parameters(function) == ["spark", "data_dir"]
+    }
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    return [name for name, given in inspect.signature(function).parameters.items() if given.default is given.empty]
+
+
+JOBS = jobs_in(loading, checks, updates, routines, suite, commercial, inventory, predictions, streams)
