@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.llm.groups import tiled
+from sparehouse.operators.rows import union_all
 from sparehouse.sources.scratch import staged
 
 # These affect speed and memory only, since the number of probes makes up for them.
@@ -100,12 +101,21 @@ class NeighbourIndex:
         """``query_id``, ``rank`` from 1, ``vec_id`` and the exact distance ``score`` of the ``k`` nearest found.
 
         Queries are read like the indexed rows, and never find the row of their own id. Ties go to the smaller id.
-        A query with more components than the index has takes no part.
+        A query that meets fewer than ``k`` rows probes further, if need be all buckets. One with more components than
+        the index has takes no part.
         """
-        asked = _padded(_usable(queries), len(self.hashing.centre))
-        asked = staged(asked.withColumn("buckets", self.hashing.column(self.probes)))
-        meetings = _bucket_tiles(asked, "query").join(_bucket_tiles(self.rows, "row"), "bucket")
-        return _ranked(meetings.mapInArrow(partial(_rerank, k=self.k), _PAIRS).distinct(), self.k)
+        asked, probes, answers = _padded(_usable(queries), len(self.hashing.centre)), self.probes, []
+        tiles = _bucket_tiles(self.rows, "row")
+        while True:
+            asked = staged(asked.withColumn("buckets", self.hashing.column(probes)))
+            meetings = _bucket_tiles(asked, "query").join(tiles, "bucket")
+            found = staged(_ranked(meetings.mapInArrow(partial(_rerank, k=self.k), _PAIRS).distinct(), self.k))
+            served = found.where(F.col("rank") == self.k).select("query_id")
+            asked = asked.join(served.toDF("vec_id"), "vec_id", "left_anti")
+            if probes >= self.hashing.buckets_per_table or asked.isEmpty():
+                return union_all([*answers, found])
+            answers.append(found.join(served, "query_id", "left_semi"))
+            probes = min(8 * probes, self.hashing.buckets_per_table)
 
 
 def build_index(

@@ -70,6 +70,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert [(row.vec_id, row.score) for row in found[:3]] == [(2, 2**0.5), (3, 2**0.5), (4, 2.0)]
 
 
+def test_query_far_from_all_rows_still_gets_its_neighbours(spark):
+    index = build_index(embeddings(spark, [(number, [number % 2 - 0.5] + [0] * 15) for number in range(40)]), tables=1)
+    assert index.probes == 1
+    found = index.search(embeddings(spark, [(0, [-0.5]), (99, [0, 0, 0, 1])])).groupBy("query_id").count()
+    assert dict(found.collect()) == {0: 10, 99: 10}
+
+
 def test_empty_table(spark):
     rows = embeddings(spark, [])
     assert build_index(rows).search(rows).collect() == []
