@@ -4,33 +4,32 @@ A seen n-gram has its Good-Turing discounted count over its context's total. Any
 next shorter n-gram times its context's backoff weight, which is set so that each context sums to exactly one. What
 the discount frees among single words goes to one unknown word.
 
-The tables are stored in shards, by the hash of the last two words. To score, each block of documents asks the shards
-once for each of its different n-grams and contexts, so a frequent one is no hot key.
+The tables are stored in shards. To score, each block of documents asks the shards for its different n-grams and
+contexts, and then backs off token by token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.llm.groups import shuffle_partitions
-from sparehouse.llm.packets import merged, send, spread, unpack
-from sparehouse.llm.word_ids import BLOCK_SETTINGS, FIRST_WORD, Block, EncodedCorpus, encode_corpus
+from sparehouse.llm.shards import distinct, look_up, read_answers, reduce_by_shard
+from sparehouse.llm.word_ids import BLOCK_SETTINGS, Block, EncodedCorpus, Vocabulary, encode_corpus
 from sparehouse.session import configured
 from sparehouse.sources.scratch import saved, staged, staging_path, staging_scope
 
 ORDER = 2
 # Counts above this are trusted as they are.
 MAX_DISCOUNTED = 5
-SHARD_TOKENS = 1 << 20
+
+# "counts" or "contexts", and the order of the n-grams that the table serves.
+TableName = tuple[str, int]
 
 _SCORES = "doc_id long, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -48,7 +47,7 @@ class Smoothing:
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         return counts - np.take(self.cuts[order], counts, mode="clip")
 
-    def probabilities(self, order: int, found: Mapping[tuple[str, int], np.ndarray]) -> np.ndarray:
+    def probabilities(self, order: int, found: Mapping[TableName, np.ndarray]) -> np.ndarray:
         """Each token's probability after the ``order`` - 1 before it, from what the tables have for them."""
         (counts,) = found["counts", order]
         if order == 1:
@@ -66,10 +65,9 @@ class KatzModel:
     weight of each context of n - 1 words.
     """
 
-    vocabulary: DataFrame
-    tables: dict[tuple[str, int], DataFrame]
+    vocabulary: Vocabulary
+    tables: dict[TableName, DataFrame]
     smoothing: Smoothing
-    shards: int
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Like ``score_corpus``, for any documents."""
@@ -83,24 +81,14 @@ class KatzModel:
         ``trains`` says if it was trained on. An empty or null text is just its end.
         """
         spark = corpus.blocks.sparkSession
-        path, blocks = staging_path(spark), corpus.blocks.count()
+        path, answers = staging_path(spark), []
         with configured(spark, BLOCK_SETTINGS), staging_scope(spark):
-            answers = [
-                staged(self._look_up(corpus, table, blocks), "none").withColumn("table", F.lit(number))
-                for number, table in enumerate(self.tables)
-            ]
+            for table, entries in self.tables.items():
+                found = look_up(entries, _width(table), corpus.blocks, partial(_asked_keys, table), corpus.shards)
+                answers.append(staged(found, "none").withColumn("table", F.lit(len(answers))))
             by_block = corpus.blocks.groupBy("block").cogroup(reduce(DataFrame.union, answers).groupBy("address"))
-            evaluate = partial(_evaluate, list(self.tables), self.smoothing)
-            return saved(by_block.applyInArrow(lambda block, found: evaluate(block, found), _SCORES), path)
-
-    def _look_up(self, corpus: EncodedCorpus, table: tuple[str, int], blocks: int) -> DataFrame:
-        """Packets for each block with the table's values for its different keys; zeros where there are none."""
-        width, shards = table[1] - (table[0] == "contexts"), max(self.shards, blocks)
-        entries = send(self.tables[table], partial(_entries, width=width, shards=shards), shards)
-        questions = send(corpus.blocks, partial(_questions, table=table, shards=shards), shards)
-        both = entries.withColumn("asks", F.lit(False)).union(questions.withColumn("asks", F.lit(True)))
-        answer = partial(_answers, width=width, values=len(self.tables[table].columns) - width, words=self.smoothing.words)
-        return send(both.repartition("address").sortWithinPartitions("address", "asks"), answer, blocks)
+            evaluate = partial(_evaluate, list(self.tables), self.smoothing, corpus.shards)
+            return saved(by_block.applyInArrow(lambda block, packets: evaluate(block, packets), _SCORES), path)
 
 
 def fit_katz(corpus: EncodedCorpus, order: int = ORDER) -> KatzModel:
@@ -112,16 +100,14 @@ def fit_katz(corpus: EncodedCorpus, order: int = ORDER) -> KatzModel:
         raise ValueError("A backoff model needs an order of 2 or more")
     spark = corpus.blocks.sparkSession
     with configured(spark, BLOCK_SETTINGS):
-        cuts = {1: good_turing_cuts(_counts_of_counts(corpus.vocabulary))}
-        tokens, total, unknown, words = corpus.vocabulary.agg(*_context_sums(cuts[1]), F.count("*")).first()
-        shards = max(shuffle_partitions(spark), -(-tokens // SHARD_TOKENS))
-        tables = {}
+        cuts, tables = {1: good_turing_cuts(_counts_of_counts(corpus.vocabulary.words))}, {}
+        tokens, total, unknown, words = corpus.vocabulary.words.agg(*_context_sums(cuts[1]), F.count("*")).first()
         for n in range(2, order + 1):
-            counts = staged(_count_ngrams(corpus, n, shards), "zstd")
+            counts = staged(_count_ngrams(corpus, n), "zstd")
             cuts[n] = good_turing_cuts(_counts_of_counts(counts))
             tables["counts", n] = counts.drop("shorter_count")
             tables["contexts", n] = staged(_contexts(counts, n, cuts, tables.get(("contexts", n - 1), total)), "zstd")
-    return KatzModel(corpus.vocabulary, tables, Smoothing(tokens, words, cuts, total, unknown), shards)
+    return KatzModel(corpus.vocabulary, tables, Smoothing(tokens, words, cuts, total, unknown))
 
 
 def good_turing_cuts(types: Mapping[int, int]) -> list[float]:
@@ -172,118 +158,68 @@ def _contexts(counts: DataFrame, order: int, cuts: dict[int, list[float]], short
     return sums.selectExpr(*context, "total", "freed / total * shorter_total / (shorter_total - covered + cut) backoff")
 
 
-def _count_ngrams(corpus: EncodedCorpus, order: int, shards: int) -> DataFrame:
-    """Each n-gram's ``count``, and the ``shorter_count`` of the same without its first word."""
-    names = [*_words(order), "count", "shorter_count"]
+def _count_ngrams(corpus: EncodedCorpus, order: int) -> DataFrame:
+    """Each n-gram's ``count``, and the ``shorter_count`` of the same without its first word.
+
+    A word's count comes along from the block. All n-grams with the same longer ending lie in one shard.
+    """
 
-    def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for block in (block for batch in batches for block in Block.read(batch) if block.trains.any()):
-            training = np.repeat(block.trains, block.lengths)
-            ngrams = block.ngrams(order)[:, training]
-            samples, kinds = _distinct(ngrams)
-            ngrams, word_counts = ngrams[:, samples], block.counts[training][samples]
-            yield np.vstack([spread(ngrams[-2:], shards), ngrams, np.bincount(kinds), word_counts * (order == 2)])
-
-    def count_shard(packets: pa.Table) -> pa.Table:
-        records = np.hstack([unpack(packet)[1:] for packet in packets["packet"]])
-        samples, kinds = _distinct(records[:order])
-        table = records[:, samples]
-        table[order] = np.bincount(kinds, records[order])
+    def count_block(row: pa.StructScalar) -> np.ndarray:
+        block = Block(row)
+        ngrams = block.ngrams(order).compress(np.repeat(block.trains, block.lengths), axis=1)
+        firsts, numbers = distinct(ngrams)
+        ngrams = ngrams.take(firsts, axis=1)
+        return np.vstack([block.ids[ngrams], np.bincount(numbers), block.counts[ngrams[-1]] * (order == 2)])
+
+    def count_shard(_: int, records: np.ndarray) -> np.ndarray:
+        firsts, numbers = distinct(records[:order])
+        table = records.take(firsts, axis=1)
+        table[order] = np.bincount(numbers, records[order])
         if order > 2:
-            _, endings = _distinct(table[1:order])
+            endings = distinct(table[1:order])[1]
             table[order + 1] = np.bincount(endings, table[order])[endings]
-        return pa.table(list(table), names=names)
+        return table
 
-    by_shard = send(corpus.blocks, count_block, shards).groupBy("address")
-    return by_shard.applyInArrow(count_shard, ", ".join(f"{name} long" for name in names))
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the different columns in sorted order. Returns where each occurs once, and the number of each column."""
-    codes = keys[0]
-    for field in keys[1:]:
-        radix = int(field.max()) + 1
-        if int(codes.max()) >= 2**62 // radix:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * radix + field
-    different, kinds = np.unique(codes, return_inverse=True)
-    samples = np.empty(len(different), np.int64)
-    samples[kinds] = np.arange(len(kinds))
-    return samples, kinds
+    names = [*_words(order), "count", "shorter_count"]
+    return reduce_by_shard(corpus.blocks, count_block, order, count_shard, names, corpus.shards)
 
 
-def _keys(block: Block, table: tuple[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """The different keys that a block needs from a table, and which of them each token needs."""
+def _width(table: TableName) -> int:
     kind, order = table
-    keys = block.ngrams(order)[: order - (kind == "contexts")]
-    samples, kinds = _distinct(keys)
-    return keys[:, samples], kinds
-
+    return order - 1 if kind == "contexts" else order
 
-def _entries(batches: Iterator[pa.RecordBatch], width: int, shards: int) -> Iterator[np.ndarray]:
-    for records in merged(np.stack([column.to_numpy().view(np.int64) for column in batch.columns]) for batch in batches):
-        yield np.vstack([spread(records[:width][-2:], shards), records])
 
+def _keys(table: TableName, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys that a block needs from a table, and which of them each token needs."""
+    keys = block.ngrams(table[1])[: _width(table)]
+    if len(keys) == 1:
+        return block.ids[None], keys[0]
+    firsts, numbers = distinct(keys)
+    return block.ids[keys.take(firsts, axis=1)], numbers
 
-def _questions(batches: Iterator[pa.RecordBatch], table: tuple[str, int], shards: int) -> Iterator[np.ndarray]:
-    for block in (block for batch in batches for block in Block.read(batch)):
-        keys, _ = _keys(block, table)
-        yield np.vstack([spread(keys[-2:], shards), np.full((2, keys.shape[1]), [[block.number], [shards]]), keys])
-
-
-def _answers(batches: Iterator[pa.RecordBatch], width: int, values: int, words: int) -> Iterator[np.ndarray]:
-    """Index each shard's entries, which come first, and then stream its questions past them."""
-
-    def answer_all() -> Iterator[np.ndarray]:
-        rows = (row for b in batches for row in zip(b["address"].to_pylist(), b["asks"].to_pylist(), b["packet"]))
-        for _, shard in groupby(rows, key=lambda row: row[0]):
-            index = _KeyIndex(np.zeros((width + values, 0), np.int64), width, words + FIRST_WORD)
-            for asks, run in groupby(shard, key=lambda row: row[1]):
-                matrices = (unpack(packet) for _, _, packet in run)
-                if asks:
-                    yield from (np.vstack([asked[[1, 0, 2]], index.find(asked[3:])]) for asked in merged(matrices))
-                else:
-                    index = _KeyIndex(np.hstack(list(matrices))[1:], width, words + FIRST_WORD)
-
-    return merged(answer_all())
-
-
-class _KeyIndex:
-    """Exact look-up by several word ids: each level numbers the prefixes that are one word longer."""
-
-    def __init__(self, entries: np.ndarray, width: int, radix: int) -> None:
-        self._radix, self._levels, prefixes = radix, [], 0
-        for field in entries[:width]:
-            prefixes, level = pd.factorize(prefixes * radix + field)
-            self._levels.append(pd.Index(level))
-        self._values = np.pad(entries[width:], ((0, 0), (0, 1)))
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        prefixes = 0
-        for level, field in zip(self._levels, keys):
-            prefixes = level.get_indexer(prefixes * self._radix + field)
-        return self._values[:, prefixes]
+def _asked_keys(table: TableName, row: pa.StructScalar) -> np.ndarray:
+    return _keys(table, Block(row))[0]
 
 
-def _evaluate(tables: list[tuple[str, int]], smoothing: Smoothing, blocks: pa.Table, answers: pa.Table) -> pa.Table:
-    (block,) = Block.read(blocks.combine_chunks().to_batches()[0])
-    found = {("counts", 1): block.counts[None]}
+def _evaluate(
+    tables: list[TableName], smoothing: Smoothing, shards: int, rows: pa.Table, answers: pa.Table
+) -> pa.Table:
+    (block,) = map(Block, rows.to_struct_array())
+    counts = block.counts[block.tokens]
+    found = {("counts", 1): counts[None]}
     for number, table in enumerate(tables):
-        records = np.hstack([unpack(packet) for packet in answers["packet"].filter(answers["table"].to_numpy() == number)])
-        keys, kinds = _keys(block, table)
-        # Each shard answers in the order in which it was asked.
-        values = np.empty_like(records[3:])
-        asked = np.argsort(spread(keys[-2:], records[2, 0]), kind="stable")
-        values[:, asked] = records[3:, np.argsort(records[1], kind="stable")]
-        found[table] = values.take(kinds, axis=1)
-
-    unigram = (block.counts + 0.5) / (smoothing.tokens + 0.5 * (smoothing.words + 1))
+        keys, needed = _keys(table, block)
+        packets = answers["packet"].filter(answers["table"].to_numpy() == number)
+        found[table] = read_answers(keys, packets, shards).take(needed, axis=1)
+
+    unigram = (counts + 0.5) / (smoothing.tokens + 0.5 * (smoothing.words + 1))
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "trains": block.trains,
             "n_tokens": block.lengths,
-            "n_known": np.add.reduceat(block.counts > 0, block.starts, dtype=np.int64),
+            "n_known": np.add.reduceat(counts > 0, block.starts, dtype=np.int64),
             "train_tokens": np.full(len(block.lengths), smoothing.tokens),
             "base_score": np.add.reduceat(np.log10(unigram), block.starts),
             "score": np.add.reduceat(np.log10(smoothing.probabilities(max(smoothing.cuts), found)), block.starts),

@@ -48,8 +48,16 @@ def spread(keys: np.ndarray, buckets: int) -> np.ndarray:
     """A bucket for each column of ``keys``, by multiplicative hashing."""
     mixed = np.zeros(keys.shape[1], np.uint64)
     for field in keys:
-        mixed = (mixed ^ (mixed >> 29) ^ field.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> 24).astype(np.int64) % buckets
+        mixed = (mixed ^ (mixed >> 29) ^ field.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+
+
+def sort_order(codes: np.ndarray) -> np.ndarray:
+    """A stable argsort. Where the positions fit into the codes' spare bits, a plain sort gives it much faster."""
+    bits = len(codes).bit_length()
+    if codes.min(initial=0) < 0 or codes.max(initial=0) >> (63 - bits):
+        return np.argsort(codes, kind="stable")
+    return np.sort(codes << bits | np.arange(len(codes))) & ((1 << bits) - 1)
 
 
 def merged(matrices: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -86,7 +94,7 @@ def _relay(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _cut(batches: Iterator[pa.RecordBatch], sender: Sender, relays: int | None = None) -> Iterator[pa.RecordBatch]:
     for records in sender(batches):
         addresses = spread(records[:1], relays) if relays else records[0]
-        order = np.argsort(addresses, kind="stable")
-        names, starts = np.unique(addresses[order], return_index=True)
-        packets = [pack(records[:, part]) for part in np.split(order, starts)[1:]]
-        yield pa.record_batch({"address": names, "packet": pa.array(packets, pa.binary())})
+        order = sort_order(addresses)
+        starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+        packets = [pack(part) for part in np.split(records.take(order, axis=1), starts, axis=1)[1:]]
+        yield pa.record_batch({"address": addresses[order[starts]], "packet": pa.array(packets, pa.binary())})

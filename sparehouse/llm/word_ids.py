@@ -1,22 +1,25 @@
 """A corpus as blocks of word ids, with a vocabulary of any size.
 
-Texts are cut into tokens once. Each block of whole documents lists its different words, and only those lists are
-counted and joined with the vocabulary, so the most frequent word costs one row per block.
+Texts are cut into tokens once. Each block of whole documents lists the 64-bit hashes of its different words, and
+only those lists are counted and looked up in the vocabulary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparehouse.llm.groups import number_by_class
+from sparehouse.llm.groups import shuffle_partitions
 from sparehouse.llm.packets import pack, unpack
+from sparehouse.llm.shards import distinct, look_up, read_answers, reduce_by_shard
 from sparehouse.llm.texts import chunks, or_empty
 from sparehouse.session import configured
 from sparehouse.sources.scratch import saved, staged, staging_path, staging_scope
@@ -24,6 +27,7 @@ from sparehouse.sources.scratch import saved, staged, staging_path, staging_scop
 # The end of a text is a token, and also the context of a text's first word. As a word it is the empty one.
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 BLOCK_BYTES = 6 << 20
+_BOUNDARY_HASH = np.uint64(xxhash.xxh3_64_intdigest(b"")).view(np.int64)
 
 # Rows here are megabytes wide and each step's result is stored, so read few rows at once and free shuffles early.
 BLOCK_SETTINGS = {
@@ -32,53 +36,49 @@ BLOCK_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
-_BLOCKS = "doc_ids array<long>, trains array<boolean>, lengths array<int>, tokens binary"
+_BLOCKS = "doc_ids array<long>, trains array<boolean>, lengths array<int>, tokens binary, words binary"
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``hash``, ``id`` and ``count`` of each training word, and how many shards the training texts fill."""
+
+    words: DataFrame
+    shards: int
 
 
 @dataclass(frozen=True)
 class EncodedCorpus:
-    """Stored ``blocks``, and the ``word``, ``id`` and ``count`` of each token of the training texts."""
+    """Stored blocks in the ids of a vocabulary. With so many shards, each has about a block's worth of keys."""
 
     blocks: DataFrame
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
+    shards: int
 
 
-@dataclass(frozen=True)
 class Block:
-    """Some whole documents. ``ids`` and ``counts`` have each token's id and its count in the training texts."""
-
-    number: int
-    doc_ids: pa.Array
-    trains: np.ndarray
-    lengths: np.ndarray
-    ids: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def read(cls, batch: pa.RecordBatch) -> Iterator[Block]:
-        for row in range(len(batch)):
-            trains, lengths, positions, ids, counts = (
-                batch[name][row].values.to_numpy(zero_copy_only=False)
-                for name in ("trains", "lengths", "position", "id", "count")
-            )
-            entries = np.argsort(positions)[unpack(batch["tokens"][row])[0]]
-            number, doc_ids = batch["block"][row].as_py(), batch["doc_ids"][row].values
-            yield cls(number, doc_ids, trains, lengths.astype(np.int64), ids[entries], counts[entries])
-
-    @property
-    def starts(self) -> np.ndarray:
-        return np.cumsum(self.lengths) - self.lengths
+    """Some whole documents. ``tokens`` point into the block's sorted ``ids`` and their training ``counts``."""
+
+    def __init__(self, row: pa.StructScalar) -> None:
+        self.doc_ids = row["doc_ids"].values
+        self.trains = row["trains"].values.to_numpy(zero_copy_only=False)
+        self.lengths = row["lengths"].values.to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        (self.tokens,) = unpack(row["tokens"])
+        self.ids, self.counts = unpack(row["words"])
 
     def ngrams(self, order: int) -> np.ndarray:
-        """For each token, a column with the ids that end in it. Before a text there are only boundaries."""
-        rows = [self.ids]
+        """For each token, a column with the tokens that end in it. Before a text there are only boundaries."""
+        rows = [self.tokens]
         for _ in range(order - 1):
             rows.insert(0, np.roll(rows[0], 1))
             rows[0][self.starts] = BOUNDARY
         return np.stack(rows)
 
 
-def encode_corpus(documents: DataFrame, trains: Column | bool = True, vocabulary: DataFrame | None = None) -> EncodedCorpus:
+def encode_corpus(
+    documents: DataFrame, trains: Column | bool = True, vocabulary: Vocabulary | None = None
+) -> EncodedCorpus:
     """Encode every row's whole text: its words, with A-Z in lower case, and then one end. Null is an empty text.
 
     The vocabulary is that of the rows for which ``trains`` holds, unless one is given. Other words are unknown.
@@ -88,42 +88,59 @@ def encode_corpus(documents: DataFrame, trains: Column | bool = True, vocabulary
     texts = documents.select(F.col("doc_id").cast("long"), flag, or_empty("text").alias("text"))
     vocabulary_path, blocks_path = staging_path(spark), staging_path(spark)
     with configured(spark, BLOCK_SETTINGS), staging_scope(spark):
-        blocks = texts.mapInArrow(_tokenise, f"{_BLOCKS}, word array<string>, uses array<int>")
-        blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()), compression="zstd")
+        blocks = texts.mapInArrow(_tokenise, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+        blocks = staged(blocks, compression="none")
+        lists = blocks.select("block", "words")
+        shards = max(blocks.count(), vocabulary.shards if vocabulary else shuffle_partitions(spark))
         if vocabulary is None:
-            vocabulary = saved(_vocabulary(blocks), vocabulary_path)
+            words = reduce_by_shard(lists, _uses, 1, partial(_number_words, shards), ["hash", "id", "count"], shards)
+            vocabulary = Vocabulary(saved(words, vocabulary_path), shards)
+
+        def in_ids(block: pa.Table, answers: pa.Table) -> pa.Table:
+            (row,) = block.to_struct_array()
+            ids, counts = read_answers(_hashes(row), answers["packet"], shards)
+            ids[counts == 0] = UNKNOWN
+            firsts, places = distinct(ids[None])
+            tokens, words = places[unpack(row["tokens"])], np.stack([ids[firsts], counts[firsts]])
+            packed = {"tokens": [pack(tokens)], "words": [pack(words)]}
+            return pa.table({name: packed.get(name, block[name]) for name in block.column_names})
 
-        listed = blocks.select("block", F.posexplode("word").alias("position", "word"))
-        entry = F.struct("position", F.coalesce("id", F.lit(UNKNOWN)).alias("id"), F.zeroifnull("count").alias("count"))
-        entries = listed.join(vocabulary, "word", "left").groupBy("block").agg(F.collect_list(entry).alias("entries"))
-        entries = entries.select("block", "entries.position", "entries.id", "entries.count")
-        return EncodedCorpus(saved(blocks.drop("word", "uses").join(entries, "block"), blocks_path, "zstd"), vocabulary)
+        found = look_up(vocabulary.words, 1, lists, _hashes, shards)
+        by_block = blocks.groupBy("block").cogroup(found.groupBy("address"))
+        encoded = saved(by_block.applyInArrow(in_ids, blocks.schema), blocks_path, "none")
+    return EncodedCorpus(encoded, vocabulary, shards)
 
 
 def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, BLOCK_BYTES):
         texts = pc.ascii_trim_whitespace(pc.ascii_lower(chunk["text"].cast(pa.string())))
         # Splitting gives the empty word after a final space, and for an empty text.
-        tokens = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " ")))
+        ended = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " "))
+        tokens = pc.ascii_split_whitespace(ended)
         lengths, coded = pc.list_value_length(tokens), tokens.flatten().dictionary_encode()
         positions = coded.indices.to_numpy()
         in_training = np.repeat(chunk["trains"].to_numpy(zero_copy_only=False), lengths.to_numpy())
-        uses = pa.array(np.bincount(positions[in_training], minlength=len(coded.dictionary)), pa.int32())
+        uses = np.bincount(positions[in_training], minlength=len(coded.dictionary))
+        words = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
         lists = {"doc_ids": chunk["doc_id"], "trains": chunk["trains"], "lengths": lengths}
-        yield pa.record_batch(
-            {name: _one_list(values) for name, values in lists.items()}
-            | {"tokens": [pack(positions[None])], "word": _one_list(coded.dictionary), "uses": _one_list(uses)}
-        )
+        columns = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
+        yield pa.record_batch(columns | {"tokens": [pack(positions[None])], "words": [pack(np.stack([hashes, uses]))]})
+
+
+def _hashes(block: pa.StructScalar) -> np.ndarray:
+    return unpack(block["words"])[:1]
 
 
-def _one_list(values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(values)], values)
+def _uses(block: pa.StructScalar) -> np.ndarray:
+    words = unpack(block["words"])
+    return words.compress(words[1] > 0, axis=1)
 
 
-def _vocabulary(blocks: DataFrame) -> DataFrame:
-    """Frequent words get small ids, which compress well."""
-    uses = blocks.select(F.inline(F.arrays_zip("word", "uses"))).where("uses > 0")
-    counts = staged(uses.groupBy("word").agg(F.sum("uses").alias("count")))
-    numbered = number_by_class(counts.withColumn("rarity", -F.floor(F.log2("count"))), "rarity", ["word"], "number")
-    word_id = F.when(F.col("word") == "", BOUNDARY).otherwise(F.col("number") + FIRST_WORD)
-    return numbered.select("word", word_id.alias("id"), "count")
+def _number_words(shards: int, shard: int, uses: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The shards take turns in handing out ids, each from its most frequent word on. Small ids compress well."""
+    firsts, words = distinct(uses[:1])
+    counts = np.bincount(words, uses[1]).astype(np.int64)
+    order = np.argsort(-counts, kind="stable")
+    hashes, ids = uses[0][firsts[order]], FIRST_WORD + shard + shards * np.arange(len(order))
+    return hashes, np.where(hashes == _BOUNDARY_HASH, BOUNDARY, ids), counts[order]
