@@ -56,7 +56,7 @@ def test_backtest_loses_demand_while_a_purchase_is_on_its_way(spark):
 
 
 def test_shortage_is_avoidable_if_a_purchase_arrives_before_its_week(spark):
-    weeks = [(sku, date(2026, 6, day), 2.5) for sku in "ABCDE" for day in (6, 13, 20)]
+    weeks = [(sku, date(2026, 6, day), 2.5) for sku in "ABCDEF" for day in (6, 13, 20)]
     forecast = constant_rows(spark, ["sku_id", "week_ending", "forecast_units"], weeks)
     snapshots = frame(
         spark,
@@ -64,12 +64,15 @@ def test_shortage_is_avoidable_if_a_purchase_arrives_before_its_week(spark):
         "sku_id week_ending units_on_hand units_on_order",
         *[("A", AS_OF, 1, 3), ("B", AS_OF, 4, None), ("C", AS_OF, -2, 0), ("D", AS_OF, 7, 0)],
         *[("A", "2026-06-06", 99, 0), ("B", "2026-05-23", 99, 0), ("E", None, 0, 0), ("E", AS_OF, None, 0)],
+        ("F", "2026-05-09", 99, 0),
     )
     leads = constant_rows(spark, ["sku_id", "lead_time_days"], [("A", 7), ("B", 8)])
     assert as_text(replenishment.stockout_outlook(forecast, snapshots, leads, AS_OF).orderBy("sku_id")) == [
-        "A 4 2026-06-13 3 7 True",
-        "B 4 2026-06-13 3 8 False",
-        "C -2 2026-06-06 7 None False",
+        "A runs out 2026-05-30 4 2026-06-13 3 7 True",
+        "B runs out 2026-05-30 4 2026-06-13 3 8 False",
+        "C runs out 2026-05-30 -2 2026-06-06 7 None False",
+        "E stock unknown None None 2026-06-06 7 None False",
+        "F stock outdated 2026-05-09 99 2026-06-06 7 None False",
     ]
 
 

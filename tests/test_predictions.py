@@ -12,6 +12,7 @@ from sparehouse.defaults import AS_OF
 from sparehouse.models import churn, forecast, recommendations
 from sparehouse.models.linear import LinearModel
 from sparehouse.models.return_risk import ReturnRiskModel
+from sparehouse.operators.rows import constant_rows
 from sparehouse.plans import predictions
 from sparehouse.sources.warehouse import Warehouse
 from tests.support import run_sql, tuples, with_table
@@ -254,15 +255,14 @@ def test_large_customers_are_placed_by_their_whole_history_in_groups_that_keep_g
     monkeypatch.setattr(recommendations, "PURCHASES_PER_SHARD", 20)
     monkeypatch.setattr(recommendations, "CUSTOMERS_PER_GROUP", 10)
     monkeypatch.setattr(recommendations, "CENTRES_PER_LEVEL", 3)
-    # Each of nine trades has its own 20 SKUs. One customer has those of trade 0, and others in the first shard only.
-    trades = spark.range(1800).selectExpr("id DIV 20 AS customer_id", "id DIV 200 * 100 + id % 20 AS sku_id")
-    in_first_shard = "pmod(xxhash64(sku_id), 2) = 0"
-    own = trades.where(f"customer_id = 0 AND NOT {in_first_shard}")
-    strays = spark.range(5000, 5100).toDF("sku_id").where(in_first_shard).limit(21 - own.count())
-    large = own.select("sku_id").union(strays).selectExpr("-1L AS customer_id", "sku_id")
-    history = recommendations.History.of(trades.union(large))
+    # Each of nine trades has its own 20 SKUs. One customer has those of trade 0, all in the second of two shards.
+    shards = spark.range(500).selectExpr("id", "pmod(xxhash64(id), 2)").collect()
+    first, second = ([sku for sku, shard in shards if shard == wanted] for wanted in (0, 1))
+    pairs = [(customer, sku) for customer in range(90) for sku in second[customer // 10 * 20 :][:20]]
+    large = [(-1, sku) for sku in (first[0], *second[:20])]
+    history = recommendations.History.of(constant_rows(spark, ["customer_id", "sku_id"], pairs + large))
 
     tastes = {row.customer_id: row.features for row in recommendations.customer_tastes(history, 2, seed=1).collect()}
     likeness = [tastes[-1].dot(tastes[10 * trade]) for trade in range(9)]
-    assert likeness[0] > 0.2 > max(likeness[1:])
+    assert likeness[0] > 0.5 > max(likeness[1:])
     assert recommendations.peer_groups(history).select("peer_group").distinct().count() > 3
