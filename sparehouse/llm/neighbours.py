@@ -134,7 +134,9 @@ def build_index(
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     rows = _padded(usable, dimension or 1).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
 
-    drawn = _padded(usable, dimension or 1).orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_rows).toArrow()
+    lot = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(count + 1))
+    drawn = _padded(usable, dimension or 1).where(lot < 20 * sample_rows).orderBy(lot, "vec_id").limit(sample_rows)
+    drawn = drawn.toArrow()
     ids, sample = drawn["vec_id"].to_numpy(), _matrix(drawn["vector"].combine_chunks()) if count else np.zeros((1, 1))
     hashing = CrossPolytopeHash.draw(sample.mean(axis=0), tables, count / BUCKET_ROWS, seed)
     rows = staged(rows.withColumn("buckets", hashing.column(1)))

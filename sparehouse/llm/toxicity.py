@@ -87,6 +87,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_chars: int = MAX_C
 
 
 def _draw_sample(documents: DataFrame, labels: DataFrame, max_chars: int) -> DataFrame:
+    """Even an empty text is charged some characters, so ``max_chars`` also bounds the ids that are broadcast."""
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
     chars = F.sum(F.greatest(F.length("text"), F.lit(_MIN_CHARS_PER_TEXT))).alias("chars")
     sizes = documents.groupBy("doc_id").agg(chars).where(F.col("chars") <= max_chars)
