@@ -105,25 +105,23 @@ def judged_records(lines: DataFrame) -> DataFrame:
 def key_faults(judged: DataFrame) -> DataFrame:
     """``record_id`` and ``reason`` of the valid records that repeat an earlier one's key or else lack a loaded parent.
 
-    Repeated and missing keys are found by aggregation, so copies of one key shrink before the shuffle. Only these
+    Repeated and missing keys are found by one aggregation, so copies of a key shrink before the shuffle. Only these
     keys, usually few enough to broadcast, are joined back to the records.
     """
     row = ["table_name", "key"]
     valid = judged.where("reason IS NULL").select("record_id", "table_name", F.get("keys", 0).alias("key"), "keys")
-    counted = valid.groupBy(*row).agg(F.min("record_id").alias("first"), F.count("*").alias("copies"))
-    marked = valid.join(staged(counted.where("copies > 1")), row, "left")
+    children = [table for table in WAREHOUSE_TABLES if table.foreign_keys]
+    mentions = valid.select(*row, "record_id").union(_links(valid, children).select("parent", "value", F.lit(None)))
+    counted = mentions.groupBy(*row).agg(F.min("record_id").alias("first"), F.count("record_id").alias("copies"))
+    irregular = staged(counted.where("copies <> 1"))
+    marked = valid.join(irregular.where("copies > 1"), row, "left")
     firsts = marked.where("first IS NULL OR first = record_id")
 
-    wanted, present, rejected = (F.lit(state).alias("state") for state in range(3))
+    # An orphan is not loaded, so for the next tier its own key is missing too.
     orphans = []
     for tier in LOAD_TIERS[1:]:
-        parents = [key.parent.name for table in tier for key in table.foreign_keys]
-        states = [_links(valid, tier).select(F.col("parent").alias("table_name"), F.col("value").alias("key"), wanted)]
-        states.append(valid.where(F.col("table_name").isin(parents)).select(*row, present))
-        states += [earlier.select(*row, rejected) for earlier in orphans]
-        is_missing = (F.min("state") == wanted) & (F.max("state") != present)
-        missing = union_all(states).groupBy(*row).agg(is_missing.alias("missing")).where("missing").select(*row)
-        orphans.append(_links(firsts, tier).join(staged(missing).toDF("parent", "value"), ["parent", "value"]))
+        missing = union_all(keys.select(*row) for keys in [irregular.where("copies = 0"), *orphans])
+        orphans.append(_links(firsts, tier).join(missing.toDF("parent", "value"), ["parent", "value"]))
 
     reason = F.concat(F.lit(f"{ORPHANED}: "), F.min_by("foreign_key", "place")).alias("reason")
     repeated = marked.where("first < record_id").select("record_id", F.lit(REPEATED))

@@ -12,10 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparehouse.functions.columns import first_match
 from sparehouse.functions.periods import month_start
 from sparehouse.operators import keys, profiles, quality, records
 from sparehouse.operators.regions import remap_region
-from sparehouse.operators.rows import union_all
+from sparehouse.operators.rows import constant_rows, union_all
 from sparehouse.schemas import CSV_LINES, LOAD_TIERS, LOCATIONS, SALES, WAREHOUSE_TABLES, Table
 from sparehouse.session import side_by_side
 from sparehouse.sources import csv_files
@@ -90,18 +91,19 @@ def _screen(lines: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
 
 
 def _load_audit(target: Warehouse, quarantined: DataFrame) -> DataFrame:
-    repeated, orphaned = F.col("reason") == records.REPEATED, F.col("reason").startswith(records.ORPHANED)
-    rejections = quarantined.groupBy("table_name").agg(
-        F.count_if(~repeated & ~orphaned).alias("rows_invalid"),
-        F.count_if(repeated).alias("rows_repeated"),
-        F.count_if(orphaned).alias("rows_orphaned"),
-    )
-    outcomes = [F.col(name) for name in ("rows_invalid", "rows_repeated", "rows_orphaned", "rows_loaded")]
+    reason, names = F.col("reason"), ("invalid", "repeated", "orphaned", "loaded")
+    key_faults = [(reason == records.REPEATED, "repeated"), (reason.startswith(records.ORPHANED), "orphaned")]
+    rejected = quarantined.select("table_name", first_match(key_faults, "invalid").alias("outcome"))
+    loaded = (rows.select(_name(table), F.lit("loaded").alias("outcome")) for table, rows in target.read_all().items())
     return (
-        quality.row_count_audit(target.read_all())
-        .join(rejections, "table_name", "left")
-        .fillna(0)
-        .select("table_name", sum(outcomes).alias("records_read"), *outcomes, "expected")
+        constant_rows(target.spark, ["table_name", "expected"], quality.NOMINAL_ROWS.items())
+        .unionByName(union_all([rejected, *loaded]), allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.count("outcome").alias("records_read"),
+            *(F.count_if(F.col("outcome") == name).alias(f"rows_{name}") for name in names),
+            F.max("expected").alias("expected"),
+        )
     )
 
 
