@@ -68,7 +68,10 @@ class Block:
         self.ids, self.counts = unpack(row["words"])
 
     def ngrams(self, order: int) -> np.ndarray:
-        """For each token, a column with the tokens that end in it. Before a text there are only boundaries."""
+        """For each token, a column with the tokens that end in it. Before a text there are only boundaries.
+
+        Every block has the boundary, whose id is the smallest, so that id is also its place among ``ids``.
+        """
         rows = [self.tokens]
         for _ in range(order - 1):
             rows.insert(0, np.roll(rows[0], 1))
