@@ -26,7 +26,7 @@ Sender = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 def pack(records: np.ndarray) -> bytes:
     """Each field's smallest value and width in bytes, then its excess over that value, byte plane by byte plane."""
     lows = records.min(axis=1)
-    excess = np.ascontiguousarray(records - lows[:, None], "<i8")
+    excess = np.ascontiguousarray(records - lows[:, None], "<i8").view("<u8")
     widths = [(int(high).bit_length() + 7) // 8 for high in excess.max(axis=1)]
     planes = [field.view(np.uint8).reshape(-1, 8).T[:width].tobytes() for field, width in zip(excess, widths)]
     return zstandard.compress(b"".join([np.array([*records.shape, *lows, *widths], "<i8").tobytes(), *planes]), 1)

@@ -2,9 +2,14 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from sparehouse.llm.jobs import TOKENIZER_FILE
 
+# Spark keeps the machine busy, so how long an example takes says nothing.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow], database=None)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def tokenizer_file():

@@ -8,6 +8,8 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import example, given
+from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from sparehouse.llm import jobs, packets, word_ids
@@ -99,8 +101,9 @@ def test_model_of_nothing_knows_no_token(spark):
     assert tuple(model.score(documents(spark, [(1, "two words")])).first()) == (1, False, 3, 0, 0, 0.0, 0.0)
 
 
-def test_packets_keep_any_numbers():
-    records = np.array([[7, 7, 7], [0, 255, 256], [-(2**63), 2**63 - 1, -1], [5, -3, 2**40]])
+@given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2)))
+@example(np.array([[-(2**62) - 1, 2**62 + 1]]))
+def test_packets_keep_any_numbers(records):
     assert (packets.unpack(pa.scalar(packets.pack(records))) == records).all()
 
 

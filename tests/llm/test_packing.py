@@ -66,7 +66,7 @@ def test_ids_are_those_of_the_tokenizer_for_any_text(tokenizer_file, name):
     parts = st.sampled_from(["<|endoftext|>", *spaces, "'s", "'LL", "word", "12", "=" * 300])
 
     @given(st.lists(parts | st.text(max_size=4), max_size=10).map("".join))
-    @settings(max_examples=300, deadline=None)
+    @settings(max_examples=300)
     def same_ids(text):
         assert next(encoder.encode(pa.array([text]))).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
