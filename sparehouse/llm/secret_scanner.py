@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -93,8 +94,14 @@ def find_candidates(documents: DataFrame, path: ColumnOrName = "source") -> Data
 def corpus_dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> tuple[str, ...]:
     """The ``size`` words of 3 to 24 small letters that the most documents have."""
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<!\S)\p{Ll}{3,24}+(?![^\s.,;:!?])"), 0))
-    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count()
-    return tuple(word for word, _ in counts.orderBy(F.desc("count"), "word").limit(size).collect())
+    with staging_scope(documents.sparkSession):
+        counts = staged(documents.select(F.explode(words).alias("word")).groupBy("word").count())
+        # Every task would hand in its own top words, so those that are far too rare are ruled out first.
+        magnitude = F.floor(F.log2("count"))
+        levels = sorted(counts.groupBy(magnitude).agg(F.count("*")).collect(), reverse=True)
+        filled = (level for (level, _), total in zip(levels, accumulate(row[1] for row in levels)) if total >= size)
+        contenders = counts.where(magnitude >= next(filled, 0))
+        return tuple(word for word, _ in contenders.orderBy(F.desc("count"), "word").limit(size).collect())
 
 
 def fit_secret_forest(
