@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sparehouse.functions.columns import ColumnOrName, as_column
 from sparehouse.llm.groups import tiled
 from sparehouse.llm.simhash import BITS, bit_masks, linked_classes, majority_bits, shingle_hashes
-from sparehouse.llm.texts import or_empty
 from sparehouse.sources.scratch import staged
 
 TERM_WORDS = 2
@@ -36,10 +35,11 @@ def weighted_fingerprint(text: ColumnOrName, term_words: int = TERM_WORDS) -> Co
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("").cast(pa.large_binary())
         terms = (np.unique(shingle_hashes(text.as_py(), term_words), return_counts=True) for text in texts)
         return pa.array([majority_bits(hashes, np.frexp(counts)[1]) for hashes, counts in terms], pa.int64())
 
-    return fingerprint(or_empty(text).cast("binary"))
+    return fingerprint(text)
 
 
 def bit_distance(first: ColumnOrName, second: ColumnOrName) -> Column:
