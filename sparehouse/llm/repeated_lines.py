@@ -58,7 +58,8 @@ def delete_repeated_runs(
     row = F.col("row").withField("text", text)
     if runs_column:
         row = row.withField(runs_column, F.coalesce("runs", F.array()))
-    return unwrapped(rows.join(deletions, "document", "left"), row)
+    # A hash join spares sorting the texts, and is the same plan at every size.
+    return unwrapped(rows.join(deletions.hint("shuffle_hash"), "document", "left"), row)
 
 
 def _later_runs(rows: DataFrame, minimum: MinimumRun) -> DataFrame:
