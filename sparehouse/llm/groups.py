@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from sparehouse.sources.scratch import staged
 
+# Larger blocks copy a crowded key's tiles less often, and smaller ones spread its work more evenly.
+BLOCK_TILES = 16
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -29,6 +32,29 @@ def tiled(rows: DataFrame, keys: Sequence[str], member: str, tile_rows: int) ->
     )
 
 
+def tile_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each tile of one ``tiled`` table beside each tile of its key in another, as the structs ``left`` and ``right``.
+
+    A join on the key alone would give all pairs of a crowded key to one task, and tiles are too small for adaptive
+    execution to notice. So those pairs are cut into a grid of blocks, ``BLOCK_TILES`` tile numbers to a side, and
+    the block is part of the join key. The tiles of other keys are not copied. Both tables are evaluated twice.
+    """
+
+    def crowded(tiles: DataFrame, side: str) -> DataFrame:
+        blocks = F.ceil(F.max("tiles") / BLOCK_TILES).alias(f"{side}_blocks")
+        return tiles.where(F.col("tiles") > BLOCK_TILES).groupBy(*keys).agg(blocks)
+
+    grids = staged(crowded(left, "left").join(crowded(right, "right"), list(keys), "full"))
+
+    def placed(tiles: DataFrame, side: str, other: str) -> DataFrame:
+        own, across = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (side, other))
+        rows = tiles.select(*keys, F.struct("*").alias(side)).join(grids, list(keys), "left")
+        block = (F.col(side)["tile"] % own).alias(f"{side}_block")
+        return rows.select(*keys, side, block, F.explode(F.sequence(F.lit(0), across - 1)).alias(f"{other}_block"))
+
+    return placed(left, "left", "right").join(placed(right, "right", "left"), [*keys, "left_block", "right_block"])
+
+
 def number_by_class(rows: DataFrame, kind: str, identity: Sequence[str], column: str) -> DataFrame:
     """Number rows from 0 without gaps, all those of one ``kind`` before those of the next larger one.
 

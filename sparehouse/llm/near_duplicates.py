@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import ColumnOrName
-from sparehouse.llm.groups import tiled
+from sparehouse.llm.groups import tile_pairs, tiled
 from sparehouse.llm.simhash import BITS, bit_masks, linked_classes, majority_bits, shingle_hashes
 from sparehouse.llm.texts import keyed, or_empty
 from sparehouse.sources.scratch import staged
@@ -77,9 +77,9 @@ def tiled_links(fingerprints: DataFrame, radius: int = RADIUS, segments: int | N
     tiles = staged(tiled(distinct.withColumn("cell", cell), ["cell"], "fingerprint", TILE_ROWS))
 
     steps = F.explode(F.lit(_neighbour_steps(segments, radius))).alias("step")
-    left, right = tiles.select("*", steps).alias("left"), tiles.alias("right")
-    meet = F.expr("left.cell + left.step = right.cell AND (left.step > 0 OR left.tile <= right.tile)")
-    pairs = left.join(right, meet).select(F.col("left.members").alias("a"), F.col("right.members").alias("b"))
+    visitors = tiles.select("*", steps).withColumn("cell", F.col("cell") + F.col("step"))
+    pairs = tile_pairs(visitors, tiles, ["cell"]).where("left.step > 0 OR left.tile <= right.tile")
+    pairs = pairs.select(F.col("left.members").alias("a"), F.col("right.members").alias("b"))
     return pairs.mapInArrow(partial(_compare_tiles, radius=radius), "a long, b long")
 
 

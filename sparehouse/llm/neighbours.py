@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparehouse.llm.groups import tiled
+from sparehouse.llm.groups import tile_pairs, tiled
 from sparehouse.operators.rows import union_all
 from sparehouse.sources.scratch import staged
 
@@ -105,10 +105,10 @@ class NeighbourIndex:
         the index has takes no part.
         """
         asked, probes, answers = _padded(_usable(queries), len(self.hashing.centre)), self.probes, []
-        tiles = _bucket_tiles(self.rows, "row")
+        tiles = _bucket_tiles(self.rows)
         while True:
             asked = staged(asked.withColumn("buckets", self.hashing.column(probes)))
-            meetings = _bucket_tiles(asked, "query").join(tiles, "bucket")
+            meetings = _meetings(_bucket_tiles(asked), tiles)
             found = staged(_ranked(meetings.mapInArrow(partial(_rerank, k=self.k), _PAIRS).distinct(), self.k))
             served = found.where(F.col("rank") == self.k).select("query_id")
             asked = asked.join(served.toDF("vec_id"), "vec_id", "left_anti")
@@ -197,10 +197,15 @@ def _brute_force(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k:
     return _ranked(rows.select("vec_id", "vector").mapInArrow(scan, _PAIRS), k)
 
 
-def _bucket_tiles(rows: DataFrame, side: str) -> DataFrame:
+def _bucket_tiles(rows: DataFrame) -> DataFrame:
     entries = rows.select(F.explode("buckets").alias("bucket"), F.struct("vec_id", "vector").alias("entry"))
-    tiles = tiled(entries, ["bucket"], "entry", TILE_ROWS).select("bucket", "members.vec_id", "members.vector")
-    return tiles.toDF("bucket", f"{side}_ids", f"{side}_vectors")
+    return tiled(entries, ["bucket"], "entry", TILE_ROWS)
+
+
+def _meetings(query_tiles: DataFrame, row_tiles: DataFrame) -> DataFrame:
+    fields = (f"{side}.members.{field}" for side in ("left", "right") for field in ("vec_id", "vector"))
+    pairs = tile_pairs(query_tiles, row_tiles, ["bucket"]).select(*fields)
+    return pairs.toDF("query_ids", "query_vectors", "row_ids", "row_vectors")
 
 
 def _rerank(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from sparehouse.llm import near_duplicates
+from sparehouse.llm import groups, near_duplicates
 from sparehouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, tiled_links
 from sparehouse.llm.simhash import as_hex
 from sparehouse.operators.rows import constant_rows
@@ -57,6 +57,7 @@ def test_exactly_one_row_of_each_group_stays(spark, rows, expected):
 @pytest.mark.parametrize(("radius", "segments"), [(0, 1), (2, 1), (2, 3), (3, 8), (2, 16)])
 def test_tiles_lose_no_link_with_any_number_of_segments(spark, monkeypatch, radius, segments):
     monkeypatch.setattr(near_duplicates, "TILE_ROWS", 5)
+    monkeypatch.setattr(groups, "BLOCK_TILES", 2)
     values = clustered_fingerprints(random.Random(segments))
     links = tiled_links(constant_rows(spark, ["fingerprint"], zip(values)), radius, segments).collect()
     close = (pair for pair in combinations(values, 2) if distance(*pair) <= radius)

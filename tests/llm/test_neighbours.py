@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sparehouse.llm import jobs, neighbours
+from sparehouse.llm import groups, jobs, neighbours
 from sparehouse.llm.neighbours import CrossPolytopeHash, build_index, rotate
 
 
@@ -51,6 +51,7 @@ def test_recall_on_the_sample_embeddings(spark, large_dir):
 
 def test_clusters_of_unequal_lengths_and_a_third_in_copies_need_few_probes(spark, cluster_like, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 16)
+    monkeypatch.setattr(groups, "BLOCK_TILES", 2)
     dice = np.random.default_rng(2)
     centres = 5 + dice.normal(size=(40, 24)) * dice.uniform(1, 4, (40, 1))
     vectors = (centres[dice.integers(40, size=1500)] + 0.3 * dice.normal(size=(1500, 24))).astype(np.float32)
