@@ -4,12 +4,16 @@ Two models that are fitted apart differ by chance in every rare word, and that n
 matter. So both start from the shared counts of all labelled texts. An expression moves to its class's own counts
 only as far as the evidence shows it to be typical of toxic texts, and what the discount frees backs off to the
 shared continuation counts. Evidence is counted in different preceding words, which copies of a text do not add to.
+
+In a language with many endings, most forms of a toxic word are never labelled. So a long word is predicted in two
+steps, first its stem and then the word given the stem, and its rare forms share the counts of that stem.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import log
 
 import numpy as np
@@ -31,17 +35,21 @@ THRESHOLD = 0.5
 MAX_CHARS = 12_000_000
 DISCOUNT = 0.75
 
+# Cutting words after five letters is a stemmer for any language (McNamee, Nicholas and Mayfield, 2009).
+STEM_LETTERS = 5
+
 # A toxic expression is taken to be this many times as frequent in toxic texts, and such expressions to be this rare.
 TOXIC_FACTOR = 50
 TOXIC_WORD_SHARE = 2e-3
 TOXIC_PAIR_SHARE = 1e-4
 
-# Log-likelihoods are compared per hundred words, as if each text had this many neutral words more.
+# Log-likelihoods are compared per hundred words and stems, as if each text had this many neutral words more.
 NEUTRAL_WORDS = 50
 
 _CLASSES = ("toxic", "ordinary")
 _MIN_CHARS_PER_TEXT = 100
 _CALIBRATION_FOLDS = 4
+_CACHED_WORDS = 1 << 16
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
@@ -103,12 +111,19 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, max_chars: int) -> Dat
 
 
 def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the hashes of its lower-case runs of letters and digits, between two boundary marks."""
+    """For each text, the hashed steps of its lower-case runs of letters and digits, between two boundary marks."""
+    steps = lru_cache(_CACHED_WORDS)(_hashed_steps)
     for start in range(0, len(texts), 1000):
         plain = pc.replace_substring_regex(pc.utf8_lower(texts.slice(start, 1000)), r"[^\pL\pN\pM\x00-\x7f]", " ")
         for text in plain.cast(pa.large_binary()):
             words = [b"", *text.as_py().translate(_PUNCTUATION_TO_SPACE).split(), b""]
-            yield np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+            yield np.frombuffer(b"".join(map(steps, words)), ">i8").astype(np.int64)
+
+
+def _hashed_steps(word: bytes) -> bytes:
+    """Eight bytes for a word's stem, unless that is all of it, and eight for the word."""
+    stem, whole = word.decode(errors="ignore")[:STEM_LETTERS].encode(), xxhash.xxh3_64_digest(word)
+    return whole if stem == word else xxhash.xxh3_64_digest(stem + b"-") + whole
 
 
 def _pair_counts(sample: DataFrame) -> DataFrame:

@@ -39,6 +39,18 @@ def test_rude_words_and_rude_pairs_of_harmless_words_are_found_in_new_texts(spar
     assert [row.predicted for row in scored.orderBy("doc_id").collect()] == [int(kind != "ordinary") for kind in kinds]
 
 
+def test_unseen_forms_of_a_rude_word_are_found_by_their_stem(spark):
+    def text(number):
+        stem = "schön" if number % 4 else "tölpel"
+        return " ".join(f"{prose(dice, 20)} {stem}{number}{ending}" for ending in ("e", "en", "es"))
+
+    dice = random.Random(4)
+    texts = documents(spark, [(number, text(number)) for number in range(240)])
+    labels = spark.createDataFrame([(number, int(number % 4 == 0)) for number in range(200)], LABELS)
+    kept = fit_toxicity(texts, labels).drop_toxic(texts.where("doc_id >= 200")).collect()
+    assert sorted(row.doc_id for row in kept) == [number for number in range(200, 240) if number % 4]
+
+
 def test_both_models_sum_to_one_after_any_word(model):
     words, pairs = model.tables.value
     for context in words.index[[*range(0, len(words), 10), -1]]:
