@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import chain, pairwise, repeat, starmap
 from math import log
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparehouse.functions.columns import ColumnOrName
-from sparehouse.llm.texts import or_empty
+from sparehouse.llm.texts import chunks, or_empty
 from sparehouse.operators.ranking import running_totals
 from sparehouse.session import side_by_side
 from sparehouse.sources.scratch import staged, staging_scope
@@ -49,7 +49,7 @@ NEUTRAL_WORDS = 50
 _CLASSES = ("toxic", "ordinary")
 _MIN_CHARS_PER_TEXT = 100
 _CALIBRATION_FOLDS = 4
-_CACHED_WORDS = 1 << 16
+_CHUNK_BYTES = 1 << 20
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
@@ -110,20 +110,27 @@ def _draw_sample(documents: DataFrame, labels: DataFrame, max_chars: int) -> Dat
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text, the hashed steps of its lower-case runs of letters and digits, between two boundary marks."""
-    steps = lru_cache(_CACHED_WORDS)(_hashed_steps)
-    for start in range(0, len(texts), 1000):
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts.slice(start, 1000)), r"[^\pL\pN\pM\x00-\x7f]", " ")
-        for text in plain.cast(pa.large_binary()):
-            words = [b"", *text.as_py().translate(_PUNCTUATION_TO_SPACE).split(), b""]
-            yield np.frombuffer(b"".join(map(steps, words)), ">i8").astype(np.int64)
+def _hashed_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each run of whole texts: the hashes of their stems and words, and the places of the marks around each text.
+
+    A word is a lower-case run of letters and digits. Its stem comes before it, unless that is the whole word.
+    """
+    for chunk in chunks([pa.record_batch([texts], ["text"])], _CHUNK_BYTES):
+        plain = pc.replace_substring_regex(pc.utf8_lower(chunk["text"]), r"[^\pL\pN\pM\x00-\x7f]", " ")
+        spaced = (text.translate(_PUNCTUATION_TO_SPACE) for text in plain.cast(pa.large_binary()).to_pylist())
+        marked = pa.array([b" . ".join([b"", *spaced, b""]).strip()], pa.large_binary()).view(pa.large_string())
+        words = pc.ascii_split_whitespace(marked).flatten().dictionary_encode()
+        vocabulary, order = words.dictionary, words.indices.to_numpy()
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, STEM_LETTERS)
+        steps = np.column_stack([_hashes(stems, seed=1), _hashes(vocabulary, seed=0)])
+        taken = np.column_stack([pc.not_equal(stems, vocabulary), np.ones(len(stems), bool)])
+        hashes = steps.take(order, axis=0)[taken.take(order, axis=0)]
+        yield hashes, np.flatnonzero(hashes == hashes[0])
 
 
-def _hashed_steps(word: bytes) -> bytes:
-    """Eight bytes for a word's stem, unless that is all of it, and eight for the word."""
-    stem, whole = word.decode(errors="ignore")[:STEM_LETTERS].encode(), xxhash.xxh3_64_digest(word)
-    return whole if stem == word else xxhash.xxh3_64_digest(stem + b"-") + whole
+def _hashes(words: pa.Array, seed: int) -> np.ndarray:
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded, repeat(seed)), np.uint64, len(words)).view(np.int64)
 
 
 def _pair_counts(sample: DataFrame) -> DataFrame:
@@ -131,7 +138,8 @@ def _pair_counts(sample: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<long>")
     def hashes(texts: pa.Array) -> pa.Array:
-        return pa.array(list(_word_hashes(texts)), pa.list_(pa.int64()))
+        by_text = [run[start : end + 1] for run, marks in _hashed_runs(texts) for start, end in pairwise(marks)]
+        return pa.array(by_text, pa.list_(pa.int64()))
 
     texts = sample.select("toxic", hashes(or_empty("text")).alias("words"))
     triples = F.expr(
@@ -217,13 +225,13 @@ def word_probabilities(words: pd.DataFrame, pairs: pd.DataFrame, hashes: np.ndar
 
 
 def _log_likelihood_ratio(tables: Broadcast, text: ColumnOrName) -> Column:
-    def compare(hashes: np.ndarray) -> float:
-        toxic, ordinary = np.log(word_probabilities(*tables.value, hashes)).sum(axis=0)
-        return 100 * (toxic - ordinary) / (len(hashes) - 1 + NEUTRAL_WORDS)
+    def compare(hashes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+        toxic, ordinary = word_probabilities(*tables.value, hashes).T
+        return 100 * np.add.reduceat(np.log(toxic / ordinary), marks[:-1]) / (np.diff(marks) + NEUTRAL_WORDS)
 
     @F.arrow_udf("double")
     def ratio(texts: pa.Array) -> pa.Array:
-        return pa.array(map(compare, _word_hashes(texts)), pa.float64())
+        return pa.array(chain.from_iterable(starmap(compare, _hashed_runs(texts))), pa.float64())
 
     return ratio(or_empty(text))
 

@@ -66,6 +66,12 @@ def test_odd_rows_are_scored_and_kept_unchanged(spark, model):
     assert model.score(odd.limit(0)).collect() == []
 
 
+def test_score_does_not_depend_on_the_texts_beside_it(spark, model):
+    texts = list(enumerate(["w1 get", "lost w2", "", " . ", "blockhead. . w3", None, "w4"]))
+    forwards, backwards = (model.score(documents(spark, rows).coalesce(1)) for rows in (texts, texts[::-1]))
+    assert forwards.collect() == backwards.collect()[::-1]
+
+
 def test_end_of_a_long_text_counts(spark, model):
     opening = prose(random.Random(3), 20_000)
     calm, rude = model.score(documents(spark, [(1, opening), (2, opening + " w1 blockhead" * 1500)])).collect()
