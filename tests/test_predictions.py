@@ -1,5 +1,6 @@
 """Predictive models: accuracy on held-out months, no look-ahead, and sane output on odd tables."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
@@ -251,6 +252,28 @@ def test_recommendations_do_not_look_ahead(spark, medium_dir):
     assert sorted(seeing) == sorted(blind)
 
 
+def test_recommendations_broadcast_no_customers_skus_or_places(spark, awkward_dir, monkeypatch, capsys):
+    def explained(step):
+        def run(rows, *arguments):
+            rows.explain()
+            return step(rows, *arguments)
+
+        return run
+
+    for name in ("staged", "checkpointed", "running_totals"):
+        monkeypatch.setattr(recommendations, name, explained(getattr(recommendations, name)))
+    result = predictions.sku_recommendations(spark, awkward_dir)
+    assert result.collect()
+    result.explain()
+
+    shuffled, broadcast = set(), set()
+    for method, keys in re.findall(r"(\w+)Join\S* \[(.*?)\]", capsys.readouterr().out):
+        (broadcast if method == "BroadcastHash" else shuffled).update(re.findall(r"(\w+)#", keys))
+    growing = {"customer_id", "sku_id", "place", "id"}
+    assert not growing & broadcast
+    assert growing <= shuffled
+
+
 def test_large_customers_are_placed_by_their_whole_history_in_groups_that_keep_growing(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "PURCHASES_PER_SHARD", 20)
     monkeypatch.setattr(recommendations, "CUSTOMERS_PER_GROUP", 10)
