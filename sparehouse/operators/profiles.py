@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from sparehouse.operators.quality import Tables
 from sparehouse.operators.rows import constant_rows, union_all
 from sparehouse.schemas import Field, Table
 
+# A task holds every different value that it counts. The value affects speed and memory only, never a result.
+KEYS_PER_TASK = 500_000
+
 
 def content_measures(table: Table) -> list[Column]:
     """Aggregates that a copy must reproduce: ``row_count``, ``null_values``, ``text_chars`` and ``multiline_rows``."""
@@ -27,21 +32,28 @@ def content_measures(table: Table) -> list[Column]:
 def column_profile(tables: Tables) -> DataFrame:
     """For every column: its rows, nulls and different values, and its smallest, largest and most frequent value.
 
-    Each table is scanned once, and values are counted before they are shuffled, so a column with one value is no
+    Each column is read once, and values are counted before they are shuffled, so a column with one value is no
     hot key. Numbers and dates travel as whole numbers and are written out as text only at the end.
+
+    Primary keys do not shrink by counting, and compress so well that Spark would give one task many millions. So
+    they are first dealt out to a number of tasks that grows with the rows, and are counted only there.
     """
     columns = [(table, field) for table in tables for field in table.fields]
 
-    def cells(table: Table) -> DataFrame:
-        listed = (f"struct({columns.index((table, field))} AS number, {_sortable(field)})" for field in table.fields)
+    def cells(table: Table, fields: Sequence[Field]) -> DataFrame:
+        listed = (f"struct({columns.index((table, field))} AS number, {_sortable(field)})" for field in fields)
         return tables[table].selectExpr(f"inline(array({', '.join(listed)}))")
 
+    keys = union_all(cells(table, table.fields[:1]) for table in tables)
+    others = [cells(table, table.fields[1:]) for table in tables if table.fields[1:]]
+    all_rows = union_all(rows.select() for rows in tables.values()).count()
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, ceil(all_rows / KEYS_PER_TASK))
+    parts = [keys.repartition(tasks, "number", "whole", "text"), *others]
+
     is_value, count = F.isnotnull("whole") | F.isnotnull("text"), F.col("count")
     value = only_if(is_value, F.struct("whole", "text"))
     summaries = (
-        union_all(map(cells, tables))
-        .groupBy("number", "whole", "text")
-        .count()
+        union_all(part.groupBy("number", "whole", "text").count() for part in parts)
         .groupBy("number")
         .agg(
             F.sum(count).alias("row_count"),
